@@ -1,3 +1,10 @@
 """Security-log analytics on Spark: stage, land, curate, report, summarise and classify."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few functions that they need, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

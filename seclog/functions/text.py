@@ -41,7 +41,8 @@ def masked(text: Column, masks: Sequence[Mask] = DEFAULT_MASKS) -> Column:
 
 def digit_free_pattern(text: Column | str) -> Column:
     """The words joined by single spaces, with a wildcard for each word that holds a digit."""
-    return F.array_join(words(F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", WILDCARD)), " ")
+    spaced = F.regexp_replace(F.concat(F.lit(" "), text), r"\s+", " ")
+    return F.trim(F.regexp_replace(spaced, " [^ 0-9]*+[0-9][^ ]*+", f" {WILDCARD}"))
 
 
 def assignments(text: Column | str) -> Column:

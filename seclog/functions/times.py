@@ -69,6 +69,6 @@ def floor_to(number: Column | str, step: int) -> Column:
 
 def format_millis(ts: Column | str) -> Column:
     """Text such as ``2025-03-09 02:05:00.000``, cut to milliseconds."""
-    fraction = (F.date_part(F.lit("SECOND"), _column(ts)) % 1 * 1000).cast("int")
-    whole = F.substring_index(_column(ts).cast("string"), ".", 1)
-    return F.concat(whole, F.lit("."), F.lpad(fraction.cast("string"), 3, "0"))
+    text, point = _column(ts).cast("string"), F.lit(".")
+    whole, fraction = (F.split_part(text, point, F.lit(part)) for part in (1, 2))
+    return F.concat(whole, point, F.rpad(fraction, 3, "0"))

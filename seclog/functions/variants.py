@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from seclog.functions.evaluation import once
+
 # The JSON spelling of any number, or of a string that holds a plain decimal number.
 _NUMERIC_JSON = r'^(?:-?\d|"-?\d+(?:\.\d+)?"\z)'
 
@@ -25,12 +27,8 @@ def with_document(rows: DataFrame, source: str = "raw") -> DataFrame:
     sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     document = F.when(intact, F.variant_get("_sealed", "$[0]", "variant"))
-    # Filters are not pushed through a generator, so they cannot cause the text to be parsed again.
-    return (
-        rows.withColumn("_sealed", F.try_parse_json(sealed))
-        .withColumn("document", F.explode_outer(F.array(document)))
-        .drop("_sealed")
-    )
+    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed))
+    return parsed.withColumn("document", once(document)).drop("_sealed")
 
 
 def value_at(document: Column | str, path: str, dtype: str = "variant") -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from seclog.functions.events import context
+from seclog.functions.evaluation import once
+from seclog.functions.events import context, has
 from seclog.operators.joins import lookup
 from seclog.schemas import THREAT_LABELS
 from seclog.sources.folders import materialize
@@ -46,7 +47,7 @@ def classify(
         words = set(label.lower().split("_")) - {""}
         scores[label] = _score([(word, 1) for word in sorted(words)])
     in_order = F.array(*(scores[label] for label in labels))
-    scored = rows.withColumn("_scores", F.when(F.col("_text").isNotNull(), in_order))
+    scored = rows.withColumn("_scores", once(F.when(has("_text"), in_order)))
     return _rank_labels(scored, labels).drop("_text", "_found", "_scores")
 
 

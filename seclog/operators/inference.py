@@ -8,14 +8,12 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import seclog
 from seclog.errors import ModelError
 from seclog.functions.events import has
-from seclog.operators.joins import lookup
+from seclog.operators.joins import lookup, salted_lookup
 from seclog.sources.folders import materialize
 
 # (texts, labels) -> one answer per text
@@ -25,9 +23,6 @@ SummaryModel = Callable[[list[str]], str]
 
 REJECTED = "rejected"
 
-# Tasks carry the few functions that they need, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(seclog)
-
 
 def classify_with_model(
     rows: DataFrame,
@@ -53,9 +48,9 @@ def classify_with_model(
                 yield texts.append_column("top_label", pa.array(checked, pa.string()))
 
     rows = rows.withColumn("_text", text)
-    texts = rows.select("_text").dropna().distinct()
-    answers = materialize(texts.mapInArrow(answer, "_text string, top_label string"))
-    return lookup(rows, answers, ["_text"]).drop("_text")
+    texts = rows.where(has("_text")).groupBy("_text").count()
+    answers = materialize(texts.mapInArrow(answer, "_text string, count bigint, top_label string"))
+    return salted_lookup(rows, answers, "_text", "count").drop("_text")
 
 
 def summarize_with_model(

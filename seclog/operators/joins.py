@@ -1,10 +1,12 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -25,3 +27,18 @@ def lookup(
     if condition is not None:
         matches.append(condition)
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """A left ``lookup`` in a table that tells in ``count`` how many of the rows hold each key.
+
+    This is for rows that are mostly their key: copies compress so well that adaptive execution,
+    which goes by bytes, underrates them. A key with over 1/256 of the rows, of which there are
+    fewer than 256, is spread over 256 salts instead.
+    """
+    share = F.col(count) / table.agg(F.sum(count)).scalar()
+    hot = table.where(share > 1 / _SALTS).select(F.xxhash64(key)).collect()
+    salts = F.when(F.xxhash64(key).isin([row[0] for row in hot]), _SALTS).otherwise(1)
+    copies = table.drop(count).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return lookup(salted, copies, [key, "_salt"]).drop("_salt")

@@ -133,7 +133,8 @@ def label_by_meaning(
     message shares word stems with a meaning teach a classifier, which then labels all the events.
     """
     if model is None:
-        labelled = predict(events, train_classifier(_clear_cases(events, meanings)))
+        cases = events.groupBy(*(value.alias(name) for name, value in _gist().items())).count()
+        labelled = predict(events, train_classifier(_label_clear_cases(cases, meanings), "count"))
         labelled = labelled.drop("confidence").withColumnRenamed("predicted", "top_label")
         return labelled.withColumn("method", F.lit("self_training"))
 
@@ -144,15 +145,21 @@ def label_by_meaning(
         answers = model([question + text for text in texts])
         return [answer.strip(" \n.'\"`").lower() for answer in answers]
 
-    path = F.regexp_replace("uri", r"\d+", "0")
-    details = ("status={http_status}", "uri={uri}", "action={action}", "severity={severity}")
-    text = F.concat_ws(
-        " | ", digit_free_pattern("event"), "sourcetype", *(render(d, uri=path) for d in details)
-    )
-    return classify_with_model(events, text, list(meanings), choose).withColumn("method", F.lit("model"))
+    text = F.to_json(F.struct(*(value.alias(name) for name, value in _gist().items())))
+    labelled = classify_with_model(events, text, list(meanings), choose)
+    return labelled.withColumn("method", F.lit("model"))
+
+
+def _gist() -> dict[str, Column]:
+    """The columns that a label depends on, without the identifiers that make events unique."""
+    return {
+        "event": digit_free_pattern("event"),
+        "uri": F.regexp_replace("uri", "[0-9]+", "0"),
+        **{name: F.col(name) for name in ("http_status", "sourcetype", "action", "severity")},
+    }
 
 
-def _clear_cases(events: DataFrame, meanings: Mapping[str, str]) -> DataFrame:
+def _label_clear_cases(events: DataFrame, meanings: Mapping[str, str]) -> DataFrame:
     """Label by stems shared with a meaning; a success that shares none gets the first label."""
     filler = set(StopWordsRemover.loadDefaultStopWords("english"))
     stems = {
@@ -163,4 +170,4 @@ def _clear_cases(events: DataFrame, meanings: Mapping[str, str]) -> DataFrame:
     phrases = events.sparkSession.createDataFrame(sorted(stems), THREAT_PHRASES)
     guessed = classify(events, searchable("event"), list(meanings), phrases)
     is_clear = (F.col("score") > 0) | F.col("http_status").between(200, 399)
-    return guessed.withColumn("label", F.explode_outer(F.array(F.when(is_clear, F.col("top_label")))))
+    return guessed.withColumn("label", F.when(is_clear, F.col("top_label")))

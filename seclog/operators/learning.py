@@ -27,7 +27,8 @@ _FEATURES = r"""
     )) AS _terms
     FROM (
         SELECT *, regexp_extract_all(
-            regexp_replace(lower(coalesce(event, '')), r'(?<!\S)[^\s\d]*+\d\S*', ''), r'\p{L}+', 0
+            lower(regexp_replace(concat_ws(' ', '', event), ' [^ 0-9]*+[0-9][^ ]*+', '')),
+            r'\p{L}+', 0
         ) AS _words
         FROM __THIS__
     )
@@ -42,15 +43,18 @@ def split_by_review_time(reviews: DataFrame, test_hours: int = 168) -> tuple[Dat
     return decided.where(~is_test), decided.where(is_test)
 
 
-def train_classifier(labelled: DataFrame, max_terms: int = 1 << 16) -> PipelineModel | None:
+def train_classifier(
+    labelled: DataFrame, weight: str | None = None, max_terms: int = 1 << 16
+) -> PipelineModel | None:
     """Fit a logistic regression to the events that have a ``label``; None if there are none.
 
-    Events with equal features and label become one weighted row, so the optimiser's passes run
-    over far fewer rows than were labelled.
+    A row stands for ``weight`` events, or for one. Events with equal features and label become a
+    single row, so the optimiser's passes run over far fewer rows than were labelled.
     """
     features = SQLTransformer(statement=_FEATURES)
     terms = features.transform(labelled.where(has("label")))
-    examples = materialize(terms.groupBy("_terms", "label").count())
+    events = F.sum(weight) if weight else F.count("*")
+    examples = materialize(terms.groupBy("_terms", "label").agg(events.alias("count")))
     if examples.isEmpty():
         return None
     labels = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc")

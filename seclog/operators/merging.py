@@ -18,9 +18,9 @@ STORED_TREND = schema_of(hr=TIME, http_status=NUMBER, cnt=NUMBER, outcome=TEXT)
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str) -> None:
     """Insert rows, replacing stored ones with equal keys. A key must stay on one day."""
-    if table.has_batch(batch):
-        return
+    # The changes are computed even on a retry, because a stream commits its state only then.
     changes = materialize(changes.select(table.schema.names))
+    table.recover()
     stored = table.read(table.days_of(changes) if table.day_column else None)
     table.rewrite(lookup(stored, changes, keys, "left_anti").unionByName(changes), batch)
 

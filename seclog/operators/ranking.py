@@ -33,7 +33,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     The rows are sorted into ranges and written once, which fixes the sampled range bounds. Each
     range then adds the sizes of the ranges before it. Equal rows may be split between ranges.
     """
-    tagged = rows.withColumn("_origin", F.monotonically_increasing_id())
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
     ranged = materialize(
         tagged.orderBy(*order, "_origin").select(
             *rows.columns,

@@ -8,6 +8,8 @@ popular of its own, and ends the search when none is left, so no two final group
 A group is a row ``(id, words)``, with a null for each position in which its members differ.
 """
 
+import json
+from collections.abc import Iterator
 from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
@@ -31,10 +33,9 @@ def mine_templates(events: DataFrame) -> DataFrame:
     moves = []
     for step in count():
         shared = materialize(_with_shared_positions(groups))
-        # The first pass is cheap and unites the bulk. Later ones are exhaustive.
-        proposals = _all_signatures(shared) if step else _commonest_signatures(shared)
-        move = materialize(_choose(proposals, step))
-        if step and move.isEmpty():
+        attempts = (_choose(proposals, step) for proposals in _searches(shared, step))
+        move = next((attempt for attempt in attempts if not attempt.isEmpty()), None)
+        if move is None:
             break
         moves.append(move)
         groups = materialize(_unite(groups, move))
@@ -85,25 +86,30 @@ def _with_shared_positions(groups: DataFrame) -> DataFrame:
     return groups.join(shared, "id").where(F.size("shared") >= _majority())
 
 
-def _commonest_signatures(groups: DataFrame) -> DataFrame:
-    return groups.select("id", _signature(F.slice("shared", 1, _majority())))
+def _searches(groups: DataFrame, step: int) -> Iterator[DataFrame]:
+    """Ways to find ``(id, signature)`` proposals, cheapest first. Together they miss no pair."""
+    is_short = F.size("words") <= _SHORT
+    short, long = groups.where(is_short), groups.where(~is_short)
+    if step == 0:
+        yield _from_common_words(groups)
+    yield _enumerated(short).union(_from_common_words(long))
+    yield _from_rare_words(long)
 
 
-def _all_signatures(groups: DataFrame) -> DataFrame:
-    is_short = F.size("words") <= _SHORT
-    return _enumerated(groups.where(is_short)).union(_from_rare_words(groups.where(~is_short)))
+def _from_common_words(groups: DataFrame) -> DataFrame:
+    """One signature per group, of its commonest words. This unites the bulk of any log."""
+    return groups.select("id", _signature(F.slice("shared", 1, _majority())))
 
 
 def _enumerated(groups: DataFrame) -> DataFrame:
     """Every signature that a short group can make from its shared positions."""
     majorities = [
-        (length, list(positions))
-        for length in range(1, _SHORT + 1)
-        for positions in combinations(range(length), length // 2 + 1)
+        list(combinations(range(length), length // 2 + 1)) for length in range(_SHORT + 1)
     ]
-    table = groups.sparkSession.createDataFrame(majorities, "length int, positions array<int>")
-    fits = (F.size("words") == F.col("length")) & (F.size(F.array_except("positions", "shared")) == 0)
-    return groups.join(F.broadcast(table), fits).select("id", _signature(F.col("positions")))
+    by_length = F.from_json(F.lit(json.dumps(majorities)), "array<array<array<int>>>")
+    choices = groups.withColumn("positions", F.explode(F.get(by_length, F.size("words"))))
+    possible = choices.where(F.size(F.array_except("positions", "shared")) == 0)
+    return possible.select("id", _signature(F.col("positions")))
 
 
 def _from_rare_words(groups: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def _choose(proposals: DataFrame, step: int) -> DataFrame:
     support = proposals.groupBy("signature").count().where(F.col("count") > 1)
     best = F.max(F.struct("count", "signature"))["signature"]
     target = _digest(F.concat(best, F.lit(str(step)).cast("binary"))).alias("target")
-    return lookup(proposals, support, ["signature"], "inner").groupBy("id").agg(target)
+    return materialize(lookup(proposals, support, ["signature"], "inner").groupBy("id").agg(target))
 
 
 def _unite(groups: DataFrame, move: DataFrame) -> DataFrame:

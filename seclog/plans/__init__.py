@@ -4,3 +4,22 @@
 does so in a new folder under ``spark.checkpoint.dir``; to keep tables of your own, call the
 operators with your own paths. The ``sql`` folder restates the results in DuckDB SQL.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seclog.plans import analytics, curated, hunting, ingest, labels, raw, streams, summaries
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries() -> dict[str, Query]:
+    """All ready-made queries by name."""
+    return {
+        name: function
+        for module in (ingest, raw, curated, analytics, summaries, labels, hunting, streams)
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
+    }

@@ -10,7 +10,7 @@ from seclog.operators.joins import lookup
 from seclog.operators.reports import status_counts
 from seclog.operators.retention import Archive
 from seclog.sources.datasets import read_table
-from seclog.sources.folders import output_folder
+from seclog.sources.folders import materialize, output_folder
 from seclog.sources.layers import Layers
 from seclog.sources.tables import Table
 
@@ -35,7 +35,7 @@ def curate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate incrementally at half time, at the end and once more; count what each run added."""
-    landed, layers = read_table(spark, data_dir, "landed_events"), Layers.fresh(spark)
+    landed, layers = read_table(spark, data_dir, "landed_events", spread=True), Layers.fresh(spark)
 
     def totals_after_run(visible: DataFrame) -> DataFrame:
         days = curation.append_new_loads(visible, layers).groupBy(event_date())

@@ -170,12 +170,12 @@ def _element_runs(pieces: DataFrame) -> DataFrame:
     pieces = _in_file_order(materialize(pieces), run=closes_element.cast("int"))
     ordered = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
     runs = pieces.groupBy("filename", "run").agg(ordered.alias("pieces"))
-    last_runs = pieces.groupBy("filename").agg(F.max("run").alias("last_run"))
-    return lookup(runs, last_runs, ["filename"]).select(
+    last_runs = pieces.groupBy("filename").agg(F.max("run").alias("run"), F.lit(1).alias("last"))
+    return lookup(runs, last_runs, ["filename", "run"]).select(
         "filename",
         "run",
         F.col("pieces")[0]["block"].alias("block"),
         F.col("pieces")[0]["place"].alias("place"),
         F.array_join("pieces.value", "}").alias("text"),
-        (F.col("run") == F.col("last_run")).alias("is_last"),
+        F.col("last").isNotNull().alias("is_last"),
     )

@@ -76,8 +76,10 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """What an export by day holds for each date and index, for the receiver to check against."""
-    lines = spark.read.schema("value string, event_date date").text(folder)
-    lines = lines.withColumn("document", F.parse_json("value"))
+    lines = spark.read.text(folder)
+    # An export of no events has no subfolders, and so no date column.
+    date = F.col("event_date") if "event_date" in lines.columns else F.lit(None)
+    lines = lines.withColumns({"event_date": date.cast("date"), "document": F.parse_json("value")})
     time = value_at("document", "time", "bigint")
     index_name = value_at("document", "index", "string").alias("index_name")
     return lines.groupBy("event_date", index_name).agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.functions.times import SECOND, floor_to, from_micros, to_micros
+from seclog.session import set_default
 from seclog.sources.folders import SharedPath
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -36,6 +37,9 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFrame:
     """``list_files`` as a stream, which reports each file once, however old its time of write."""
+    # Spark would otherwise look up each file of a batch in a task of its own.
+    tasks = spark.sparkContext.defaultParallelism
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
     files = spark.readStream.load(
         stage,
         "binaryFile",

@@ -43,6 +43,7 @@ def start_load(
         documents = read_documents(layers.spark, stage, paths)
         # The landing table goes last, because it is what marks the batch and its files as done.
         if traced:
+            documents = materialize(documents.drop("malformed_text"))
             traced.append(curate(documents, keep=["filename", "row_number"]), batch)
         land(documents, landing, batch)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seclog.functions.times import to_micros
 from seclog.sources.folders import SharedPath, scratch_folder
 from seclog.sources.stage import restore_files
 
@@ -29,10 +30,10 @@ def replay_rows(rows: DataFrame, job: Callable[[DataFrame], StreamingQuery], wav
         job(reader.parquet(str(feed), recursiveFileLookup=True)).awaitTermination()
 
 
-def replay_files(
-    files: DataFrame, stage: str, job: Callable[[], StreamingQuery], waves: int = 2
-) -> None:
-    """Restore all archived files to the stage in waves, running ``job`` anew after each."""
-    for wave in files.randomSplit([1.0] * waves, seed=0):
-        restore_files(wave, stage)
+def replay_files(files: DataFrame, stage: str, job: Callable[[], StreamingQuery]) -> None:
+    """Restore the older and then the newer half of the files, running ``job`` anew after each."""
+    written = to_micros("modified_ts")
+    is_older = written <= F.lit(files.agg(F.percentile_approx(written, 0.5)).first()[0])
+    for wave in (is_older, ~is_older):
+        restore_files(files.where(wave), stage)
         job().awaitTermination()

@@ -11,6 +11,8 @@ from seclog.operators.merging import add_counts, upsert
 from seclog.operators.reports import status_counts
 from seclog.operators.threats import label_counts
 from seclog.schemas import DATE, NUMBER, TEXT, TIME, schema_of
+from seclog.session import set_default
+from seclog.sources.folders import materialize
 from seclog.sources.tables import Table
 from seclog.streaming.runner import start
 
@@ -21,6 +23,8 @@ DAILY_LATENCY = schema_of(
 )
 HOURLY_THREATS = schema_of(hr=TIME, label=TEXT, cnt=NUMBER)
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def keep_status_trend(events: DataFrame, trend: Table, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly counts of suspicious statuses in a ``STATUS_TREND`` table."""
@@ -53,8 +57,9 @@ def keep_top_talkers(
     """Keep the addresses with the most events so far in a ``TOP_TALKERS`` table.
 
     Counts only grow, so the new leaders are among the old ones and the addresses of this batch, and
-    the state of all other addresses is never scanned.
+    the state of all other addresses is never scanned. That state is kept on disk, in RocksDB.
     """
+    set_default(events.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     totals = events.groupBy("src_ip").agg(
         F.count("*").alias("events"), F.max("event_ts").alias("last_seen")
     )
@@ -66,7 +71,7 @@ def keep_top_talkers(
             F.max("events").alias("events"), F.max("last_seen").alias("last_seen")
         )
         rank = F.struct(-F.col("events"), F.col("src_ip").isNull(), "src_ip").alias("rank")
-        top = current.select(rank, "*").orderBy("rank").limit(count)
+        top = materialize(current.select(rank, "*").orderBy("rank").limit(count))
         listed = top.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("list"))
         placed = listed.select(F.posexplode("list")).select(F.expr("pos + 1 AS place"), "col.*")
         leaders.rewrite(placed, batch)
