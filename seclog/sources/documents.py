@@ -100,7 +100,8 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
 def _located(records: DataFrame, file: Column) -> DataFrame:
     """Records with their file, the block of the file and their order within that block."""
     block = F.col("_metadata.file_block_start").alias("block")
-    return records.select(file, block, F.monotonically_increasing_id().alias("place"), "value")
+    place = F.monotonically_increasing_id().alias("place")
+    return records.select(file, "_metadata.file_size", block, place, "value")
 
 
 def _array_paths(records: DataFrame) -> list[str]:
@@ -137,7 +138,7 @@ def _split_large_arrays(pieces: DataFrame) -> DataFrame:
     """
     continues = F.col("run") > 0
     head = F.when(continues, "[0 ").otherwise("")
-    tail = F.when(F.col("is_last"), "").otherwise("}]")
+    tail = F.coalesce("ending", F.lit("}]"))
     runs = _element_runs(pieces).withColumn("array", F.concat(head, "text", tail))
     texts = F.filter(_elements("document"), lambda _, index: (index > 0) | ~continues)
     runs = materialize(
@@ -158,7 +159,7 @@ def _element_runs(pieces: DataFrame) -> DataFrame:
     """Join the pieces again, except where the brace between them closed an element of the array.
 
     Two running sums tell: the quotes so far show whether a brace lies inside a string, and the
-    brackets outside strings show how deep it lies.
+    brackets outside strings show how deep it lies. Only a file's last run has an ``ending``.
     """
     pieces = pieces.withColumn("bare", F.regexp_replace("value", r'(?s)\\.|[^\\"\[\]{]+', ""))
     pieces = _in_file_order(materialize(pieces), quotes=F.regexp_count("bare", F.lit('"')))
@@ -170,12 +171,16 @@ def _element_runs(pieces: DataFrame) -> DataFrame:
     pieces = _in_file_order(materialize(pieces), run=closes_element.cast("int"))
     ordered = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
     runs = pieces.groupBy("filename", "run").agg(ordered.alias("pieces"))
-    last_runs = pieces.groupBy("filename").agg(F.max("run").alias("run"), F.lit(1).alias("last"))
+    # The reader drops a brace that ends the file; only the size of the file gives it away.
+    ends_in_brace = F.sum(F.octet_length("value") + 1) == F.max("file_size")
+    last_runs = pieces.groupBy("filename").agg(
+        F.max("run").alias("run"), F.when(ends_in_brace, "}").otherwise("").alias("ending")
+    )
     return lookup(runs, last_runs, ["filename", "run"]).select(
         "filename",
         "run",
         F.col("pieces")[0]["block"].alias("block"),
         F.col("pieces")[0]["place"].alias("place"),
         F.array_join("pieces.value", "}").alias("text"),
-        F.col("last").isNotNull().alias("is_last"),
+        "ending",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seclog.functions.draws import Draws
 from seclog.functions.events import event_hour
 from seclog.functions.times import to_seconds
-from seclog.schemas import SOURCE_EVENTS
+from seclog.schemas import SOURCE_EVENTS, THREAT_PHRASES
 
 # The values of the categorical columns: equally likely, or with their weights out of ten.
 CHOICES = {
@@ -43,6 +43,18 @@ BOUNDS = {
 }
 OCTET_BOUNDS = ((1, 255), (0, 255), (0, 255), (1, 254))
 
+# A phrase list that suits these events: per label, its message phrases and its context phrases.
+_PHRASES = {
+    "benign": (["successful login", "token issued", "normal request"], ["status=200"]),
+    "credential_attack": (["failed login", "ip reputation"], ["status=401", "uri=/login"]),
+    "mfa_failure": (["challenge failed"], ["uri=/mfa", "action=mfa"]),
+    "bot_or_rate_abuse": (["excessive requests"], ["status=429"]),
+    "waf_block": (["waf rule"], ["status=403"]),
+    "admin_risk": (["admin privilege"], ["uri=/admin", "action=admin_change"]),
+    "payment_fraud": (["payment flagged"], ["uri=/checkout", "action=payment"]),
+}
+_PHRASE_WEIGHTS = (4, 1)
+
 _ROWS_PER_CHUNK = 100_000
 
 
@@ -72,6 +84,17 @@ def generate_like(events: DataFrame, seed: int = 0) -> DataFrame:
     return _draw_events(rows, draws, to_seconds("hr") + draws.integer("second", 0, 3599))
 
 
+def phrases(spark: SparkSession) -> DataFrame:
+    """The ``(label, phrase, weight)`` rows with which to classify synthetic events."""
+    rows = [
+        (label, phrase, weight)
+        for label, kinds in _PHRASES.items()
+        for kind, weight in zip(kinds, _PHRASE_WEIGHTS)
+        for phrase in kind
+    ]
+    return spark.createDataFrame(rows, THREAT_PHRASES)
+
+
 def _draw_events(rows: DataFrame, draws: Draws, second: Column) -> DataFrame:
     columns = {name: draws.choice(name, values) for name, values in CHOICES.items()}
     columns |= {name: draws.integer(name, *bounds) for name, bounds in BOUNDS.items()}
