@@ -89,7 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        about = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=about, description=about)
         added.set_defaults(run=run)
         return added
 
@@ -102,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, stage, layers).add_argument("--every", default="1 minute")
     command("curate", _curate, layers)
     command("status", _status, stage, layers)
-    command("report", _report, layers).add_argument("--phrases", required=True, help="Parquet table")
+    report = command("report", _report, layers)
+    report.add_argument("--phrases", required=True, help="Parquet table of label, phrase, weight")
     command("rebuild", _rebuild, stage, layers)
     command("drop", _drop, layers)
     return parser

@@ -1,5 +1,8 @@
 """The whole flow from one entry point: events, JSON files, landing, curation and reports."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +41,16 @@ def publish_reports(layers: Layers, phrases: DataFrame) -> dict[str, DataFrame]:
         "latest_classified": threats.latest_classified(events, phrases),
         "threat_mix": threats.label_counts(classify_events(events, phrases)),
     }
-    published = {}
-    for name, report in planned.items():
-        table = layers.table(layers.curated, name, report.schema)
-        table.overwrite(report)
-        published[name] = table.read()
-    return published
+
+    @inheritable_thread_target(layers.spark)
+    def publish(name: str) -> DataFrame:
+        table = layers.table(layers.curated, name, planned[name].schema)
+        table.overwrite(planned[name])
+        return table.read()
+
+    # Side by side, so that the narrow last stage of one report does not leave the cluster idle.
+    with ThreadPoolExecutor(len(planned)) as pool:
+        return dict(zip(planned, pool.map(publish, planned)))
 
 
 def run_flow(

@@ -8,6 +8,6 @@ def once(value: Column) -> Column:
     """The same value, for a column of its own that is computed once per row.
 
     The optimiser pushes a filter below a projection by copying the projected expressions into it,
-    once for every use. It does not push filters through a generator, so this wraps the value in one.
+    once for every use. It never pushes one through a generator, so this wraps the value in one.
     """
     return F.explode_outer(F.array(value))

@@ -131,6 +131,7 @@ def egress_outliers(events: DataFrame, factor: float = 10) -> DataFrame:
     """The days on which an account drew more than ``factor`` times its median daily bytes."""
     measured = events.where(has("user_name", "event_ts", "bytes_out"))
     daily = measured.groupBy("user_name", event_date()).agg(F.sum("bytes_out").alias("day_bytes"))
+    # However busy the account, its window holds one row per day.
     days = Window.partitionBy("user_name")
     compared = daily.withColumns(
         {"median_bytes": F.median("day_bytes").over(days), "active_days": F.count("*").over(days)}
@@ -145,6 +146,7 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     how often the other days show its values. For volume it is the log of its events, and half the
     log of its bytes, which vary far more. Each part of the ``score`` is the excess of that figure
     over the account's median, so an account that always roams, or has one day only, scores nothing.
+    Events are counted first, so no window holds more than one row per day.
     """
     habits = {
         "hours": F.floor(F.hour("event_ts") / 4).cast("string"),
@@ -179,10 +181,8 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
         "volume": F.log("events"),
         "egress": F.log(F.greatest(F.col("bytes_out"), F.lit(1024))) / 2,
     }
-    parts = {
-        f"{name}_score": F.round(F.greatest(F.col(name) - F.median(name).over(account), F.lit(0)), 6)
-        for name in figures
-    }
+    excess = {name: F.col(name) - F.median(name).over(account) for name in figures}
+    parts = {f"{name}_score": F.round(F.greatest(excess[name], F.lit(0)), 6) for name in figures}
     scored = (
         days.withColumns(figures)
         .withColumns({"active_days": F.count("*").over(account), **parts})

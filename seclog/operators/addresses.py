@@ -63,7 +63,8 @@ def cluster_addresses(events: DataFrame, clusters: int = 6) -> DataFrame:
     are numbered from the quietest to the busiest.
     """
     counts = ["events", "suspicious", "users", "uris"]
-    profiles = materialize(_profile(events, users="user_name", uris="uri").select("src_ip", *counts))
+    profiles = _profile(events, users="user_name", uris="uri")
+    profiles = materialize(profiles.select("src_ip", *counts))
     point = [F.log1p(name) for name in counts]
     band = F.least(F.length(F.bin("events")), F.lit(clusters))
     weighted = materialize(profiles.groupBy(counts).agg(F.count("*").alias("weight")))

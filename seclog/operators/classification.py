@@ -36,7 +36,8 @@ def classify(
     rows = rows.withColumn("_text", F.lower(text))
     listed = []
     if phrases is not None:
-        phrases = phrases.where(F.col("label").isin(*labels)).withColumn("phrase", F.lower("phrase"))
+        phrases = phrases.where(F.col("label").isin(*labels))
+        phrases = phrases.withColumn("phrase", F.lower("phrase"))
         listed = phrases.take(max_inline_phrases + 1)
     if len(listed) <= max_inline_phrases:
         scores = _inline_scores(listed)
@@ -72,7 +73,8 @@ def _inline_scores(phrases: Sequence[Row]) -> dict[str, Column]:
 def _joined_scores(rows: DataFrame, phrases: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """Score by a list of any size: a phrase meets only the texts that hold its first characters."""
     anchored = phrases.withColumn("anchor", F.substring("phrase", 1, _ANCHOR_LENGTH))
-    lengths, labels = anchored.agg(F.collect_set(F.length("anchor")), F.collect_set("label")).first()
+    in_use = anchored.agg(F.collect_set(F.length("anchor")), F.collect_set("label"))
+    lengths, labels = in_use.first()
     texts = materialize(rows.select("_text").distinct().withColumn("id", F.sha2("_text", 256)))
     runs = (F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths)
     anchors = texts.select("id", F.explode(F.array_distinct(F.concat(*runs))).alias("anchor"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclog.errors import reconcile
+from seclog.errors import ReconciliationError, reconcile
 from seclog.functions.times import from_seconds
 from seclog.functions.variants import is_object, number_at, text_at, value_at, with_document
 from seclog.operators.joins import lookup
@@ -18,6 +18,8 @@ from seclog.sources.tables import Table
 # A load is all the rows that one file gave at one time. It lands whole.
 LOAD = ["filename", "ingest_ts"]
 
+_FULL_RUN = "full"
+
 
 def _extract(field: Field) -> Column:
     if field.dtype == TIME:
@@ -79,9 +81,10 @@ def replace_curated_strictly(landed: DataFrame, layers: Layers) -> DataFrame:
 
 
 def _overwrite_events(events: DataFrame, landed: DataFrame, layers: Layers) -> DataFrame:
-    table = layers.events()
-    table.overwrite(events)
-    layers.curated_loads().overwrite(landed.select(*LOAD, F.lit(None).alias("run")).distinct())
+    table, run = layers.events(), f"{_FULL_RUN}-{uuid.uuid4().hex}"
+    loads = landed.select(LOAD).distinct()
+    layers.curated_loads().rewrite(loads.withColumn("run", F.lit(run)), run)
+    table.rewrite(events, run)
     return table.read()
 
 
@@ -105,6 +108,8 @@ def append_new_loads(landed: DataFrame, layers: Layers) -> DataFrame:
 
 def _append_run(landed: DataFrame, ledger: Table, events: Table, run: str) -> None:
     loads = ledger.read().where(F.col("run") == run)
+    if run.startswith(_FULL_RUN) and not loads.isEmpty():
+        raise ReconciliationError("a replacement of the curated table was cut short; run it again")
     # The bound reaches the Parquet scan, which then skips the documents of older loads.
     recent = landed.where(F.col("ingest_ts") >= loads.agg(F.min("ingest_ts")).scalar())
     events.append(curate(lookup(recent, loads, LOAD, "left_semi")), run)

@@ -38,9 +38,9 @@ def watchlist_matches(events: DataFrame, watchlist: DataFrame) -> DataFrame:
         is_cut |= (F.col("first_seen") < F.col(bound)) & (F.col(bound) <= F.col("last_seen"))
     entry = ["entry_id", "cidr", "category"]
     whole_hours = lookup(hours, listings, ["src_ip"], "inner", is_covered)
-    cut_hours = lookup(hours, listings, ["src_ip"], "inner", is_cut)
+    cut_hours = materialize(lookup(hours, listings, ["src_ip"], "inner", is_cut))
     remainders = (
-        lookup(events, materialize(cut_hours), ["src_ip", "hr"], "inner", _within("event_ts", *listed))
+        lookup(events, cut_hours, ["src_ip", "hr"], "inner", _within("event_ts", *listed))
         .groupBy(*entry, "src_ip")
         .agg(*totals)
     )
@@ -88,7 +88,8 @@ def with_owners(events: DataFrame, inventory: DataFrame) -> DataFrame:
     history = Window.partitionBy("_host").orderBy("valid_from")
     periods = records.withColumn("valid_to", F.lead("valid_from").over(history))
     in_force = _within("event_ts", "valid_from", "valid_to")
-    owned = lookup(events.withColumn("_host", F.lower("host")), periods, ["_host"], "left", in_force)
+    keyed = events.withColumn("_host", F.lower("host"))
+    owned = lookup(keyed, periods, ["_host"], "left", in_force)
     return owned.select(*events.columns, has("_owner").alias("is_matched"), "_owner.*")
 
 

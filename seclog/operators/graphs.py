@@ -70,8 +70,8 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, max_tail_links: int = 500_
     walks them to the end.
     """
     neighbours = _neighbours(materialize(links))
-    levels = [materialize(seeds.select("node", F.col("node").alias("seed"), F.lit(0).alias("hops")))]
-    settled = levels[0].limit(0)
+    starts = materialize(seeds.select("node", F.col("node").alias("seed"), F.lit(0).alias("hops")))
+    settled, levels = starts.limit(0), [starts]
     while not levels[-1].isEmpty():
         frontier = levels[-1]
         if len(levels) == _LEVELS_BETWEEN_PRUNING:

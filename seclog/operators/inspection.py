@@ -32,7 +32,9 @@ def landing_totals(landed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.count_if(~is_object("document")).alias("unusable"))
     )
     files = loads.groupBy("filename").agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("loads"), F.sum("unusable").alias("unusable")
+        F.count("*").alias("loads"),
+        F.sum("rows").alias("rows"),
+        F.sum("unusable").alias("unusable"),
     )
     return files.agg(
         F.sum("rows").alias("raw_rows"),

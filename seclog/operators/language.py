@@ -24,7 +24,7 @@ from seclog.schemas import THREAT_PHRASES
 from seclog.sources.folders import materialize
 
 LABEL_MEANINGS = {
-    "benign": "normal activity that was accepted, allowed, approved, confirmed, passed or successful",
+    "benign": "normal activity: accepted, allowed, approved, confirmed, passed or successful",
     "credential_attack": "guessing of logins: a wrong, invalid or leaked password or passphrase, "
     "an unknown or locked account, a bad reputation",
     "mfa_failure": "an MFA challenge, code or prompt that was rejected, dismissed or timed out",
@@ -119,7 +119,8 @@ def _key_facts(events: DataFrame) -> DataFrame:
         "The account most affected was {account}.",
         'Their commonest message was "{warning}".',
     )
-    return facts.select(*_SCOPE, "events", F.concat_ws(" ", *map(render, sentences)).alias("narrative"))
+    narrative = F.concat_ws(" ", *map(render, sentences))
+    return facts.select(*_SCOPE, "events", narrative.alias("narrative"))
 
 
 def label_by_meaning(

@@ -65,5 +65,6 @@ def merge_loads(current: Table, loads: DataFrame) -> None:
     if not days:
         return
     kept = lookup(current.read(days), winners.select("filename"), ["filename"], "left_anti")
-    added = lookup(loads, winners, LOAD, "left_semi").withColumn("ingest_date", date_of("ingest_ts"))
+    dated = loads.withColumn("ingest_date", date_of("ingest_ts"))
+    added = lookup(dated, winners, LOAD, "left_semi")
     current.rewrite(kept.unionByName(added), f"merge-{uuid.uuid4().hex}", days)

@@ -15,7 +15,7 @@ def top_per_group(
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
     Spark applies the limit on both sides of the shuffle, so each task sends at most ``count`` rows
-    of a group. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
+    of a group. It does so for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -95,6 +95,7 @@ def dashboard_rollup(events: DataFrame) -> DataFrame:
 def daily_top_talkers(events: DataFrame, key: str = "src_ip", count: int = 20) -> DataFrame:
     """Each day's busiest values of ``key``, with their count on the day before."""
     daily = events.where(has("event_ts", key)).groupBy(event_date(), key).count()
+    # However busy the key, its window holds one row per day.
     days = Window.partitionBy(key).orderBy("event_date")
     follows = F.lag("event_date").over(days) == F.date_sub("event_date", 1)
     previous = F.when(follows, F.lag("count").over(days)).otherwise(0)

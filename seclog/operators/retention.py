@@ -34,7 +34,7 @@ class Archive:
         """Reduce to totals all but the latest ``retention_days`` dates. Timeless events stay."""
         self.detail.recover()
         self.totals.recover()
-        days = self.detail.days_of(self.detail.read()) - {None}
+        days = self.detail.days() - {None}
         latest = max(days, default=None)
         expired = {day for day in days if latest - day >= timedelta(retention_days)}
         if not expired:

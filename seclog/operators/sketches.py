@@ -16,7 +16,7 @@ LATENCY_SUMMARIES = schema_of(host=TEXT, event_date=DATE, events=NUMBER, sketch=
 _MERGE_FAN_IN = 512
 
 
-def distinct_actors(events: DataFrame, precision: int = 16) -> DataFrame:
+def distinct_actors(events: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct addresses and users of each date, and of the week that ends on it.
 
     Events are read once: weeks are unions of daily HyperLogLog sketches. The standard error is

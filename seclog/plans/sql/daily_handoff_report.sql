@@ -1,6 +1,8 @@
 WITH unlabelled AS (SELECT *, event_ts::DATE AS day FROM event_history WHERE event_ts IS NOT NULL),
 {{classified}},
-threats AS (SELECT *, date_trunc('hour', event_ts) AS hr FROM classified WHERE top_label <> 'benign')
+threats AS (
+    SELECT *, date_trunc('hour', event_ts) AS hr FROM classified WHERE top_label <> 'benign'
+)
 SELECT event_date, events,
        (SELECT count(*) FROM threats WHERE day = event_date) AS threats,
        (SELECT top_label FROM threats WHERE day = event_date

@@ -7,6 +7,7 @@ patterns AS (
            count(DISTINCT user_name) AS users
     FROM classified WHERE top_label IS NOT NULL GROUP BY ALL
 )
-SELECT label, row_number() OVER (PARTITION BY label ORDER BY events DESC, pattern)::INTEGER AS place,
+SELECT label,
+       row_number() OVER (PARTITION BY label ORDER BY events DESC, pattern)::INTEGER AS place,
        pattern, events, addresses, users
 FROM patterns QUALIFY place <= 5

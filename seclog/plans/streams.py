@@ -83,8 +83,10 @@ def stream_attack_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_then_role_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an account changes roles within 15 minutes of a failed sign-in."""
     job = alerts.RoleChangeAlerts(spark, output_folder(spark, "role-changes"))
+    is_failure, is_change = is_sign_in() & is_refused(), is_role_change()
+    events = _history(spark, data_dir, "user_name", "src_ip", "action", "http_status")
     replay_rows(
-        _history(spark, data_dir, "user_name", "src_ip", "action", "http_status"),
-        lambda feed: job.start(feed.where(is_sign_in() & is_refused()), feed.where(is_role_change())),
+        events.where(is_failure | is_change),
+        lambda stream: job.start(stream.where(is_failure), stream.where(is_change)),
     )
     return job.read()

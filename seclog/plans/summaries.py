@@ -56,7 +56,8 @@ def message_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved word searches over all messages."""
-    hits = messages.search(read_table(spark, data_dir, "event_history", spread=True), SAVED_SEARCHES)
+    events = read_table(spark, data_dir, "event_history", spread=True)
+    hits = messages.search(events, SAVED_SEARCHES)
     return hits.select("search_text", "event_ts", "sourcetype", "host", "src_ip", "event")
 
 

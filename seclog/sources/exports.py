@@ -35,26 +35,28 @@ def export_json(
 ) -> None:
     """Write the ``envelope`` column to JSON files, in subfolders by any other columns.
 
-    Null values are left out. An earlier export in the folder is replaced; a folder that holds
-    anything else is refused, so that the files of other senders are never overwritten.
+    Null values are left out. An earlier export in the folder is replaced, and kept in ``_retired``
+    beside it. A folder that holds anything else is refused, to protect the files of other senders.
     """
     spark = envelopes.sparkSession
     subfolders = [column for column in envelopes.columns if column != "envelope"]
-    _check_only_exports(SharedPath(spark, folder), subfolders)
+    _retire_export(SharedPath(spark, folder), f"{subfolders[0]}=" if subfolders else "part-")
     lines = envelopes.select(F.to_json("envelope", {"ignoreNullFields": "true"}), *subfolders)
     if subfolders:
         lines = lines.hint("rebalance", *subfolders)
-    writer = lines.write.options(maxRecordsPerFile=records_per_file, partitionOverwriteMode="static")
-    writer.mode("overwrite").partitionBy(*subfolders).text(folder)
+    writer = lines.write.mode("append").option("maxRecordsPerFile", records_per_file)
+    writer.partitionBy(*subfolders).text(folder)
     if list_files(spark, folder).isEmpty() and not envelopes.isEmpty():
         raise ReconciliationError(f"the export left no files in {folder}")
 
 
-def _check_only_exports(folder: SharedPath, subfolders: list[str]) -> None:
-    prefix = f"{subfolders[0]}=" if subfolders else "part-"
-    for name in folder.names():
+def _retire_export(folder: SharedPath, prefix: str) -> None:
+    names = folder.names()
+    for name in names:
         if not name.startswith(prefix):
             raise FileExistsError(f"{folder} holds {name}, which is not part of an export")
+    if names:
+        folder.retire()
 
 
 def export_by_day(events: DataFrame, folder: str) -> None:
@@ -69,9 +71,8 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         value_at("document", field.path, column.dataType.simpleString()).alias(column.name)
         for field, column in zip(EVENT_FIELDS, SOURCE_EVENTS)
     )
-    nested = value_at("document", "fields", "string")
-    n_keys = F.size(F.json_object_keys("value")) + F.size(F.json_object_keys(nested))
-    return lines.select(*values, n_keys.alias("n_keys"))
+    objects = (F.variant_get("document", path, "map<string,variant>") for path in ("$", "$.fields"))
+    return lines.select(*values, sum(map(F.size, objects)).alias("n_keys"))
 
 
 def daily_manifest(spark: SparkSession, folder: str) -> DataFrame:

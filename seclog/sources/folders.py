@@ -1,18 +1,26 @@
-"""Paths on any Hadoop file system, and working space in the cluster's shared folder."""
+"""Paths on any Hadoop file system, and working space in the cluster's shared folder.
 
+The library deletes only what it made itself in the same run. Anything older that a job replaces or
+drops is kept in a ``_retired`` folder, from which its owner can restore it.
+"""
+
+import copy
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scoped_scratch: ContextVar[list["SharedPath"] | None] = ContextVar("scoped_scratch", default=None)
+
 
 class SharedPath:
     """The few file operations that the DataFrame API lacks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        given = self._hadoop.fs.Path(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -20,7 +28,12 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self}/{name}")
+        return self._at(self._path.suffix(f"/{name}"))
+
+    def _at(self, hadoop_path) -> "SharedPath":
+        other = copy.copy(self)
+        other._path = hadoop_path
+        return other
 
     def exists(self) -> bool:
         """Whether a file or folder lies at the path."""
@@ -30,6 +43,12 @@ class SharedPath:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def new_folder(self, purpose: str) -> "SharedPath":
+        """Create a subfolder with a unique name."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder
+
     def names(self) -> list[str]:
         """The entries of the folder, without those that Spark hides; none if it is missing."""
         if not self.exists():
@@ -40,9 +59,22 @@ class SharedPath:
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that does not exist yet."""
         self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def retire(self, home: "SharedPath | None" = None) -> None:
+        """Take the folder out of use, keeping it in ``_retired`` under ``home`` or its parent."""
+        retired = (home or self._at(self._path.getParent())) / "_retired"
+        self.move_to(retired / f"{self._path.getName()}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete a folder whose whole content this run has written."""
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """``remove`` the folder when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def write_text(self, text: str) -> None:
         """Create a small file."""
         stream = self._fs.create(self._path, False)
@@ -64,45 +96,48 @@ class SharedPath:
         self._fs.setTimes(self._path, epoch_millis, -1)
 
 
-class WorkFolder(SharedPath):
-    """A new, uniquely named folder. Only these can be removed, and only by their maker."""
-
-    def __init__(self, spark: SparkSession, purpose: str, parent: SharedPath | None = None):
-        super().__init__(spark, f"{parent or _shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-        self.make_folder()
-
-    def remove(self) -> None:
-        """Remove the folder with its content."""
-        self._fs.delete(self._path, True)
-
-    def remove_on_exit(self) -> None:
-        """Remove the folder when the application ends; lazy results may read it until then."""
-        self._fs.deleteOnExit(self._path)
-
-
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="seclog-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="seclog-"))
+        root = context.getCheckpointDir()
+    return SharedPath(spark, root)
 
 
 def output_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that outlives the application."""
-    return str(WorkFolder(spark, purpose))
+    return str(_shared_root(spark).new_folder(purpose))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
-    folder = WorkFolder(spark, purpose)
-    folder.remove_on_exit()
+    """A new folder under ``spark.checkpoint.dir`` that lazy results may read from.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    folder = _shared_root(spark).new_folder(purpose)
+    if (scope := _scoped_scratch.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a standing job must."""
+    folders = []
+    outer = _scoped_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives lost executors.
 

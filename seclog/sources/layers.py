@@ -11,7 +11,8 @@ from seclog.schemas import EVENTS, LANDING, NUMBER, TEXT, TIME, VARIANT_LANDING,
 from seclog.sources.folders import SharedPath, output_folder
 from seclog.sources.tables import Table
 
-_OWNER_MARK = "seclog layer"
+# The catalog comment by which the databases and tables of a layer are told from those of others.
+_MARK = "seclog layer"
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class Layers:
         table = Table(self.spark, str(self._folder(layer) / name), schema, name=f"{layer}.{name}")
         if not self.spark.catalog.tableExists(table.name):
             self.spark.catalog.createTable(
-                table.name, str(table.data), "parquet", schema, _OWNER_MARK
+                table.name, str(table.data), "parquet", schema, _MARK, recursiveFileLookup="true"
             )
         return table
 
@@ -93,8 +94,9 @@ class Layers:
     def drop(self) -> None:
         """Stop the standing load, then drop the curated layer and then the raw one.
 
-        The load's record of files goes with the raw layer. What is absent is no error. Nothing is
-        dropped if either database, or a table in it, was made by someone else.
+        Their files, with the load's record of what it has seen, are kept in ``<root>/_retired``.
+        What is absent is no error. Nothing is dropped if either database, or a table in it, was
+        made by someone else.
         """
         self.create()
         tables = {layer: self._own_tables(layer) for layer in (self.curated, self.raw)}
@@ -104,6 +106,9 @@ class Layers:
         for layer, names in tables.items():
             for name in names:
                 self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+            # Dropping a database deletes its folder, so the folder is retired first.
+            if self._folder(layer).exists():
+                self._folder(layer).retire()
             self.spark.sql(f"DROP DATABASE IF EXISTS {layer} RESTRICT")
 
     def replace(self) -> None:
@@ -116,7 +121,7 @@ class Layers:
 
     def _create_layer(self, layer: str) -> None:
         folder = str(self._folder(layer))
-        mark = f"{_OWNER_MARK} at {folder}"
+        mark = f"{_MARK} at {folder}"
         if not self.spark.catalog.databaseExists(layer):
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :mark LOCATION :folder",
@@ -127,7 +132,7 @@ class Layers:
 
     def _own_tables(self, layer: str) -> list[str]:
         tables = [table for table in self.spark.catalog.listTables(layer) if not table.isTemporary]
-        foreign = [table.name for table in tables if table.description != _OWNER_MARK]
+        foreign = [table.name for table in tables if table.description != _MARK]
         if foreign:
             raise ValueError(f"layer {layer} holds tables of others: {', '.join(foreign)}")
         return [table.name for table in tables]

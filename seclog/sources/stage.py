@@ -17,7 +17,9 @@ _LISTING = "path string, modificationTime timestamp, length bigint, content bina
 
 # Names that cannot be stored as they are: Spark would hide, decompress or reject the file, or the
 # path would leave the stage. ``restore_files`` keeps these URL-encoded in one reserved folder.
-_UNSAFE_NAME = r"(?i)(^|/)([_./]|\z)|[:\p{Cntrl}]|\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_copying_)\z"
+_UNSAFE_NAME = (
+    r"(^|/)([_./]|\z)|[:\p{Cntrl}]|(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_copying_)\z"
+)
 _ESCAPED = "escaped-names/="
 
 

@@ -1,25 +1,26 @@
 """Plain Parquet tables whose batches of changes are applied exactly once.
 
 Parquet has no transactions, so a retried append would double its rows and an interrupted overwrite
-would lose them. A batch is therefore written aside first and noted in a journal. From then on it
-can always be finished, and the next writer finishes it. A table has one writer at a time; any
-Parquet reader can read its ``data`` folder.
+would lose them. A batch is therefore written aside, noted in a journal, and then renamed into
+place; if its writer stops on the way, the next one finishes the renaming. A table has one writer at
+a time, and any Parquet reader can read its ``data`` folder.
 """
 
 import json
+import uuid
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seclog.sources.folders import SharedPath, WorkFolder
+from seclog.sources.folders import SharedPath
 
-Days = Collection[date | None]
+Day = date | None
 
 # Spark's folder name for the rows whose partition value is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
@@ -44,39 +45,46 @@ class Table:
         self.data = self.path / "data"
         self._pending = self.path / "journal/pending"
         self._applied = self.path / "journal/applied"
-        self.data.make_folder()
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows stored at this moment: all, or only those of some days."""
-        rows = self.spark.read.schema(self.schema).parquet(str(self.data))
-        if days is not None:
-            day = F.col(self.day_column)
-            listed = day.isin([value for value in days if value is not None])
-            rows = rows.where((listed | day.isNull()) if None in days else listed)
-        return rows.select(*self.schema.names)
-
-    def days_of(self, rows: DataFrame) -> set[date | None]:
-        """The days on which the rows fall; the calendar bounds their number."""
+        # What this writer has put into each folder of the table.
+        self._own_files: dict[str, set[str]] = {}
+        if not self.data.exists():
+            self.data.make_folder()
+            self._own_files["data"] = set()
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The stored rows: all, or those of some days, in which case no other day is listed."""
+        reader = self.spark.read.schema(self.schema)
+        if not self.day_column:
+            return reader.parquet(str(self.data), recursiveFileLookup=True)
+        chosen = self.days() if days is None else self.days() & set(days)
+        folders = [str(self.path / self._folder(day)) for day in chosen]
+        return reader.option("basePath", str(self.data)).parquet(*folders).select(self.schema.names)
+
+    def days(self) -> set[Day]:
+        """The days that the table holds."""
+        values = (name.partition("=")[2] for name in self.data.names())
+        return {None if value == _NO_DAY else date.fromisoformat(value) for value in values}
+
+    def days_of(self, rows: DataFrame) -> set[Day]:
+        """The days on which the given rows fall; the calendar bounds their number."""
         return {day for (day,) in rows.select(self.day_column).distinct().collect()}
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything by rows that come from elsewhere. Run it again if it is cut short."""
-        self.recover()
-        self._writer(rows).mode("overwrite").parquet(str(self.data))
-        self._refresh()
-
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name has been applied before."""
-        self._apply(rows, batch, {"mode": "append"})
+        self._apply(rows, batch, replace=False, days=())
 
-    def rewrite(self, rows: DataFrame, batch: str, days: Days = ()) -> None:
-        """Store rows that may be computed from the table itself, once per batch name.
+    def rewrite(self, rows: DataFrame, batch: str, days: Collection[Day] = ()) -> None:
+        """Store rows, which may be computed from the table itself, once per batch name.
 
         They replace an undivided table whole. In a divided one they replace the days on which
-        they fall, and those of ``days`` on which none falls are emptied.
+        they fall, and those of ``days`` on which none falls are removed.
         """
-        folders = [f"{self.day_column}={day or _NULL_PARTITION}" for day in days]
-        self._apply(rows, batch, {"mode": "rewrite", "folders": folders})
+        self._apply(rows, batch, replace=True, days=days)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace everything by the rows."""
+        self.recover()
+        self.rewrite(rows, f"overwrite-{uuid.uuid4().hex}", self.days() if self.day_column else ())
 
     def has_batch(self, batch: str) -> bool:
         """Whether the batch is applied, after finishing any that was interrupted."""
@@ -93,53 +101,61 @@ class Table:
         for batch in self._pending.names():
             self._publish(batch)
 
-    def _apply(self, rows: DataFrame, batch: str, entry: dict) -> None:
+    def _folder(self, day: Day) -> str:
+        return f"data/{self.day_column}={day or _NO_DAY}"
+
+    def _apply(self, rows: DataFrame, batch: str, replace: bool, days: Collection[Day]) -> None:
         if not batch[:1].isalnum() or "/" in batch or ":" in batch:
             raise ValueError(f"a batch name must be a plain file name, not {batch!r}")
         if self.has_batch(batch):
             return
-        work = WorkFolder(self.spark, batch, parent=self.path / "journal/staged")
-        self._writer(rows).parquet(str(work / "rows"))
-        (work / "entry").write_text(json.dumps({**entry, "rows": str(work / "rows")}))
-        (work / "entry").move_to(self._pending / batch)
+        staged = (self.path / "journal/staged").new_folder(batch)
+        files = self._stage(rows, staged / "data", batch)
+        emptied = [folder for folder in map(self._folder, days) if folder not in files]
+        entry = {"staged": str(staged), "written": [*files], "emptied": emptied, "replace": replace}
+        (staged / "entry").write_text(json.dumps(entry))
+        (staged / "entry").move_to(self._pending / batch)
         self._publish(batch)
-        work.remove()
+        for folder, names in files.items():
+            self._own_files.setdefault(folder, set()).update(names)
+        staged.remove()
 
-    def _publish(self, batch: str) -> None:
-        entry = json.loads((self._pending / batch).read_text())
-        staged = SharedPath(self.spark, entry["rows"])
-        if entry["mode"] == "append":
-            self._move_in(staged)
-        else:
-            self._copy_over(staged, entry["folders"])
-        (self._pending / batch).move_to(self._applied / batch)
-        self._refresh()
-
-    def _move_in(self, staged: SharedPath) -> None:
-        files = staged.names()
-        if self.day_column:
-            files = [f"{day}/{name}" for day in files for name in (staged / day).names()]
-        for name in files:
-            (staged / name).move_to(self.data / name)
-
-    def _copy_over(self, staged: SharedPath, folders: list[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(str(staged))
-        writer = rows.write.mode("overwrite")
-        if self.day_column:
-            writer = writer.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self.data))
-        for emptied in set(folders) - set(staged.names()):
-            nothing = rows.drop(self.day_column).limit(0)
-            nothing.write.mode("overwrite").parquet(str(self.data / emptied))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _stage(self, rows: DataFrame, data: SharedPath, batch: str) -> dict[str, list[str]]:
+        """Write the rows as the table lays them out, and return the entries of each folder."""
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if not self.day_column:
-            return rows.write
+            # One subfolder per batch, so that readers see an append all at once.
+            rows.write.parquet(str(data / f"batch={batch}"))
+            return {"data": data.names()}
         # Rebalancing gives a small day one file and splits a large day over many tasks.
-        writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-        return writer.option("partitionOverwriteMode", "static")
+        balanced = rows.hint("rebalance", self.day_column)
+        balanced.write.partitionBy(self.day_column).parquet(str(data))
+        return {f"data/{day}": (data / day).names() for day in data.names()}
 
-    def _refresh(self) -> None:
+    def _publish(self, batch: str) -> None:
+        entry = json.loads((self._pending / batch).read_text())
+        staged = SharedPath(self.spark, entry["staged"])
+        for folder in entry["written"]:
+            source, target = staged / folder, self.path / folder
+            if not source.names():
+                continue
+            if entry["replace"]:
+                self._take_out(folder)
+            if target.exists():
+                for name in source.names():
+                    (source / name).move_to(target / name)
+            else:
+                source.move_to(target)
+        for folder in entry["emptied"]:
+            self._take_out(folder)
+        (self._pending / batch).move_to(self._applied / batch)
         if self.name:
             self.spark.catalog.refreshTable(self.name)
+
+    def _take_out(self, folder: str) -> None:
+        """Remove a folder if this writer filled it, and retire it otherwise."""
+        old, own_files = self.path / folder, self._own_files.pop(folder, None)
+        if own_files == set(old.names()):
+            old.remove()
+        elif old.exists():
+            old.retire(self.path)

@@ -37,7 +37,8 @@ class FirstOccurrences:
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append the events of the stream that have not been passed on before."""
-        return start(events.select(*EVENTS.names, event_date()), self._add, self.passed.path, interval)
+        dated = events.select(*EVENTS.names, event_date())
+        return start(dated, self._add, self.passed.path, interval)
 
     def read(self) -> DataFrame:
         """Every distinct event so far."""
@@ -143,11 +144,12 @@ class AttackBursts:
         if self.bursts.has_batch(batch) or not days:
             return
         horizon = min(_days_near(days, self.max_gap))
-        reachable = self.bursts.read().where(F.col("end_date") >= horizon)
+        reachable = {day for day in self.bursts.days() if day >= horizon}
         first, last = to_micros("burst_start"), to_micros("burst_end")
         counts = F.sum("events").alias("events"), F.sum("throttled").alias("throttled")
         slots = (
-            reachable.unionByName(singles)
+            self.bursts.read(reachable)
+            .unionByName(singles)
             .groupBy("src_ip", slot_of(first, self.max_gap))
             .agg(F.min(first).alias("first"), F.max(last).alias("last"), *counts)
         )
@@ -157,7 +159,7 @@ class AttackBursts:
             .agg(from_micros(F.max("last")).alias("burst_end"), *counts)
             .withColumn("end_date", date_of("burst_end"))
         )
-        self.bursts.rewrite(fused, batch, self.bursts.days_of(reachable))
+        self.bursts.rewrite(fused, batch, reachable)
 
 
 class RoleChangeAlerts:
@@ -183,8 +185,8 @@ class RoleChangeAlerts:
 
         def sightings(events: DataFrame, feed: str) -> DataFrame:
             time = to_micros("event_ts").alias("time")
-            known = events.where(has("user_name", "event_ts"))
-            return known.select(F.lit(feed).alias("feed"), "user_name", time, "src_ip", event_date())
+            known = events.where(has("user_name", "event_ts")).withColumn("feed", F.lit(feed))
+            return known.select("feed", "user_name", time, "src_ip", event_date())
 
         both = sightings(failures, "failure").union(sightings(changes, "change"))
         return start(both, self._add, self.alerts.path, interval)

@@ -1,7 +1,5 @@
 """The standing load: each file that arrives in the stage lands exactly once."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,15 +29,13 @@ def start_load(
     """
     landing = layers.landing()
     traced = layers.traced_events() if with_curation else None
-
-    @cache
-    def landed_before_start() -> DataFrame:
-        return materialize(landing.read().select("filename").distinct())
+    landing.recover()
+    landed_before = materialize(landing.read().select("filename").distinct())
 
     def load(files: DataFrame, batch: str) -> None:
         if landing.has_batch(batch):
             return
-        paths = [row.file_path for row in unseen_files(files, landed_before_start()).collect()]
+        paths = [row.file_path for row in unseen_files(files, landed_before).collect()]
         documents = read_documents(layers.spark, stage, paths)
         # The landing table goes last, because it is what marks the batch and its files as done.
         if traced:

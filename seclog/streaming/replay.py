@@ -13,7 +13,9 @@ from seclog.sources.stage import restore_files
 BYTES_PER_BATCH = 256 * 1024**3
 
 
-def replay_rows(rows: DataFrame, job: Callable[[DataFrame], StreamingQuery], waves: int = 2) -> None:
+def replay_rows(
+    rows: DataFrame, job: Callable[[DataFrame], StreamingQuery], waves: int = 2
+) -> None:
     """Deliver all rows to ``job`` as a file stream, stopping and restarting it between waves.
 
     Rows are dealt to the waves at random, so every later wave is full of late rows.

@@ -26,7 +26,9 @@ HOURLY_THREATS = schema_of(hr=TIME, label=TEXT, cnt=NUMBER)
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def keep_status_trend(events: DataFrame, trend: Table, interval: str | None = None) -> StreamingQuery:
+def keep_status_trend(
+    events: DataFrame, trend: Table, interval: str | None = None
+) -> StreamingQuery:
     """Keep the hourly counts of suspicious statuses in a ``STATUS_TREND`` table."""
 
     def store(changes: DataFrame, batch: str) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seclog.sources.folders import SharedPath
+from seclog.sources.folders import SharedPath, scratch_scope
 
 
 def start(
@@ -21,9 +21,12 @@ def start(
     of use without the other. With an ``interval`` such as ``"1 minute"`` the job runs until it is
     stopped. Without one it takes what has arrived and ends.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda rows, number: apply_batch(rows, f"stream-{number}")
-    )
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply_batch(rows, f"stream-{number}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     if name:
         writer = writer.queryName(name)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

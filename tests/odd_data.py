@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted text too, is made up for the tests."""
 
 import json
 import random
@@ -70,7 +70,10 @@ TIMES = [
     *["1741485599.499", "1741485599.500", '"1741487400.25"', "1741487400", "1741564799.5"],
     *["1741487400250", '"2025-03-09T02:30:00Z"', "-1.5", "null"],
 ]
-TEXTS = ['"http"', '"HTTP "', '""', '"caf\\u00e9\\n"', "17", "true", "null", '{"b":[1,"}"],"a":null}']
+TEXTS = [
+    *['"http"', '"HTTP "', '""', '"caf\\u00e9\\n"'],
+    *["17", "true", "null", '{"b":[1,"}"],"a":null}'],
+]
 ODD_DOCUMENTS = [
     *["{}", "17", '"keep-alive"', "null", "true", '{"fields":"cut off"}', '{"Host":"a"}'],
     '{"tags":[],"fields":{"geo":{"zone":7,"asn":"7"},"hops":[]}}',
@@ -158,7 +161,8 @@ def _as_source(chance, row):
 def _document(chance):
     if chance.random() < 0.25:
         return chance.choice(ODD_DOCUMENTS)
-    numbers = (f'"{key}":{chance.choice(NUMBERS)}' for key in ("http_status", "bytes_out", "latency_ms"))
+    keys = ("http_status", "bytes_out", "latency_ms")
+    numbers = (f'"{key}":{chance.choice(NUMBERS)}' for key in keys)
     fields = ",".join([*numbers, f'"user":{chance.choice(TEXTS)}'])
     texts = ",".join(f'"{key}":{chance.choice(TEXTS)}' for key in ("sourcetype", "event"))
     return f'{{"time":{chance.choice(TIMES)},{texts},"fields":{{{fields}}}}}'
@@ -166,7 +170,8 @@ def _document(chance):
 
 def _landed(chance):
     loads = [("a/x.json", 0, 60), ("a/x.json", 3 * DAY, 20), ("b/x.json", DAY, 80)]
-    loads += [("gone.json", 2 * DAY, 50), ("gone.json", 2 * DAY + 0.000001, 60), ("A/X", 4 * DAY, 3)]
+    loads += [("gone.json", 2 * DAY, 50), ("gone.json", 2 * DAY + 0.000001, 60)]
+    loads += [("A/X", 4 * DAY, 3)]
     rows = [
         (at(seconds), name, position + 1, _document(chance))
         for name, seconds, size in loads
@@ -204,7 +209,8 @@ def _stage(chance):
 
 def _watchlist(chance):
     ranges = ["10.0.0.1", "10.0.0.1/32", "10.0.0.77/24", "10.0.0.0/23", "0.0.0.0/0", "128.0.0.0/1"]
-    ranges += ["10.0.0.0/33", "10.0.0.0/", "10.0.0/8", " 10.0.0.1", "010.0.0.1", "2001:db8::/32", ""]
+    ranges += ["10.0.0.0/33", "10.0.0.0/", "10.0.0/8", " 10.0.0.1", "010.0.0.1"]
+    ranges += ["2001:db8::/32", ""]
     return [
         (
             n,

@@ -18,7 +18,8 @@ LINKS = schema_of(a=TEXT, b=TEXT)
 
 
 def squared_error(points, groups):
-    return sum(((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups))
+    members = (points[groups == group] for group in set(groups))
+    return sum(((part - part.mean(0)) ** 2).sum() for part in members)
 
 
 def test_clusters_are_settled_and_better_than_bands_of_volume(spark, data_dir):

@@ -12,7 +12,7 @@ from seclog.operators.language import label_by_meaning
 from seclog.plans import labels
 from seclog.schemas import ANALYST_LABELS, THREAT_LABELS, THREAT_PHRASES
 from seclog.sources.datasets import read_table
-from tests.helpers import at, bag, events, frame, stored_rows, write_tables
+from tests.helpers import bag, events, frame, stored_rows, write_tables
 
 
 def commonest(values):
@@ -43,7 +43,8 @@ def test_joined_phrases_score_like_inlined_ones(spark, data_dir):
 
 
 def test_the_trained_classifier_beats_a_baseline_on_the_held_out_week(spark, sample_dir):
-    predictions = {row.review_id: row for row in labels.train_threat_classifier(spark, sample_dir).collect()}
+    result = labels.train_threat_classifier(spark, sample_dir)
+    predictions = {row.review_id: row for row in result.collect()}
     reviews = [row for row in stored_rows(sample_dir, "analyst_labels") if row["label"]]
     latest = max(row["reviewed_ts"] for row in reviews)
     test = [row for row in reviews if (latest - row["reviewed_ts"]).days < 7]
@@ -54,7 +55,8 @@ def test_the_trained_classifier_beats_a_baseline_on_the_held_out_week(spark, sam
         if row["review_id"] not in predictions:
             seen[row["action"], row["http_status"]].append(row["label"])
     baseline_errors = sum(
-        commonest(seen[row["action"], row["http_status"]] or ["benign"]) != row["label"] for row in test
+        commonest(seen[row["action"], row["http_status"]] or ["benign"]) != row["label"]
+        for row in test
     )
     errors = sum(row.predicted != row.label for row in predictions.values())
     assert errors <= 0.5 * baseline_errors
@@ -71,7 +73,7 @@ def test_labels_of_the_test_week_do_not_leak(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("known", [[], ["benign"], ["waf_block", "waf_block", "benign"]])
 def test_training_on_next_to_nothing(spark, known):
-    reviews = [{"review_id": n, "reviewed_ts": at(0), "label": label} for n, label in enumerate(known)]
+    reviews = [{"label": label} for label in known]
     model = learning.train_classifier(frame(spark, ANALYST_LABELS, reviews))
     (row,) = learning.predict(events(spark, {"event": "unseen"}), model).collect()
     assert row.predicted == (known[0] if known else None)

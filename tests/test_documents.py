@@ -52,7 +52,7 @@ def expected_documents(files):
 
 def found_documents(documents):
     rows = documents.collect()
-    found = {(r.filename, r.row_number): MALFORMED if r.raw is None else json.loads(r.raw) for r in rows}
+    found = {row[:2]: MALFORMED if row.raw is None else json.loads(row.raw) for row in rows}
     assert len(found) == len(rows)
     return found
 
@@ -68,7 +68,7 @@ def test_blocks_give_the_same_documents_as_whole_files(spark, tmp_path, whole_fi
     files |= {f"array-{n}.json": content for n, content in enumerate(ARRAYS)}
     stage = str(tmp_path / "the stage")
     restore_files(frame(spark, STAGE_FILES, [(n, START, text) for n, text in files.items()]), stage)
-    tiny_blocks = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}
+    tiny_blocks = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}
     with settings(spark, tiny_blocks):
         documents = read_documents(spark, stage, whole_file_bytes=whole_file_bytes)
         assert found_documents(documents) == expected_documents(files)

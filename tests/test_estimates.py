@@ -90,7 +90,7 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_heavy_hitters_among_far_more_values_than_a_sketch_holds(spark):
-    uri = "CASE WHEN id % 500 = 0 THEN 'on the limit' WHEN id % 1100 = 1 THEN 'rare' ELSE string(id) END"
+    uri = "if(id % 500 = 0, 'on the limit', if(id % 1100 = 1, 'rare', string(id)))"
     rows = spark.range(1_100_000).selectExpr(f"{uri} AS uri")
     counts = {"on the limit": 2200, "rare": 1000} | dict.fromkeys(range(1_096_800), 1)
     assert_heavy_hitters(sketches.heavy_hitters(rows, ["uri"]).collect(), counts)

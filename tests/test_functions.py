@@ -47,13 +47,14 @@ def test_only_one_whole_json_value_is_valid(spark):
 
 
 def test_only_objects_are_objects(any_mode):
-    cases = {"{}": True, '{"_":[1]}': True, "[{}]": False, '"{}"': False, "null": False, None: False}
+    cases = {"{}": True, '{"_":[1]}': True} | dict.fromkeys(["[{}]", '"{}"', "null", None], False)
     assert evaluate(any_mode, variants.is_object("document"), cases) == cases
 
 
 def test_numbers_round_half_away_from_zero_within_ten_digits(any_mode):
-    numbers = {"2.5": 3, "-2.5": -3, '"2.49"': 2, "1e3": 1000, '"007"': 7, "9999999999.4": 10**10 - 1}
-    others = ["9999999999.5", "1e400", '"1e3"', '"+1"', '" 1"', '"1\\n"', '"٣"', '""', "true", "[1]"]
+    numbers = {"2.5": 3, "-2.5": -3, '"2.49"': 2, "1e3": 1000, '"007"': 7}
+    numbers |= {"9999999999.4": 9_999_999_999, "9999999999.5": None}
+    others = ["1e400", '"1e3"', '"+1"', '" 1"', '"1\\n"', '"٣"', '""', "true", "[1]"]
     cases = {f'{{"n":{value}}}': n for value, n in (numbers | dict.fromkeys(others)).items()}
     assert evaluate(any_mode, variants.number_at("document", "n"), cases) == cases
 
@@ -61,7 +62,7 @@ def test_numbers_round_half_away_from_zero_within_ten_digits(any_mode):
 def test_text_is_a_string_or_compact_sorted_json(any_mode):
     cases = {
         '{"a":{"b":" x\\n"}}': " x\n",
-        '{"a":{"b":{ "z": 1, "é": [true, null], "m": "ü" }}}': '{"m":"ü","z":1,"é":[true,null]}',
+        '{"a":{"b":{"z": 1, "é": [true, null], "m": "ü"}}}': '{"m":"ü","z":1,"é":[true,null]}',
         '{"a":{"b":17}}': "17",
         '{"a":{"b":null}}': None,
         '{"a":{"B":"x"}}': None,
@@ -90,8 +91,8 @@ def test_addresses_and_ranges(any_mode):
 
 
 def test_event_texts_are_null_only_if_one_of_their_own_parts_is(spark):
-    whole = (at(7500), "i", "http", "h", "s", "", "1.2.3.4", "ann", "sign_in", 401, "/", 1, 1, "low")
+    whole = (at(7500), "i", "http", "h", "s", "", "1.2.3.4", "ann", "pay", 401, "/", 1, 1, "low")
     rows = events(spark, whole, (*whole[:7], None, *whole[8:])).select(log_line(), context())
     line = "[2025-03-09 02:05:00.000] http status=401 user=ann ip=1.2.3.4 "
-    described = " | status=401 | uri=/ | sourcetype=http | action=sign_in | severity=low"
+    described = " | status=401 | uri=/ | sourcetype=http | action=pay | severity=low"
     assert rows.collect() == [(line, described), (None, described)]

@@ -49,9 +49,11 @@ def test_a_missing_answer_is_an_error(spark):
 
 def test_summary_calls_respect_the_limit_and_their_group(spark, tmp_path):
     texts = {"a": [f"a{n:03}" for n in range(300)] + ["a" * 99], None: ["b2", "b1"], "c": [None]}
-    rows = events(spark, *({"sourcetype": key, "event": t} for key in texts for t in texts[key] * 2))
+    rows = [{"sourcetype": key, "event": text} for key in texts for text in texts[key] * 2]
     model = recording(lambda given: min(given)[:4], tmp_path)
-    summaries = summarize_with_model(rows, F.col("event"), model, ["sourcetype"], 20, calls_per_task=2)
+    summaries = summarize_with_model(
+        events(spark, *rows), F.col("event"), model, ["sourcetype"], max_chars=20, calls_per_task=2
+    )
     assert set(summaries.collect()) == {("a", 602, "a000"), (None, 4, "b1"), ("c", 0, None)}
     calls = recorded_calls(tmp_path)
     assert set(sum(calls, [])) >= {*texts["a"], *texts[None]}
@@ -65,8 +67,9 @@ def test_one_summary_of_all_rows(spark, texts, expected):
 
 
 def test_a_summariser_that_does_not_shorten_is_an_error(spark):
+    rows = messages(spark, ["a" * 9, "b" * 9])
     with pytest.raises(PythonException, match="too long"):
-        summarize_with_model(messages(spark, ["a" * 9, "b" * 9]), F.col("event"), "".join, max_chars=10)
+        summarize_with_model(rows, F.col("event"), "".join, max_chars=10)
 
 
 def test_the_language_model_is_named_by_a_setting(spark):

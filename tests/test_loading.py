@@ -24,13 +24,15 @@ def positions(layers):
 
 
 def test_an_envelope_is_nested_exact_and_without_nulls(spark, tmp_path):
-    event = {"time_epoch": Decimal("1741487400.120"), "event": "a\nü", "user_name": "", "bytes_out": 5}
+    time = Decimal("1741487400.120")
+    event = {"time_epoch": time, "event": "a\nü", "user_name": "", "bytes_out": 5}
     source = frame(spark, SOURCE_EVENTS, [event, {}]).coalesce(1)
     for _ in range(2):
         exports.export_json(exports.envelope_view(source, "outgoing"), str(tmp_path))
     (file,) = tmp_path.glob("part-*")
-    assert [json.loads(line, parse_float=Decimal) for line in file.read_text("utf-8").splitlines()] == [
-        {"time": event["time_epoch"], "event": "a\nü", "fields": {"user": "", "bytes_out": 5}},
+    lines = file.read_text("utf-8").splitlines()
+    assert [json.loads(line, parse_float=Decimal) for line in lines] == [
+        {"time": time, "event": "a\nü", "fields": {"user": "", "bytes_out": 5}},
         {"fields": {}},
     ]
     assert spark.sql("SELECT sum(envelope.fields.bytes_out) FROM outgoing").first()[0] == 5
@@ -106,8 +108,8 @@ def test_curation_takes_a_mapping_of_its_own(spark):
 
 def test_strict_curation_keeps_exactly_the_rows_it_does_not_set_aside(spark, odd_dir, layers):
     landed = read_table(spark, odd_dir, "landed_events")
-    set_aside = curation.replace_curated_strictly(landed, layers)
-    assert bag(layers.events().read()) + bag(curation.curate(set_aside)) == bag(curation.curate(landed))
+    set_aside = curation.curate(curation.replace_curated_strictly(landed, layers))
+    assert bag(layers.events().read()) + bag(set_aside) == bag(curation.curate(landed))
 
 
 def test_a_rebuild_reads_overwritten_files_anew(layers, tmp_path):

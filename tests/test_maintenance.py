@@ -4,6 +4,7 @@ from itertools import permutations
 
 import pytest
 
+from seclog.errors import ReconciliationError
 from seclog.operators import curation, merging
 from seclog.operators.reports import status_counts
 from seclog.operators.retention import Archive
@@ -38,9 +39,24 @@ def test_an_interrupted_append_doubles_nothing(spark, layers, stop):
     assert hosts(curation.append_new_loads(frame(spark, LANDING, landed), layers)) == "abc"
 
 
+def test_nothing_is_appended_to_a_table_whose_replacement_was_cut_short(spark, layers):
+    landed = frame(spark, LANDING, load("x", 10, "a"))
+    curation.append_new_loads(landed, layers)
+    with interrupted(Table, "rewrite", 2), pytest.raises(Interrupted):
+        curation.replace_curated(landed, layers)
+    with pytest.raises(ReconciliationError):
+        curation.append_new_loads(landed, layers)
+    curation.replace_curated(landed, layers)
+    assert hosts(curation.append_new_loads(landed, layers)) == "a"
+
+
 @pytest.mark.parametrize("order", list(permutations(range(3))))
 def test_the_latest_load_wins_in_any_order(spark, tmp_path, order):
-    batches = [load("x", 0, *"abc"), load("x", DAY, *"de") + load("y", DAY, "f"), load("x", 2 * DAY, "g")]
+    batches = [
+        load("x", 0, "a", "b", "c"),
+        load("x", DAY, "d", "e") + load("y", DAY, "f"),
+        load("x", 2 * DAY, "g"),
+    ]
     current = merging.current_landing(spark, str(tmp_path))
     for n in (*order, order[0]):
         merging.merge_loads(current, frame(spark, LANDING, batches[n]))
@@ -54,7 +70,7 @@ def test_a_retried_delivery_is_not_counted_twice(spark, tmp_path):
 
     trend = Table(spark, str(tmp_path), merging.STORED_TREND)
     deliver("first", (None, 401), (at(1), 403))
-    with interrupted(Table, "_copy_over"), pytest.raises(Interrupted):
+    with interrupted(Table, "_take_out"), pytest.raises(Interrupted):
         deliver("second", (None, 401), (at(2), 429))
     for _ in range(2):
         deliver("second", (None, 401), (at(2), 429))

@@ -36,14 +36,17 @@ def test_top_lists_do_not_sort_the_table(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_top_source_ips", "summary_by_sourcetype", "message_field_values", "threat_digest"]
+    "name",
+    ["daily_top_source_ips", "summary_by_sourcetype", "message_field_values", "threat_digest"],
 )
 def test_top_lists_per_group_are_cut_before_the_shuffle(spark, sample_dir, name):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(plans.queries()[name](spark, sample_dir)))
+    plan = final_plan(plans.queries()[name](spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize(
-    "name", ["threat_mix", "incident_summary", "watchlist_matches", "suspicious_by_team", "status_spikes"]
+    "name",
+    ["threat_mix", "incident_summary", "watchlist_matches", "suspicious_by_team", "status_spikes"],
 )
 def test_no_python_and_no_join_without_keys(spark, sample_dir, name):
     plan = final_plan(plans.queries()[name](spark, sample_dir))

@@ -12,11 +12,11 @@ from seclog.operators.landing import refresh
 from seclog.plans import sql
 from seclog.schemas import EVENTS
 from seclog.sources.datasets import read_table
-from seclog.sources.folders import WorkFolder
+from seclog.sources.folders import SharedPath
 from seclog.sources.tables import Table
 from seclog.streaming import alerts, reports
 from seclog.streaming.ingest import load_status, start_load
-from tests.helpers import START, arrow_table, at, bag, interrupted, run_sql, stored_rows, write_files
+from tests.helpers import arrow_table, at, bag, interrupted, run_sql, stored_rows, write_files
 
 
 class Feed:
@@ -73,11 +73,11 @@ def make_job(name, spark, data_dir, path):
         "stream_failure_then_role_change",
     ],
 )
-def test_jobs_survive_stops_inside_batches_that_come_newest_first(spark, odd_dir, tmp_path, feed, name):
+def test_jobs_survive_stops_and_batches_out_of_order(spark, odd_dir, tmp_path, feed, name):
     start, read = make_job(name, spark, odd_dir, str(tmp_path / "job"))
-    rows = sorted(stored_rows(odd_dir, "event_history"), key=lambda row: row["event_ts"] or START)
+    rows = sorted(stored_rows(odd_dir, "event_history"), key=lambda row: row["event_ts"] or at(0))
     # The first stop falls before a table is changed, the second after it but before the commit.
-    for wave, stop in ((rows[900::2], (Table, "_publish")), (rows[:900:2], (WorkFolder, "remove"))):
+    for wave, stop in ((rows[900::2], (Table, "_publish")), (rows[:900:2], (SharedPath, "remove"))):
         feed.deliver(wave)
         with interrupted(*stop), pytest.raises(StreamingQueryException):
             feed.run(start)
@@ -98,7 +98,13 @@ def test_a_late_event_joins_bursts_across_midnight(spark, tmp_path, feed):
 
 
 @pytest.mark.parametrize(
-    "stop", [(Table, "_publish", 1), (Table, "append", 2), (Table, "_publish", 2), (WorkFolder, "remove", 2)]
+    "stop",
+    [
+        (Table, "_publish", 1),
+        (Table, "append", 2),
+        (Table, "_publish", 2),
+        (SharedPath, "remove", 2),
+    ],
 )
 def test_each_file_reaches_both_tables_once(layers, tmp_path, stop):
     def run():

@@ -2,10 +2,11 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from seclog.schemas import DATE, NUMBER, schema_of
-from seclog.sources.folders import SharedPath, materialize
+from seclog.sources.folders import SharedPath, materialize, scratch_scope
 from seclog.sources.layers import Layers
 from seclog.sources.tables import Table
 from tests.helpers import Interrupted, events, frame, interrupted
@@ -41,30 +42,43 @@ def test_an_interrupted_append_is_finished_by_the_retry(spark, table, move):
     assert content(table) == ROWS
 
 
-@pytest.mark.parametrize(
-    "stop", [(SharedPath, "move_to", 1), (Table, "_copy_over", 1), (SharedPath, "move_to", 2)]
-)
-def test_an_interrupted_rewrite_is_applied_once(spark, table, stop):
+@pytest.mark.parametrize("call", range(1, 4))
+@pytest.mark.parametrize("operation", ["move_to", "remove"])
+def test_an_interrupted_rewrite_is_applied_once(spark, table, operation, call):
     def raise_monday_and_empty_the_timeless():
         table.recover()
-        table.rewrite(table.read({MONDAY}).selectExpr("n + 10 AS n", "day"), "second", {MONDAY, None})
+        raised = table.read({MONDAY}).selectExpr("n + 10 AS n", "day")
+        table.rewrite(raised, "second", {MONDAY, None})
 
     table.append(frame(spark, SCHEMA, ROWS), "first")
-    with interrupted(*stop), pytest.raises(Interrupted):
+    with interrupted(SharedPath, operation, call), pytest.raises(Interrupted):
         raise_monday_and_empty_the_timeless()
     raise_monday_and_empty_the_timeless()
     assert content(table) == [(2, TUESDAY), (11, MONDAY)]
 
 
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_a_writer_deletes_only_its_own_files(spark, tmp_path, day_column):
+    Table(spark, str(tmp_path), SCHEMA, day_column).append(frame(spark, SCHEMA, ROWS), "earlier")
+    table = Table(spark, str(tmp_path), SCHEMA, day_column)
+    for n in (10, 20):
+        table.overwrite(frame(spark, SCHEMA, [(n, MONDAY)]))
+    assert content(table) == [(20, MONDAY)]
+    on_disk = [pq.ParquetFile(file).read()["n"] for file in tmp_path.rglob("part-*.parquet")]
+    assert sorted(n.as_py() for column in on_disk for n in column) == [1, 2, 3, 20]
+
+
 @pytest.mark.parametrize("batch", ["", "../up", "_hidden", "a/b"])
 def test_a_batch_name_cannot_leave_the_journal(spark, table, batch):
     with pytest.raises(ValueError):
         table.append(frame(spark, SCHEMA, ROWS), batch)
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    with scratch_scope():
+        file = SharedPath(spark, materialize(spark.range(3)).inputFiles()[0])
+        assert file.exists() and spark.conf.get("spark.checkpoint.dir") in str(file)
+    assert not file.exists()
 
 
 def test_sql_sees_each_change_of_a_layer_table(spark, layers):
@@ -90,6 +104,7 @@ def test_dropping_removes_both_layers_and_may_be_repeated(spark, layers):
         assert not any(map(spark.catalog.databaseExists, (layers.raw, layers.curated)))
     assert layers.events().read().isEmpty()
     assert layers.events().batches() == set()
+    assert spark.read.parquet(f"{layers.root}/_retired/*/events/data").count() == 1
 
 
 def test_what_others_made_is_never_dropped(spark, layers, tmp_path):

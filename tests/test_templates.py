@@ -25,7 +25,8 @@ def keeps_majority(template):
 
 def assert_finished_grouping(result, messages):
     rows = result.collect()
-    assert Counter(row[:2] for row in rows) == Counter(Counter(filter(words, filter(None, messages))).items())
+    counts = Counter(message for message in messages if message and words(message))
+    assert sorted(row[:2] for row in rows) == sorted(counts.items())
     groups = defaultdict(list)
     for row in rows:
         groups[row.template].append(words(row.event))
