@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--root", required=True, help="folder that holds the layers")
     layers.add_argument("--raw", default=Layers.raw, help="name of the raw layer")
     layers.add_argument("--curated", default=Layers.curated, help="name of the curated layer")
-    layers.add_argument("--variant", action="store_true", help="documents land as VARIANT")
+    layers.add_argument("--variant", action="store_true", help="a new landing table holds VARIANT")
     stage = argparse.ArgumentParser(add_help=False)
     stage.add_argument("--stage", required=True, help="folder of JSON files")
 

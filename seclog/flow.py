@@ -13,14 +13,28 @@ from seclog.operators.classification import classify_events
 from seclog.operators.curation import replace_curated
 from seclog.operators.landing import load_stage
 from seclog.sources.exports import envelope_view, export_json
+from seclog.sources.folders import SharedPath
 from seclog.sources.layers import Layers
 
+# A table has no order, so each report that has one is sorted again by these columns, descending.
+_REPORT_ORDER = {
+    "sourcetypes": ["cnt"],
+    "status_trend": ["hr", "cnt"],
+    "top_source_ips": ["events"],
+    "latency_p95": ["p95_latency_ms"],
+    "sourcetype_summaries": ["events"],
+    "latest_classified": ["event_ts"],
+    "threat_mix": ["cnt"],
+}
+
 
 def rebuild(stage: str, layers: Layers) -> DataFrame:
     """Drop the layers, load and curate every staged file anew, and return the curated table.
 
     This is how files that were overwritten after loading get read again. The stage is not touched.
     """
+    if not SharedPath(layers.spark, stage).exists():
+        raise FileNotFoundError(f"there is no stage at {stage}; the layers are left as they are")
     layers.replace()
     landing = layers.landing()
     load_stage(stage, landing)
@@ -46,7 +60,8 @@ def publish_reports(layers: Layers, phrases: DataFrame) -> dict[str, DataFrame]:
     def publish(name: str) -> DataFrame:
         table = layers.table(layers.curated, name, planned[name].schema)
         table.overwrite(planned[name])
-        return table.read()
+        order = _REPORT_ORDER.get(name)
+        return table.read().orderBy(order, ascending=False) if order else table.read()
 
     # Side by side, so that the narrow last stage of one report does not leave the cluster idle.
     with ThreadPoolExecutor(len(planned)) as pool:

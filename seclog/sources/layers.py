@@ -23,8 +23,8 @@ class Layers:
     they exist, so a session without a lasting catalog carries on where the last one stopped. SQL
     reaches a table as ``<layer>.<table>``.
 
-    Documents land as JSON text, which keeps their spelling. With ``variant`` they land as VARIANT,
-    so that queries skip the parsing and read only the paths they use.
+    Documents land as JSON text, which keeps their spelling. With ``variant`` a new landing table
+    holds VARIANT instead, so that queries skip the parsing; an existing one keeps its format.
     """
 
     spark: SparkSession
@@ -49,7 +49,11 @@ class Layers:
 
     def landing(self) -> Table:
         """Every loaded document, whole, with its file, position and load time."""
-        return self.table(self.raw, "landed_events", VARIANT_LANDING if self.variant else LANDING)
+        folder = self._folder(self.raw) / "landed_events"
+        if self.variant and not folder.exists():
+            (folder / "holds-variants").write_text("")
+        schema = VARIANT_LANDING if (folder / "holds-variants").exists() else LANDING
+        return self.table(self.raw, "landed_events", schema)
 
     def rejected_files(self) -> Table:
         """The documents of the files that an all-or-nothing load held back."""
@@ -98,14 +102,14 @@ class Layers:
         What is absent is no error. Nothing is dropped if either database, or a table in it, was
         made by someone else.
         """
-        self.create()
-        tables = {layer: self._own_tables(layer) for layer in (self.curated, self.raw)}
+        layers = (self.curated, self.raw)
+        tables = [table for layer in layers for table in self._own_tables(layer)]
         for query in self.spark.streams.active:
             if query.name == self.load_name:
                 query.stop()
-        for layer, names in tables.items():
-            for name in names:
-                self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+        for table in tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        for layer in layers:
             # Dropping a database deletes its folder, so the folder is retired first.
             if self._folder(layer).exists():
                 self._folder(layer).retire()
@@ -119,23 +123,29 @@ class Layers:
     def _folder(self, layer: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{layer}.layer")
 
+    def _comment(self, layer: str) -> str:
+        return f"{_MARK} at {self._folder(layer)}"
+
     def _create_layer(self, layer: str) -> None:
-        folder = str(self._folder(layer))
-        mark = f"{_MARK} at {folder}"
-        if not self.spark.catalog.databaseExists(layer):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :mark LOCATION :folder",
-                args={"mark": mark, "folder": folder},
-            )
-        elif self.spark.catalog.getDatabase(layer).description != mark:
-            raise ValueError(f"database {layer} exists and is not the {mark}")
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :comment LOCATION :folder",
+            args={"comment": self._comment(layer), "folder": str(self._folder(layer))},
+        )
+        self._check_ownership(layer)
+
+    def _check_ownership(self, layer: str) -> None:
+        if self.spark.catalog.getDatabase(layer).description != self._comment(layer):
+            raise ValueError(f"database {layer} exists and is not the {self._comment(layer)}")
 
     def _own_tables(self, layer: str) -> list[str]:
+        if not self.spark.catalog.databaseExists(layer):
+            return []
+        self._check_ownership(layer)
         tables = [table for table in self.spark.catalog.listTables(layer) if not table.isTemporary]
         foreign = [table.name for table in tables if table.description != _MARK]
         if foreign:
             raise ValueError(f"layer {layer} holds tables of others: {', '.join(foreign)}")
-        return [table.name for table in tables]
+        return [f"{layer}.{table.name}" for table in tables]
 
 
 def _check_names(*names: str) -> None:

@@ -60,6 +60,11 @@ class Table:
         folders = [str(self.path / self._folder(day)) for day in chosen]
         return reader.option("basePath", str(self.data)).parquet(*folders).select(self.schema.names)
 
+    def stream(self) -> DataFrame:
+        """The rows of a table that is only ever appended to, as a stream."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(str(self.data), recursiveFileLookup=not self.day_column)
+
     def days(self) -> set[Day]:
         """The days that the table holds."""
         values = (name.partition("=")[2] for name in self.data.names())

@@ -92,7 +92,7 @@ def test_variant_landing_answers_like_text_landing(spark, odd_dir, tmp_path):
     for variant in (False, True):
         layers = replace(Layers.fresh(spark), variant=variant)
         curated = bag(flow.rebuild(str(tmp_path), layers))
-        landed = layers.landing().read()
+        landed = replace(layers, variant=not variant).landing().read()
         assert dict(landed.dtypes)["raw"] == ("variant" if variant else "string")
         quarantined = curation.replace_curated_strictly(landed, layers).drop("ingest_ts", "raw")
         profile = inspection.schema_profile(landed).select("path", "json_type", "documents")
@@ -117,6 +117,9 @@ def test_a_rebuild_reads_overwritten_files_anew(layers, tmp_path):
     flow.rebuild(stage, layers)
     Path(stage, "a.json").write_text('{"host":"new"}')
     assert flow.rebuild(stage, layers).select("host").collect() == [("new",)]
+    with pytest.raises(FileNotFoundError):
+        flow.rebuild(f"{stage}/mistyped", layers)
+    assert layers.events().read().count() == 1
 
 
 def test_the_flow_can_be_run_again(spark, odd_dir, layers, tmp_path):

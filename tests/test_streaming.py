@@ -16,7 +16,16 @@ from seclog.sources.folders import SharedPath
 from seclog.sources.tables import Table
 from seclog.streaming import alerts, reports
 from seclog.streaming.ingest import load_status, start_load
-from tests.helpers import arrow_table, at, bag, interrupted, run_sql, stored_rows, write_files
+from tests.helpers import (
+    arrow_table,
+    at,
+    bag,
+    events,
+    interrupted,
+    run_sql,
+    stored_rows,
+    write_files,
+)
 
 
 class Feed:
@@ -97,6 +106,18 @@ def test_a_late_event_joins_bursts_across_midnight(spark, tmp_path, feed):
     assert job.read().collect() == [("a", at(-300), at(300), 3, 3)]
 
 
+def test_jobs_chain_through_their_tables(spark, layers, tmp_path):
+    unique = alerts.FirstOccurrences(spark, str(tmp_path / "unique"))
+    bursts = alerts.AttackBursts(spark, str(tmp_path / "bursts"))
+    curated, passed = layers.events().stream(), unique.passed.stream()
+    for batch, seconds in (("first", (0, 0)), ("second", (0, 60))):
+        refusals = [{"event_ts": at(s), "src_ip": "a", "http_status": 401} for s in seconds]
+        layers.events().append(events(spark, *refusals), batch)
+        unique.start(curated).awaitTermination()
+        bursts.start(passed).awaitTermination()
+    assert bursts.read().collect() == [("a", at(0), at(60), 2, 0)]
+
+
 @pytest.mark.parametrize(
     "stop",
     [
@@ -126,7 +147,7 @@ def test_the_standing_load_skips_what_a_refresh_has_landed(layers, tmp_path):
     write_files(tmp_path, {"b.json": "2", "c.json": "[]"})
     start_load(stage, layers).awaitTermination()
     status = load_status(stage, layers)
-    assert (status["files_loaded"], status["files_without_rows"], status["rows_loaded"]) == (2, 1, 2)
+    assert status.items() >= {"files_loaded": 2, "files_without_rows": 1, "rows_loaded": 2}.items()
 
 
 def test_a_running_load_picks_up_files_until_its_layers_are_dropped(layers, tmp_path):
