@@ -1,4 +1,6 @@
-"""Control over how often an expensive expression is evaluated."""
+"""Ways to keep expressions cheap to plan and to evaluate."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     once for every use. It never pushes one through a generator, so this wraps the value in one.
     """
     return F.explode_outer(F.array(value))
+
+
+def constant(values: list, dtype: str) -> Column:
+    """A literal of nested lists, sent to the JVM in one piece where ``lit`` sends each element."""
+    return F.from_json(F.lit(json.dumps(values)), dtype)

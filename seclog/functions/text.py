@@ -54,3 +54,8 @@ def searchable(text: Column | str) -> Column:
     """The runs of Unicode letters and digits, lower-cased, each with a space on both sides."""
     spaced = F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " ")
     return F.concat(F.lit(" "), F.lower(spaced), F.lit(" "))
+
+
+def digest(text: Column | str) -> Column:
+    """128 bits of SHA-256, which stand in for a long text in joins."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seclog.functions.evaluation import once
 from seclog.functions.events import context, has
+from seclog.functions.text import digest
 from seclog.operators.joins import lookup
 from seclog.schemas import THREAT_LABELS
 from seclog.sources.folders import materialize
@@ -75,7 +76,7 @@ def _joined_scores(rows: DataFrame, phrases: DataFrame) -> tuple[DataFrame, dict
     anchored = phrases.withColumn("anchor", F.substring("phrase", 1, _ANCHOR_LENGTH))
     in_use = anchored.agg(F.collect_set(F.length("anchor")), F.collect_set("label"))
     lengths, labels = in_use.first()
-    texts = materialize(rows.select("_text").distinct().withColumn("id", F.sha2("_text", 256)))
+    texts = materialize(rows.select("_text").distinct().withColumn("id", digest("_text")))
     runs = (F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths)
     anchors = texts.select("id", F.explode(F.array_distinct(F.concat(*runs))).alias("anchor"))
     candidates = lookup(anchors, anchored, ["anchor"], "inner").join(texts, "id")

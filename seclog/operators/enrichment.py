@@ -1,62 +1,60 @@
 """Join events to outside knowledge: a reputation feed and the inventory of hosts."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclog.functions.addresses import ipv4_number, range_size, range_start
-from seclog.functions.events import event_hour, has, is_suspicious
-from seclog.functions.times import SECOND, from_micros, to_micros
+from seclog.functions.events import has, is_suspicious
+from seclog.functions.times import HOUR, SECOND, floor_to, from_micros, to_micros
 from seclog.operators.joins import lookup
+from seclog.operators.ranking import sum_before
 from seclog.operators.timelines import gap_statistics
 from seclog.sources.folders import materialize
 
-
-def _within(ts: str, start: str, end: str) -> Column:
-    return (F.col(ts) >= F.col(start)) & (F.col(end).isNull() | (F.col(ts) < F.col(end)))
+# Later than any timestamp, in microseconds.
+_NEVER = 2**62
 
 
 def watchlist_matches(events: DataFrame, watchlist: DataFrame) -> DataFrame:
     """For each watchlist entry, the events that came from its IPv4 range while it was listed.
 
-    Events are reduced to one row per address and hour before they meet the entries. Single events
-    are looked at only for the hours in which a listing begins or ends.
+    Events are never paired with entries, so many nested ranges around a busy gateway cost little.
+    Each address's events are counted along time instead: a listing's share is the difference of
+    the counts at its two ends, and those counts also identify its first and its last event.
     """
-    events = events.where(has("src_ip", "event_ts")).select("src_ip", event_hour(), "event_ts")
-    totals = (
-        F.count("*").alias("events"),
-        F.min("event_ts").alias("first_seen"),
-        F.max("event_ts").alias("last_seen"),
-    )
+    events = events.where(has("src_ip", "event_ts"))
     listings = materialize(_listed_addresses(events.select("src_ip").distinct(), watchlist))
-    events = lookup(events, listings.select("src_ip").distinct(), ["src_ip"], "left_semi")
-    hours = materialize(events.groupBy("src_ip", "hr").agg(*totals))
-
-    listed = "listed_ts", "expires_ts"
-    is_covered = _within("first_seen", *listed) & _within("last_seen", *listed)
-    is_cut = F.lit(False)
-    for bound in listed:
-        is_cut |= (F.col("first_seen") < F.col(bound)) & (F.col(bound) <= F.col("last_seen"))
-    entry = ["entry_id", "cidr", "category"]
-    whole_hours = lookup(hours, listings, ["src_ip"], "inner", is_covered)
-    cut_hours = materialize(lookup(hours, listings, ["src_ip"], "inner", is_cut))
-    remainders = (
-        lookup(events, cut_hours, ["src_ip", "hr"], "inner", _within("event_ts", *listed))
-        .groupBy(*entry, "src_ip")
-        .agg(*totals)
-    )
-    return (
-        whole_hours.select(remainders.columns)
-        .union(remainders)
-        .groupBy(entry)
-        .agg(
-            F.sum("events").alias("events"),
-            F.count_distinct("src_ip").alias("addresses"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+    ends = {"start": to_micros("listed_ts"), "end": F.nvl(to_micros("expires_ts"), F.lit(_NEVER))}
+    timeline = materialize(_count_along_time(events, listings, ends.values()))
+
+    for name, time in ends.items():
+        counts = timeline.select("src_ip", "time", F.col("earlier").alias(name))
+        listings = lookup(listings.withColumn("time", time), counts, ["src_ip", "time"], "inner")
+    matched = materialize(listings.where(F.col("end") > F.col("start")))
+    instants = timeline.where(F.col("count") > 0).withColumn("seen", from_micros("time"))
+    firsts = instants.selectExpr("src_ip", "earlier AS start", "seen AS first_seen")
+    lasts = instants.selectExpr("src_ip", "earlier + count AS end", "seen AS last_seen")
+    matched = matched.join(firsts, ["src_ip", "start"]).join(lasts, ["src_ip", "end"])
+    return matched.groupBy("entry_id", "cidr", "category").agg(
+        F.sum(F.col("end") - F.col("start")).alias("events"),
+        F.count("*").alias("addresses"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 
+def _count_along_time(events: DataFrame, listings: DataFrame, ends: Iterable[Column]) -> DataFrame:
+    """A listed address's events at (``count``) and before (``earlier``) each time of interest."""
+    listed = lookup(events, listings.select("src_ip").distinct(), ["src_ip"], "left_semi")
+    happenings = listed.select("src_ip", to_micros("event_ts").alias("time"), F.lit(1).alias("n"))
+    probes = listings.select("src_ip", F.explode(F.array(*ends)), F.lit(0))
+    instants = happenings.union(probes).groupBy("src_ip", "time").agg(F.sum("n").alias("count"))
+    instants = instants.withColumn("hour", floor_to("time", HOUR))
+    return sum_before(instants, ["src_ip"], "hour", "time", earlier=F.col("count"))
+
+
 def _listed_addresses(addresses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Pair addresses with the ranges that hold them, by one equi-join key per size of range."""
     cidr, size = F.col("cidr"), F.col("size")
@@ -87,7 +85,8 @@ def with_owners(events: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("_host").orderBy("valid_from")
     periods = records.withColumn("valid_to", F.lead("valid_from").over(history))
-    in_force = _within("event_ts", "valid_from", "valid_to")
+    time, valid_to = F.col("event_ts"), F.col("valid_to")
+    in_force = (time >= F.col("valid_from")) & (valid_to.isNull() | (time < valid_to))
     keyed = events.withColumn("_host", F.lower("host"))
     owned = lookup(keyed, periods, ["_host"], "left", in_force)
     return owned.select(*events.columns, has("_owner").alias("is_matched"), "_owner.*")

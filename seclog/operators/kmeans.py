@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seclog.functions.evaluation import constant
+
 Center = tuple[float, ...]
 
 
@@ -16,8 +18,7 @@ def nearest_center(point: Sequence[Column], centers: Sequence[Center]) -> Column
         distance = sum(offset * offset for offset in offsets)
         return F.struct(distance.alias("distance"), cluster.alias("cluster"))
 
-    listed = F.lit([list(center) for center in centers]).cast("array<array<double>>")
-    return F.array_min(F.transform(listed, candidate))
+    return F.array_min(F.transform(constant(list(centers), "array<array<double>>"), candidate))
 
 
 def fit_centers(

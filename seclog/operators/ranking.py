@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seclog.functions.evaluation import constant
 from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize
 
@@ -41,12 +42,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("last"))
-    # One row per partition: the only unpartitioned window in the library.
-    last_number = F.sum("size").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (last_number - F.col("last")).alias("_shift"))
-    numbered = lookup(ranged, materialize(shifts), ["_range"])
-    return numbered.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
+    # One row per shuffle partition.
+    ranges = ranged.groupBy("_range").agg(F.count("*"), F.max("_id")).collect()
+    shifts, numbered = [], 0
+    for index, size, last_id in sorted(ranges):
+        numbered += size
+        shifts += [None] * (index - len(shifts)) + [numbered - last_id]
+    shift = F.get(constant(shifts, "array<bigint>"), F.col("_range"))
+    return ranged.select((F.col("_id") + shift).alias(name), *rows.columns)
 
 
 def sum_before(

@@ -5,12 +5,11 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from seclog.functions.events import event_date, has
-from seclog.schemas import DATE, NUMBER, TEXT, schema_of
+from seclog.schemas import BYTES, DATE, NUMBER, TEXT, schema_of
 
-LATENCY_SUMMARIES = schema_of(host=TEXT, event_date=DATE, events=NUMBER, sketch=BinaryType())
+LATENCY_SUMMARIES = schema_of(host=TEXT, event_date=DATE, events=NUMBER, sketch=BYTES)
 
 # Sketches of this many input partitions are merged by one task before the final merge.
 _MERGE_FAN_IN = 512

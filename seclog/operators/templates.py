@@ -8,14 +8,14 @@ popular of its own, and ends the search when none is left, so no two final group
 A group is a row ``(id, words)``, with a null for each position in which its members differ.
 """
 
-import json
 from collections.abc import Iterator
 from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclog.functions.text import WILDCARD, words
+from seclog.functions.evaluation import constant
+from seclog.functions.text import WILDCARD, digest, words
 from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize
 
@@ -27,7 +27,7 @@ def mine_templates(events: DataFrame) -> DataFrame:
     """``(event, events, template)`` for every distinct message that has a word."""
     counted = events.groupBy("event").agg(F.count("*").alias("events"))
     messages = materialize(
-        counted.where(F.col("event").rlike(r"\S")).withColumn("id", _digest(F.col("event")))
+        counted.where(F.col("event").rlike(r"\S")).withColumn("id", digest(F.col("event")))
     )
     groups = messages.select("id", words("event").alias("words"))
     moves = []
@@ -47,10 +47,6 @@ def mine_templates(events: DataFrame) -> DataFrame:
     return messages.join(templates, "id").select("event", "events", "template")
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
-
-
 def _majority(column: str = "words") -> Column:
     return F.shiftright(F.size(column), 1) + 1
 
@@ -61,7 +57,7 @@ def _signature(positions: Column) -> Column:
     chosen = F.transform(positions, lambda position: F.get("words", position))
     length = F.size("words").cast("string")
     spelled = F.concat_ws(" ", length, positions.cast("array<string>"), chosen)
-    return _digest(spelled).alias("signature")
+    return digest(spelled).alias("signature")
 
 
 def _tokens(groups: DataFrame, *keep: str) -> DataFrame:
@@ -106,7 +102,7 @@ def _enumerated(groups: DataFrame) -> DataFrame:
     majorities = [
         list(combinations(range(length), length // 2 + 1)) for length in range(_SHORT + 1)
     ]
-    by_length = F.from_json(F.lit(json.dumps(majorities)), "array<array<array<int>>>")
+    by_length = constant(majorities, "array<array<array<int>>>")
     choices = groups.withColumn("positions", F.explode(F.get(by_length, F.size("words"))))
     possible = choices.where(F.size(F.array_except("positions", "shared")) == 0)
     return possible.select("id", _signature(F.col("positions")))
@@ -147,7 +143,7 @@ def _choose(proposals: DataFrame, step: int) -> DataFrame:
     proposals = materialize(proposals)
     support = proposals.groupBy("signature").count().where(F.col("count") > 1)
     best = F.max(F.struct("count", "signature"))["signature"]
-    target = _digest(F.concat(best, F.lit(str(step)).cast("binary"))).alias("target")
+    target = digest(F.concat(best, F.lit(str(step)).cast("binary"))).alias("target")
     return materialize(lookup(proposals, support, ["signature"], "inner").groupBy("id").agg(target))
 
 

@@ -8,6 +8,7 @@ TEXT = T.StringType()
 NUMBER = T.LongType()
 TIME = T.TimestampNTZType()
 DATE = T.DateType()
+BYTES = T.BinaryType()
 
 # Unauthorised, forbidden and rate-limited responses.
 SUSPICIOUS_STATUSES = (401, 403, 429)

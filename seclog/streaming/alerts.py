@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seclog.functions.events import event_date, has, is_suspicious, is_throttled
+from seclog.functions.text import digest
 from seclog.functions.times import DAY, MINUTE, SECOND, date_of, floor_to, from_micros, to_micros
 from seclog.operators.joins import lookup
 from seclog.operators.merging import upsert
 from seclog.operators.timelines import chain_slots, in_blocks, slot_of
-from seclog.schemas import DATE, DATED_EVENTS, EVENTS, NUMBER, TEXT, TIME, schema_of
+from seclog.schemas import BYTES, DATE, DATED_EVENTS, EVENTS, NUMBER, TEXT, TIME, schema_of
 from seclog.sources.folders import materialize
 from seclog.sources.tables import Table
 from seclog.streaming.runner import start
@@ -29,11 +30,11 @@ def _days_near(days: set[date], reach: int) -> set[date]:
 class FirstOccurrences:
     """Pass each event on once, although senders deliver some again.
 
-    Copies have the same time, so a batch is compared only with the stored events of its own days.
+    Copies have the same time, so a batch reads only the stored digests of its own days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.passed = Table(spark, path, DATED_EVENTS, "event_date")
+        self.passed = Table(spark, path, schema_of(*DATED_EVENTS, digest=BYTES), "event_date")
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append the events of the stream that have not been passed on before."""
@@ -42,14 +43,15 @@ class FirstOccurrences:
 
     def read(self) -> DataFrame:
         """Every distinct event so far."""
-        return self.passed.read().drop("event_date")
+        return self.passed.read().select(EVENTS.names)
 
     def _add(self, events: DataFrame, batch: str) -> None:
         if self.passed.has_batch(batch):
             return
-        arrived = materialize(events.distinct())
+        spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in EVENTS.names)))
+        arrived = materialize(events.distinct().withColumn("digest", digest(spelled)))
         stored = self.passed.read(self.passed.days_of(arrived))
-        self.passed.append(lookup(arrived, stored, arrived.columns, "left_anti"), batch)
+        self.passed.append(lookup(arrived, stored, ["digest"], "left_anti"), batch)
 
 
 class RateAlerts:
