@@ -65,3 +65,13 @@ def _only_type(document: Column | str, path: str, dtype: str) -> Column:
 def is_object(document: Column | str) -> Column:
     """Whether the value is a JSON object, even an empty one. Never null."""
     return F.try_variant_get(document, "$", "struct<_:string>").isNotNull()
+
+
+def opens_array(text: Column) -> Column:
+    """Whether the first character after any white space starts a JSON array."""
+    return text.rlike(r"\A\s*\[")
+
+
+def element_texts(document: str) -> Column:
+    """The elements of an array, each as JSON text."""
+    return F.transform(F.col(document).try_cast("array<variant>"), lambda value: F.to_json(value))

@@ -10,17 +10,20 @@ A group is a row ``(id, words)``, with a null for each position in which its mem
 
 from collections.abc import Iterator
 from itertools import combinations, count
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclog.functions.evaluation import constant
+from seclog.functions.evaluation import constant, once
+from seclog.functions.events import has
 from seclog.functions.text import WILDCARD, digest, words
 from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize
 
-# Up to this many words, all possible signatures are tried: 210 at most.
-_SHORT = 10
+# A group tries all its signatures if they are this few, as for every message of up to ten words.
+_MAX_CHOICES = 210
+_MAX_TABULATED_SIZE = 24
 
 
 def mine_templates(events: DataFrame) -> DataFrame:
@@ -47,8 +50,8 @@ def mine_templates(events: DataFrame) -> DataFrame:
     return messages.join(templates, "id").select("event", "events", "template")
 
 
-def _majority(column: str = "words") -> Column:
-    return F.shiftright(F.size(column), 1) + 1
+def _majority() -> Column:
+    return F.shiftright(F.size("words"), 1) + 1
 
 
 def _signature(positions: Column) -> Column:
@@ -83,13 +86,27 @@ def _with_shared_positions(groups: DataFrame) -> DataFrame:
 
 
 def _searches(groups: DataFrame, step: int) -> Iterator[DataFrame]:
-    """Ways to find ``(id, signature)`` proposals, cheapest first. Together they miss no pair."""
-    is_short = F.size("words") <= _SHORT
-    short, long = groups.where(is_short), groups.where(~is_short)
+    """Ways to find ``(id, signature)`` proposals, cheapest first. Together they miss no union."""
     if step == 0:
         yield _from_common_words(groups)
-    yield _enumerated(short).union(_from_common_words(long))
-    yield _from_rare_words(long)
+    spare = F.size("shared") - _majority()
+    omissions = F.get(F.get(_omission_table(), F.size("shared")), spare)
+    groups = groups.withColumn("omissions", omissions)
+    few, many = groups.where(has("omissions")), groups.where(~has("omissions"))
+    yield _from_all_choices(few).union(_from_common_words(many))
+    yield _from_rare_words(many.where(spare > 0), groups)
+
+
+def _omission_table() -> Column:
+    """At ``[size][spare]``, all ways to omit ``spare`` of ``size`` items, or null if too many."""
+    table = [
+        [
+            list(combinations(range(size), spare)) if comb(size, spare) <= _MAX_CHOICES else None
+            for spare in range((size + 1) // 2)
+        ]
+        for size in range(_MAX_TABULATED_SIZE + 1)
+    ]
+    return constant(table, "array<array<array<array<int>>>>")
 
 
 def _from_common_words(groups: DataFrame) -> DataFrame:
@@ -97,38 +114,34 @@ def _from_common_words(groups: DataFrame) -> DataFrame:
     return groups.select("id", _signature(F.slice("shared", 1, _majority())))
 
 
-def _enumerated(groups: DataFrame) -> DataFrame:
-    """Every signature that a short group can make from its shared positions."""
-    majorities = [
-        list(combinations(range(length), length // 2 + 1)) for length in range(_SHORT + 1)
-    ]
-    by_length = constant(majorities, "array<array<array<int>>>")
-    choices = groups.withColumn("positions", F.explode(F.get(by_length, F.size("words"))))
-    possible = choices.where(F.size(F.array_except("positions", "shared")) == 0)
-    return possible.select("id", _signature(F.col("positions")))
+def _from_all_choices(groups: DataFrame) -> DataFrame:
+    """Every signature that a group can make from its shared positions."""
+    kept = F.filter("shared", lambda _, index: ~F.array_contains("omitted", index))
+    return groups.withColumn("omitted", F.explode("omissions")).select("id", _signature(kept))
 
 
-def _from_rare_words(groups: DataFrame) -> DataFrame:
-    """Signatures of long groups, found by prefix filtering (Chaudhuri et al., ICDE 2006).
+def _from_rare_words(seekers: DataFrame, groups: DataFrame) -> DataFrame:
+    """A last search for the groups that have too many signatures to list and found no partner yet.
 
     Two groups that agree in a majority must agree in a word outside the commonest majority-less-one
-    of each. So only groups that share one of their rare words are compared, and none is missed.
-    Each group keeps one partner; it meets the others in the next pass if it still fits them.
+    of each (prefix filtering; Chaudhuri et al., ICDE 2006). So a seeker is compared only with the
+    groups that share one of its rare words. It keeps one partner, and meets the others in the next
+    pass if it still fits them.
     """
-    rare = F.slice("shared", _majority(), F.size("shared"))
-    keyed = groups.select("id", "words", F.explode(rare).alias("position")).select(
-        "id", F.xxhash64(F.size("words"), "position", F.get("words", "position")).alias("token")
-    )
-    candidates = lookup(
-        keyed, keyed.toDF("partner", "token"), ["token"], "inner", F.col("partner") < F.col("id")
-    )
-    compared = candidates.select("id", "partner").distinct()
-    compared = lookup(compared, groups.select("id", "words"), ["id"])
+
+    def rare_words(rows: DataFrame, name: str) -> DataFrame:
+        rare = F.explode(F.slice("shared", _majority(), F.size("shared")))
+        token = F.xxhash64(F.size("words"), "position", F.get("words", "position"))
+        return rows.withColumn("position", rare).select("id", token).toDF(name, "token")
+
+    met = lookup(rare_words(seekers, "id"), rare_words(groups, "partner"), ["token"], "inner")
+    candidates = met.where(F.col("id") != F.col("partner")).drop("token").distinct()
+    compared = lookup(candidates, seekers.select("id", "words"), ["id"])
     compared = lookup(compared, groups.select("id", "words").toDF("partner", "others"), ["partner"])
     agreed = F.filter(
         F.sequence(F.lit(0), F.size("words") - 1), lambda n: F.get("words", n) == F.get("others", n)
     )
-    matches = compared.withColumn("agreed", agreed).where(F.size("agreed") >= _majority())
+    matches = compared.withColumn("agreed", once(agreed)).where(F.size("agreed") >= _majority())
     offer = F.struct(_signature(F.slice("agreed", 1, _majority())), "partner")
     chosen = matches.groupBy("id").agg(F.min(offer).alias("offer"))
     both = F.explode(F.array("id", "offer.partner")).alias("id")

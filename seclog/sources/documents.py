@@ -14,10 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.functions.text import is_blank
-from seclog.functions.variants import with_document
-from seclog.operators.joins import lookup
-from seclog.operators.ranking import sum_before
-from seclog.sources.folders import materialize
+from seclog.functions.variants import element_texts, opens_array, with_document
+from seclog.sources import large_files
 from seclog.sources.stage import stage_filename
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -25,7 +23,6 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # Logs shrink about this many times under compression.
 _COMPRESSION_RATIO = 16
 _COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
-_OPENS_ARRAY = r"\A\s*\["
 
 
 def read_documents(
@@ -55,10 +52,10 @@ def read_documents(
     # Conditions on file metadata prune the listing, so this test opens no file.
     if files.where(is_large).rdd.getNumPartitions() > 0:
         braces, lines = (scan(lineSep=end).where(is_large) for end in ("}", "\n"))
-        is_array = _is_one_of(_array_paths(braces))
-        documents = documents.unionByName(
-            _split_large_arrays(_located(braces.where(is_array), filename))
-        ).unionByName(_number_lines(_located(lines.where(~is_array), filename)))
+        array_paths, other_paths = large_files.sort_by_kind(braces)
+        elements = large_files.split_arrays(braces.where(_is_one_of(array_paths)), filename)
+        numbered = large_files.number_lines(lines.where(_is_one_of(other_paths)), filename)
+        documents = documents.unionByName(elements).unionByName(numbered)
     return documents.select(
         "filename",
         F.col("row_number").cast("bigint"),
@@ -73,16 +70,12 @@ def _is_one_of(file_paths: Sequence[str]) -> Column:
     return F.expr(f"_metadata.file_path IN ({quoted})") if file_paths else F.lit(False)
 
 
-def _elements(document: str) -> Column:
-    return F.transform(F.col(document).try_cast("array<variant>"), lambda value: F.to_json(value))
-
-
 def _split_whole_files(files: DataFrame) -> DataFrame:
-    is_array = F.col("value").rlike(_OPENS_ARRAY)
+    is_array = opens_array(F.col("value"))
     files = with_document(files.withColumn("array", F.when(is_array, F.col("value"))), "array")
     is_valid_array = F.col("document").isNotNull()
     texts = (
-        F.when(is_valid_array, _elements("document"))
+        F.when(is_valid_array, element_texts("document"))
         .when(is_array, F.array("value"))
         .otherwise(F.filter(F.split("value", r"\r?\n"), lambda line: ~is_blank(line)))
     )
@@ -95,92 +88,3 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
         "text",
         (F.col("parsed") | F.col("document").isNotNull()).alias("is_valid"),
     )
-
-
-def _located(records: DataFrame, file: Column) -> DataFrame:
-    """Records with their file, the block of the file and their order within that block."""
-    block = F.col("_metadata.file_block_start").alias("block")
-    place = F.monotonically_increasing_id().alias("place")
-    return records.select(file, "_metadata.file_size", block, place, "value")
-
-
-def _array_paths(records: DataFrame) -> list[str]:
-    """The large files that open an array: part of the listing that Spark already holds."""
-    first_block = records.where(F.col("_metadata.file_block_start") == 0)
-    openings = (
-        _located(first_block, F.col("_metadata.file_path"))
-        .groupBy("file_path")
-        .agg(F.min_by(F.col("value").rlike(_OPENS_ARRAY), "place").alias("is_array"))
-    )
-    return [row.file_path for row in openings.where("is_array").toLocalIterator()]
-
-
-def _in_file_order(records: DataFrame, **amounts: Column) -> DataFrame:
-    return sum_before(records, ["filename"], "block", "place", **amounts)
-
-
-def _number_lines(records: DataFrame) -> DataFrame:
-    lines = _in_file_order(records.where(~is_blank(F.col("value"))), earlier=F.lit(1))
-    lines = lines.withColumn("text", F.regexp_replace("value", r"\r\z", ""))
-    return with_document(lines, "text").select(
-        "filename",
-        (F.col("earlier") + 1).alias("row_number"),
-        "text",
-        F.col("document").isNotNull().alias("is_valid"),
-    )
-
-
-def _split_large_arrays(pieces: DataFrame) -> DataFrame:
-    """The documents of arrays that were cut at every closing brace.
-
-    Every run of elements is parsed as an array of its own, with a placeholder 0 in front of the
-    comma that continues the run before. The file is valid exactly if all its runs are.
-    """
-    continues = F.col("run") > 0
-    head = F.when(continues, "[0 ").otherwise("")
-    tail = F.coalesce("ending", F.lit("}]"))
-    runs = _element_runs(pieces).withColumn("array", F.concat(head, "text", tail))
-    texts = F.filter(_elements("document"), lambda _, index: (index > 0) | ~continues)
-    runs = materialize(
-        with_document(runs, "array").select("filename", "block", "place", texts.alias("texts"))
-    )
-    invalid = runs.where(F.col("texts").isNull()).select("filename").distinct()
-    valid = lookup(runs, invalid, ["filename"], "left_anti")
-    documents = _in_file_order(valid, earlier=F.size("texts")).select(
-        "filename", "earlier", F.posexplode("texts").alias("position", "text")
-    )
-    row_number = (F.col("earlier") + F.col("position") + 1).alias("row_number")
-    return documents.select("filename", row_number, "text", F.lit(True).alias("is_valid")).union(
-        invalid.select("filename", F.lit(1), F.lit(None), F.lit(False))
-    )
-
-
-def _element_runs(pieces: DataFrame) -> DataFrame:
-    """Join the pieces again, except where the brace between them closed an element of the array.
-
-    Two running sums tell: the quotes so far show whether a brace lies inside a string, and the
-    brackets outside strings show how deep it lies. Only a file's last run has an ``ending``.
-    """
-    pieces = pieces.withColumn("bare", F.regexp_replace("value", r'(?s)\\.|[^\\"\[\]{]+', ""))
-    pieces = _in_file_order(materialize(pieces), quotes=F.regexp_count("bare", F.lit('"')))
-    reopened = F.concat(F.when(F.col("quotes") % 2 == 1, '"').otherwise(""), "bare", F.lit("}"))
-    pieces = pieces.withColumn("brackets", F.regexp_replace(reopened, r'"[^"]*+"?', ""))
-    climb = 2 * F.regexp_count("brackets", F.lit(r"[\[{]")) - F.length("brackets")
-    pieces = _in_file_order(materialize(pieces), depth=climb)
-    closes_element = F.col("brackets").endswith("}") & (F.col("depth") + climb <= 1)
-    pieces = _in_file_order(materialize(pieces), run=closes_element.cast("int"))
-    ordered = F.sort_array(F.collect_list(F.struct("block", "place", "value")))
-    runs = pieces.groupBy("filename", "run").agg(ordered.alias("pieces"))
-    # The reader drops a brace that ends the file; only the size of the file gives it away.
-    ends_in_brace = F.sum(F.octet_length("value") + 1) == F.max("file_size")
-    last_runs = pieces.groupBy("filename").agg(
-        F.max("run").alias("run"), F.when(ends_in_brace, "}").otherwise("").alias("ending")
-    )
-    return lookup(runs, last_runs, ["filename", "run"]).select(
-        "filename",
-        "run",
-        F.col("pieces")[0]["block"].alias("block"),
-        F.col("pieces")[0]["place"].alias("place"),
-        F.array_join("pieces.value", "}").alias("text"),
-        "ending",
-    )

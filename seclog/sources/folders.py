@@ -35,6 +35,10 @@ class SharedPath:
         other._path = hadoop_path
         return other
 
+    def resolved(self) -> str:
+        """Where the existing path really lies, behind any mount table."""
+        return self._fs.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies at the path."""
         return self._fs.exists(self._path)

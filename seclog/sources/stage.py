@@ -71,8 +71,8 @@ def restore_files(files: DataFrame, stage: str) -> None:
     """
     folder = SharedPath(files.sparkSession, stage)
     folder.make_folder()
-    is_mounted = str(folder).startswith("file:")
-    location = str(folder).removeprefix("file:").replace("s3a://", "s3://", 1)
+    is_mounted = folder.resolved().startswith("file:")
+    location = folder.resolved().removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write(rows: Iterator[Row]) -> None:
         from pyarrow import fs

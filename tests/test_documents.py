@@ -8,6 +8,7 @@ import pytest
 
 from seclog.plans.ingest import ingest_stage_files
 from seclog.schemas import STAGE_FILES
+from seclog.sources import large_files
 from seclog.sources.documents import WHOLE_FILE_BYTES, read_documents
 from seclog.sources.stage import list_files, restore_files
 from tests import odd_data
@@ -83,6 +84,14 @@ def test_compressed_files(spark, tmp_path, whole_file_bytes):
     assert found_documents(documents) == expected_documents(files)
 
 
+def test_the_rest_of_an_array_after_a_stray_quote_is_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "_MAX_VALUE_BYTES", 100)
+    elements = ",".join(['{"a":1}'] * 50)
+    files = {"sound.json": f"[{elements}]", "stray quote.json": f'[{{}},"{elements}]'}
+    documents = read_documents(spark, write_files(tmp_path, files), whole_file_bytes=0)
+    assert found_documents(documents) == expected_documents(files)
+
+
 def test_only_the_chosen_files_are_opened(spark, tmp_path):
     chosen = {"it's ${x} 100% ü+.json": "1", "a/b.json": "2"}
     stage = write_files(tmp_path, {**chosen, "would fail.gz": "not compressed"})
