@@ -47,6 +47,11 @@ def event_hour() -> Column:
     return hour_of("event_ts").alias("hr")
 
 
+def request_path() -> Column:
+    """The URI without its query, named ``path``."""
+    return F.substring_index("uri", "?", 1).alias("path")
+
+
 def has(*columns: str) -> Column:
     """Whether none of the columns is null, in a form that reaches the Parquet scan."""
     present = F.lit(True)

@@ -32,6 +32,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
+def word_pairs(text: Column | str) -> Column:
+    """The distinct stretches of two runs of Unicode letters with one space between them."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(?=(\p{L}++ \p{L}+))")))
+
+
 def masked(text: Column, masks: Sequence[Mask] = DEFAULT_MASKS) -> Column:
     """The text with every match of each mask replaced, one mask after the other."""
     for pattern, replacement in masks:

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclog.functions.events import (
-    event_date,
-    has,
-    is_accepted,
-    is_refused,
-    is_sign_in,
-    is_suspicious,
-)
+from seclog.functions.events import event_date, has, is_accepted, is_refused, is_suspicious
 from seclog.functions.times import HOUR, SECOND, date_of, from_micros, to_micros
 from seclog.operators.joins import lookup
 from seclog.operators.ranking import number_rows, sum_before
@@ -49,16 +42,16 @@ def sessions(events: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
 
 
 def successes_after_guessing(
-    events: DataFrame, within_seconds: int = 600, min_failures: int = 5
+    events: DataFrame, within_seconds: int = 600, min_failures: int = 5, action: str = "sign_in"
 ) -> DataFrame:
-    """Sign-ins that succeeded after at least ``min_failures`` recent failures on the account.
+    """Attempts that succeeded after at least ``min_failures`` recent failures on the account.
 
     Successes are never paired with failures. Running sums along the account's timeline count the
     failures in the span. They also count its addresses, because an address is present from the
     start of a streak of its failures until one span after the streak's end.
     """
     span, time = within_seconds * SECOND, F.col("time")
-    attempts = events.where(is_sign_in() & has("user_name", "event_ts")).select(
+    attempts = events.where((F.col("action") == action) & has("user_name", "event_ts")).select(
         "user_name", to_micros("event_ts").alias("time"), "src_ip", "http_status"
     )
     successes = attempts.where(is_accepted()).drop("http_status").distinct()

@@ -1,8 +1,9 @@
 """Hunt for scanners, floods, sprayers and bots among the source addresses."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclog.functions.events import (
@@ -12,6 +13,7 @@ from seclog.functions.events import (
     is_refused,
     is_sign_in,
     is_suspicious,
+    request_path,
 )
 from seclog.functions.times import SECOND, from_micros, to_micros
 from seclog.operators.kmeans import fit_centers, nearest_center
@@ -20,7 +22,7 @@ from seclog.operators.timelines import gap_statistics, in_blocks, sum_until
 from seclog.sources.folders import materialize
 
 
-def _profile(events: DataFrame, **facets) -> DataFrame:
+def _profile(events: DataFrame, **facets: Column | str) -> DataFrame:
     """Per address: totals, and for each facet its number of values and ``top_<facet>``.
 
     Values are counted per address first, so a gateway's events are spread over all tasks.
@@ -51,8 +53,7 @@ def _profile(events: DataFrame, **facets) -> DataFrame:
 
 def address_profiles(events: DataFrame) -> DataFrame:
     """How much each address did, across how many users, hosts and paths, and when."""
-    path = F.substring_index("uri", "?", 1)
-    profiles = _profile(events, users="user_name", hosts="host", paths=path)
+    profiles = _profile(events, users="user_name", hosts="host", paths=request_path())
     return profiles.drop("top_users", "top_hosts").withColumnRenamed("top_paths", "top_path")
 
 
@@ -102,6 +103,18 @@ def password_sprays(events: DataFrame, min_users: int = 10) -> DataFrame:
     return hours.where(F.col("failed_users") >= min_users)
 
 
+def path_scans(
+    events: DataFrame, min_paths: int = 10, statuses: Sequence[int] = (403, 404)
+) -> DataFrame:
+    """The hours in which one address tried at least ``min_paths`` forbidden or missing paths."""
+    misses = events.where(F.col("http_status").isin(*statuses) & has("src_ip", "uri", "event_ts"))
+    paths = misses.groupBy("src_ip", event_hour(), request_path()).count()
+    hours = paths.groupBy("src_ip", "hr").agg(
+        F.count("*").alias("missed_paths"), F.sum("count").alias("misses")
+    )
+    return hours.where(F.col("missed_paths") >= min_paths)
+
+
 def beacons(events: DataFrame, min_gaps: int = 10, max_jitter: float = 0.1) -> DataFrame:
     """Address and host pairs whose calls come at nearly constant intervals.
 

@@ -1,10 +1,10 @@
 """Reports over classified events. Most take the labelled rows, so labels can be made once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclog.functions.events import event_date, has
-from seclog.functions.text import ADDRESS_MASK, USER_MASK, masked
+from seclog.functions.text import ADDRESS_MASK, USER_MASK, masked, word_pairs
 from seclog.functions.times import hour_of
 from seclog.operators.classification import classify_events
 from seclog.operators.ranking import commonest, top_per_group
@@ -19,7 +19,7 @@ def latest_classified(events: DataFrame, phrases: DataFrame, count: int = 50) ->
     )
 
 
-def label_counts(classified: DataFrame, *by) -> DataFrame:
+def label_counts(classified: DataFrame, *by: Column | str) -> DataFrame:
     """Rows per ``label``, within any further grouping columns."""
     return classified.groupBy(*by, F.col("top_label").alias("label")).agg(F.count("*").alias("cnt"))
 
@@ -93,3 +93,27 @@ def label_agreement(classified_reviews: DataFrame) -> DataFrame:
             for side in ("label", "predicted")
         }
     )
+
+
+def phrase_suggestions(
+    classified_reviews: DataFrame, count: int = 10, min_precision: float = 0.8, min_missed: int = 3
+) -> DataFrame:
+    """Word pairs to add to the phrase list, for the reviews that the classifier gets wrong.
+
+    A pair is suggested for the label that analysts gave to at least ``min_precision`` of the
+    reviews that hold it. Pairs are ranked by how many of those the classifier ``missed``.
+    """
+    is_missed = F.col("top_label") != F.col("label")
+    mentions = classified_reviews.where(has("label", "top_label")).select(
+        "label", "top_label", F.explode(word_pairs(F.lower("event"))).alias("phrase")
+    )
+    counts = mentions.groupBy("phrase", "label").agg(
+        F.count("*").alias("reviews"), F.count_if(is_missed).alias("missed")
+    )
+    # A phrase's window holds one row per label.
+    precision = F.col("reviews") / F.sum("reviews").over(Window.partitionBy("phrase"))
+    useful = counts.withColumn("precision", precision).where(
+        (F.col("precision") >= min_precision) & (F.col("missed") >= min_missed)
+    )
+    top = top_per_group(useful, ["label"], [F.desc("missed"), F.asc("phrase")], count)
+    return top.select("label", "place", "phrase", "reviews", "missed", "precision")

@@ -26,6 +26,11 @@ def password_spray(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.password_sprays(read_table(spark, data_dir, "event_history"))
 
 
+def path_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find addresses that probed ten or more forbidden or missing paths within an hour."""
+    return addresses.path_scans(read_table(spark, data_dir, "event_history"))
+
+
 def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses that call a host at nearly constant intervals."""
     return addresses.beacons(read_table(spark, data_dir, "event_history"))
@@ -36,6 +41,12 @@ def guessing_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.successes_after_guessing(read_table(spark, data_dir, "event_history"))
 
 
+def mfa_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find second factors that were approved within ten minutes of three or more refusals."""
+    events = read_table(spark, data_dir, "event_history")
+    return accounts.successes_after_guessing(events, min_failures=3, action="second_factor")
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each account's events into sessions at half an hour of silence."""
     return accounts.sessions(read_table(spark, data_dir, "event_history"))

@@ -68,6 +68,13 @@ def ingest_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.describe_documents(table.read())
 
 
+def ingest_as_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged files into a VARIANT column, and count their sourcetypes straight from it."""
+    table = Layers.fresh(spark, variant=True).landing()
+    landing.load_stage(_restored_stage(spark, data_dir), table)
+    return inspection.field_distribution(table.read())
+
+
 def ingest_refresh_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the landing table up to date with the stage, and count its rows per file.
 

@@ -61,6 +61,11 @@ def classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return threats.label_agreement(_classified(spark, data_dir, "analyst_labels"))
 
 
+def suggest_threat_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest ten phrases per label that would catch what analysts saw and the phrases missed."""
+    return threats.phrase_suggestions(_classified(spark, data_dir, "analyst_labels"))
+
+
 def classify_custom_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each sourcetype's messages in custom categories, most of which have no phrases."""
     events = read_table(spark, data_dir, "event_history")

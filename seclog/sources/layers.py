@@ -37,10 +37,10 @@ class Layers:
         _check_names(self.raw, self.curated)
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Layers":
+    def fresh(cls, spark: SparkSession, variant: bool = False) -> "Layers":
         """Empty layers with unique names, in a new folder of the cluster's shared storage."""
-        prefix = f"seclog_{uuid.uuid4().hex[:12]}"
-        return cls(spark, output_folder(spark, "layers"), f"{prefix}_raw", f"{prefix}_curated")
+        root, prefix = output_folder(spark, "layers"), f"seclog_{uuid.uuid4().hex[:12]}"
+        return cls(spark, root, f"{prefix}_raw", f"{prefix}_curated", variant)
 
     @property
     def load_name(self) -> str:

@@ -38,7 +38,7 @@ VALUES = {
         *["ann", "📦", "�", "", None],
     ],
     "user_name": ["ann", "ann", "ann", "Ann ", "bo", "ip:x", "10.0.0.1", "", None],
-    "action": ["sign_in", "sign_in", "sign_in", "role_change", "Sign_In", "download", None],
+    "action": ["sign_in", "sign_in", "sign_in", "role_change", "Sign_In", "second_factor", None],
     "http_status": [200, 200, 401, 401, 401, 403, 429, 0, None],
     "uri": ["/a", "/a?x=1?y", "?only", "/B", "/../etc", "", None],
     "bytes_out": [0, 7, 10, 12, -5, 9_999_999_999, None],
@@ -134,10 +134,14 @@ def _moment(chance):
 def _history(chance):
     rows = [_event(chance, None if n % 40 == 0 else _moment(chance)) for n in range(1500)]
     failure = {"action": "sign_in", "http_status": 401}
-    for users, start in ((10, 7200), (9, 10_800)):
+    for targets, start in ((10, 7200), (9, 10_800)):
         rows += [
             _event(chance, start + n, src_ip="sprayer", user_name=f"u{n}", **failure)
-            for n in range(users)
+            for n in range(targets)
+        ]
+        rows += [
+            _event(chance, start + n, src_ip="scanner", uri=f"/{n // 2}?{n}", http_status=404)
+            for n in range(2 * targets)
         ]
     for name, gaps in (("steady", [9000, 11_000] * 5), ("shaky", [8999, 11_001] * 5)):
         rows += [_event(chance, sum(gaps[:n]), src_ip=name, host="a") for n in range(11)]

@@ -90,7 +90,7 @@ def test_variant_landing_answers_like_text_landing(spark, odd_dir, tmp_path):
     restore_files(read_table(spark, odd_dir, "stage_files"), str(tmp_path))
     answers = []
     for variant in (False, True):
-        layers = replace(Layers.fresh(spark), variant=variant)
+        layers = Layers.fresh(spark, variant)
         curated = bag(flow.rebuild(str(tmp_path), layers))
         landed = replace(layers, variant=not variant).landing().read()
         assert dict(landed.dtypes)["raw"] == ("variant" if variant else "string")
