@@ -24,13 +24,14 @@ def classify(
     labels: Sequence[str],
     phrases: DataFrame | None = None,
     max_inline_phrases: int = MAX_INLINE_PHRASES,
+    name_weight: int = 1,
 ) -> DataFrame:
     """Add ``top_label``, its ``score`` and the ranked ``labels``; all null where ``text`` is.
 
     A label scores the weights of its ``(label, phrase, weight)`` rows whose phrase occurs in the
-    text, whatever the case. A label without phrases uses the words of its own name. Ties go to the
-    earlier label, so the first also stands for "nothing matched". ``labels`` lists the winner and
-    then every other label with a positive score.
+    text, whatever the case. A label without phrases uses the words of its own name, each with
+    ``name_weight``. Ties go to the earlier label, so the first also stands for "nothing matched".
+    ``labels`` lists the winner and then every other label with a positive score.
     """
     if not labels:
         raise ValueError("at least one label is needed")
@@ -47,15 +48,15 @@ def classify(
 
     for label in set(labels) - set(scores):
         words = set(label.lower().split("_")) - {""}
-        scores[label] = _score([(word, 1) for word in sorted(words)])
+        scores[label] = _score([(word, name_weight) for word in sorted(words)])
     in_order = F.array(*(scores[label] for label in labels))
     scored = rows.withColumn("_scores", once(F.when(has("_text"), in_order)))
     return _rank_labels(scored, labels).drop("_text", "_found", "_scores")
 
 
 def classify_events(events: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``classify`` each event's message and context into the threat labels."""
-    return classify(events, context(), THREAT_LABELS, phrases)
+    """``classify`` each event's message and context into the threat labels, by phrases alone."""
+    return classify(events, context(), THREAT_LABELS, phrases, name_weight=0)
 
 
 def _score(weighted: Sequence[tuple[str, int]]) -> Column:

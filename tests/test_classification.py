@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seclog.functions.events import context
 from seclog.operators import learning
-from seclog.operators.classification import classify
+from seclog.operators.classification import classify, classify_events
 from seclog.operators.language import label_by_meaning
 from seclog.plans import labels
 from seclog.schemas import ANALYST_LABELS, THREAT_LABELS, THREAT_PHRASES
@@ -35,6 +35,13 @@ def test_scores_ties_and_labels_without_phrases(spark, max_inline_phrases):
     assert {row.event: row[1:] for row in found} == expected
 
 
+def test_a_threat_label_without_phrases_scores_nothing(spark):
+    event = dict.fromkeys(["event", "uri", "sourcetype", "action", "severity"], "waf block")
+    rows = events(spark, event | {"http_status": 403})
+    (row,) = classify_events(rows, frame(spark, THREAT_PHRASES, [])).collect()
+    assert (row.top_label, row.score, row.labels) == ("benign", 0, ["benign"])
+
+
 def test_joined_phrases_score_like_inlined_ones(spark, data_dir):
     history, phrases = (read_table(spark, data_dir, n) for n in ("event_history", "threat_phrases"))
     phrases = phrases.union(frame(spark, THREAT_PHRASES, [("waf_block", "", 1)]))
