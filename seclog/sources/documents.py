@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from seclog.functions.text import is_blank
 from seclog.functions.variants import element_texts, opens_array, with_document
 from seclog.sources import large_files
-from seclog.sources.stage import stage_filename
+from seclog.sources.stage import COMPRESSED_NAME, stage_filename
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 # Logs shrink about this many times under compression.
 _COMPRESSION_RATIO = 16
-_COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
 def read_documents(
@@ -42,7 +41,7 @@ def read_documents(
         records = spark.read.text(stage, recursiveFileLookup=True, **options)
         return records if file_paths is None else records.where(_is_one_of(file_paths))
 
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
     growth = F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1)
     is_large = F.col("_metadata.file_size") * growth > whole_file_bytes
     filename = stage_filename(spark, stage, F.col("_metadata.file_path")).alias("filename")

@@ -15,11 +15,12 @@ from seclog.sources.folders import SharedPath
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The endings by which Spark decompresses a file.
+COMPRESSED_NAME = r"(?i:\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd))\z"
+
 # Names that cannot be stored as they are: Spark would hide, decompress or reject the file, or the
 # path would leave the stage. ``restore_files`` keeps these URL-encoded in one reserved folder.
-_UNSAFE_NAME = (
-    r"(^|/)([_./]|\z)|[:\p{Cntrl}]|(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_copying_)\z"
-)
+_UNSAFE_NAME = r"(^|/)([_./]|\z)|[:\p{Cntrl}]|\._COPYING_(/|\z)|" + COMPRESSED_NAME
 _ESCAPED = "escaped-names/="
 
 
@@ -40,7 +41,7 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
 def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFrame:
     """``list_files`` as a stream, which reports each file once, however old its time of write."""
     # Spark would otherwise look up each file of a batch in a task of its own.
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, 32)
     set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
     files = spark.readStream.load(
         stage,
