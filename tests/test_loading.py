@@ -101,6 +101,14 @@ def test_variant_landing_answers_like_text_landing(spark, odd_dir, tmp_path):
     assert answers[0] == answers[1]
 
 
+def test_sql_reaches_into_landed_variants(spark, tmp_path):
+    layers = Layers.fresh(spark, variant=True)
+    stage = write_files(tmp_path, {"a.json": '[{"fields":{"user":"ann"},"tags":["x"]}]'})
+    landing.load_stage(stage, layers.landing())
+    paths = "raw:fields.user::string, raw:tags[0]::string"
+    assert spark.sql(f"SELECT {paths} FROM {layers.raw}.landed_events").collect() == [("ann", "x")]
+
+
 def test_curation_takes_a_mapping_of_its_own(spark):
     landed = spark.sql("""SELECT '{"trace":{"id":"t1"}}' AS raw""")
     assert curation.curate(landed, [Field("trace", "trace.id", TEXT)]).collect() == [("t1",)]

@@ -16,3 +16,23 @@ def test_result_matches_sql(spark, data_dir, name):
     assert result.columns == expected.column_names
     found, wanted = bag(result), bag(expected)
     assert (found - wanted, wanted - found) == ({}, {})
+
+
+@pytest.mark.parametrize("name", ["top_source_ips", "latest_classified", "summary_by_sourcetype"])
+def test_rows_come_in_the_same_order(spark, data_dir, name):
+    result = plans.queries()[name](spark, data_dir)
+    assert result.toArrow().to_pylist() == run_sql(data_dir, STATEMENTS[name]).to_pylist()
+
+
+@pytest.mark.parametrize(
+    "name, order",
+    [
+        ("raw_sourcetype_distribution", ["cnt"]),
+        ("threat_mix", ["cnt"]),
+        ("suspicious_status_trend", ["hr", "cnt"]),
+    ],
+)
+def test_rows_come_largest_first(spark, sample_dir, name, order):
+    rows = plans.queries()[name](spark, sample_dir).collect()
+    keys = [[row[column] for column in order] for row in rows if row[order[0]] is not None]
+    assert keys == sorted(keys, reverse=True)
