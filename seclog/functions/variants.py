@@ -12,6 +12,7 @@ from seclog.functions.evaluation import once
 
 # The JSON spelling of any number, or of a string that holds a plain decimal number.
 _NUMERIC_JSON = r'^(?:-?\d|"-?\d+(?:\.\d+)?"\z)'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def with_document(rows: DataFrame, source: str = "raw") -> DataFrame:
@@ -31,6 +32,12 @@ def with_document(rows: DataFrame, source: str = "raw") -> DataFrame:
     return parsed.withColumn("document", once(document)).drop("_sealed")
 
 
+def json_text(rows: DataFrame, source: str = "raw") -> Column:
+    """Column ``source`` as JSON text, whether it holds text or VARIANT."""
+    is_variant = isinstance(rows.schema[source].dataType, VariantType)
+    return F.to_json(source) if is_variant else F.col(source)
+
+
 def value_at(document: Column | str, path: str, dtype: str = "variant") -> Column:
     """The value at ``path`` under Spark's cast to ``dtype``, or null if the cast fails."""
     return F.try_variant_get(document, f"$.{path}", dtype)
@@ -75,3 +82,12 @@ def opens_array(text: Column) -> Column:
 def element_texts(document: str) -> Column:
     """The elements of an array, each as JSON text."""
     return F.transform(F.col(document).try_cast("array<variant>"), lambda value: F.to_json(value))
+
+
+def shape_of(text: Column) -> Column:
+    """Valid JSON text with every string value emptied and every number replaced by 0."""
+    key_or_value = rf'({_JSON_STRING}\s*:)|(?=(")){_JSON_STRING}'
+    emptied = F.regexp_replace(text, key_or_value, "$1$2$2")
+    # Matching on from the last number steps over the keys, which may hold digits too.
+    up_to_a_number = rf'\G((?:{_JSON_STRING}|[^"\d-]++)*+)[\d.eE+-]+'
+    return F.regexp_replace(emptied, up_to_a_number, r"$1\0")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclog.functions.events import (
@@ -12,48 +12,20 @@ from seclog.functions.events import (
     is_accepted,
     is_refused,
     is_sign_in,
-    is_suspicious,
     request_path,
 )
 from seclog.functions.times import SECOND, from_micros, to_micros
 from seclog.operators.kmeans import fit_centers, nearest_center
+from seclog.operators.profiles import profile
 from seclog.operators.ranking import commonest
 from seclog.operators.timelines import gap_statistics, in_blocks, sum_until
 from seclog.sources.folders import materialize
 
 
-def _profile(events: DataFrame, **facets: Column | str) -> DataFrame:
-    """Per address: totals, and for each facet its number of values and ``top_<facet>``.
-
-    Values are counted per address first, so a gateway's events are spread over all tasks.
-    """
-    values = F.posexplode(F.array(*facets.values())).alias("facet", "value")
-    counts = (
-        events.where(has("src_ip"))
-        .select("src_ip", "event_ts", "http_status", values)
-        .groupBy("src_ip", "facet", "value")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_suspicious()).alias("suspicious"),
-            F.min("event_ts").alias("first_seen"),
-            F.max("event_ts").alias("last_seen"),
-        )
-    )
-    facet = F.col("facet")
-    value_of = {name: F.when(facet == n, F.col("value")) for n, name in enumerate(facets)}
-    return counts.groupBy("src_ip").agg(
-        F.sum(F.when(facet == 0, F.col("events"))).alias("events"),
-        F.sum(F.when(facet == 0, F.col("suspicious"))).alias("suspicious"),
-        *(F.count(value).alias(name) for name, value in value_of.items()),
-        *(commonest(v, F.col("events")).alias(f"top_{name}") for name, v in value_of.items()),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
-
-
 def address_profiles(events: DataFrame) -> DataFrame:
     """How much each address did, across how many users, hosts and paths, and when."""
-    profiles = _profile(events, users="user_name", hosts="host", paths=request_path())
+    known = events.where(has("src_ip"))
+    profiles = profile(known, ["src_ip"], users="user_name", hosts="host", paths=request_path())
     return profiles.drop("top_users", "top_hosts").withColumnRenamed("top_paths", "top_path")
 
 
@@ -64,7 +36,7 @@ def cluster_addresses(events: DataFrame, clusters: int = 6) -> DataFrame:
     are numbered from the quietest to the busiest.
     """
     counts = ["events", "suspicious", "users", "uris"]
-    profiles = _profile(events, users="user_name", uris="uri")
+    profiles = profile(events.where(has("src_ip")), ["src_ip"], users="user_name", uris="uri")
     profiles = materialize(profiles.select("src_ip", *counts))
     point = [F.log1p(name) for name in counts]
     band = F.least(F.length(F.bin("events")), F.lit(clusters))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from seclog.errors import ReconciliationError, reconcile
 from seclog.functions.times import from_seconds
-from seclog.functions.variants import is_object, number_at, text_at, value_at, with_document
+from seclog.functions.variants import (
+    is_object,
+    json_text,
+    number_at,
+    text_at,
+    value_at,
+    with_document,
+)
 from seclog.operators.joins import lookup
 from seclog.schemas import EVENT_FIELDS, NUMBER, TEXT, TIME, Field
 from seclog.sources.folders import materialize
@@ -67,11 +74,10 @@ def replace_curated_strictly(landed: DataFrame, layers: Layers) -> DataFrame:
     Returns the quarantine, where ``reasons`` names the failing keys or says ``not_object``.
     """
     is_faulty = F.col("reasons") != ""
-    raw = F.to_json("raw") if dict(landed.dtypes)["raw"] == "variant" else F.col("raw")
     checked = with_document(landed).select(
         *landed.columns, *_typed_columns(EVENT_FIELDS), _conversion_faults().alias("reasons")
     )
-    checked = materialize(checked.withColumn("raw", F.when(is_faulty, raw)))
+    checked = materialize(checked.withColumn("raw", F.when(is_faulty, json_text(landed))))
     curated = _overwrite_events(checked.where(~is_faulty), landed, layers)
     quarantine = layers.quarantine()
     quarantine.overwrite(checked.where(is_faulty))

@@ -1,21 +1,23 @@
 """Schema-on-read questions about landed documents, asked before or without curation."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclog.functions.times import to_seconds
 from seclog.functions.variants import (
     integer_at,
     is_object,
+    json_text,
     number_at,
+    shape_of,
     string_at,
     text_at,
     value_at,
     with_document,
 )
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
 
 def row_counts(landed: DataFrame, curated: DataFrame) -> DataFrame:
     """One row with ``raw_rows`` and ``curated_rows``."""
@@ -137,34 +139,32 @@ def route_summary(landed: DataFrame) -> DataFrame:
 def schema_profile(landed: DataFrame) -> DataFrame:
     """Every JSON path and value type that has landed, how often, and from when to when.
 
-    Documents are first reduced to their shape, with all strings emptied and all numbers zeroed, and
-    counted. Only the distinct shapes are walked in Python.
+    Documents are first counted by their shape. Only the distinct shapes are walked in Python.
     """
+
+    def totals(documents: Column, first: str, last: str) -> list[Column]:
+        span = F.min(first).alias("first_ingest_ts"), F.max(last).alias("last_ingest_ts")
+        return [documents.alias("documents"), *span]
+
     valid = with_document(landed).where(F.col("document").isNotNull())
-    text = F.col("raw") if dict(landed.dtypes)["raw"] == "string" else F.to_json("raw")
-    no_strings = F.regexp_replace(text, rf'({_JSON_STRING}\s*:)|(?=(")){_JSON_STRING}', "$1$2$2")
-    shape = F.regexp_replace(no_strings, rf'\G((?:{_JSON_STRING}|[^"\d-]++)*+)[\d.eE+-]+', r"$1\0")
-    seen = F.min("first").alias("first_ingest_ts"), F.max("last").alias("last_ingest_ts")
-    shapes = valid.groupBy(shape.alias("shape")).agg(
-        F.count("*").alias("rows"),
-        F.min("ingest_ts").alias("first"),
-        F.max("ingest_ts").alias("last"),
+    shapes = valid.groupBy(shape_of(json_text(landed)).alias("shape")).agg(
+        *totals(F.count("*"), "ingest_ts", "ingest_ts")
+    )
+    walk = F.udf(_typed_paths, "array<struct<path: string, json_type: string>>", useArrow=True)
+    paths = shapes.select("*", F.inline(walk("shape")))
+    return paths.groupBy("path", "json_type").agg(
+        *totals(F.sum("documents"), "first_ingest_ts", "last_ingest_ts")
     )
 
-    @F.udf("array<struct<path: string, json_type: string>>", useArrow=True)
-    def typed_paths(document: str) -> list[tuple[str, str]]:
-        import json
-
-        names = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
-        found, unvisited = set(), [("$", json.loads(document))]
-        while unvisited:
-            path, value = unvisited.pop()
-            found.add((path, names.get(type(value), "null")))
-            if isinstance(value, dict):
-                unvisited.extend((f"{path}.{key}", member) for key, member in value.items())
-            elif isinstance(value, list):
-                unvisited.extend((f"{path}[]", element) for element in value)
-        return list(found)
-
-    paths = shapes.select("rows", "first", "last", F.inline(typed_paths("shape")))
-    return paths.groupBy("path", "json_type").agg(F.sum("rows").alias("documents"), *seen)
+
+def _typed_paths(shape: str) -> list[tuple[str, str]]:
+    names = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
+    found, unvisited = set(), [("$", json.loads(shape))]
+    while unvisited:
+        path, value = unvisited.pop()
+        found.add((path, names.get(type(value), "null")))
+        if isinstance(value, dict):
+            unvisited.extend((f"{path}.{key}", member) for key, member in value.items())
+        elif isinstance(value, list):
+            unvisited.extend((f"{path}[]", element) for element in value)
+    return list(found)

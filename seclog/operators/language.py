@@ -19,7 +19,7 @@ from seclog.operators.classification import classify
 from seclog.operators.inference import classify_with_model, summarize_with_model
 from seclog.operators.joins import lookup
 from seclog.operators.learning import predict, train_classifier
-from seclog.operators.ranking import commonest
+from seclog.operators.profiles import profile
 from seclog.schemas import THREAT_PHRASES
 from seclog.sources.folders import materialize
 
@@ -39,6 +39,16 @@ _NARRATIVE_PROMPT = (
     "These are notes on security logs; <*> stands for values that vary. In one short paragraph, "
     "tell the next shift what happened and what needs attention. Use only the notes.\n\n"
 )
+# A sentence is left out if its fact is null.
+_FACT_SENTENCES = (
+    "{events} events were logged, of which {suspicious} were refused, forbidden or throttled.",
+    "They run from {first_seen} to {last_seen} UTC.",
+    'The commonest message was "{top_message}".',
+    "Suspicious responses peaked in the hour from {top_hour}.",
+    "The address with the most of them was {top_address}.",
+    "The account most affected was {top_account}.",
+    'Their commonest message was "{top_warning}".',
+)
 _SCOPE = ["scope", "sourcetype"]
 
 
@@ -48,13 +58,13 @@ def narrate(events: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     Spark reduces the events to key facts and to one note per message pattern and status, and the
     model condenses all of these. Without a model the key facts are the narrative.
     """
-    scoped = events.withColumn("pattern", digit_free_pattern("event"))
-    facts = _key_facts(scoped)
+    events = events.withColumn("pattern", digit_free_pattern("event"))
+    facts = _key_facts(events)
     if model is None:
         return facts.withColumn("method", F.lit("key_facts"))
 
     facts = materialize(facts)
-    counted = scoped.groupBy("sourcetype", "pattern", "http_status").count()
+    counted = events.groupBy("sourcetype", "pattern", "http_status").count()
     patterns = _in_both_scopes(counted).groupBy(*_SCOPE, "pattern", "http_status")
     note = F.format_string("%d times, status %s: %s", F.sum("count"), "http_status", "pattern")
     notes = patterns.agg(note.alias("narrative")).unionByName(facts, allowMissingColumns=True)
@@ -75,51 +85,16 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
 
 
 def _key_facts(events: DataFrame) -> DataFrame:
-    facets = {
-        "usual": F.col("pattern"),
-        "hour": F.when(is_suspicious(), hour_of("event_ts").cast("string")),
-        "address": F.when(is_suspicious(), F.col("src_ip")),
-        "account": F.when(is_suspicious(), F.col("user_name")),
-        "warning": F.when(is_suspicious(), F.col("pattern")),
-    }
-    values = F.posexplode(F.array(*facets.values())).alias("facet", "value")
-    counted = (
-        events.select("sourcetype", "event_ts", "http_status", values)
-        .groupBy("sourcetype", "facet", "value")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_suspicious()).alias("suspicious"),
-            F.min("event_ts").alias("first"),
-            F.max("event_ts").alias("last"),
-        )
-    )
-
-    def totals(where: Column) -> list[Column]:
-        sums = [F.sum(F.when(where, F.col(name))).alias(name) for name in ("events", "suspicious")]
-        return [*sums, F.min("first").alias("first"), F.max("last").alias("last")]
-
-    facet = F.col("facet")
-    leaders = (
-        commonest(F.when(facet == n, F.col("value")), F.col("events")).alias(name)
-        for n, name in enumerate(facets)
-    )
-    facts = (
-        _in_both_scopes(counted)
-        .groupBy(*_SCOPE, "facet", "value")
-        .agg(*totals(F.lit(True)))
-        .groupBy(_SCOPE)
-        .agg(*totals(facet == 0), *leaders)
-    )
-    sentences = (
-        "{events} events were logged, of which {suspicious} were refused, forbidden or throttled.",
-        "They run from {first} to {last} UTC.",
-        'The commonest message was "{usual}".',
-        "Suspicious responses peaked in the hour from {hour}.",
-        "The address with the most of them was {address}.",
-        "The account most affected was {account}.",
-        'Their commonest message was "{warning}".',
+    facts = profile(
+        _in_both_scopes(events),
+        _SCOPE,
+        message="pattern",
+        hour=F.when(is_suspicious(), hour_of("event_ts").cast("string")),
+        address=F.when(is_suspicious(), F.col("src_ip")),
+        account=F.when(is_suspicious(), F.col("user_name")),
+        warning=F.when(is_suspicious(), F.col("pattern")),
     )
-    narrative = F.concat_ws(" ", *map(render, sentences))
+    narrative = F.concat_ws(" ", *map(render, _FACT_SENTENCES))
     return facts.select(*_SCOPE, "events", narrative.alias("narrative"))
 
 
@@ -134,7 +109,7 @@ def label_by_meaning(
     message shares word stems with a meaning teach a classifier, which then labels all the events.
     """
     if model is None:
-        cases = events.groupBy(*(value.alias(name) for name, value in _gist().items())).count()
+        cases = events.groupBy(_gist()).count()
         labelled = predict(events, train_classifier(_label_clear_cases(cases, meanings), "count"))
         labelled = labelled.drop("confidence").withColumnRenamed("predicted", "top_label")
         return labelled.withColumn("method", F.lit("self_training"))
@@ -146,18 +121,18 @@ def label_by_meaning(
         answers = model([question + text for text in texts])
         return [answer.strip(" \n.'\"`").lower() for answer in answers]
 
-    text = F.to_json(F.struct(*(value.alias(name) for name, value in _gist().items())))
+    text = F.to_json(F.struct(_gist()))
     labelled = classify_with_model(events, text, list(meanings), choose)
     return labelled.withColumn("method", F.lit("model"))
 
 
-def _gist() -> dict[str, Column]:
+def _gist() -> list[Column]:
     """The columns that a label depends on, without the identifiers that make events unique."""
-    return {
-        "event": digit_free_pattern("event"),
-        "uri": F.regexp_replace("uri", "[0-9]+", "0"),
-        **{name: F.col(name) for name in ("http_status", "sourcetype", "action", "severity")},
-    }
+    return [
+        digit_free_pattern("event").alias("event"),
+        F.regexp_replace("uri", "[0-9]+", "0").alias("uri"),
+        *map(F.col, ("http_status", "sourcetype", "action", "severity")),
+    ]
 
 
 def _label_clear_cases(events: DataFrame, meanings: Mapping[str, str]) -> DataFrame:

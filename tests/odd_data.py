@@ -225,3 +225,20 @@ def _watchlist(chance):
         )
         for n, cidr in enumerate(ranges * 6)
     ]
+
+
+def random_json(chance, depth=4):
+    """A random value whose keys and strings are full of JSON's own punctuation."""
+
+    def text():
+        return "".join(chance.choices('"\\{}[],:1e- é\n', k=chance.randrange(5)))
+
+    members = range(chance.randrange(4))
+    kind = chance.randrange(6 if depth else 2)
+    if kind == 0:
+        return text()
+    if kind == 1:
+        return chance.choice([None, True, False, 0, -17, 2.5, 1e-9, 10**25])
+    if kind == 2:
+        return [random_json(chance, depth - 1) for _ in members]
+    return {text(): random_json(chance, depth - 1) for _ in members}

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 import re
 
 import pytest
@@ -13,6 +14,7 @@ from seclog.sources.documents import WHOLE_FILE_BYTES, read_documents
 from seclog.sources.stage import list_files, restore_files
 from tests import odd_data
 from tests.helpers import START, frame, settings, stored_rows, write_files
+from tests.odd_data import random_json
 
 MALFORMED = object()
 
@@ -76,6 +78,17 @@ def test_blocks_give_the_same_documents_as_whole_files(spark, tmp_path, whole_fi
     assert [path.name for path in tmp_path.iterdir()] == ["the stage"]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_random_arrays_whole_and_with_one_character_changed(spark, tmp_path, whole_file_bytes):
+    chance, files = random.Random(11), {}
+    for n in range(200):
+        text = json.dumps([random_json(chance, 3) for _ in range(4)], indent=n % 2 or None)
+        place, damage = chance.randrange(len(text) + 1), chance.choice(["", *'"\\{}[], 0'])
+        files |= {f"{n}.json": text, f"{n}-damaged.json": text[:place] + damage + text[place + 1 :]}
+    documents = read_documents(spark, write_files(tmp_path, files), None, whole_file_bytes)
+    assert found_documents(documents) == expected_documents(files)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
 def test_compressed_files(spark, tmp_path, whole_file_bytes):
     files = {"lines.json.gz": '{"a":1}\r\n\n{"a":2}', "array.json.gz": '[{"a":3},\n{"a":4}]'}

@@ -1,5 +1,7 @@
 """Column expressions, against values worked out by hand."""
 
+import json
+import random
 from datetime import datetime
 
 import pytest
@@ -9,7 +11,7 @@ from seclog.functions import addresses, text, times, variants
 from seclog.functions.events import context, log_line
 from seclog.schemas import TEXT, TIME, schema_of
 from tests.helpers import at, events, frame, settings
-from tests.odd_data import MALFORMED, ODD_DOCUMENTS
+from tests.odd_data import MALFORMED, ODD_DOCUMENTS, random_json
 
 
 def evaluate(spark, expression, cases, dtype=TEXT):
@@ -76,6 +78,20 @@ def test_array_paths_give_null_out_of_range(spark):
     assert evaluate(spark, variants.string_at("document", "labels[0]"), cases) == cases
 
 
+def test_a_shape_keeps_everything_but_strings_and_numbers(spark):
+    def blanked(value):
+        if isinstance(value, dict):
+            return {key: blanked(member) for key, member in value.items()}
+        if isinstance(value, list):
+            return [blanked(element) for element in value]
+        return {str: "", int: 0, float: 0}.get(type(value), value)
+
+    chance = random.Random(5)
+    values = [random_json(chance) for _ in range(500)] + ['"\n' * 100_000, ["a"] * 100_000 + [1]]
+    cases = {json.dumps(value, indent=1): json.dumps(blanked(value), indent=1) for value in values}
+    assert evaluate(spark, variants.shape_of(F.col("raw")), cases) == cases
+
+
 def test_patterns_hide_what_varies(spark):
     cases = {" took\t5ms  on host-a1 ٣ ": "took <*> on <*> ٣", "7": "<*>", " \n": "", None: None}
     assert evaluate(spark, text.digit_free_pattern("raw"), cases) == cases
