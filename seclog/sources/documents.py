@@ -4,8 +4,9 @@ A file whose first non-blank character is ``[`` is one JSON array, and each elem
 an invalid array counts as a single malformed document. In any other file each non-blank line is a
 document. Compressed files are read by their extension.
 
-A small file is split inside one task, without a shuffle. A large one, of either kind, is read in
-blocks by many tasks, so no file has to fit into one executor.
+A file of ordinary size is split inside one task, without a shuffle. Tiny files are first gathered
+into tasks of a sound size, or every few of them would become a tiny file of the landing table. A
+large file, of either kind, is read in blocks by many tasks, so it need not fit into one executor.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from seclog.sources import large_files
 from seclog.sources.stage import COMPRESSED_NAME, stage_filename
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_TINY_FILE_BYTES = 1024 * 1024
 
 # Logs shrink about this many times under compression.
 _COMPRESSION_RATIO = 16
@@ -43,11 +45,14 @@ def read_documents(
 
     is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
     growth = F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1)
-    is_large = F.col("_metadata.file_size") * growth > whole_file_bytes
+    size = F.col("_metadata.file_size") * growth
+    is_tiny, is_large = size < _TINY_FILE_BYTES, size > whole_file_bytes
     filename = stage_filename(spark, stage, F.col("_metadata.file_path")).alias("filename")
 
     files = scan(wholetext=True)
-    documents = _split_whole_files(files.where(~is_large).select(filename, "value"))
+    tiny = files.where(~is_large & is_tiny).select(filename, "value").hint("rebalance")
+    medium = files.where(~is_large & ~is_tiny).select(filename, "value")
+    documents = _split_whole_files(tiny.union(medium))
     # Conditions on file metadata prune the listing, so this test opens no file.
     if files.where(is_large).rdd.getNumPartitions() > 0:
         braces, lines = (scan(lineSep=end).where(is_large) for end in ("}", "\n"))
