@@ -51,11 +51,14 @@ def successes_after_guessing(
     start of a streak of its failures until one span after the streak's end.
     """
     span, time = within_seconds * SECOND, F.col("time")
-    attempts = events.where((F.col("action") == action) & has("user_name", "event_ts")).select(
-        "user_name", to_micros("event_ts").alias("time"), "src_ip", "http_status"
+    is_attempt = (F.col("action") == action) & (is_accepted() | is_refused())
+    attempts = materialize(
+        events.where(is_attempt & has("user_name", "event_ts"))
+        .groupBy("user_name", to_micros("event_ts").alias("time"), "src_ip", "http_status")
+        .count()
     )
-    successes = attempts.where(is_accepted()).drop("http_status").distinct()
-    failures = attempts.where(is_refused()).groupBy("user_name", "time", "src_ip").count()
+    successes = attempts.where(is_accepted()).select("user_name", "time", "src_ip")
+    failures = attempts.where(is_refused())
 
     streak = Window.partitionBy("user_name", "block", "src_ip").orderBy("time")
     opens = has("src_ip") & F.coalesce(time - F.lag(time).over(streak) > span, F.lit(True))

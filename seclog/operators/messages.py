@@ -16,6 +16,7 @@ from seclog.functions.text import (
 )
 from seclog.functions.times import date_of
 from seclog.operators.ranking import top_per_group
+from seclog.sources.folders import materialize
 
 
 def summarize(
@@ -67,8 +68,8 @@ def field_values(events: DataFrame, count: int = 10) -> DataFrame:
     """The commonest values of every ``name=value`` word in the messages."""
     pairs = events.select(F.explode(assignments("event")).alias("pair")).groupBy("pair").count()
     halves = F.split("pair", "=", 2)
-    values = pairs.select(
-        F.substring_index("pair", "=", 1).alias("field_name"),
+    values = materialize(pairs).select(
+        halves[0].alias("field_name"),
         halves[1].alias("field_value"),
         F.col("count").alias("occurrences"),
     )
