@@ -1,151 +1,155 @@
 """Learn the templates behind free-text messages, without hand-written masks.
 
 Messages with equally many words may form a group if they all agree in more than half of the
-positions. Such a majority of (position, word) pairs is a *signature*, and all groups that hold one
-signature can be united at once. Every pass finds shared signatures, lets each group join the most
-popular of its own, and ends the search when none is left, so no two final groups could be united.
+positions. A word in its position is a *token*, and such a majority of tokens is a *signature*. All
+groups that hold one signature can be united at once. Every pass finds shared signatures and lets
+each group join the most popular of its own, until no two groups are left that could be united.
+
+The first pass tries only each message's commonest words, which unites the bulk of any log. Later
+passes find partners through combinations of rare words, and set aside the groups that have none.
 
 A group is a row ``(id, words)``, with a null for each position in which its members differ.
 """
 
-from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, count
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclog.functions.evaluation import constant, once
-from seclog.functions.events import has
+from seclog.functions.evaluation import constant
 from seclog.functions.text import WILDCARD, digest, words
 from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize
 
-# A group tries all its signatures if they are this few, as for every message of up to ten words.
-_MAX_CHOICES = 210
-_MAX_TABULATED_SIZE = 24
+# Words per key, and the longest message that may use so many and still have under 500 keys.
+_KEY_SIZES = {6: 12, 5: 14, 4: 18, 3: 26, 2: 62}
 
 
 def mine_templates(events: DataFrame) -> DataFrame:
     """``(event, events, template)`` for every distinct message that has a word."""
     counted = events.groupBy("event").agg(F.count("*").alias("events"))
-    messages = materialize(
-        counted.where(F.col("event").rlike(r"\S")).withColumn("id", digest(F.col("event")))
-    )
+    worded = counted.where(F.col("event").rlike(r"\S"))
+    messages = materialize(worded.withColumn("id", digest("event")))
     groups = messages.select("id", words("event").alias("words"))
-    moves = []
-    for step in count():
-        shared = materialize(_with_shared_positions(groups))
-        attempts = (_choose(proposals, step) for proposals in _searches(shared, step))
-        move = next((attempt for attempt in attempts if not attempt.isEmpty()), None)
-        if move is None:
+    moves = [_choose(_shared_tokens(groups).select("id", _signature("shared")), step=0)]
+    finished = []
+    for step in count(1):
+        groups = materialize(_unite(groups, moves[-1]))
+        shared = materialize(_shared_tokens(groups))
+        keys = materialize(_shared_keys(shared))
+        if keys.isEmpty() or (move := _next_move(shared, keys, step)).isEmpty():
             break
         moves.append(move)
-        groups = materialize(_unite(groups, move))
+        # A union only loses words, so a group that shares no key now never will.
+        hopeful = keys.select("id").distinct()
+        finished.append(groups.join(hopeful, "id", "left_anti"))
+        groups = groups.join(hopeful, "id")
 
-    templates = groups.select("id", F.array_join("words", " ", WILDCARD).alias("template"))
+    template = F.array_join("words", " ", WILDCARD).alias("template")
+    templates = reduce(DataFrame.union, finished, groups).select("id", template)
     for move in reversed(moves):
+        templates = materialize(templates)
         inherited = lookup(move, templates.withColumnRenamed("id", "target"), ["target"])
-        templates = materialize(templates.union(inherited.select("id", "template")))
+        templates = templates.union(inherited.select("id", "template"))
     return messages.join(templates, "id").select("event", "events", "template")
 
 
 def _majority() -> Column:
-    return F.shiftright(F.size("words"), 1) + 1
+    return F.shiftright("length", 1) + 1
 
 
-def _signature(positions: Column) -> Column:
-    """A digest of the word count and of the words at the given positions."""
-    positions = F.sort_array(positions)
-    chosen = F.transform(positions, lambda position: F.get("words", position))
-    length = F.size("words").cast("string")
-    spelled = F.concat_ws(" ", length, positions.cast("array<string>"), chosen)
-    return digest(spelled).alias("signature")
+def _token(word: Column, position: Column) -> Column:
+    """A word with its position; null if the word is."""
+    return F.concat(position.cast("string"), F.lit(":"), word)
 
 
-def _tokens(groups: DataFrame, *keep: str) -> DataFrame:
-    tokens = F.posexplode("words").alias("position", "word")
-    return groups.select(*keep, F.size("words").alias("length"), tokens)
+def _signature(tokens: str) -> Column:
+    """A digest of the word count and of a majority of the tokens: the last, or commonest, ones."""
+    chosen = F.sort_array(F.slice(tokens, -_majority(), _majority()))
+    spelled = F.concat_ws(" ", F.col("length").cast("string"), chosen)
+    return digest(spelled).alias("signature")
 
 
-def _with_shared_positions(groups: DataFrame) -> DataFrame:
-    """Add ``shared``: the positions whose word another group has there too, commonest first.
+def _shared_tokens(groups: DataFrame) -> DataFrame:
+    """``(id, length, shared)``: a group's tokens that another group has too, rarest first.
 
     Groups with too few of them cannot be united with any other, and are left out.
     """
-    token = ["length", "position", "word"]
-    tokens = _tokens(groups, "id").dropna()
-    common = tokens.groupBy(token).count().where(F.col("count") > 1)
-    by_frequency = F.sort_array(F.collect_list(F.struct(-F.col("count"), "position")))
-    shared = (
-        lookup(tokens, common, token, "inner")
-        .groupBy("id")
-        .agg(by_frequency["position"].alias("shared"))
+    each_token = F.explode(F.transform("words", _token)).alias("token")
+    sized = groups.withColumn("length", F.size("words"))
+    tokens = sized.select("id", "length", each_token).dropna()
+    common = tokens.groupBy("length", "token").count().where(F.col("count") > 1)
+    by_frequency = F.sort_array(F.collect_list(F.struct("count", "token")))
+    return (
+        lookup(tokens, materialize(common), ["length", "token"], "inner")
+        .groupBy("id", "length")
+        .agg(by_frequency["token"].alias("shared"))
+        .where(F.size("shared") >= _majority())
     )
-    return groups.join(shared, "id").where(F.size("shared") >= _majority())
 
 
-def _searches(groups: DataFrame, step: int) -> Iterator[DataFrame]:
-    """Ways to find ``(id, signature)`` proposals, cheapest first. Together they miss no union."""
-    if step == 0:
-        yield _from_common_words(groups)
-    spare = F.size("shared") - _majority()
-    omissions = F.get(F.get(_omission_table(), F.size("shared")), spare)
-    groups = groups.withColumn("omissions", omissions)
-    few, many = groups.where(has("omissions")), groups.where(~has("omissions"))
-    yield _from_all_choices(few).union(_from_common_words(many))
-    yield _from_rare_words(many.where(spare > 0), groups)
+def _shared_keys(groups: DataFrame) -> DataFrame:
+    """``(id, key)`` for the keys that several groups have.
 
+    If two groups agree in a majority, the ``size`` rarest words that they agree in lie among the
+    ``spare + size`` rarest of each, where ``spare`` is what a group has beyond a majority (prefix
+    filtering; Wang, Li and Feng, SIGMOD 2012). Every such choice of words is a key, so groups that
+    could be united share a key, and others seldom do.
+    """
+    allowed = (F.when(F.col("length") <= most, size) for size, most in _KEY_SIZES.items())
+    size = F.least(_majority(), F.coalesce(*allowed, F.lit(1)))
+    eligible = F.size("shared") - _majority() + size
+    singles = F.transform("shared", lambda _, rank: F.array(F.array(rank)))
+    by_last_rank = F.coalesce(F.get(_choice_table(), size - 2), singles)
+    choices = F.flatten(F.slice(by_last_rank, 1, eligible))
+    hashes = F.transform("shared", lambda token: F.xxhash64("length", token))
+    key = F.xxhash64(F.transform("ranks", lambda rank: F.get("hashes", rank))).alias("key")
+    keys = (
+        groups.select("id", hashes.alias("hashes"), choices.alias("choices"))
+        .withColumn("ranks", F.explode_outer("choices"))
+        .select("id", key)
+    )
+    repeated = materialize(keys.groupBy("key").count().where(F.col("count") > 1))
+    return lookup(keys, repeated, ["key"], "left_semi")
 
-def _omission_table() -> Column:
-    """At ``[size][spare]``, all ways to omit ``spare`` of ``size`` items, or null if too many."""
+
+def _choice_table() -> Column:
+    """All choices of ranks, by their size from two up and then by their last rank."""
     table = [
         [
-            list(combinations(range(size), spare)) if comb(size, spare) <= _MAX_CHOICES else None
-            for spare in range((size + 1) // 2)
+            [(*earlier, last) for earlier in combinations(range(last), size - 1)]
+            for last in range((longest - 1) // 2 + size)
         ]
-        for size in range(_MAX_TABULATED_SIZE + 1)
+        for size, longest in sorted(_KEY_SIZES.items())
     ]
     return constant(table, "array<array<array<array<int>>>>")
 
 
-def _from_common_words(groups: DataFrame) -> DataFrame:
-    """One signature per group, of its commonest words. This unites the bulk of any log."""
-    return groups.select("id", _signature(F.slice("shared", 1, _majority())))
-
+def _next_move(groups: DataFrame, keys: DataFrame, step: int) -> DataFrame:
+    """Compare each group with one leader per key, which unites any crowd in linear time.
 
-def _from_all_choices(groups: DataFrame) -> DataFrame:
-    """Every signature that a group can make from its shared positions."""
-    kept = F.filter("shared", lambda _, index: ~F.array_contains("omitted", index))
-    return groups.withColumn("omitted", F.explode("omissions")).select("id", _signature(kept))
-
-
-def _from_rare_words(seekers: DataFrame, groups: DataFrame) -> DataFrame:
-    """A last search for the groups that have too many signatures to list and found no partner yet.
-
-    Two groups that agree in a majority must agree in a word outside the commonest majority-less-one
-    of each (prefix filtering; Chaudhuri et al., ICDE 2006). So a seeker is compared only with the
-    groups that share one of its rare words. It keeps one partner, and meets the others in the next
-    pass if it still fits them.
+    Only when that finds nothing are the remaining holders of a key compared with each other.
     """
-
-    def rare_words(rows: DataFrame, name: str) -> DataFrame:
-        rare = F.explode(F.slice("shared", _majority(), F.size("shared")))
-        token = F.xxhash64(F.size("words"), "position", F.get("words", "position"))
-        return rows.withColumn("position", rare).select("id", token).toDF(name, "token")
-
-    met = lookup(rare_words(seekers, "id"), rare_words(groups, "partner"), ["token"], "inner")
-    candidates = met.where(F.col("id") != F.col("partner")).drop("token").distinct()
-    compared = lookup(candidates, seekers.select("id", "words"), ["id"])
-    compared = lookup(compared, groups.select("id", "words").toDF("partner", "others"), ["partner"])
-    agreed = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1), lambda n: F.get("words", n) == F.get("others", n)
-    )
-    matches = compared.withColumn("agreed", once(agreed)).where(F.size("agreed") >= _majority())
-    offer = F.struct(_signature(F.slice("agreed", 1, _majority())), "partner")
-    chosen = matches.groupBy("id").agg(F.min(offer).alias("offer"))
-    both = F.explode(F.array("id", "offer.partner")).alias("id")
-    return chosen.select(both, "offer.signature").distinct()
+    keys = lookup(keys, keys.groupBy("key").agg(F.min("id").alias("leader")), ["key"])
+    move = _choose(_agreements(groups, keys.select("id", "leader")), step)
+    if move.isEmpty():
+        followers = keys.where(F.col("id") != F.col("leader")).select("id", "key")
+        others = followers.withColumnRenamed("id", "other")
+        met = lookup(followers, others, ["key"], "inner", F.col("id") < F.col("other"))
+        move = _choose(_agreements(groups, met.drop("key")), step)
+    return move
+
+
+def _agreements(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(id, signature)`` for both sides of the candidate pairs that agree in a majority."""
+    pairs = candidates.toDF("id", "partner").where(F.col("id") != F.col("partner")).distinct()
+    partners = groups.toDF("partner", "length", "others")
+    compared = lookup(lookup(pairs, groups, ["id"]), partners, ["partner", "length"], "inner")
+    agreed = compared.withColumn("agreed", F.array_intersect("shared", "others"))
+    matches = agreed.where(F.size("agreed") >= _majority())
+    both = F.explode(F.array("id", "partner")).alias("id")
+    return matches.select(both, _signature("agreed")).distinct()
 
 
 def _choose(proposals: DataFrame, step: int) -> DataFrame:
@@ -161,12 +165,10 @@ def _choose(proposals: DataFrame, step: int) -> DataFrame:
 
 
 def _unite(groups: DataFrame, move: DataFrame) -> DataFrame:
-    variants = _tokens(groups.join(move, "id"), "target").distinct()
-    word = F.when(F.count("*") == 1, F.first("word")).alias("word")
-    united = (
-        variants.groupBy("target", "position")
-        .agg(word)
-        .groupBy(F.col("target").alias("id"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("words"))
+    variants = groups.join(move, "id", "left").select(
+        F.coalesce("target", "id").alias("id"), F.posexplode("words").alias("position", "word")
     )
-    return groups.join(move, "id", "left_anti").union(united)
+    word = F.when(F.count("*") == 1, F.first("word")).alias("word")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    positions = variants.distinct().groupBy("id", "position").agg(word)
+    return positions.groupBy("id").agg(in_order["word"].alias("words"))

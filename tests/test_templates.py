@@ -42,7 +42,10 @@ def test_stored_messages(spark, data_dir):
     assert_finished_grouping(mine_message_templates(spark, data_dir), messages)
 
 
-@pytest.mark.parametrize("lengths, alphabet", [((1, 2, 3, 4, 7, 10), "abc"), ((11, 12, 30), "abc")])
+@pytest.mark.parametrize(
+    "lengths, alphabet",
+    [((1, 2, 3, 4, 7, 10), "abc"), ((11, 12, 14, 18, 26, 30), "abc"), ((62, 63, 90), "aaabbc")],
+)
 def test_random_messages_that_overlap_in_many_ways(spark, lengths, alphabet):
     chance = random.Random(1)
     messages = [" ".join(chance.choices(alphabet, k=n)) for n in lengths for _ in range(60)]
@@ -50,6 +53,18 @@ def test_random_messages_that_overlap_in_many_ways(spark, lengths, alphabet):
     assert_finished_grouping(result, messages)
 
 
+def test_partners_that_agree_in_a_bare_majority_are_found_at_every_length(spark):
+    messages = []
+    for n in range(3, 70):
+        rest = (n - 1) // 2
+        for side in "ab":
+            messages.append(" ".join(["same"] * (n - rest) + [side] * rest))
+            # These make the other words common enough to distract the first pass.
+            messages += [" ".join([f"{side}{k}"] * (n - rest) + [side] * rest) for k in range(2)]
+    result = mine_templates(events(spark, *({"event": message} for message in messages)))
+    assert_finished_grouping(result, messages)
+
+
 def test_templates_of_an_unknown_format(spark):
     messages = [f"disk {d} on {h} is nearly full" for d in "ab" for h in "xy"] + ["a\tlone  one"]
     result = mine_templates(events(spark, *({"event": message} for message in messages)))
