@@ -116,6 +116,6 @@ def logging_gaps(events: DataFrame, inventory: DataFrame) -> DataFrame:
         has("known").alias("in_inventory"),
         F.coalesce("events", F.lit(0)).alias("events"),
         from_micros("last").alias("last_seen"),
-        F.floor(F.col("longest_gap") / SECOND).alias("longest_gap_s"),
+        F.expr(f"longest_gap div {SECOND}").alias("longest_gap_s"),
         from_micros("gap_start").alias("gap_start"),
     )

@@ -72,7 +72,7 @@ def dashboard_rollup(events: DataFrame) -> DataFrame:
         "events": F.count("*"),
         "suspicious": F.count_if(is_suspicious()),
         "bytes_out": F.sum("bytes_out"),
-        "latency_sum": F.sum("latency_ms"),
+        "latency_sum": F.sum(F.col("latency_ms").cast("double")),
         "latencies": F.count("latency_ms"),
     }
     sums = [F.sum(name).alias(name) for name in measures]

@@ -7,4 +7,4 @@ WITH calls AS (
 SELECT src_ip, host, count(gap) AS gaps, avg(gap) / 1e6 AS mean_gap_s,
        min(event_ts) AS first_seen, max(event_ts) AS last_seen
 FROM calls GROUP BY ALL
-HAVING gaps >= 10 AND 100 * (gaps * sum(gap * gap) - sum(gap) * sum(gap)) <= sum(gap) * sum(gap)
+HAVING gaps >= 10 AND gaps * sum(gap * gap) - sum(gap) * sum(gap) <= sum(gap) * sum(gap) // 100

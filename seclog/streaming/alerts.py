@@ -4,7 +4,8 @@ Each job is a class that owns its tables under ``path``: ``start`` feeds it a st
 returns what it has stored so far.
 """
 
-from datetime import date, timedelta
+from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,16 @@ from seclog.sources.tables import Table
 from seclog.streaming.runner import start
 
 
-def _days_near(days: set[date], reach: int) -> set[date]:
-    margin = -(-reach // DAY)
-    return {day + timedelta(shift) for day in days for shift in range(-margin, margin + 1)}
+def _is_near(days: set[date], first: date, last: date, reach: int) -> bool:
+    """Whether a time on one of the days can lie within ``reach`` of ``first`` to ``last``."""
+    margin = ceil(reach / DAY)
+    return any(max(first - day, day - last).days <= margin for day in days)
+
+
+def _read_near(table: Table, rows: DataFrame, reach: int) -> DataFrame:
+    """The days of the table that lie within ``reach`` of the rows."""
+    days = table.days_of(rows)
+    return table.read({day for day in table.days() if _is_near(days, day, day, reach)})
 
 
 class FirstOccurrences:
@@ -90,10 +98,10 @@ class RateAlerts:
 
         # A window belongs to the block of its last minute.
         reach, length = (self.minutes - 1) * MINUTE, 12 * self.minutes * MINUTE
-        stored = self.counts.read(_days_near(self.counts.days_of(arrived), length + reach))
-        blocks = [in_blocks(rows, "minute", reach, length) for rows in (stored, arrived)]
+        stored = _read_near(self.counts, arrived, length + reach)
         block = ["src_ip", "block"]
-        nearby = lookup(blocks[0], blocks[1].select(block).distinct(), block, "left_semi")
+        touched = in_blocks(arrived, "minute", reach, length).select(block).distinct()
+        nearby = lookup(in_blocks(stored, "minute", reach, length), touched, block, "left_semi")
         starts = F.sequence(F.col("minute") - reach, "minute", F.lit(MINUTE))
         windows = (
             nearby.withColumn("start", F.explode(starts))
@@ -116,7 +124,7 @@ class AttackBursts:
 
     A new event is a burst of its own, and bursts within ``max_gap_seconds`` of each other fuse; so
     a late event extends or joins earlier ones. Bursts are stored by the day on which they end, and
-    a batch rewrites only the days from its earliest event on.
+    a batch rewrites only the days whose bursts it can reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap_seconds: int = 300):
@@ -145,8 +153,7 @@ class AttackBursts:
         days = self.bursts.days_of(singles)
         if self.bursts.has_batch(batch) or not days:
             return
-        horizon = min(_days_near(days, self.max_gap))
-        reachable = {day for day in self.bursts.days() if day >= horizon}
+        reachable = self._reachable_from(days)
         first, last = to_micros("burst_start"), to_micros("burst_end")
         counts = F.sum("events").alias("events"), F.sum("throttled").alias("throttled")
         slots = (
@@ -163,6 +170,12 @@ class AttackBursts:
         )
         self.bursts.rewrite(fused, batch, reachable)
 
+    def _reachable_from(self, days: set[date]) -> set[date]:
+        """The stored days with a burst, however long, that an event on one of the days may join."""
+        later = {end for end in self.bursts.days() if _is_near(days, date.min, end, self.max_gap)}
+        spans = self.bursts.read(later).groupBy("end_date").agg(date_of(F.min("burst_start")))
+        return {end for end, first in spans.collect() if _is_near(days, first, end, self.max_gap)}
+
 
 class RoleChangeAlerts:
     """Pair each role change with the account's failed sign-ins of the ``within_seconds`` before.
@@ -200,7 +213,7 @@ class RoleChangeAlerts:
     def _add(self, sightings: DataFrame, batch: str) -> None:
         if self.seen.has_batch(batch):
             return
-        old = self.seen.read(_days_near(self.seen.days_of(sightings), self.span))
+        old = _read_near(self.seen, sightings, self.span)
         new = materialize(lookup(sightings.distinct(), old, sightings.columns, "left_anti"))
         # Alerts go first: once the sightings are stored, a retry could not tell which were new.
         self.alerts.append(self._pairs(old.union(new), new).union(self._pairs(new, old)), batch)

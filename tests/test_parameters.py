@@ -68,7 +68,7 @@ def test_rate_windows(spark, history, expected, tmp_path, minutes):
 
 def test_beacon_limits(history, expected):
     found = addresses.beacons(history, min_gaps=2, max_jitter=0.5)
-    assert bag(found) == expected("beaconing_pairs", {">= 10": ">= 2", "100 *": "4 *"})
+    assert bag(found) == expected("beaconing_pairs", {">= 10": ">= 2", "// 100": "// 4"})
 
 
 def test_other_statuses(history, expected):

@@ -26,6 +26,7 @@ from tests.helpers import (
     stored_rows,
     write_files,
 )
+from tests.odd_data import DAY
 
 
 class Feed:
@@ -106,6 +107,17 @@ def test_a_late_event_joins_bursts_across_midnight(spark, tmp_path, feed):
     assert job.read().collect() == [("a", at(-300), at(300), 3, 3)]
 
 
+def test_a_late_event_rewrites_only_the_days_it_can_reach(spark, tmp_path, feed):
+    def deliver(*days):
+        feed.deliver([{"event_ts": at(d * DAY), "src_ip": "a", "http_status": 401} for d in days])
+        feed.run(job.start)
+        return job.bursts.read({at(20 * DAY).date()}).inputFiles()
+
+    job = alerts.AttackBursts(spark, str(tmp_path / "job"), max_gap_seconds=DAY)
+    assert deliver(0, 1, 2, 3, 4, 20) == deliver(-20_000, 0.5)
+    assert sorted(row.events for row in job.read().collect()) == [1, 1, 6]
+
+
 def test_jobs_chain_through_their_tables(spark, layers, tmp_path):
     unique = alerts.FirstOccurrences(spark, str(tmp_path / "unique"))
     bursts = alerts.AttackBursts(spark, str(tmp_path / "bursts"))
