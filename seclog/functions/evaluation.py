@@ -1,6 +1,7 @@
 """Ways to keep expressions cheap to plan and to evaluate."""
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,3 +19,9 @@ def once(value: Column) -> Column:
 def constant(values: list, dtype: str) -> Column:
     """A literal of nested lists, sent to the JVM in one piece where ``lit`` sends each element."""
     return F.from_json(F.lit(json.dumps(values)), dtype)
+
+
+def is_one_of(column: str, texts: Collection[str]) -> Column:
+    """``isin`` for thousands of texts, likewise in one piece. Hexadecimal needs no quoting."""
+    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{column} IN ({listed})") if texts else F.lit(False)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclog.errors import ReconciliationError, reconcile
+from seclog.functions.evaluation import is_one_of
 from seclog.functions.times import from_seconds
 from seclog.functions.variants import (
     is_object,
@@ -26,6 +27,7 @@ from seclog.sources.tables import Table
 LOAD = ["filename", "ingest_ts"]
 
 _FULL_RUN = "full"
+_MAX_NAMED_LOADS = 20_000
 
 
 def _extract(field: Field) -> Column:
@@ -114,8 +116,10 @@ def append_new_loads(landed: DataFrame, layers: Layers) -> DataFrame:
 
 def _append_run(landed: DataFrame, ledger: Table, events: Table, run: str) -> None:
     loads = ledger.read().where(F.col("run") == run)
-    if run.startswith(_FULL_RUN) and not loads.isEmpty():
+    names = [row.filename for row in loads.take(_MAX_NAMED_LOADS + 1)]
+    if names and run.startswith(_FULL_RUN):
         raise ReconciliationError("a replacement of the curated table was cut short; run it again")
-    # The bound reaches the Parquet scan, which then skips the documents of older loads.
-    recent = landed.where(F.col("ingest_ts") >= loads.agg(F.min("ingest_ts")).scalar())
-    events.append(curate(lookup(recent, loads, LOAD, "left_semi")), run)
+    if len(names) <= _MAX_NAMED_LOADS:
+        # Parquet skips the documents of other files by name; it would not by a zoneless load time.
+        landed = landed.where(is_one_of("filename", names))
+    events.append(curate(lookup(landed, loads, LOAD, "left_semi")), run)

@@ -11,9 +11,10 @@ large file, of either kind, is read in blocks by many tasks, so it need not fit
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seclog.functions.evaluation import is_one_of
 from seclog.functions.text import is_blank
 from seclog.functions.variants import element_texts, opens_array, with_document
 from seclog.sources import large_files
@@ -39,9 +40,9 @@ def read_documents(
     opened.
     """
 
-    def scan(**options) -> DataFrame:
+    def scan(paths: Sequence[str] | None, **options) -> DataFrame:
         records = spark.read.text(stage, recursiveFileLookup=True, **options)
-        return records if file_paths is None else records.where(_is_one_of(file_paths))
+        return records if paths is None else records.where(is_one_of("_metadata.file_path", paths))
 
     is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
     growth = F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1)
@@ -49,17 +50,16 @@ def read_documents(
     is_tiny, is_large = size < _TINY_FILE_BYTES, size > whole_file_bytes
     filename = stage_filename(spark, stage, F.col("_metadata.file_path")).alias("filename")
 
-    files = scan(wholetext=True)
+    files = scan(file_paths, wholetext=True)
     tiny = files.where(~is_large & is_tiny).select(filename, "value").hint("rebalance")
     medium = files.where(~is_large & ~is_tiny).select(filename, "value")
     documents = _split_whole_files(tiny.union(medium))
     # Conditions on file metadata prune the listing, so this test opens no file.
     if files.where(is_large).rdd.getNumPartitions() > 0:
-        braces, lines = (scan(lineSep=end).where(is_large) for end in ("}", "\n"))
-        array_paths, other_paths = large_files.sort_by_kind(braces)
-        elements = large_files.split_arrays(braces.where(_is_one_of(array_paths)), filename)
-        numbered = large_files.number_lines(lines.where(_is_one_of(other_paths)), filename)
-        documents = documents.unionByName(elements).unionByName(numbered)
+        arrays, others = large_files.sort_by_kind(scan(file_paths, lineSep="}").where(is_large))
+        elements = large_files.split_arrays(scan(arrays, lineSep="}"), filename)
+        lines = large_files.number_lines(scan(others, lineSep="\n"), filename)
+        documents = documents.unionByName(elements).unionByName(lines)
     return documents.select(
         "filename",
         F.col("row_number").cast("bigint"),
@@ -68,12 +68,6 @@ def read_documents(
     )
 
 
-def _is_one_of(file_paths: Sequence[str]) -> Column:
-    # One SQL text, because ``isin`` makes a call to the JVM for every value.
-    quoted = ", ".join("'" + path.replace("'", r"\'") + "'" for path in file_paths)
-    return F.expr(f"_metadata.file_path IN ({quoted})") if file_paths else F.lit(False)
-
-
 def _split_whole_files(files: DataFrame) -> DataFrame:
     is_array = opens_array(F.col("value"))
     files = with_document(files.withColumn("array", F.when(is_array, F.col("value"))), "array")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seclog import plans
+from seclog.functions.evaluation import is_one_of
 from seclog.operators.classification import classify
 from seclog.operators.curation import curate
 from seclog.operators.joins import lookup, salted_lookup
@@ -29,6 +30,17 @@ def test_the_trend_reads_two_columns_and_filters_in_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<event_ts:timestamp_ntz,http_status:bigint>" in plan
 
 
+def test_a_list_of_names_lets_parquet_skip_the_row_groups_of_other_files(spark, tmp_path):
+    # The names of the eight loads interleave, so their ranges alone would exclude nothing.
+    name = "format_string('relay-%02d/load-%d', id % 50, id div 1000) AS filename"
+    spark.range(8000, numPartitions=8).selectExpr(name).write.parquet(str(tmp_path / "landed"))
+    wanted = is_one_of("filename", [f"relay-{n:02}/load-3" for n in range(50)])
+    rows = spark.read.parquet(str(tmp_path / "landed")).where(wanted)
+    assert len(rows.collect()) == 1000
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+
+
 @pytest.mark.parametrize("name", ["top_source_ips", "latest_ingested", "latest_classified"])
 def test_top_lists_do_not_sort_the_table(spark, sample_dir, name):
     plan = final_plan(plans.queries()[name](spark, sample_dir))

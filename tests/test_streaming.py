@@ -40,7 +40,9 @@ class Feed:
         pq.write_table(arrow_table(EVENTS, rows), self.folder / f"{next(self.numbers)}.parquet")
 
     def run(self, job):
-        job(self.spark.readStream.schema(EVENTS).parquet(str(self.folder))).awaitTermination()
+        query = job(self.spark.readStream.schema(EVENTS).parquet(str(self.folder)))
+        query.awaitTermination()
+        return query
 
 
 @pytest.fixture
@@ -98,6 +100,23 @@ def test_jobs_survive_stops_and_batches_out_of_order(spark, odd_dir, tmp_path, f
     assert bag(read()) == bag(run_sql(odd_dir, sql.statements()[name]))
 
 
+def test_state_per_address_is_kept_on_disk(spark, tmp_path, feed):
+    leaders = Table(spark, str(tmp_path / "job"), reports.TOP_TALKERS)
+    feed.deliver([{"src_ip": "a"}])
+    query = feed.run(lambda stream: reports.keep_top_talkers(stream, leaders))
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_standing_job_leaves_no_scratch_data_behind(spark, tmp_path, feed):
+    shared = SharedPath(spark, spark.conf.get("spark.checkpoint.dir"))
+    before, job = shared.names(), alerts.RateAlerts(spark, str(tmp_path / "job"), min_events=1)
+    for _ in range(2):
+        feed.deliver([{"event_ts": at(600), "src_ip": "a"}])
+        feed.run(job.start)
+    assert shared.names() == before
+    assert len(list(tmp_path.glob("job/alerts/**/*.parquet"))) == 1
+
+
 def test_a_late_event_joins_bursts_across_midnight(spark, tmp_path, feed):
     job = alerts.AttackBursts(spark, str(tmp_path / "job"))
     for seconds, bursts in (((-300, 300), 2), ((0,), 1)):
