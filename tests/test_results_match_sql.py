@@ -1,5 +1,7 @@
 """Every query with a fixed result gives exactly the rows of its restatement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from seclog import plans
@@ -9,19 +11,31 @@ from tests.helpers import bag, run_sql
 STATEMENTS = sql.statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results. On small tables they mostly wait, so they run side by side."""
+
+    def run(name):
+        return plans.queries()[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = {item.callspec.params["name"] for item in selected}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_matches_sql(spark, data_dir, name):
-    result = plans.queries()[name](spark, data_dir)
+def test_result_matches_sql(results, data_dir, name):
+    result = results[name].result()
     expected = run_sql(data_dir, STATEMENTS[name])
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     found, wanted = bag(result), bag(expected)
     assert (found - wanted, wanted - found) == ({}, {})
 
 
 @pytest.mark.parametrize("name", ["top_source_ips", "latest_classified", "summary_by_sourcetype"])
-def test_rows_come_in_the_same_order(spark, data_dir, name):
-    result = plans.queries()[name](spark, data_dir)
-    assert result.toArrow().to_pylist() == run_sql(data_dir, STATEMENTS[name]).to_pylist()
+def test_rows_come_in_the_same_order(results, data_dir, name):
+    assert results[name].result().to_pylist() == run_sql(data_dir, STATEMENTS[name]).to_pylist()
 
 
 @pytest.mark.parametrize(
