@@ -34,11 +34,12 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, count: str) -> Da
 
     This is for rows that are mostly their key: copies compress so well that adaptive execution,
     which goes by bytes, underrates them. A key with over 1/256 of the rows, of which there are
-    fewer than 256, is spread over 256 salts instead.
+    fewer than 256, is spread over 256 salts instead, and so is null.
     """
     share = F.col(count) / table.agg(F.sum(count)).scalar()
     hot = table.where(share > 1 / _SALTS).select(F.xxhash64(key)).collect()
-    salts = F.when(F.xxhash64(key).isin([row[0] for row in hot]), _SALTS).otherwise(1)
+    is_hot = F.xxhash64(key).isin([row[0] for row in hot]) | F.col(key).isNull()
+    salts = F.when(is_hot, _SALTS).otherwise(1)
     copies = table.drop(count).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     return lookup(salted, copies, [key, "_salt"]).drop("_salt")

@@ -83,10 +83,12 @@ def test_a_lookup_between_aggregations_splits_its_hot_key(spark, lopsided, how):
         assert "skew=true" in final_plan(joined.agg(F.sum("id")))
 
 
-def test_a_salted_lookup_spreads_its_hot_key(spark, lopsided):
-    counts = lopsided.groupBy("key").count().withColumn("double", 2 * F.col("key"))
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_salted_lookup_spreads_its_hot_key(spark, lopsided, hot_key):
+    rows = lopsided.replace(0, hot_key, "key")
+    counts = rows.dropna().groupBy("key").count().withColumn("double", 2 * F.col("key"))
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = salted_lookup(lopsided, counts, "key", "count").where("double = 2 * key")
+        joined = salted_lookup(rows, counts, "key", "count").where("double <=> 2 * key")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 300_000 and max(sizes) < 120_000
 
