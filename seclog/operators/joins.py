@@ -29,6 +29,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not among the ``unwanted``, of which there are often none.
+
+    Adaptive execution would drop a join with an empty side only after shuffling the other, and
+    would then leave its hot key in one task.
+    """
+    return rows if unwanted.isEmpty() else lookup(rows, unwanted, keys, "left_anti")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
     """A left ``lookup`` in a table that tells in ``count`` how many of the rows hold each key.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import VariantType
 
 from seclog.errors import MalformedDocumentError
 from seclog.functions.times import utc_now
-from seclog.operators.joins import lookup
+from seclog.operators.joins import lookup, without
 from seclog.sources.documents import read_documents
 from seclog.sources.folders import materialize
 from seclog.sources.stage import list_files
@@ -78,7 +78,7 @@ def load_sound_files(stage: str, landing: Table, rejected: Table) -> DataFrame:
     is_bad = F.col("malformed") > 0
     bad_files = files.where(is_bad).select("filename", "first_bad_row")
     land(lookup(documents, bad_files, ["filename"], "inner"), rejected)
-    land(lookup(documents, bad_files, ["filename"], "left_anti"), landing)
+    land(without(documents, bad_files, ["filename"]), landing)
 
     loaded = landing.read().groupBy("filename").count()
     return files.join(loaded, "filename", "left").select(

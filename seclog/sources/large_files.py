@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seclog.functions.text import is_blank
 from seclog.functions.variants import element_texts, opens_array, with_document
-from seclog.operators.joins import lookup
+from seclog.operators.joins import lookup, without
 from seclog.operators.ranking import sum_before
 from seclog.sources.folders import materialize
 
@@ -54,8 +54,8 @@ def split_arrays(pieces: DataFrame, filename: Column) -> DataFrame:
     all its runs are; otherwise it is a single malformed document, whose text is not kept.
     """
     runs = materialize(_parse_runs(_assign_runs(_located(pieces, filename))))
-    invalid = runs.where(F.col("texts").isNull()).select("filename").distinct()
-    valid = lookup(runs, invalid, ["filename"], "left_anti")
+    invalid = materialize(runs.where(F.col("texts").isNull()).select("filename").distinct())
+    valid = without(runs, invalid, ["filename"])
     documents = _in_file_order(valid, earlier=F.size("texts")).select(
         "filename", "earlier", F.posexplode("texts").alias("position", "text")
     )
@@ -106,7 +106,7 @@ def _parse_runs(pieces: DataFrame) -> DataFrame:
     sizes = pieces.groupBy(run).agg(size.alias("size"))
     endless = materialize(sizes.where(F.col("size") > _MAX_VALUE_BYTES))
     ordered = F.sort_array(F.collect_list(F.struct("block", "place", "value"))).alias("pieces")
-    runs = lookup(pieces, endless, run, "left_anti").groupBy(run).agg(ordered)
+    runs = without(pieces, endless, run).groupBy(run).agg(ordered)
 
     # The scan drops a brace that ends the file; only the size of the file gives it away.
     ending = F.when(size == F.max("file_size"), "}").otherwise("").alias("ending")
