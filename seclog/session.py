@@ -1,4 +1,4 @@
-"""Session settings. The library runs on any session; it only fills in what was left unset."""
+"""Session settings. The library only fills in what the caller has left unset."""
 
 from pyspark.sql import SparkSession
 
