@@ -78,7 +78,8 @@ def with_owners(events: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add the ``team`` and ``environment`` that each event's host had at the event's time.
 
     Hosts match in any case. ``is_matched`` tells whether a record was in force. Records are turned
-    into periods that do not overlap, so the join never multiplies an event.
+    into periods that do not overlap, so the join never multiplies an event. An event is tested
+    against each period of its host, which suits an inventory: hosts change hands seldom.
     """
     records = inventory.groupBy(F.lower("host").alias("_host"), "valid_from").agg(
         F.max_by(F.struct("team", "environment"), "record_id").alias("_owner")

@@ -1,7 +1,8 @@
 """Per-key work along time, cut into blocks of time so that a busy key spreads over many tasks.
 
 Times are microseconds since 1970. A window sees either the instants of one key in one block, or
-one summary row for each block of a key, so its size depends on the calendar and not on traffic.
+one summary row for each block of a key. Curated times are whole seconds, so the size of either
+depends on the calendar and not on traffic; finer times give exact results too.
 """
 
 from collections.abc import Sequence

@@ -82,6 +82,7 @@ ODD_DOCUMENTS = [
     '{"tags":["a"],"fields":{"hops":[{"via":"x","ms":4},{"ms":"5"},{"ms":1.5},{"ms":-1},null]}}',
     ' { "a.b" : [ [ { "": "x\\":", "1e5": -1E-2 } ], [ false, null ] ], "a": {"b": "\\\\"} } ',
 ]
+# Corrupted on purpose.
 MALFORMED = [
     *['{"time":17', "stray text", '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "1] [2"],
     *['{"a":1,"a":2}', '{"x":{"a":1,"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1,}', "01"],

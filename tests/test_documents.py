@@ -1,4 +1,7 @@
-"""Splitting files into documents, whole and in blocks, against Python's own JSON parser."""
+"""Splitting files into documents, whole and in blocks, against Python's own JSON parser.
+
+The damaged and misleading files are made up for the tests.
+"""
 
 import gzip
 import json

@@ -1,4 +1,7 @@
-"""From events to files, to the landing table and to the curated table, run more than once."""
+"""From events to files, to the landing table and to the curated table, run more than once.
+
+The files, the broken ones too, are made up for the tests.
+"""
 
 import json
 from dataclasses import replace

@@ -14,13 +14,14 @@ from seclog.schemas import EVENTS
 from seclog.sources.datasets import read_table
 from seclog.sources.folders import SharedPath
 from seclog.sources.tables import Table
-from seclog.streaming import alerts, reports
+from seclog.streaming import alerts, reports, runner
 from seclog.streaming.ingest import load_status, start_load
 from tests.helpers import (
     arrow_table,
     at,
     bag,
     events,
+    final_plan,
     interrupted,
     run_sql,
     stored_rows,
@@ -107,6 +108,17 @@ def test_state_per_address_is_kept_on_disk(spark, tmp_path, feed):
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
+def test_batches_without_state_run_adaptively_so_that_hot_keys_are_split(spark, tmp_path, feed):
+    plans = []
+
+    def note_plan(rows, _batch):
+        plans.append(final_plan(rows.distinct()))
+
+    feed.deliver([{"src_ip": "a"}])
+    feed.run(lambda stream: runner.start(stream, note_plan, SharedPath(spark, str(tmp_path))))
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_standing_job_leaves_no_scratch_data_behind(spark, tmp_path, feed):
     shared = SharedPath(spark, spark.conf.get("spark.checkpoint.dir"))
     before, job = shared.names(), alerts.RateAlerts(spark, str(tmp_path / "job"), min_events=1)
