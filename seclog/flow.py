@@ -16,15 +16,15 @@ from seclog.sources.exports import envelope_view, export_json
 from seclog.sources.folders import SharedPath
 from seclog.sources.layers import Layers
 
-# A table has no order, so each report that has one is sorted again by these columns, descending.
+# A table has no order, so a report is sorted again when it is read: by column, ascending or not.
 _REPORT_ORDER = {
-    "sourcetypes": ["cnt"],
-    "status_trend": ["hr", "cnt"],
-    "top_source_ips": ["events"],
-    "latency_p95": ["p95_latency_ms"],
-    "sourcetype_summaries": ["events"],
-    "latest_classified": ["event_ts"],
-    "threat_mix": ["cnt"],
+    "sourcetypes": {"cnt": False},
+    "status_trend": {"hr": False, "cnt": False},
+    "top_source_ips": {"events": False, "src_ip": True},
+    "latency_p95": {"p95_latency_ms": False},
+    "sourcetype_summaries": {"sourcetype": True},
+    "latest_classified": {"event_ts": False},
+    "threat_mix": {"cnt": False},
 }
 
 
@@ -60,8 +60,8 @@ def publish_reports(layers: Layers, phrases: DataFrame) -> dict[str, DataFrame]:
     def publish(name: str) -> DataFrame:
         table = layers.table(layers.curated, name, planned[name].schema)
         table.overwrite(planned[name])
-        order = _REPORT_ORDER.get(name)
-        return table.read().orderBy(order, ascending=False) if order else table.read()
+        report, order = table.read(), _REPORT_ORDER.get(name)
+        return report.orderBy(*order, ascending=[*order.values()]) if order else report
 
     # Side by side, so that the narrow last stage of one report does not leave the cluster idle.
     with ThreadPoolExecutor(len(planned)) as pool:

@@ -60,9 +60,11 @@ def classify_events(events: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _score(weighted: Sequence[tuple[str, int]]) -> Column:
-    text = F.col("_text")
-    hits = (F.when(text.contains(phrase), weight).otherwise(0) for phrase, weight in weighted)
-    return sum(hits, F.lit(0).cast("bigint"))
+    # Halves are added, because one long chain of additions would overflow the planner's stack.
+    if (half := len(weighted) // 2) > 0:
+        return _score(weighted[:half]) + _score(weighted[half:])
+    phrase, weight = weighted[0] if weighted else ("", 0)
+    return F.when(F.col("_text").contains(phrase), weight).otherwise(0).cast("bigint")
 
 
 def _inline_scores(phrases: Sequence[Row]) -> dict[str, Column]:
@@ -73,14 +75,27 @@ def _inline_scores(phrases: Sequence[Row]) -> dict[str, Column]:
 
 
 def _joined_scores(rows: DataFrame, phrases: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """Score by a list of any size: a phrase meets only the texts that hold its first characters."""
-    anchored = phrases.withColumn("anchor", F.substring("phrase", 1, _ANCHOR_LENGTH))
-    in_use = anchored.agg(F.collect_set(F.length("anchor")), F.collect_set("label"))
-    lengths, labels = in_use.first()
+    """Score by a list of any size.
+
+    A phrase meets only the texts that hold its anchor: the stretch of a few of its characters that
+    occurs in the fewest texts.
+    """
+
+    def stretches(column: str, length: Column) -> Column:
+        return F.regexp_extract_all(column, F.format_string("(?s)(?=(.{%d}))", length))
+
+    length = F.least(F.length("phrase"), F.lit(_ANCHOR_LENGTH))
+    lengths, labels = phrases.agg(F.collect_set(length), F.collect_set("label")).first()
     texts = materialize(rows.select("_text").distinct().withColumn("id", digest("_text")))
-    runs = (F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths)
-    anchors = texts.select("id", F.explode(F.array_distinct(F.concat(*runs))).alias("anchor"))
-    candidates = lookup(anchors, anchored, ["anchor"], "inner").join(texts, "id")
+    in_text = F.array_distinct(F.concat(*(stretches("_text", F.lit(n)) for n in lengths)))
+    offered = texts.select("id", F.explode(in_text).alias("anchor"))
+
+    weighted = phrases.groupBy("label", "phrase").agg(F.sum("weight").alias("weight"))
+    options = weighted.withColumn("anchor", F.explode(stretches("phrase", length)))
+    rarest = F.min(F.struct("count", "anchor"))["anchor"].alias("anchor")
+    counted = lookup(options, offered.groupBy("anchor").count(), ["anchor"])
+    anchored = materialize(counted.groupBy(weighted.columns).agg(rarest))
+    candidates = lookup(offered, anchored, ["anchor"], "inner").join(texts, "id")
     found = (
         candidates.where(F.col("_text").contains(F.col("phrase")))
         .groupBy("_text", "label")

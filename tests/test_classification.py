@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seclog.functions.events import context
 from seclog.operators import learning
-from seclog.operators.classification import classify, classify_events
+from seclog.operators.classification import MAX_INLINE_PHRASES, classify, classify_events
 from seclog.operators.language import label_by_meaning
 from seclog.plans import labels
 from seclog.schemas import ANALYST_LABELS, THREAT_LABELS, THREAT_PHRASES
@@ -42,6 +42,13 @@ def test_a_threat_label_without_phrases_scores_nothing(spark):
     assert (row.top_label, row.score, row.labels) == ("benign", 0, ["benign"])
 
 
+@pytest.mark.parametrize("count", [MAX_INLINE_PHRASES, MAX_INLINE_PHRASES + 1])
+def test_long_phrase_lists_on_both_sides_of_the_limit(spark, count):
+    phrases = frame(spark, THREAT_PHRASES, [("a", f"<{n}>", 2**31 - 1) for n in range(count)])
+    rows = events(spark, {"event": f"<0> <7> <{count - 1}> <{count}>"})
+    assert classify(rows, F.col("event"), ["a"], phrases).first().score == 3 * (2**31 - 1)
+
+
 def test_joined_phrases_score_like_inlined_ones(spark, data_dir):
     history, phrases = (read_table(spark, data_dir, n) for n in ("event_history", "threat_phrases"))
     phrases = phrases.union(frame(spark, THREAT_PHRASES, [("waf_block", "", 1)]))
