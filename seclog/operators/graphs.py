@@ -18,6 +18,8 @@ from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize
 
 _LEVELS_BETWEEN_PRUNING = 8
+# Finding the unreachable parts costs about as much as the steps up to this pruning.
+_PRUNING_OF_UNREACHABLE = 3
 
 
 def _neighbours(links: DataFrame) -> DataFrame:
@@ -66,18 +68,21 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, max_tail_links: int = 500_
     neighbours lie at most one level back, so a step consults only the last two levels.
 
     A few steps cover nearly all of a graph, and thin chains take the rest. So the links to visited
-    nodes are dropped from time to time, and once ``max_tail_links`` or fewer are left, one task
-    walks them to the end.
+    nodes are dropped from time to time, and in a long search the unreachable ones too. Once
+    ``max_tail_links`` or fewer are left, one task walks them to the end.
     """
     neighbours = _neighbours(materialize(links))
     starts = materialize(seeds.select("node", F.col("node").alias("seed"), F.lit(0).alias("hops")))
-    settled, levels = starts.limit(0), [starts]
+    settled, levels = [], [starts]
     while not levels[-1].isEmpty():
         frontier = levels[-1]
         if len(levels) == _LEVELS_BETWEEN_PRUNING:
-            settled, levels = materialize(reduce(DataFrame.union, levels[:-1], settled)), [frontier]
-            visited = settled.union(frontier).select(F.col("node").alias("neighbour"))
+            settled.append(materialize(reduce(DataFrame.union, levels[:-1])))
+            levels = [frontier]
+            visited = settled[-1].union(frontier).select(F.col("node").alias("neighbour"))
             neighbours = materialize(lookup(neighbours, visited, ["neighbour"], "left_anti"))
+            if len(settled) == _PRUNING_OF_UNREACHABLE:
+                neighbours = materialize(_connected_to(frontier, neighbours))
             if neighbours.count() <= max_tail_links:
                 tail = lookup(neighbours, frontier, ["node"]).repartition(1)
                 levels.append(tail.mapInArrow(_walk_tail, frontier.schema))
@@ -88,7 +93,14 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, max_tail_links: int = 500_
         )
         recent = reduce(DataFrame.union, levels[-2:])
         levels.append(materialize(nearest.join(recent, "node", "left_anti")))
-    return reduce(DataFrame.union, levels, settled)
+    return reduce(DataFrame.union, settled + levels)
+
+
+def _connected_to(frontier: DataFrame, neighbours: DataFrame) -> DataFrame:
+    components = materialize(connected_components(neighbours.toDF("a", "b")))
+    entered = components.join(frontier, "node").select("component").distinct()
+    reachable = lookup(components, entered, ["component"], "left_semi")
+    return lookup(neighbours, reachable, ["node"], "left_semi")
 
 
 def _walk_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ large file, of either kind, is read in blocks by many tasks, so it need not fit
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from seclog.functions.evaluation import is_one_of
 from seclog.functions.text import is_blank
 from seclog.functions.variants import element_texts, opens_array, with_document
 from seclog.sources import large_files
-from seclog.sources.stage import COMPRESSED_NAME, stage_filename
+from seclog.sources.stage import COMPRESSED_NAME, scan_text, stage_filename
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 _TINY_FILE_BYTES = 1024 * 1024
@@ -37,29 +38,27 @@ def read_documents(
 
     ``raw`` is the JSON text of a valid document and null otherwise; ``malformed_text`` then holds
     what was found instead. Given ``file_paths``, as ``list_files`` spells them, no other file is
-    opened.
+    listed or opened.
     """
-
-    def scan(paths: Sequence[str] | None, **options) -> DataFrame:
-        records = spark.read.text(stage, recursiveFileLookup=True, **options)
-        return records if paths is None else records.where(is_one_of("_metadata.file_path", paths))
-
+    scan = partial(scan_text, spark, stage, file_paths)
     is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
     growth = F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1)
     size = F.col("_metadata.file_size") * growth
     is_tiny, is_large = size < _TINY_FILE_BYTES, size > whole_file_bytes
     filename = stage_filename(spark, stage, F.col("_metadata.file_path")).alias("filename")
 
-    files = scan(file_paths, wholetext=True)
+    files = scan(wholetext=True)
     tiny = files.where(~is_large & is_tiny).select(filename, "value").hint("rebalance")
     medium = files.where(~is_large & ~is_tiny).select(filename, "value")
     documents = _split_whole_files(tiny.union(medium))
     # Conditions on file metadata prune the listing, so this test opens no file.
     if files.where(is_large).rdd.getNumPartitions() > 0:
-        arrays, others = large_files.sort_by_kind(scan(file_paths, lineSep="}").where(is_large))
-        elements = large_files.split_arrays(scan(arrays, lineSep="}"), filename)
-        lines = large_files.number_lines(scan(others, lineSep="\n"), filename)
-        documents = documents.unionByName(elements).unionByName(lines)
+        # Listed in this order, an array that arrives just now cannot be taken for lines.
+        lines, pieces = (scan(lineSep=end).where(is_large) for end in ("\n", "}"))
+        is_array = is_one_of("_metadata.file_path", large_files.array_paths(pieces))
+        elements = large_files.split_arrays(pieces.where(is_array), filename)
+        numbered = large_files.number_lines(lines.where(~is_array), filename)
+        documents = documents.unionByName(elements).unionByName(numbered)
     return documents.select(
         "filename",
         F.col("row_number").cast("bigint"),

@@ -17,8 +17,8 @@ from seclog.sources.folders import materialize
 _MAX_VALUE_BYTES = 128 * 1024 * 1024
 
 
-def sort_by_kind(records: DataFrame) -> tuple[list[str], list[str]]:
-    """The paths of the files that open an array, and of the others.
+def array_paths(records: DataFrame) -> list[str]:
+    """The paths of the files that open an array.
 
     They are a part of the file listing, which Spark holds in the application anyway.
     """
@@ -26,12 +26,9 @@ def sort_by_kind(records: DataFrame) -> tuple[list[str], list[str]]:
     openings = (
         _located(first_block, F.col("_metadata.file_path"))
         .groupBy("file_path")
-        .agg(F.min_by(opens_array(F.col("value")), "place"))
+        .agg(F.min_by(opens_array(F.col("value")), "place").alias("is_array"))
     )
-    arrays, others = [], []
-    for path, is_array in openings.toLocalIterator():
-        (arrays if is_array else others).append(path)
-    return arrays, others
+    return [row.file_path for row in openings.where("is_array").toLocalIterator()]
 
 
 def number_lines(lines: DataFrame, filename: Column) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import os
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from seclog.session import set_default
 from seclog.sources.folders import SharedPath
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = r"[\\{}\[\]*?]"
 
 # The endings by which Spark decompresses a file.
 COMPRESSED_NAME = r"(?i:\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd))\z"
@@ -40,9 +43,7 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFrame:
     """``list_files`` as a stream, which reports each file once, however old its time of write."""
-    # Spark would otherwise look up each file of a batch in a task of its own.
-    tasks = max(spark.sparkContext.defaultParallelism, 32)
-    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    _limit_lookup_tasks(spark)
     files = spark.readStream.load(
         stage,
         "binaryFile",
@@ -54,6 +55,23 @@ def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFr
     return _describe(files, stage)
 
 
+def scan_text(
+    spark: SparkSession, stage: str, file_paths: Sequence[str] | None, **options
+) -> DataFrame:
+    """Spark's text scan of the whole stage, or of the listed ``file_paths`` and nothing else."""
+    if file_paths is None:
+        return spark.read.text(stage, recursiveFileLookup=True, **options)
+    _limit_lookup_tasks(spark)
+    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(path)) for path in file_paths]
+    return spark.read.text(literal_paths, recursiveFileLookup=True, **options)
+
+
+def _limit_lookup_tasks(spark: SparkSession) -> None:
+    """Keep Spark from looking up each of many named files in a task of its own."""
+    tasks = max(spark.sparkContext.defaultParallelism, 32)
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def _describe(files: DataFrame, stage: str) -> DataFrame:
     file_path = F.col("_metadata.file_path")
     return files.where(F.col("length") > 0).select(

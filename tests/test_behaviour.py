@@ -86,7 +86,7 @@ def test_every_account_day_is_ranked(spark, data_dir):
 @pytest.fixture(scope="module")
 def links():
     chance = random.Random(3)
-    chain = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(40)]
+    chain = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(56)]
     star = [("hub", f"spoke{n}") for n in range(300)]
     tangle = [(f"n{chance.randrange(300)}", f"n{chance.randrange(300)}") for _ in range(200)]
     return chain + star + tangle + [("loop", "loop")] + chain[:3]
@@ -111,9 +111,9 @@ def test_components(spark, links):
     assert len(pairs) == len(set(smallest.values())) == len({row.component for row in found})
 
 
-@pytest.mark.parametrize("max_tail_links", [500_000, -1], ids=["tail", "levels"])
+@pytest.mark.parametrize("max_tail_links", [500_000, 50, -1], ids=["early", "late", "never"])
 def test_nearest_seeds(spark, links, max_tail_links):
-    seeds = ["chain040", "chain000", "spoke7", "spoke3", "n1", "n2", "n3", "unlinked"]
+    seeds = ["chain056", "chain000", "spoke7", "spoke3", "n1", "n2", "n3", "unlinked"]
     expected = relax(links, {seed: (0, seed) for seed in seeds}, lambda way: (way[0] + 1, way[1]))
     starts = frame(spark, schema_of(node=TEXT), [(seed,) for seed in seeds])
     found = nearest_seeds(frame(spark, LINKS, links), starts, max_tail_links)

@@ -109,7 +109,7 @@ def test_the_rest_of_an_array_after_a_stray_quote_is_not_gathered(spark, tmp_pat
 
 
 def test_only_the_chosen_files_are_opened(spark, tmp_path):
-    chosen = {"it's ${x} 100% ü+.json": "1", "a/b.json": "2"}
+    chosen = {"it's ${x} 100% ü+.json": "1", "k=[v]/a\\b,?#%20.json": "2", "*": "3"}
     stage = write_files(tmp_path, {**chosen, "would fail.gz": "not compressed"})
     paths = [row.file_path for row in list_files(spark, stage).collect() if row.filename in chosen]
     assert found_documents(read_documents(spark, stage, paths)) == expected_documents(chosen)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from math import ceil, floor
 
+import pytest
 from pyspark.sql import functions as F
 
 from seclog.operators import sketches
@@ -89,9 +90,11 @@ def test_heavy_hitters(spark, data_dir):
         assert_heavy_hitters([row for row in found if row.field_name == column], counts)
 
 
-def test_heavy_hitters_among_far_more_values_than_a_sketch_holds(spark):
+@pytest.mark.parametrize("fan_in", [512, 2])
+def test_heavy_hitters_among_far_more_values_than_a_sketch_holds(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(sketches, "_MERGE_FAN_IN", fan_in)
     uri = "if(id % 500 = 0, 'on the limit', if(id % 1100 = 1, 'rare', string(id)))"
-    rows = spark.range(1_100_000).selectExpr(f"{uri} AS uri")
+    rows = spark.range(1_100_000, numPartitions=16).selectExpr(f"{uri} AS uri")
     counts = {"on the limit": 2200, "rare": 1000} | dict.fromkeys(range(1_096_800), 1)
     assert_heavy_hitters(sketches.heavy_hitters(rows, ["uri"]).collect(), counts)
 

@@ -22,7 +22,9 @@ def hosts(rows):
     return "".join(sorted(row.host for row in rows.collect()))
 
 
-def test_a_load_that_commits_late_is_still_curated(spark, layers):
+@pytest.mark.parametrize("named_loads", [100, 1])
+def test_a_load_that_commits_late_is_still_curated(spark, layers, monkeypatch, named_loads):
+    monkeypatch.setattr(curation, "_MAX_NAMED_LOADS", named_loads)
     landed = load("x", 10, "a", "a")
     curation.replace_curated(frame(spark, LANDING, landed), layers)
     landed += load("y", 5, "b") + load("z", 10, "c") + load("x", 20, "d")
