@@ -1,9 +1,53 @@
-"""Session settings. The library only fills in what the caller has left unset."""
+"""Session settings that a job needs for a while. The caller's session is left as it was."""
+
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
+# For each session and setting: the caller's own value, then those of the blocks that are open.
+_layers: dict[tuple[int, str], list] = {}
+_layers_lock = threading.Lock()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings inside the block. Blocks of several threads may overlap in any order."""
+    with ExitStack() as stack:
+        for key, value in values.items():
+            stack.enter_context(_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Like ``settings``, but a value that the user or the cluster has chosen is respected."""
+    chosen = {key: spark.conf.get(key, None) or value for key, value in values.items()}
+    with settings(spark, chosen):
+        yield
+
 
 def set_default(spark: SparkSession, key: str, value: str | int) -> None:
     """Give a setting a value, unless the user or the cluster has chosen one."""
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    with _layers_lock:
+        layers = _layers.setdefault((id(spark), key), [spark.conf.get(key, None)])
+        spark.conf.set(key, value)
+        layers.append(value)
+    try:
+        yield
+    finally:
+        with _layers_lock:
+            del layers[layers.index(value, 1)]
+            if layers[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, layers[-1])
+            if len(layers) == 1:
+                del _layers[id(spark), key]
