@@ -1,5 +1,6 @@
 """Work on a batch of texts inside a task, on flat arrays instead of one Python object per word."""
 
+import copy
 import string
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -46,6 +47,12 @@ class Words:
         owners = pc.list_parent_indices(lists).filter(is_word).to_numpy()
         return cls(lists.flatten().filter(is_word), owners, len(texts))
 
+    def respelled(self, spellings: pa.Array) -> "Words":
+        """The same words with another spelling for each of the vocabulary; equal ones merge."""
+        other, encoded = copy.copy(self), spellings.dictionary_encode()
+        other.vocabulary, other.codes = encoded.dictionary, encoded.indices.to_numpy()[self.codes]
+        return other
+
     @cached_property
     def positions(self) -> np.ndarray:
         """Each word's place in its text, from 0."""
