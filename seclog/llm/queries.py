@@ -11,9 +11,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclog.llm import decontamination, mixing, quality, substrings, urls
+from seclog.llm import decontamination, extraction, masked_model, mixing, quality, substrings, urls
 from seclog.llm.columns import text_of, words_of
+from seclog.llm.lexicon import learn_lexicon
 from seclog.llm.near_duplicates import JaccardJoin
+from seclog.llm.token_counts import Vocabulary, count_tokens
+from seclog.llm.toxicity import score_toxicity
 from seclog.llm.urls import ALLOW, BLOCK, Rule
 
 URL_POLICY = urls.Policy(
@@ -25,6 +28,7 @@ URL_POLICY = urls.Policy(
         Rule(BLOCK, "net", "/fr/"),
     )
 )
+TOXIC_SCORE = 0.7
 SOURCE_MIX = mixing.Mix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
@@ -44,6 +48,40 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(spread(read_table(spark, data_dir, "documents")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of one fold in three are held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    return score_toxicity(spread(docs), lexicon).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "n_hits",
+        "n_mentions",
+    )
+
+
+def masked_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood under a model trained on all of them."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return masked_model.score_texts(docs, masked_model.train_masked_model(docs))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens under the default vocabulary."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return count_tokens(docs, Vocabulary.from_sentencepiece())
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without its setting and markup."""
+    tree = extraction.train_tree(extraction.labelled_blocks(spark))
+    pages = spread(read_table(spark, data_dir, "pages"))
+    return extraction.extract_text(pages, tree, keep=["page_id", "url"])
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page. It counts as bad if its document is labelled poor or toxic."""
     pages = read_table(spark, data_dir, "pages")
