@@ -164,6 +164,8 @@ def _grid(left: pa.Table, right: pa.Table, name: str) -> tuple[np.ndarray, np.nd
 
 def _similarity_bounds(left: pa.Table, right: pa.Table, similarity: Similarity) -> np.ndarray:
     """The greatest similarity that each pair can have, or 0 if that is too little to link."""
+    if not (len(left) and len(right)):
+        return np.zeros((len(left), len(right)))
     sides = [unpack(side["bitmap"], np.uint64) for side in (left, right)]
     width = min(np.diff(offsets).min() for _, offsets in sides)
     # Folding a bitmap onto itself gives exactly the set's bitmap of the smaller width.
