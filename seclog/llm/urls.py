@@ -108,16 +108,17 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame, policy: Policy = Pol
     def totals(keys: list[str]) -> DataFrame:
         return hosts.groupBy(keys).agg(*(F.sum(n).alias(n) for n in ("labelled", "bad")))
 
-    estimates = _update(totals(_LEVELS[:1]).withColumn("prior", F.lit(0.5)), _MIN_STRENGTH)
+    labelled, bad, alpha, beta = map(F.col, ("labelled", "bad", "alpha", "beta"))
+    nodes = totals(_LEVELS[:1]).withColumns({"alpha": F.lit(1.0), "beta": F.lit(1.0)})
     for depth in range(1, len(_LEVELS)):
         family = _LEVELS[:depth]
-        parents = estimates.select(*family, F.col("bad_share").alias("prior"))
+        parents = nodes.select(*family, F.struct(labelled, bad, alpha, beta).alias("parent"))
         children = materialize(lookup(totals(_LEVELS[: depth + 1]), parents, family))
-        estimates = _update(children, _prior_strength(children, family))
+        nodes = children.withColumns(_prior(_prior_strength(children, family)))
 
-    # The logit of a beta variable is close to normal.
-    alpha, beta, z = F.col("alpha"), F.col("beta"), NormalDist().inv_cdf(policy.confidence)
-    low = 1 / (1 + F.exp(z * F.sqrt(1 / alpha + 1 / beta) - F.log(alpha / beta)))
+    evidence = alpha + beta + labelled
+    estimates = nodes.withColumn("bad_share", (alpha + bad) / evidence)
+    low = _lower_bound(F.col("bad_share"), evidence, policy.confidence)
     sites = estimates.select("site", "labelled", "bad", "bad_share", low.alias("bad_share_low"))
     return lookup(hosts.select("host", "site"), sites, ["site"]).drop("site")
 
@@ -142,13 +143,23 @@ def _ancestors(long_suffixes: Collection[str]) -> dict[str, Column]:
     }
 
 
-def _update(nodes: DataFrame, strength: float) -> DataFrame:
-    """The beta posterior of nodes whose ``prior`` share counts as ``strength`` pages."""
-    alpha = strength * F.col("prior") + F.col("bad")
-    beta = strength * (1 - F.col("prior")) + (F.col("labelled") - F.col("bad"))
-    # Rounding must not make a share certain, or the level below would have no prior to update.
-    share = F.least(alpha / (alpha + beta), F.lit(1 - 1e-12))
-    return nodes.withColumns({"alpha": alpha, "beta": beta, "bad_share": share})
+def _prior(strength: float) -> dict[str, Column]:
+    """A node's beta prior: its ``parent``'s posterior without the node's own pages, widened.
+
+    The parent's own uncertainty adds to the spread among siblings, so a prior is never stronger
+    than the evidence behind it.
+    """
+    others, bad_others = (F.col(f"parent.{name}") - F.col(name) for name in ("labelled", "bad"))
+    alpha, beta = F.col("parent.alpha") + bad_others, F.col("parent.beta") + (others - bad_others)
+    widening = strength / (strength + alpha + beta + 1)
+    return {"alpha": alpha * widening, "beta": beta * widening}
+
+
+def _lower_bound(share: Column, evidence: Column, confidence: float) -> Column:
+    """Wilson's approximation to a beta quantile, which holds up for shares near 0 and 1."""
+    z = NormalDist().inv_cdf(confidence)
+    margin = z * F.sqrt(evidence * share * (1 - share) + z * z / 4)
+    return (evidence * share + z * z / 2 - margin) / (evidence + z * z)
 
 
 def _prior_strength(children: DataFrame, family: list[str]) -> float:
