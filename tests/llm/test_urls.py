@@ -61,7 +61,8 @@ def test_hosts_with_little_evidence_are_judged_by_their_domain(spark):
     found = judge(spark, [f"http://{host}/" for host in verdicts], outcomes, policy).collect()
     assert {row.host: row.verdict for row in found} == verdicts
     shares = {row.host: row.bad_share for row in found}
-    assert shares["unlucky.shop.co.uk"] == pytest.approx(0.06, abs=0.03)
+    # By the moments of these siblings, their share of about 5.5% counts as eleven pages.
+    assert shares["unlucky.shop.co.uk"] == pytest.approx((0.055 * 11 + 1) / 12, abs=0.01)
     assert all(0 < row.bad_share_low < row.bad_share < 1 for row in found)
 
 
