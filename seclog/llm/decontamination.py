@@ -20,7 +20,9 @@ from seclog.llm.steps import Step
 from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize, scratch_folder
 
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests listed characters in one bit set, but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_TERM = f"[^{_SEPARATORS}]+"
 
 # A probe is 20 bytes, so this bounds what is broadcast.
 _MAX_BROADCAST_PROBES = 1_000_000
