@@ -9,8 +9,12 @@ class MalformedDocumentError(ValueError):
     """A strict load met a document that is not valid JSON."""
 
 
+class DocumentTooLargeError(ValueError):
+    """A single document is beyond Spark's limit for a JSON value."""
+
+
 class ModelError(RuntimeError):
-    """A model supplied by the caller broke the rules of its interface."""
+    """A supplied model broke the rules of its interface, or training did not converge."""
 
 
 def reconcile(**counts: int) -> None:

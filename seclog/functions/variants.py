@@ -79,9 +79,10 @@ def opens_array(text: Column) -> Column:
     return text.rlike(r"\A\s*\[")
 
 
-def element_texts(document: str) -> Column:
-    """The elements of an array, each as JSON text."""
-    return F.transform(F.col(document).try_cast("array<variant>"), lambda value: F.to_json(value))
+def elements_of(document: str) -> Column:
+    """The elements of an array, each as a VARIANT; a JSON null among them stays a value."""
+    elements = F.col(document).try_cast("array<variant>")
+    return F.transform(elements, lambda value: F.coalesce(value, F.parse_json(F.lit("null"))))
 
 
 def shape_of(text: Column) -> Column:

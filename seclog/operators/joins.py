@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 256
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup(
@@ -29,6 +30,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if their count allows; else it is shuffled."""
+    return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table
+
+
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not among the ``unwanted``, of which there are often none.
 

@@ -2,30 +2,28 @@
 
 A file whose first non-blank character is ``[`` is one JSON array, and each element is a document;
 an invalid array counts as a single malformed document. In any other file each non-blank line is a
-document. Compressed files are read by their extension.
+document. A leading byte-order mark is ignored, and compressed files are read by their extension.
 
-A file of ordinary size is split inside one task, without a shuffle. Tiny files are first gathered
-into tasks of a sound size, or every few of them would become a tiny file of the landing table. A
-large file, of either kind, is read in blocks by many tasks, so it need not fit into one executor.
+A plain file of ordinary size is split inside one task, without a shuffle. Tiny files are first
+gathered into tasks of a sound size, or every few of them would become a tiny file of the landing
+table. A large file need not fit into one executor, and nor need a compressed one, whose size says
+nothing about its text: both are read record by record. Either route gives the same documents.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.functions.evaluation import is_one_of
 from seclog.functions.text import is_blank
-from seclog.functions.variants import element_texts, opens_array, with_document
+from seclog.functions.variants import elements_of, opens_array, with_document
 from seclog.sources import large_files
 from seclog.sources.stage import COMPRESSED_NAME, scan_text, stage_filename
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = large_files.SAFE_TEXT_BYTES
 _TINY_FILE_BYTES = 1024 * 1024
-
-# Logs shrink about this many times under compression.
-_COMPRESSION_RATIO = 16
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_documents(
@@ -34,54 +32,77 @@ def read_documents(
     file_paths: Sequence[str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """``(filename, row_number, raw, malformed_text)`` for every document of the stage.
+    """``(filename, row_number, raw, document)`` for every document of the stage.
 
-    ``raw`` is the JSON text of a valid document and null otherwise; ``malformed_text`` then holds
-    what was found instead. Given ``file_paths``, as ``list_files`` spells them, no other file is
-    listed or opened.
+    ``raw`` is its JSON text and ``document`` its VARIANT; both are null if it is malformed. One
+    that is well-formed but beyond Spark's limit for a value is an error. Given ``file_paths``, as
+    ``list_files`` spells them, no other file is listed or opened.
     """
-    scan = partial(scan_text, spark, stage, file_paths)
+    pieces = read_pieces(spark, stage, file_paths, whole_file_bytes)
+    return pieces.where(F.col("piece") == 0).drop("piece", "malformed_text")
+
+
+def read_pieces(
+    spark: SparkSession,
+    stage: str,
+    file_paths: Sequence[str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """``read_documents`` with the ``malformed_text`` that was found in place of a document.
+
+    That of an invalid array may take several rows, to be joined in order of ``piece``.
+    """
+    size = F.col("_metadata.file_size")
     is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
-    growth = F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1)
-    size = F.col("_metadata.file_size") * growth
-    is_tiny, is_large = size < _TINY_FILE_BYTES, size > whole_file_bytes
+    is_tiny, is_large = size < _TINY_FILE_BYTES, is_compressed | (size > whole_file_bytes)
     filename = stage_filename(spark, stage, F.col("_metadata.file_path")).alias("filename")
 
-    files = scan(wholetext=True)
+    def large_records(separator: str) -> DataFrame:
+        records = scan_text(spark, stage, file_paths, lineSep=separator).where(is_large)
+        return records.withColumn("plain_size", F.when(~is_compressed, size))
+
+    files = scan_text(spark, stage, file_paths, wholetext=True)
     tiny = files.where(~is_large & is_tiny).select(filename, "value").hint("rebalance")
     medium = files.where(~is_large & ~is_tiny).select(filename, "value")
     documents = _split_whole_files(tiny.union(medium))
     # Conditions on file metadata prune the listing, so this test opens no file.
     if files.where(is_large).rdd.getNumPartitions() > 0:
         # Listed in this order, an array that arrives just now cannot be taken for lines.
-        lines, pieces = (scan(lineSep=end).where(is_large) for end in ("\n", "}"))
-        is_array = is_one_of("_metadata.file_path", large_files.array_paths(pieces))
-        elements = large_files.split_arrays(pieces.where(is_array), filename)
-        numbered = large_files.number_lines(lines.where(~is_array), filename)
-        documents = documents.unionByName(elements).unionByName(numbered)
+        lines, between_commas = large_records("\n"), large_records(",")
+        array_paths = large_files.array_paths(between_commas)
+        is_array = is_one_of("_metadata.file_path", array_paths)
+        documents = documents.unionByName(large_files.number_lines(lines.where(~is_array), filename))
+        if array_paths:
+            elements = large_files.split_arrays(between_commas.where(is_array), filename)
+            documents = documents.unionByName(elements)
+    is_valid = F.col("document").isNotNull()
     return documents.select(
         "filename",
         F.col("row_number").cast("bigint"),
-        F.when(F.col("is_valid"), F.col("text")).alias("raw"),
-        F.when(~F.col("is_valid"), F.col("text")).alias("malformed_text"),
+        F.when(is_valid, F.col("text")).alias("raw"),
+        "document",
+        "piece",
+        F.when(~is_valid, F.col("text")).alias("malformed_text"),
     )
 
 
 def _split_whole_files(files: DataFrame) -> DataFrame:
-    is_array = opens_array(F.col("value"))
-    files = with_document(files.withColumn("array", F.when(is_array, F.col("value"))), "array")
-    is_valid_array = F.col("document").isNotNull()
-    texts = (
-        F.when(is_valid_array, element_texts("document"))
-        .when(is_array, F.array("value"))
-        .otherwise(F.filter(F.split("value", r"\r?\n"), lambda line: ~is_blank(line)))
+    value = F.col("value")
+    unmarked = F.when(value.startswith(_BYTE_ORDER_MARK), F.substr(value, F.lit(2)))
+    files = files.withColumn("value", unmarked.otherwise(value))
+    files = with_document(files.withColumn("array", F.when(opens_array(value), value)), "array")
+    lines = F.filter(F.split(value, r"\r?\n"), lambda line: ~is_blank(line))
+    texts = F.when(opens_array(value), F.array(value)).otherwise(lines)
+    # A valid array gives parsed elements, and any other file texts that are yet to be parsed.
+    parts = F.arrays_zip(
+        F.coalesce(elements_of("document"), F.array()).alias("element"),
+        F.when(F.col("document").isNull(), texts).otherwise(F.array()).alias("text"),
     )
-    documents = files.select(
-        "filename", is_valid_array.alias("parsed"), F.posexplode(texts).alias("position", "text")
-    ).withColumn("unparsed", F.when(~F.col("parsed"), F.col("text")))
-    return with_document(documents, "unparsed").select(
+    numbered = files.select("filename", F.posexplode(parts).alias("position", "part"))
+    return with_document(numbered.select("filename", "position", "part.*"), "text").select(
         "filename",
         (F.col("position") + 1).alias("row_number"),
-        "text",
-        (F.col("parsed") | F.col("document").isNotNull()).alias("is_valid"),
+        F.lit(0).alias("piece"),
+        F.coalesce("text", F.to_json("element")).alias("text"),
+        F.coalesce("element", "document").alias("document"),
     )

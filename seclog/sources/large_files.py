@@ -1,122 +1,213 @@
-"""Number the documents of files that are too large for one task.
+"""Number the documents of files whose text may be too large for one task.
 
-The input is Spark's text scan of such files, which many tasks read block by block. The output is
-``(filename, row_number, text, is_valid)``.
+The input is Spark's text scan of such files, with the ``plain_size`` of each uncompressed one. It
+reads record by record, and with many tasks if the format allows. The output is
+``(filename, row_number, piece, text, document)``, with a null ``document`` for a malformed one.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from seclog.errors import DocumentTooLargeError
 from seclog.functions.text import is_blank
-from seclog.functions.variants import element_texts, opens_array, with_document
-from seclog.operators.joins import lookup, without
+from seclog.functions.variants import elements_of, opens_array, with_document
+from seclog.operators.joins import broadcast_if_few, lookup, without
 from seclog.operators.ranking import sum_before
+from seclog.session import settings
 from seclog.sources.folders import materialize
 
-# Spark parses no JSON value that is larger than this.
+# Spark holds no JSON value that is larger than this, and a value takes less than four times its text.
 _MAX_VALUE_BYTES = 128 * 1024 * 1024
+SAFE_TEXT_BYTES = _MAX_VALUE_BYTES // 4
+
+_CHUNK_BYTES = 1024 * 1024
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**40,
+    "spark.sql.files.openCostInBytes": 2**40,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
+_CHUNK = ["filename", "block", "place"]
+_COURSE = pa.struct(dict.fromkeys(("climb", "low", "cut"), pa.int64()))
+_CHUNKS = pa.schema(
+    {"filename": pa.string(), "text": pa.binary(), "outside": _COURSE, "inside": _COURSE}
+    | dict.fromkeys(("plain_size", "block", "place", "size", "quotes"), pa.int64())
+)
+
+
+def parse(rows: DataFrame, source: str) -> DataFrame:
+    """``with_document``, but a value that fails only because of its size stops the job."""
+    text = F.col(source)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_too_large = F.col("document").isNull() & (F.octet_length(text) > SAFE_TEXT_BYTES)
+    complaint = F.concat(F.lit("a document is too large for Spark to parse, in "), "filename")
+    checked = F.when(is_too_large & is_one_value, F.raise_error(complaint))
+    return with_document(rows, source).withColumn("document", checked.otherwise(F.col("document")))
 
 
 def array_paths(records: DataFrame) -> list[str]:
-    """The paths of the files that open an array.
+    """The paths of the files that open an array, from the head of each file alone.
 
     They are a part of the file listing, which Spark holds in the application anyway.
     """
-    first_block = records.where(F.col("_metadata.file_block_start") == 0)
-    openings = (
-        _located(first_block, F.col("_metadata.file_path"))
-        .groupBy("file_path")
-        .agg(F.min_by(opens_array(F.col("value")), "place").alias("is_array"))
-    )
-    return [row.file_path for row in openings.where("is_array").toLocalIterator()]
+    with settings(records.sparkSession, _ONE_TASK_PER_FILE):
+        starts = records.select("_metadata.file_path", opens_array(F.col("value")))
+        # No DataFrame operation can stop each task after its first row.
+        heads = starts.rdd.mapPartitions(lambda rows: islice(rows, 1))
+        return heads.filter(lambda head: head[1]).keys().collect()
 
 
 def number_lines(lines: DataFrame, filename: Column) -> DataFrame:
-    """The documents of files that were cut at every line feed."""
-    filled = _located(lines, filename).where(~is_blank(F.col("value")))
-    numbered = _in_file_order(filled, earlier=F.lit(1))
-    numbered = numbered.withColumn("text", F.regexp_replace("value", r"\r\z", ""))
-    return with_document(numbered, "text").select(
+    """The documents of files that were cut at every line feed. Their text is never shuffled.
+
+    Lines are counted inside their block and written once, which fixes the blocks. Each block then
+    adds the sizes of the blocks before it.
+    """
+    placed = materialize(_located(lines.where(~is_blank(F.col("value"))), filename))
+    blocks = placed.groupBy("filename", "block").agg(
+        F.count("*").alias("lines"), F.max("place").alias("last_place")
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("filename").orderBy("block"))
+    shifts = blocks.select("filename", "block", (so_far - F.col("last_place")).alias("shift"))
+    numbered = lookup(placed, broadcast_if_few(materialize(shifts)), ["filename", "block"]).select(
         "filename",
-        (F.col("earlier") + 1).alias("row_number"),
-        "text",
-        F.col("document").isNotNull().alias("is_valid"),
+        (F.col("place") + F.col("shift")).alias("row_number"),
+        F.lit(0).alias("piece"),
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
+    return parse(numbered, "text")
 
 
-def split_arrays(pieces: DataFrame, filename: Column) -> DataFrame:
-    """The documents of arrays that were cut at every closing brace.
+def split_arrays(records: DataFrame, filename: Column) -> DataFrame:
+    """The documents of arrays that were cut at every comma.
 
-    The pieces are joined into runs of whole elements, usually of one. A file is valid exactly if
-    all its runs are; otherwise it is a single malformed document, whose text is not kept.
+    Tasks join the records into chunks and outline each. Running sums over the outlines tell how deep
+    a chunk starts, and so whether it holds a comma between two elements. From one such comma to the
+    next lies a run of whole elements. A file is valid exactly if all its runs are; otherwise it is a
+    single malformed document, whose chunks are returned as its pieces.
     """
-    runs = materialize(_parse_runs(_assign_runs(_located(pieces, filename))))
-    invalid = materialize(runs.where(F.col("texts").isNull()).select("filename").distinct())
-    valid = without(runs, invalid, ["filename"])
-    documents = _in_file_order(valid, earlier=F.size("texts")).select(
-        "filename", "earlier", F.posexplode("texts").alias("position", "text")
+    located = _located(records, filename).withColumn("value", F.col("value").cast("binary"))
+    chunks = materialize(located.mapInArrow(_outline_chunks, from_arrow_schema(_CHUNKS)))
+    plan = materialize(_plan_runs(chunks.drop("text")))
+    texts = lookup(chunks.select(*_CHUNK, "text"), broadcast_if_few(plan), _CHUNK)
+    runs = materialize(_parse_runs(texts.where("is_balanced"), plan.where("is_balanced")))
+
+    broken = plan.where(~F.col("is_balanced")), runs.where(F.col("cnt").isNull())
+    invalid = materialize(DataFrame.union(*(b.select("filename") for b in broken)).distinct())
+    pieces = lookup(texts, invalid, ["filename"], "left_semi").select(
+        "filename", F.lit(1).alias("row_number"), "piece", F.col("text").cast("string")
     )
-    row_number = (F.col("earlier") + F.col("position") + 1).alias("row_number")
-    return documents.select("filename", row_number, "text", F.lit(True).alias("is_valid")).union(
-        invalid.select("filename", F.lit(1), F.lit(None), F.lit(False))
+    valid = without(runs.drop("elements"), invalid, ["filename"])
+    offsets = materialize(_in_file_order(valid, "run", earlier=F.col("cnt")))
+    run = ["filename", "run"]
+    placed = lookup(runs.select(*run, "elements"), broadcast_if_few(offsets), run, "inner")
+    elements = placed.select("*", F.posexplode("elements").alias("position", "document"))
+    documents = elements.select(
+        "filename",
+        (F.col("earlier") + F.col("position") + 1).alias("row_number"),
+        F.lit(0).alias("piece"),
+        F.to_json("document").alias("text"),
+        "document",
     )
+    return documents.unionByName(pieces, allowMissingColumns=True)
 
 
 def _located(records: DataFrame, file: Column) -> DataFrame:
     """Records with their file, the block of the file and their order within that block."""
     block = F.col("_metadata.file_block_start").alias("block")
     place = F.monotonically_increasing_id().alias("place")
-    return records.select(file, "_metadata.file_size", block, place, "value")
+    return records.select(file, "plain_size", block, place, "value")
 
 
-def _in_file_order(records: DataFrame, **amounts: Column) -> DataFrame:
-    return sum_before(records, ["filename"], "block", "place", **amounts)
+def _in_file_order(records: DataFrame, order: str = "place", **amounts: Column) -> DataFrame:
+    return sum_before(records, ["filename"], "block", order, **amounts)
 
 
-def _assign_runs(pieces: DataFrame) -> DataFrame:
-    """Add ``run``: how many of the braces before the piece closed an element of the array.
+def _outline_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring records, each after the comma that came before it."""
+    previous = None
+    for batch in batches:
+        sizes = pc.binary_length(batch["value"]).to_numpy() + 1
+        files = batch["filename"].dictionary_encode().indices
+        marks = np.stack([files, batch["block"], np.cumsum(sizes) // _CHUNK_BYTES])
+        cuts = [0, *(np.flatnonzero(np.diff(marks).any(0)) + 1), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            (chunk,) = batch.drop_columns("value").slice(start, 1).to_pylist()
+            opens_file = chunk["block"] == 0 and previous != (chunk["filename"], 0)
+            previous = chunk["filename"], chunk["block"]
+            text = (b"" if opens_file else b",") + b",".join(batch["value"][start:end].to_pylist())
+            yield pa.RecordBatch.from_pylist([chunk | {"text": text} | _outline(text)], _CHUNKS)
 
-    Two running sums tell: the quotes so far show whether a brace lies inside a string, and the
-    brackets outside strings show how deep it lies.
-    """
-    quotes_and_brackets = F.regexp_replace("value", r'(?s)\\.|[^\\"\[\]{]+', "")
-    pieces = materialize(pieces.withColumn("marks", quotes_and_brackets))
-    pieces = _in_file_order(pieces, quotes=F.regexp_count("marks", F.lit('"')))
 
-    open_quote = F.when(F.col("quotes") % 2 == 1, '"').otherwise("")
-    brackets = F.regexp_replace(F.concat(open_quote, "marks", F.lit("}")), r'"[^"]*+"?', "")
-    climb = 2 * F.regexp_count("brackets", F.lit(r"[\[{]")) - F.length("brackets")
-    pieces = _in_file_order(materialize(pieces.withColumn("brackets", brackets)), depth=climb)
+def _outline(text: bytes) -> dict:
+    """A chunk's quotes and, should it start outside or inside a string, the course of its depth.
 
-    closes_element = F.col("brackets").endswith("}") & (F.col("depth") + climb <= 1)
-    return materialize(_in_file_order(materialize(pieces), run=closes_element.cast("int")))
+    ``climb`` is the depth at its end and ``low`` that of its shallowest comma, both from its start;
+    ``cut`` is the place of the last such comma, or -1 if it has none.
+    """
+    unescaped = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
+    places = np.flatnonzero(np.isin(unescaped, [*b'"[]{},']))
+    marks = unescaped[places]
+    is_quote = marks == ord('"')
+    steps = np.isin(marks, [*b"[{"]).astype(np.int64) - np.isin(marks, [*b"]}"])
+    outline = {"size": len(text), "quotes": int(is_quote.sum())}
+    for parity, start in enumerate(("outside", "inside")):
+        is_structure = np.cumsum(is_quote) % 2 == parity
+        commas = np.flatnonzero(is_structure & (marks == ord(",")))[::-1]
+        depths = np.cumsum(steps * is_structure)[commas]
+        low, cut = (depths.min(), places[commas[depths.argmin()]]) if len(commas) else (0, -1)
+        outline[start] = {"climb": int(steps[is_structure].sum()), "low": int(low), "cut": int(cut)}
+    return outline
+
+
+def _plan_runs(outlines: DataFrame) -> DataFrame:
+    """For each chunk, the ``run`` that it continues and the ``cut`` at which the next one starts."""
+    counted = _in_file_order(outlines, quotes_before=F.col("quotes"), piece=F.lit(1))
+    course = F.when(F.col("quotes_before") % 2 == 0, F.col("outside")).otherwise(F.col("inside"))
+    courses = materialize(counted.withColumn("course", course))
+    leveled = _in_file_order(courses, depth=F.col("course.climb"))
+    parts_elements = (F.col("course.cut") >= 0) & (F.col("depth") + F.col("course.low") <= 1)
+    cuts = materialize(leveled.withColumn("cut", F.when(parts_elements, F.col("course.cut"))))
+
+    # The scan drops a comma that ends the file, and a byte-order mark of three bytes.
+    ends_in_comma = (F.max("plain_size") - F.sum("size")).isin(1, 4).eqNullSafe(True)
+    closes = (F.sum("quotes") % 2 == 0) & (F.sum("course.climb") == 0)
+    files = cuts.groupBy("filename").agg(
+        (closes & ~ends_in_comma).alias("is_balanced"), F.count("cut").alias("last_run")
+    )
+    numbered = _in_file_order(cuts, run=F.col("cut").isNotNull().cast("int"))
+    return lookup(numbered.select(*_CHUNK, "piece", "size", "cut", "run"), files, ["filename"])
 
 
-def _parse_runs(pieces: DataFrame) -> DataFrame:
-    """One row per run with the ``texts`` of its elements, which are null if it is not valid.
+def _parse_runs(chunks: DataFrame, plan: DataFrame) -> DataFrame:
+    """One row per run with its ``elements`` and their ``cnt``, which is null if it is not valid.
 
     A run is parsed as an array of its own, with a placeholder 0 in front of the comma by which it
     continues the run before.
     """
-    run, size = ["filename", "run"], F.sum(F.octet_length("value") + 1)
-    # After a stray quote the rest of a file looks like one run. It must not be gathered.
-    sizes = pieces.groupBy(run).agg(size.alias("size"))
-    endless = materialize(sizes.where(F.col("size") > _MAX_VALUE_BYTES))
-    ordered = F.sort_array(F.collect_list(F.struct("block", "place", "value"))).alias("pieces")
-    runs = without(pieces, endless, run).groupBy(run).agg(ordered)
-
-    # The scan drops a brace that ends the file; only the size of the file gives it away.
-    ending = F.when(size == F.max("file_size"), "}").otherwise("").alias("ending")
-    last_runs = pieces.groupBy("filename").agg(F.max("run").alias("run"), ending)
-    continues = F.col("run") > 0
-    array = F.concat(
-        F.when(continues, "[0 ").otherwise(""),
-        F.array_join("pieces.value", "}"),
-        F.coalesce("ending", F.lit("}]")),
+    uncut = plan.where(F.col("cut").isNull()).groupBy("filename", "run").sum("size")
+    if oversized := uncut.where(F.col("sum(size)") > _MAX_VALUE_BYTES).first():
+        raise DocumentTooLargeError(f"an element of {oversized.filename} is too large to parse")
+
+    cut = F.coalesce("cut", "size")
+    halves = F.substring("text", F.lit(1), cut), F.substr("text", F.col("cut") + 1)
+    parts = chunks.select("*", F.posexplode(F.array_compact(F.array(*halves))).alias("half", "part"))
+    ordered = F.sort_array(F.collect_list(F.struct("piece", F.col("part").cast("string").alias("t"))))
+    runs = parts.groupBy("filename", (F.col("run") + F.col("half")).alias("run"), "last_run").agg(
+        F.min("block").alias("block"), F.concat_ws("", ordered["t"]).alias("joined")
     )
-    parsed = with_document(lookup(runs, last_runs, run).withColumn("array", array), "array")
-    texts = F.filter(element_texts("document"), lambda _, index: (index > 0) | ~continues)
-    start = (F.col("pieces")[0][name].alias(name) for name in ("block", "place"))
-    return parsed.select("filename", *start, texts.alias("texts")).unionByName(
-        endless.select("filename"), allowMissingColumns=True
+    continues, is_last = F.col("run") > 0, F.col("run") == F.col("last_run")
+    array = F.concat(
+        F.when(continues, "[0").otherwise(""), "joined", F.when(is_last, "").otherwise("]")
     )
+    parsed = parse(runs.withColumn("array", array), "array")
+    elements = F.filter(elements_of("document"), lambda _, index: (index > 0) | ~continues)
+    # Only a run that is the whole array may be empty.
+    count = F.when(is_last | (F.array_size("elements") > 0), F.array_size("elements")).alias("cnt")
+    return parsed.withColumn("elements", elements).select("filename", "block", "run", "elements", count)

@@ -9,19 +9,22 @@ import random
 import re
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from seclog.errors import DocumentTooLargeError
 from seclog.plans.ingest import ingest_stage_files
 from seclog.schemas import STAGE_FILES
+from seclog.session import settings
 from seclog.sources import large_files
 from seclog.sources.documents import WHOLE_FILE_BYTES, read_documents
 from seclog.sources.stage import list_files, restore_files
 from tests import odd_data
-from tests.helpers import START, frame, settings, stored_rows, write_files
+from tests.helpers import START, final_plan, frame, stored_rows, write_files
 from tests.odd_data import random_json
 
 MALFORMED = object()
 
-# Arrays made up to mislead a reader that cuts files at closing braces.
+# Arrays made up to mislead a reader that cuts files at braces or commas.
 ARRAYS = [
     '[{"a":"}"},{"b":"\\"}]"},{"c":"\\\\"},"}",{"d":{"e":{}}},[{},{}],7]',
     " [ {} , {} ]\n",
@@ -29,6 +32,7 @@ ARRAYS = [
     *['[{"a":1}', '[{"a":1},', '[{"a":1},]', '[{"a":1}{"a":2}]', '[{"a":1} 5]', '[{"a":1}.5]'],
     *['[{"a":1}]}', '[{"a":1}]}}', '[{"a":1}],[{"a":2}]', '[{"a":"}]', '[{"a":1}}]', '[,{"a":1}]'],
     '}[{"a":1}]',
+    *[",[1]", "[1],", "[1],\n", "[,]", "[1,,2]", "[ ]", '[",",",\\",",null,[null]]', '[1,"\\,"]'],
 ]
 
 
@@ -88,7 +92,9 @@ def test_random_arrays_whole_and_with_one_character_changed(spark, tmp_path, who
         text = json.dumps([random_json(chance, 3) for _ in range(4)], indent=n % 2 or None)
         place, damage = chance.randrange(len(text) + 1), chance.choice(["", *'"\\{}[], 0'])
         files |= {f"{n}.json": text, f"{n}-damaged.json": text[:place] + damage + text[place + 1 :]}
-    documents = read_documents(spark, write_files(tmp_path, files), None, whole_file_bytes)
+    # Small batches cut every array into several chunks.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        documents = read_documents(spark, write_files(tmp_path, files), None, whole_file_bytes)
     assert found_documents(documents) == expected_documents(files)
 
 
@@ -100,6 +106,39 @@ def test_compressed_files(spark, tmp_path, whole_file_bytes):
     assert found_documents(documents) == expected_documents(files)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_a_byte_order_mark_is_ignored(spark, tmp_path, whole_file_bytes):
+    files = {"lines.json": '{"a":1}\n2', "array.json": "[3,4]", "comma.json": "[5],", "bare.json": ""}
+    stage = write_files(tmp_path, {name: f"\ufeff{text}" for name, text in files.items()})
+    documents = read_documents(spark, stage, whole_file_bytes=whole_file_bytes)
+    assert found_documents(documents) == expected_documents(files)
+
+
+def test_a_highly_compressed_array_of_scalars_lands_whole(spark, tmp_path):
+    packed = gzip.compress(json.dumps(["x" * 1000] * 140_000).encode(), compresslevel=1)
+    assert len(packed) < 1024 * 1024
+    documents = read_documents(spark, write_files(tmp_path, {"a.json.gz": packed}))
+    totals = documents.selectExpr("sum(length(raw))", "count(DISTINCT row_number)", "max(row_number)")
+    assert totals.first() == (1002 * 140_000, 140_000, 140_000)
+
+
+@pytest.mark.parametrize("form", ['"{}"', '[1,"{}"]'])
+def test_a_document_beyond_the_size_of_a_value_is_an_error(spark, tmp_path, form):
+    packed = gzip.compress(form.format(("x" * 999 + ",") * 140_000).encode(), compresslevel=1)
+    with pytest.raises((DocumentTooLargeError, SparkRuntimeException), match="too large"):
+        read_documents(spark, write_files(tmp_path, {"a.json.gz": packed})).select("raw").collect()
+
+
+def test_lines_are_numbered_without_shuffling_their_text(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(large_files, "split_arrays")
+    stage = write_files(tmp_path, {"a.json": "\n".join(map(str, range(1, 2001)))})
+    blocks = {"spark.sql.files.maxPartitionBytes": 999, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, blocks):
+        documents = read_documents(spark, stage, whole_file_bytes=0)
+        assert not re.search(r"(?<!Broadcast)Exchange", final_plan(documents))
+    assert documents.where("raw = string(row_number)").count() == 2000
+
+
 def test_the_rest_of_an_array_after_a_stray_quote_is_not_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(large_files, "_MAX_VALUE_BYTES", 100)
     elements = ",".join(['{"a":1}'] * 50)
