@@ -4,18 +4,22 @@ import argparse
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seclog import flow, plans
+from seclog.operators.compaction import compact
 from seclog.operators.curation import append_new_loads
-from seclog.operators.landing import refresh
 from seclog.sources import synthetic
 from seclog.sources.layers import Layers
-from seclog.streaming.ingest import load_status, start_load
+from seclog.streaming.ingest import load_status
 
 
 def _layers(spark: SparkSession, options: argparse.Namespace) -> Layers:
-    return Layers(spark, options.root, options.raw, options.curated, options.variant)
+    return Layers(spark, options.root, options.raw, options.curated, not options.text)
+
+
+def _phrases(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(options.phrases) if options.phrases else None
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -38,19 +42,23 @@ def _demo(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the new files of the stage, and curate all that is not curated yet."""
-    refresh(options.stage, _layers(spark, options).landing())
-    _curate(spark, options)
+    flow.catch_up(options.stage, _layers(spark, options), _phrases(spark, options))
 
 
 def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Curate the landed rows that are not curated yet."""
-    layers = _layers(spark, options)
-    append_new_loads(layers.landing().read(), layers)
+    append_new_loads(_layers(spark, options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land files as they arrive in the stage, until stopped."""
-    start_load(options.stage, _layers(spark, options), interval=options.every).awaitTermination()
+    """Land and curate files as they arrive in the stage, until stopped."""
+    layers, phrases = _layers(spark, options), _phrases(spark, options)
+    flow.watch(options.stage, layers, phrases, options.every).awaitTermination()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of the landing table."""
+    compact(_layers(spark, options).landing())
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,7 +71,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the standard reports in the curated layer."""
-    flow.publish_reports(_layers(spark, options), spark.read.parquet(options.phrases))
+    flow.publish_reports(_layers(spark, options), _phrases(spark, options))
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,9 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--root", required=True, help="folder that holds the layers")
     layers.add_argument("--raw", default=Layers.raw, help="name of the raw layer")
     layers.add_argument("--curated", default=Layers.curated, help="name of the curated layer")
-    layers.add_argument("--variant", action="store_true", help="a new landing table holds VARIANT")
+    layers.add_argument("--text", action="store_true", help="a new landing table holds JSON text")
     stage = argparse.ArgumentParser(add_help=False)
     stage.add_argument("--stage", required=True, help="folder of JSON files")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--phrases", help="phrase table with which to publish the reports too")
 
     parser = argparse.ArgumentParser(prog="seclog", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -99,9 +109,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
     command("demo", _demo, stage, layers).add_argument("--events", type=int, default=12_000)
-    command("refresh", _refresh, stage, layers)
-    command("watch", _watch, stage, layers).add_argument("--every", default="1 minute")
+    command("refresh", _refresh, stage, layers, live)
+    command("watch", _watch, stage, layers, live).add_argument("--every", default="1 minute")
     command("curate", _curate, layers)
+    command("compact", _compact, layers)
     command("status", _status, stage, layers)
     report = command("report", _report, layers)
     report.add_argument("--phrases", required=True, help="Parquet table of label, phrase, weight")

@@ -5,23 +5,27 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from seclog.errors import reconcile
 from seclog.functions.events import log_line
 from seclog.operators import inspection, messages, reports, threats
 from seclog.operators.classification import classify_events
-from seclog.operators.curation import replace_curated
-from seclog.operators.landing import load_stage
+from seclog.operators.curation import append_new_loads, replace_curated
+from seclog.operators.landing import load_stage, refresh
 from seclog.sources.exports import envelope_view, export_json
 from seclog.sources.folders import SharedPath
 from seclog.sources.layers import Layers
+from seclog.streaming.ingest import start_load
 
 # A table has no order, so a report is sorted again when it is read: by column, ascending or not.
-_REPORT_ORDER = {
+_ORDER = {
+    "row_counts": {},
     "sourcetypes": {"cnt": False},
     "status_trend": {"hr": False, "cnt": False},
     "top_source_ips": {"events": False, "src_ip": True},
     "latency_p95": {"p95_latency_ms": False},
+    "incident_summary": {},
     "sourcetype_summaries": {"sourcetype": True},
     "latest_classified": {"event_ts": False},
     "threat_mix": {"cnt": False},
@@ -60,14 +64,39 @@ def publish_reports(layers: Layers, phrases: DataFrame) -> dict[str, DataFrame]:
     def publish(name: str) -> DataFrame:
         table = layers.table(layers.curated, name, planned[name].schema)
         table.overwrite(planned[name])
-        report, order = table.read(), _REPORT_ORDER.get(name)
-        return report.orderBy(*order, ascending=[*order.values()]) if order else report
+        return _in_order(name, table.read())
 
     # Side by side, so that the narrow last stage of one report does not leave the cluster idle.
     with ThreadPoolExecutor(len(planned)) as pool:
         return dict(zip(planned, pool.map(publish, planned)))
 
 
+def published_reports(layers: Layers) -> dict[str, DataFrame]:
+    """The reports as this session's catalog last saw them published."""
+    return {name: _in_order(name, layers.spark.table(f"{layers.curated}.{name}")) for name in _ORDER}
+
+
+def _in_order(name: str, report: DataFrame) -> DataFrame:
+    order = _ORDER[name]
+    return report.orderBy(*order, ascending=[*order.values()]) if order else report
+
+
+def watch(
+    stage: str, layers: Layers, phrases: DataFrame | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Land and curate files as they arrive and, given ``phrases``, publish after every batch."""
+    publish = None if phrases is None else lambda: publish_reports(layers, phrases)
+    return start_load(stage, layers, with_curation=True, interval=interval, after_batch=publish)
+
+
+def catch_up(stage: str, layers: Layers, phrases: DataFrame | None = None) -> None:
+    """Do at once what ``watch`` does, whether or not it is running."""
+    refresh(stage, layers.landing())
+    append_new_loads(layers)
+    if phrases is not None:
+        publish_reports(layers, phrases)
+
+
 def run_flow(
     source: DataFrame, phrases: DataFrame, stage: str, layers: Layers
 ) -> dict[str, DataFrame]:

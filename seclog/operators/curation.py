@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclog.errors import ReconciliationError, reconcile
-from seclog.functions.evaluation import is_one_of
+from seclog.errors import reconcile
 from seclog.functions.times import from_seconds
 from seclog.functions.variants import (
     is_object,
@@ -17,17 +16,13 @@ from seclog.functions.variants import (
     value_at,
     with_document,
 )
-from seclog.operators.joins import lookup
+from seclog.operators.inspection import row_counts
+from seclog.operators.joins import broadcast_if_few, lookup
 from seclog.schemas import EVENT_FIELDS, NUMBER, TEXT, TIME, Field
 from seclog.sources.folders import materialize
 from seclog.sources.layers import Layers
-from seclog.sources.tables import Table
-
-# A load is all the rows that one file gave at one time. It lands whole.
-LOAD = ["filename", "ingest_ts"]
-
-_FULL_RUN = "full"
-_MAX_NAMED_LOADS = 20_000
+from seclog.sources.load_tables import LOAD, ORIGIN, count_loads
+from seclog.sources.tables import Notes
 
 
 def _extract(field: Field) -> Column:
@@ -65,9 +60,19 @@ def _conversion_faults() -> Column:
 
 def replace_curated(landed: DataFrame, layers: Layers) -> DataFrame:
     """Replace the curated table by all landed rows, check that none is lost, and return it."""
-    curated = _overwrite_events(curate(landed), landed, layers)
-    reconcile(landed=landed.count(), curated=curated.count())
-    return curated
+    events = layers.events()
+    events.overwrite(curate(landed, keep=ORIGIN), _checked_against(landed))
+    return events.read()
+
+
+def _checked_against(landed: DataFrame) -> Notes:
+    """Call a batch off unless it holds as many rows as have landed."""
+
+    def notes(curated: DataFrame) -> DataFrame:
+        reconcile(**row_counts(landed, curated).first().asDict())
+        return count_loads(curated)
+
+    return notes
 
 
 def replace_curated_strictly(landed: DataFrame, layers: Layers) -> DataFrame:
@@ -80,46 +85,32 @@ def replace_curated_strictly(landed: DataFrame, layers: Layers) -> DataFrame:
         *landed.columns, *_typed_columns(EVENT_FIELDS), _conversion_faults().alias("reasons")
     )
     checked = materialize(checked.withColumn("raw", F.when(is_faulty, json_text(landed))))
-    curated = _overwrite_events(checked.where(~is_faulty), landed, layers)
-    quarantine = layers.quarantine()
+    events, quarantine = layers.events(), layers.quarantine()
     quarantine.overwrite(checked.where(is_faulty))
+    # A load counts as curated even if all its rows were set aside.
+    events.overwrite(checked.where(~is_faulty), lambda _: count_loads(checked))
     set_aside = quarantine.read()
-    reconcile(landed=landed.count(), curated_or_quarantined=curated.count() + set_aside.count())
+    reconcile(landed=landed.count(), kept_or_set_aside=events.read().count() + set_aside.count())
     return set_aside
 
 
-def _overwrite_events(events: DataFrame, landed: DataFrame, layers: Layers) -> DataFrame:
-    table, run = layers.events(), f"{_FULL_RUN}-{uuid.uuid4().hex}"
-    loads = landed.select(LOAD).distinct()
-    layers.curated_loads().rewrite(loads.withColumn("run", F.lit(run)), run)
-    table.rewrite(events, run)
-    return table.read()
-
-
-def append_new_loads(landed: DataFrame, layers: Layers) -> DataFrame:
-    """Append the loads that are not curated yet, and return the curated table.
+def append_new_loads(layers: Layers) -> DataFrame:
+    """Append the landed loads that are not curated yet, and return the curated table.
 
-    Loads are tracked one by one and not by a high-water mark, so one that commits late is still
-    found. A run first records its loads and then appends them under the same name; if it stops in
-    between, the next run completes it.
+    The ledgers of the two tables tell which these are and where they lie, so older rows are not
+    read. Loads are tracked one by one and not by a high-water mark, so one that commits late is
+    still found. They are appended in one batch, and only if no row of theirs is missing.
     """
-    events, ledger = layers.events(), layers.curated_loads()
-    for run in ledger.batches() - events.batches():
-        _append_run(landed, ledger, events, run)
-    new_loads = materialize(landed.select(LOAD).distinct().join(ledger.read(), LOAD, "left_anti"))
-    if not new_loads.isEmpty():
-        run = f"run-{uuid.uuid4().hex}"
-        ledger.append(new_loads.withColumn("run", F.lit(run)), run)
-        _append_run(landed, ledger, events, run)
+    landing, events = layers.landing(), layers.events()
+    with landing.writing(), events.writing():
+        entries = materialize(landing.ledger().join(events.ledger(), LOAD, "left_anti"))
+        sizes = dict(entries.groupBy("batch").agg(F.sum("rows")).collect())
+
+        def notes(curated: DataFrame) -> DataFrame:
+            reconcile(landed=sum(sizes.values()), curated=curated.count())
+            return entries.drop("batch")
+
+        if sizes:
+            landed = lookup(landing.read_batches(sizes), broadcast_if_few(entries), LOAD, "left_semi")
+            events.append(curate(landed, keep=ORIGIN), f"run-{uuid.uuid4().hex}", notes)
     return events.read()
-
-
-def _append_run(landed: DataFrame, ledger: Table, events: Table, run: str) -> None:
-    loads = ledger.read().where(F.col("run") == run)
-    names = [row.filename for row in loads.take(_MAX_NAMED_LOADS + 1)]
-    if names and run.startswith(_FULL_RUN):
-        raise ReconciliationError("a replacement of the curated table was cut short; run it again")
-    if len(names) <= _MAX_NAMED_LOADS:
-        # Parquet skips the documents of other files by name; it would not by a zoneless load time.
-        landed = landed.where(is_one_of("filename", names))
-    events.append(curate(lookup(landed, loads, LOAD, "left_semi")), run)

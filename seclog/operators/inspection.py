@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclog.functions.times import to_seconds
@@ -17,6 +17,7 @@ from seclog.functions.variants import (
     value_at,
     with_document,
 )
+from seclog.sources.load_tables import LOAD, count_loads
 
 
 def row_counts(landed: DataFrame, curated: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def describe_documents(landed: DataFrame) -> DataFrame:
         "row_number",
         F.col("document").isNotNull().alias("is_valid"),
         string_at("document", "event").alias("event"),
-        "raw",
+        json_text(landed).alias("raw"),
     )
 
 
@@ -67,10 +68,19 @@ def rows_per_file(landed: DataFrame) -> DataFrame:
     )
 
 
-def file_status(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """For each staged ``(filename, modified_ts)``: what has landed, and if it changed since."""
-    loads = landed.groupBy("filename").agg(
-        F.count("*").alias("rows"), F.max("ingest_ts").alias("last_ingest_ts")
+def load_history(loads: DataFrame, landed: DataFrame) -> DataFrame:
+    """Number each file's recorded loads from the oldest, and count their landed rows as a check."""
+    # A file's window holds one row for each time that it was loaded.
+    load_number = F.row_number().over(Window.partitionBy("filename").orderBy("ingest_ts"))
+    counted = count_loads(landed).withColumnRenamed("rows", "rows_landed")
+    both = loads.withColumnRenamed("rows", "rows_recorded").join(counted, LOAD, "full")
+    return both.withColumn("load_number", load_number.cast("bigint")).fillna(0)
+
+
+def file_status(files: DataFrame, loads: DataFrame) -> DataFrame:
+    """For each staged ``(filename, modified_ts)``: what its loads landed, and if it changed since."""
+    loads = loads.groupBy("filename").agg(
+        F.sum("rows").alias("rows"), F.max("ingest_ts").alias("last_ingest_ts")
     )
     changed = F.col("modified_ts") > F.col("last_ingest_ts")
     return files.join(loads, "filename", "left").select(

@@ -1,6 +1,7 @@
 """Load staged files into a landing table: each document whole, with file, position and time."""
 
 import uuid
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -10,82 +11,105 @@ from pyspark.sql.types import VariantType
 from seclog.errors import MalformedDocumentError
 from seclog.functions.times import utc_now
 from seclog.operators.joins import lookup, without
-from seclog.sources.documents import read_documents
-from seclog.sources.folders import materialize
+from seclog.sources.documents import read_documents, read_pieces
+from seclog.sources.folders import materialize, scratch_scope
+from seclog.sources.load_tables import LandingTable
 from seclog.sources.stage import list_files
 from seclog.sources.tables import Table
 
 FILES_PER_LOAD = 20_000
 
 
-def land(documents: DataFrame, landing: Table, batch: str | None = None) -> None:
-    """Append documents with the current time as ``ingest_ts``; a named batch lands only once."""
+def land(documents: DataFrame, landing: LandingTable) -> None:
+    """Append documents, as text or VARIANT like the table, with the current time as ``ingest_ts``."""
     rows = documents.withColumn("ingest_ts", utc_now())
     if isinstance(landing.schema["raw"].dataType, VariantType):
-        rows = rows.withColumn("raw", F.parse_json("raw"))
-    landing.append(rows, batch or f"load-{uuid.uuid4().hex}")
+        parsed = F.col("document") if "document" in rows.columns else F.parse_json("raw")
+        rows = rows.withColumn("raw", parsed)
+    landing.append(rows, f"load-{uuid.uuid4().hex}")
 
 
-def load_stage(stage: str, landing: Table, strict: bool = False) -> None:
+def load_stage(stage: str, landing: LandingTable, strict: bool = False) -> None:
     """Land every file of the stage, whether or not it was loaded before.
 
     A malformed document lands with a null ``raw``. With ``strict`` it stops the load instead, and
     nothing lands.
     """
-    documents = read_documents(landing.spark, stage)
-    if strict:
-        documents = materialize(documents)
-        malformed = documents.where(F.col("raw").isNull()).select("filename", "row_number")
-        first = malformed.orderBy("filename", "row_number").first()
-        if first:
-            raise MalformedDocumentError(f"document {first.row_number} of {first.filename}")
-    land(documents, landing)
+    with scratch_scope():
+        documents = read_documents(landing.spark, stage)
+        if strict:
+            documents = materialize(documents.drop("document"))
+            malformed = documents.where(F.col("raw").isNull()).select("filename", "row_number")
+            if first := malformed.orderBy("filename", "row_number").first():
+                raise MalformedDocumentError(f"document {first.row_number} of {first.filename}")
+        land(documents, landing)
 
 
-def unseen_files(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """The listed files whose name does not occur among the landed rows."""
-    return files.join(landed.select("filename").distinct(), "filename", "left_anti")
+def refresh(stage: str, landing: LandingTable, files_per_load: int = FILES_PER_LOAD) -> None:
+    """Land the files whose name the table does not hold yet, and return when they have landed."""
+    load_new_files(list_files(landing.spark, stage), stage, landing, files_per_load)
 
 
-def refresh(stage: str, landing: Table, files_per_load: int = FILES_PER_LOAD) -> None:
-    """Land the files whose name the table does not hold yet, and return when they have landed.
+def load_new_files(
+    files: DataFrame, stage: str, landing: LandingTable, files_per_load: int = FILES_PER_LOAD
+) -> None:
+    """Land those of the listed files that the table's ledger does not name.
 
-    Known files are not opened, even if they have changed. The names of new files pass through the
-    application ``files_per_load`` at a time, and each such group lands whole or not at all.
+    Known files are not opened, even if they have changed. Loads take turns, so a refresh and a
+    standing load may meet the same file and still land it once. The names of new files pass through
+    the application ``files_per_load`` at a time, and each such group lands whole or not at all.
     """
-    landing.recover()
-    unseen = unseen_files(list_files(landing.spark, stage), landing.read())
-    paths = (row.file_path for row in unseen.orderBy("file_path").toLocalIterator())
-    while group := list(islice(paths, files_per_load)):
-        land(read_documents(landing.spark, stage, group), landing)
+    with landing.writing():
+        unseen = files.join(landing.ledger(), "filename", "left_anti")
+        for group in _path_groups(unseen, files_per_load):
+            with scratch_scope():
+                land(read_documents(landing.spark, stage, group), landing)
 
 
-def load_sound_files(stage: str, landing: Table, rejected: Table) -> DataFrame:
-    """Land the files without a malformed document, and keep all others whole in ``rejected``.
+def _path_groups(files: DataFrame, size: int) -> Iterator[list[str]]:
+    paths = (path for (path,) in files.select("file_path").hint("rebalance").toLocalIterator())
+    return iter(lambda: list(islice(paths, size)), [])
 
-    Returns one row per file that has documents: its ``state``, its counts, its first bad position
-    and the rows that the landing table then holds for it.
+
+def load_sound_files(stage: str, landing: LandingTable, rejected: Table) -> DataFrame:
+    """Land the new files that have no malformed document, and keep all others whole in ``rejected``.
+
+    Files that have landed before are skipped. Rejected ones are tried anew in every run, so a mended
+    file lands and leaves the quarantine. Returns one row per file tried that has documents: its
+    ``state``, its counts, its first bad position and the rows that the landing table holds for it.
     """
-    documents = materialize(read_documents(landing.spark, stage))
-    is_malformed = F.col("raw").isNull()
-    files = materialize(
-        documents.groupBy("filename").agg(
-            F.count("*").alias("documents"),
-            F.count_if(is_malformed).alias("malformed"),
-            F.min(F.when(is_malformed, F.col("row_number"))).alias("first_bad_row"),
+    with landing.writing():
+        pieces = _read_new_files(stage, landing)
+        is_malformed = F.col("raw").isNull()
+        documents = pieces.where(F.col("piece") == 0)
+        files = materialize(
+            documents.groupBy("filename").agg(
+                F.count("*").alias("documents"),
+                F.count_if(is_malformed).alias("malformed"),
+                F.min(F.when(is_malformed, F.col("row_number"))).alias("first_bad_row"),
+            )
         )
-    )
-    is_bad = F.col("malformed") > 0
-    bad_files = files.where(is_bad).select("filename", "first_bad_row")
-    land(lookup(documents, bad_files, ["filename"], "inner"), rejected)
-    land(without(documents, bad_files, ["filename"]), landing)
-
-    loaded = landing.read().groupBy("filename").count()
-    return files.join(loaded, "filename", "left").select(
+        is_bad = F.col("malformed") > 0
+        bad_files = files.where(is_bad).select("filename", "first_bad_row")
+        held_back = lookup(pieces, bad_files, ["filename"], "inner")
+        still_held = without(rejected.read(), files.select("filename"), ["filename"])
+        rejected.overwrite(held_back.withColumn("ingest_ts", utc_now()).unionByName(still_held))
+        land(without(documents, bad_files, ["filename"]), landing)
+
+    return files.join(landing.loads(), "filename", "left").select(
         "filename",
         F.when(is_bad, "rejected").otherwise("loaded").alias("state"),
         "documents",
         "malformed",
         "first_bad_row",
-        F.coalesce("count", F.lit(0)).alias("rows_loaded"),
+        F.coalesce("rows", F.lit(0)).alias("rows_loaded"),
     )
+
+
+def _read_new_files(stage: str, landing: LandingTable) -> DataFrame:
+    spark = landing.spark
+    unseen = list_files(spark, stage).join(landing.ledger(), "filename", "left_anti")
+    pieces = read_pieces(spark, stage, []).drop("document")
+    for group in _path_groups(unseen, FILES_PER_LOAD):
+        pieces = pieces.union(materialize(read_pieces(spark, stage, group).drop("document")))
+    return pieces

@@ -1,28 +1,61 @@
 """Merges into stored tables. Each may be repeated or interrupted without changing the outcome."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seclog.functions.evaluation import is_one_of
 from seclog.functions.times import date_of
-from seclog.operators.curation import LOAD
 from seclog.operators.joins import lookup
 from seclog.schemas import DATE, LANDING, NUMBER, TEXT, TIME, schema_of
 from seclog.sources.folders import materialize
-from seclog.sources.tables import Table
+from seclog.sources.load_tables import LOAD, LoadTable, count_loads
+from seclog.sources.tables import Day, Table
 
 STORED_TREND = schema_of(hr=TIME, http_status=NUMBER, cnt=NUMBER, outcome=TEXT)
 
+_MAX_PUSHED_VALUES = 1000
+
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], batch: str) -> None:
-    """Insert rows, replacing stored ones with equal keys. A key must stay on one day."""
+    """Insert rows, replacing stored ones with equal keys.
+
+    In a divided table a key must stay on one day, and only the files that hold one are rewritten.
+    """
     # The changes are computed even on a retry, because a stream commits its state only then.
-    changes = materialize(changes.select(table.schema.names))
-    table.recover()
-    stored = table.read(table.days_of(changes) if table.day_column else None)
-    table.rewrite(lookup(stored, changes, keys, "left_anti").unionByName(changes), batch)
+    changes = materialize(changes.select(table.schema.names), table.spark)
+    with table.writing():
+        if not table.day_column:
+            kept = lookup(table.read(), changes, keys, "left_anti")
+            table.rewrite(kept.unionByName(changes), batch)
+        else:
+            stored = located_rows(table, table.days_of(changes), changes)
+            files = files_of(lookup(stored, changes, keys, "left_semi"))
+            kept = lookup(table.read_files(files), changes, keys, "left_anti")
+            table.replace_files(files, kept.unionByName(changes), batch)
+
+
+def located_rows(table: Table, days: Collection[Day], changes: DataFrame) -> DataFrame:
+    """The rows of some days that the changes may concern, each with its ``file_path``.
+
+    A few values of the table's cluster column go to the scan, which then skips all other files.
+    Many values would lie in nearly every file anyway.
+    """
+    stored = table.read(days).withColumn("file_path", F.col("_metadata.file_path"))
+    if not table.cluster_column:
+        return stored
+    found = changes.select(table.cluster_column).distinct().take(_MAX_PUSHED_VALUES + 1)
+    values = [value for (value,) in found]
+    if len(values) > _MAX_PUSHED_VALUES or None in values:
+        return stored
+    return stored.where(is_one_of(table.cluster_column, values))
+
+
+def files_of(located: DataFrame) -> list[str]:
+    """The files that hold ``located_rows``: a part of the listing that Spark holds anyway."""
+    return [path for (path,) in located.select("file_path").distinct().collect()]
 
 
 def add_counts(table: Table, counts: DataFrame, delivery: str) -> None:
@@ -43,28 +76,29 @@ def add_counts(table: Table, counts: DataFrame, delivery: str) -> None:
     table.rewrite(merged, delivery)
 
 
-def current_landing(spark: SparkSession, path: str) -> Table:
+def current_landing(spark: SparkSession, path: str) -> LoadTable:
     """A landing table that holds only the latest load of each file, divided by day of load."""
-    return Table(spark, path, schema_of(*LANDING, ingest_date=DATE), "ingest_date")
+    return LoadTable(spark, path, schema_of(*LANDING, ingest_date=DATE), "ingest_date")
 
 
-def merge_loads(current: Table, loads: DataFrame) -> None:
+def merge_loads(current: LoadTable, loads: DataFrame) -> None:
     """Merge whole loads into a ``current_landing`` table, in any order.
 
-    A later load of a file replaces all rows of the earlier one. Only the days that gain or lose a
-    load are rewritten.
+    A later load of a file replaces all rows of the earlier one. The table's ledger tells which load
+    it holds, and only the days that gain or lose one are read and rewritten.
     """
-    current.recover()
-    offered = loads.groupBy("filename").agg(F.max("ingest_ts").alias("ingest_ts"))
-    held = current.read().groupBy("filename").agg(F.max("ingest_ts").alias("held_ts"))
-    is_newer = F.col("held_ts").isNull() | (F.col("ingest_ts") > F.col("held_ts"))
-    winners = materialize(offered.join(held, "filename", "left").where(is_newer))
-
-    touched = F.array_compact(F.array(date_of("ingest_ts"), date_of("held_ts")))
-    days = current.days_of(winners.select(F.explode(touched).alias("ingest_date")))
-    if not days:
-        return
-    kept = lookup(current.read(days), winners.select("filename"), ["filename"], "left_anti")
-    dated = loads.withColumn("ingest_date", date_of("ingest_ts"))
-    added = lookup(dated, winners, LOAD, "left_semi")
-    current.rewrite(kept.unionByName(added), f"merge-{uuid.uuid4().hex}", days)
+    with current.writing():
+        latest = F.max(F.struct("ingest_ts", "rows")).alias("load")
+        offered = count_loads(loads).groupBy("filename").agg(latest).select("filename", "load.*")
+        held = current.ledger().groupBy("filename").agg(F.max("ingest_ts").alias("held_ts"))
+        is_newer = F.col("held_ts").isNull() | (F.col("ingest_ts") > F.col("held_ts"))
+        winners = materialize(offered.join(held, "filename", "left").where(is_newer))
+
+        touched = F.array_compact(F.array(date_of("ingest_ts"), date_of("held_ts")))
+        days = current.days_of(winners.select(F.explode(touched).alias("ingest_date")))
+        if not days:
+            return
+        kept = lookup(current.read(days), winners.select("filename"), ["filename"], "left_anti")
+        dated = loads.withColumn("ingest_date", date_of("ingest_ts"))
+        rows = kept.unionByName(lookup(dated, winners, LOAD, "left_semi"))
+        current.rewrite(rows, f"merge-{uuid.uuid4().hex}", days, lambda _: winners.drop("held_ts"))

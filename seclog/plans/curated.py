@@ -35,16 +35,19 @@ def curate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate incrementally at half time, at the end and once more; count what each run added."""
-    landed, layers = read_table(spark, data_dir, "landed_events", spread=True), Layers.fresh(spark)
+    landed = read_table(spark, data_dir, "landed_events", spread=True)
+    layers, is_early = Layers.fresh(spark, variant=False), _landed_by_halftime(landed)
 
-    def totals_after_run(visible: DataFrame) -> DataFrame:
-        days = curation.append_new_loads(visible, layers).groupBy(event_date())
+    def totals_after_run() -> DataFrame:
+        days = curation.append_new_loads(layers).groupBy(event_date())
         totals = days.agg(F.count("*").alias("events"), F.sum("bytes_out").alias("bytes_out"))
         return materialize(totals)
 
-    first = totals_after_run(landed.where(_landed_by_halftime(landed)))
-    second = totals_after_run(landed)
-    days = totals_after_run(landed)
+    layers.landing().append(landed.where(is_early), "earlier-loads")
+    first = totals_after_run()
+    layers.landing().append(landed.where(~is_early), "later-loads")
+    second = totals_after_run()
+    days = totals_after_run()
     for name, totals in (("first_run", first), ("both_runs", second)):
         counts = totals.select("event_date", F.col("events").alias(name))
         days = lookup(days, counts, ["event_date"]).fillna(0, name)

@@ -1,30 +1,47 @@
 """From events to files, and from files to the landing table."""
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog import flow
 from seclog.functions.events import event_date, is_suspicious
-from seclog.operators import inspection, landing
-from seclog.sources import exports, synthetic
+from seclog.operators import compaction, inspection, landing
+from seclog.schemas import LANDING
+from seclog.sources import exports
 from seclog.sources.datasets import read_table
 from seclog.sources.folders import output_folder, scratch_folder
 from seclog.sources.layers import Layers
+from seclog.sources.load_tables import HourlyLandingTable, LandingTable, count_loads
 from seclog.sources.stage import list_files, restore_files
 from seclog.streaming.ingest import load_status, start_load
 from seclog.streaming.replay import replay_files
 
 log = logging.getLogger(__name__)
 
+_EARLIER = "earlier-loads"
 
-def _restored_stage(spark: SparkSession, data_dir: str) -> str:
+
+def _restored_stage(spark: SparkSession, data_dir: str, exact_times: bool = False) -> str:
     stage = scratch_folder(spark, "stage")
-    restore_files(read_table(spark, data_dir, "stage_files"), stage)
+    restore_files(read_table(spark, data_dir, "stage_files", spread=True), stage, exact_times)
     return stage
 
 
+def _with_earlier_loads(spark: SparkSession, data_dir: str) -> Layers:
+    """New layers whose landing table is a copy of the landed events, as text like the original."""
+    layers = Layers.fresh(spark, variant=False)
+    layers.landing().append(read_table(spark, data_dir, "landed_events"), _EARLIER)
+    return layers
+
+
+def _new_files(table: LandingTable) -> DataFrame:
+    """``(filename, is_new)`` for the files of a table that began as such a copy."""
+    return table.ledger().groupBy("filename").agg(F.every(F.col("batch") != _EARLIER).alias("is_new"))
+
+
 def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow on the source events, and list its counting reports line by line."""
     published = flow.run_flow(
@@ -36,11 +53,6 @@ def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.overview(published)
 
 
-def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make shareable test events that follow the hourly volume of the retained history."""
-    return synthetic.generate_like(read_table(spark, data_dir, "event_history"))
-
-
 def export_json_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the source events as JSON envelopes, and return what the files hold."""
     stage = output_folder(spark, "stage")
@@ -58,19 +70,19 @@ def export_history_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged files with their size and time of last write."""
-    return list_files(spark, _restored_stage(spark, data_dir)).drop("file_path")
+    return list_files(spark, _restored_stage(spark, data_dir, exact_times=True)).drop("file_path")
 
 
 def ingest_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files into a new landing table, and show every document in it."""
-    table = Layers.fresh(spark).landing()
+    table = Layers.fresh(spark, variant=False).landing()
     landing.load_stage(_restored_stage(spark, data_dir), table)
     return inspection.describe_documents(table.read())
 
 
 def ingest_as_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged files into a VARIANT column, and count their sourcetypes straight from it."""
-    table = Layers.fresh(spark, variant=True).landing()
+    table = Layers.fresh(spark).landing()
     landing.load_stage(_restored_stage(spark, data_dir), table)
     return inspection.field_distribution(table.read())
 
@@ -80,16 +92,50 @@ def ingest_refresh_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second refresh picks up whatever arrived while the first was loading.
     """
-    stage, table = _restored_stage(spark, data_dir), Layers.fresh(spark).landing()
-    earlier = read_table(spark, data_dir, "landed_events")
-    table.overwrite(earlier)
+    stage, table = _restored_stage(spark, data_dir), _with_earlier_loads(spark, data_dir).landing()
     landing.refresh(stage, table)
     landing.refresh(stage, table)
-    known = earlier.select("filename", F.lit(False).alias("is_new")).distinct()
-    files = inspection.rows_per_file(table.read()).join(known, "filename", "left")
-    return files.fillna({"is_new": True}).select(
-        "filename", "is_new", "n_rows", "null_rows", "last_row"
+    files = inspection.rows_per_file(table.read()).join(_new_files(table), "filename")
+    return files.select("filename", "is_new", "n_rows", "null_rows", "last_row")
+
+
+def refresh_running_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a standing load after each of three waves of files, and audit the shared ledger."""
+    stage, layers = scratch_folder(spark, "stage"), _with_earlier_loads(spark, data_dir)
+    table = layers.landing()
+
+    def refresh() -> None:
+        landing.refresh(stage, table)
+        log.info("State of the load: %s", load_status(stage, layers))
+
+    def start_and_refresh() -> None:
+        standing_load = start_load(stage, layers, interval="1 second")
+        running.callback(standing_load.stop)
+        running.callback(standing_load.processAllAvailable)
+        refresh()
+
+    files = read_table(spark, data_dir, "stage_files")
+    with ExitStack() as running:
+        replay_files(files, stage, start_and_refresh, refresh, refresh)
+    history = inspection.load_history(table.loads(), table.read()).join(_new_files(table), "filename")
+    return history.select("filename", "load_number", "is_new", "rows_recorded", "rows_landed")
+
+
+def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed events hour by hour, merge those files, and return the rows and file counts."""
+    path = output_folder(spark, "landing")
+    landed = read_table(spark, data_dir, "landed_events")
+    HourlyLandingTable(spark, path, LANDING).append(landed, _EARLIER)
+
+    table = LandingTable(spark, path, LANDING)
+    counts = {"files_before": compaction.data_files(table).count()}
+    compaction.compact(table)
+    is_small = F.col("size_bytes") < compaction.TARGET_BYTES / 4
+    after = compaction.data_files(table).agg(
+        F.count("*").alias("files_after"), F.count_if(is_small).alias("small_files")
     )
+    counts |= after.first().asDict()
+    return table.read().withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
 
 
 def ingest_reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +147,11 @@ def ingest_reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the staged files arrive in waves at a standing load that is restarted between them."""
     stage, layers = scratch_folder(spark, "stage"), Layers.fresh(spark)
-    files = read_table(spark, data_dir, "stage_files")
-    replay_files(files, stage, lambda: start_load(stage, layers))
+
+    def run_load() -> None:
+        start_load(stage, layers).awaitTermination()
+
+    replay_files(read_table(spark, data_dir, "stage_files"), stage, run_load, run_load)
     log.info("State of the load: %s", load_status(stage, layers))
     return inspection.describe_documents(layers.landing().read()).drop("raw")
 
@@ -110,14 +159,12 @@ def ingest_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which staged files have landed, which wait, and which changed after loading."""
     files = read_table(spark, data_dir, "stage_files").where(F.col("content") != "")
-    return inspection.file_status(files, read_table(spark, data_dir, "landed_events"))
+    return inspection.file_status(files, count_loads(read_table(spark, data_dir, "landed_events")))
 
 
 def rebuild_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace layers that hold the earlier loads by what the stage holds now, and total them."""
-    layers = Layers.fresh(spark)
-    layers.landing().overwrite(read_table(spark, data_dir, "landed_events"))
-    events = flow.rebuild(_restored_stage(spark, data_dir), layers)
+    events = flow.rebuild(_restored_stage(spark, data_dir), _with_earlier_loads(spark, data_dir))
     return events.groupBy(event_date(), "sourcetype").agg(
         F.count("*").alias("events"),
         F.count_if(is_suspicious()).alias("suspicious"),

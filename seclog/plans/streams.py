@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seclog import flow
+from seclog.errors import reconcile
 from seclog.functions.events import is_refused, is_role_change, is_sign_in
 from seclog.operators.curation import curate
 from seclog.sources.datasets import read_table
@@ -9,7 +11,6 @@ from seclog.sources.folders import output_folder, scratch_folder
 from seclog.sources.layers import Layers
 from seclog.sources.tables import Table
 from seclog.streaming import alerts, reports
-from seclog.streaming.ingest import start_load
 from seclog.streaming.replay import replay_files, replay_rows
 
 
@@ -18,11 +19,31 @@ def _history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def stream_stage_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry arriving files into the landing table and a typed table."""
+    """Carry arriving files through the landing table into the curated one."""
     stage, layers = scratch_folder(spark, "stage"), Layers.fresh(spark)
-    files = read_table(spark, data_dir, "stage_files")
-    replay_files(files, stage, lambda: start_load(stage, layers, with_curation=True))
-    return layers.traced_events().read()
+
+    def run_load() -> None:
+        flow.watch(stage, layers).awaitTermination()
+
+    replay_files(read_table(spark, data_dir, "stage_files"), stage, run_load, run_load)
+    return layers.events().traced()
+
+
+def live_stage_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the reports by a standing load, a refresh and the restarted load, and list the last."""
+    stage, layers = scratch_folder(spark, "stage"), Layers.fresh(spark)
+    phrases = read_table(spark, data_dir, "threat_phrases")
+
+    def run_load() -> None:
+        flow.watch(stage, layers, phrases).awaitTermination()
+
+    def refresh() -> None:
+        flow.catch_up(stage, layers, phrases)
+
+    replay_files(read_table(spark, data_dir, "stage_files"), stage, run_load, refresh, run_load)
+    published = flow.published_reports(layers)
+    reconcile(**published["row_counts"].first().asDict())
+    return flow.overview(published)
 
 
 def stream_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:

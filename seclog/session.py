@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +28,15 @@ def defaults(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
         yield
 
 
-def set_default(spark: SparkSession, key: str, value: str | int) -> None:
-    """Give a setting a value, unless the user or the cluster has chosen one."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def few_lookup_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from looking up each of many named files or folders in a task of its own."""
+    tasks = spark.sparkContext.defaultParallelism
+    return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 @contextmanager

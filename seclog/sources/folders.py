@@ -6,13 +6,17 @@ drops is kept in a ``_retired`` folder, from which its owner can restore it.
 
 import copy
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from seclog.session import is_local
+
 _scoped_scratch: ContextVar[list["SharedPath"] | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -67,7 +71,7 @@ class SharedPath:
             raise OSError(f"could not move {self} to {target}")
 
     def retire(self, home: "SharedPath | None" = None) -> None:
-        """Take the folder out of use, keeping it in ``_retired`` under ``home`` or its parent."""
+        """Take the path out of use, keeping it in ``_retired`` under ``home`` or its parent."""
         retired = (home or self._at(self._path.getParent())) / "_retired"
         self.move_to(retired / f"{self._path.getName()}-{uuid.uuid4().hex}")
 
@@ -79,9 +83,9 @@ class SharedPath:
         """``remove`` the folder when the application ends."""
         self._fs.deleteOnExit(self._path)
 
-    def write_text(self, text: str) -> None:
+    def write_text(self, text: str, replace: bool = False) -> None:
         """Create a small file."""
-        stream = self._fs.create(self._path, False)
+        stream = self._fs.create(self._path, replace)
         try:
             stream.write(text.encode())
         finally:
@@ -95,16 +99,47 @@ class SharedPath:
         finally:
             stream.close()
 
+    def try_write_text(self, text: str) -> bool:
+        """Create a small file, or return False if someone else has."""
+        try:
+            self.write_text(text)
+        except Py4JJavaError as error:
+            if "Already" not in error.java_exception.getClass().getName():
+                raise
+            return False
+        return True
+
+    def read_text_if_present(self) -> str | None:
+        """The content of a small file that someone else may remove at any moment."""
+        with _unless_missing():
+            return self.read_text()
+        return None
+
+    def age_seconds(self) -> float:
+        """The time since the last write, or 0 if the file is gone."""
+        with _unless_missing():
+            return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
+        return 0.0
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set the time of last write, on file systems that allow it."""
         self._fs.setTimes(self._path, epoch_millis, -1)
 
 
+@contextmanager
+def _unless_missing() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        if "FileNotFound" not in error.java_exception.getClass().getName():
+            raise
+
+
 def _shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="seclog-"))
         root = context.getCheckpointDir()
@@ -142,13 +177,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives lost executors.
 
     Unlike a checkpoint, the written table can be pruned by column and has a measured size, which
-    Spark checks before it broadcasts one side of a join.
+    Spark checks before it broadcasts one side of a join. It is read by the rows' own session, or by
+    ``spark``: that of a stateful stream has no adaptive execution.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,16 +3,21 @@
 import re
 import uuid
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from seclog.schemas import EVENTS, LANDING, NUMBER, TEXT, TIME, VARIANT_LANDING, schema_of
+from seclog.schemas import DATED_EVENTS, LANDING, NUMBER, TEXT, VARIANT_LANDING, schema_of
 from seclog.sources.folders import SharedPath, output_folder
+from seclog.sources.load_tables import STORED_EVENTS, EventTable, LandingTable
 from seclog.sources.tables import Table
 
 # The catalog comment by which the databases and tables of a layer are told from those of others.
 _MARK = "seclog layer"
+_UNDIVIDED = "OPTIONS (recursiveFileLookup true)"
+
+AnyTable = TypeVar("AnyTable", bound=Table)
 
 
 @dataclass(frozen=True)
@@ -23,21 +28,21 @@ class Layers:
     they exist, so a session without a lasting catalog carries on where the last one stopped. SQL
     reaches a table as ``<layer>.<table>``.
 
-    Documents land as JSON text, which keeps their spelling. With ``variant`` a new landing table
-    holds VARIANT instead, so that queries skip the parsing; an existing one keeps its format.
+    Documents land as VARIANT, so that queries skip the parsing. Without ``variant`` a new landing
+    table holds JSON text instead, which keeps their spelling; an existing one keeps its format.
     """
 
     spark: SparkSession
     root: str
     raw: str = "seclog_raw"
     curated: str = "seclog_curated"
-    variant: bool = False
+    variant: bool = True
 
     def __post_init__(self) -> None:
         _check_names(self.raw, self.curated)
 
     @classmethod
-    def fresh(cls, spark: SparkSession, variant: bool = False) -> "Layers":
+    def fresh(cls, spark: SparkSession, variant: bool = True) -> "Layers":
         """Empty layers with unique names, in a new folder of the cluster's shared storage."""
         root, prefix = output_folder(spark, "layers"), f"seclog_{uuid.uuid4().hex[:12]}"
         return cls(spark, root, f"{prefix}_raw", f"{prefix}_curated", variant)
@@ -47,32 +52,24 @@ class Layers:
         """The name of the streaming query that loads these layers."""
         return f"{self.raw}_standing_load"
 
-    def landing(self) -> Table:
+    def landing(self) -> LandingTable:
         """Every loaded document, whole, with its file, position and load time."""
         folder = self._folder(self.raw) / "landed_events"
         if self.variant and not folder.exists():
-            (folder / "holds-variants").write_text("")
+            (folder / "holds-variants").try_write_text("")
         schema = VARIANT_LANDING if (folder / "holds-variants").exists() else LANDING
-        return self.table(self.raw, "landed_events", schema)
+        return self._attach(self.raw, "landed_events", LandingTable, schema)
 
     def rejected_files(self) -> Table:
         """The documents of the files that an all-or-nothing load held back."""
-        schema = schema_of(*LANDING, malformed_text=TEXT, first_bad_row=NUMBER)
+        schema = schema_of(*LANDING, malformed_text=TEXT, first_bad_row=NUMBER, piece=NUMBER)
         return self.table(self.raw, "rejected_files", schema)
 
-    def events(self) -> Table:
-        """The typed 14-column events."""
-        return self.table(self.curated, "events", EVENTS)
-
-    def traced_events(self) -> Table:
-        """The typed events of the standing load, each with its file and position."""
-        schema = schema_of(LANDING["filename"], LANDING["row_number"], *EVENTS)
-        return self.table(self.curated, "traced_events", schema)
-
-    def curated_loads(self) -> Table:
-        """The loads that ``events`` holds, and the run that curated each."""
-        schema = schema_of(filename=TEXT, ingest_ts=TIME, run=TEXT)
-        return self.table(self.curated, "curated_loads", schema)
+    def events(self) -> EventTable:
+        """The typed 14-column events of all loads, divided by ``event_date``."""
+        return self._attach(
+            self.curated, "events", EventTable, STORED_EVENTS, "event_date", shown=DATED_EVENTS
+        )
 
     def quarantine(self) -> Table:
         """The landed rows that strict curation set aside, with the reasons."""
@@ -81,14 +78,7 @@ class Layers:
 
     def table(self, layer: str, name: str, schema: StructType) -> Table:
         """Any table of a layer."""
-        _check_names(layer, name)
-        self._create_layer(layer)
-        table = Table(self.spark, str(self._folder(layer) / name), schema, name=f"{layer}.{name}")
-        if not self.spark.catalog.tableExists(table.name):
-            self.spark.catalog.createTable(
-                table.name, str(table.data), "parquet", schema, _MARK, recursiveFileLookup="true"
-            )
-        return table
+        return self._attach(layer, name, Table, schema)
 
     def create(self) -> None:
         """Create the layers that are missing."""
@@ -120,6 +110,32 @@ class Layers:
         self.drop()
         self.create()
 
+    def _attach(
+        self,
+        layer: str,
+        name: str,
+        kind: type[AnyTable],
+        schema: StructType,
+        day_column: str | None = None,
+        shown: StructType | None = None,
+    ) -> AnyTable:
+        """A table with its catalog entry, which lists the ``shown`` columns or else all."""
+        _check_names(layer, name)
+        self._create_layer(layer)
+        path = str(self._folder(layer) / name)
+        table = kind(self.spark, path, schema, day_column, f"{layer}.{name}")
+        if not self.spark.catalog.tableExists(table.name):
+            columns = (f"`{field.name}` {field.dataType.simpleString()}" for field in shown or schema)
+            layout = f"PARTITIONED BY ({day_column})" if day_column else _UNDIVIDED
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table.name} ({', '.join(columns)}) USING parquet "
+                f"{layout} COMMENT :comment LOCATION :folder",
+                args={"comment": _MARK, "folder": str(table.data)},
+            )
+            if table.data.names():
+                table.update_catalog()
+        return table
+
     def _folder(self, layer: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{layer}.layer")
 
@@ -127,10 +143,11 @@ class Layers:
         return f"{_MARK} at {self._folder(layer)}"
 
     def _create_layer(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :comment LOCATION :folder",
-            args={"comment": self._comment(layer), "folder": str(self._folder(layer))},
-        )
+        if not self.spark.catalog.databaseExists(layer):
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {layer} COMMENT :comment LOCATION :folder",
+                args={"comment": self._comment(layer), "folder": str(self._folder(layer))},
+            )
         self._check_ownership(layer)
 
     def _check_ownership(self, layer: str) -> None:

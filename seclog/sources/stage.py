@@ -5,17 +5,20 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.functions.times import SECOND, floor_to, from_micros, to_micros
-from seclog.session import set_default
+from seclog.session import few_lookup_tasks
 from seclog.sources.folders import SharedPath
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_PARALLEL_CALLS = 32
 _GLOB_CHARACTER = r"[\\{}\[\]*?]"
 
 # The endings by which Spark decompresses a file.
@@ -43,7 +46,6 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFrame:
     """``list_files`` as a stream, which reports each file once, however old its time of write."""
-    _limit_lookup_tasks(spark)
     files = spark.readStream.load(
         stage,
         "binaryFile",
@@ -61,15 +63,9 @@ def scan_text(
     """Spark's text scan of the whole stage, or of the listed ``file_paths`` and nothing else."""
     if file_paths is None:
         return spark.read.text(stage, recursiveFileLookup=True, **options)
-    _limit_lookup_tasks(spark)
     literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(path)) for path in file_paths]
-    return spark.read.text(literal_paths, recursiveFileLookup=True, **options)
-
-
-def _limit_lookup_tasks(spark: SparkSession) -> None:
-    """Keep Spark from looking up each of many named files in a task of its own."""
-    tasks = max(spark.sparkContext.defaultParallelism, 32)
-    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    with few_lookup_tasks(spark):
+        return spark.read.text(literal_paths, recursiveFileLookup=True, **options)
 
 
 def _describe(files: DataFrame, stage: str) -> DataFrame:
@@ -82,11 +78,13 @@ def _describe(files: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def restore_files(files: DataFrame, stage: str) -> None:
+def restore_files(files: DataFrame, stage: str, exact_times: bool = False) -> None:
     """Lay out an archive of ``(filename, modified_ts, content)`` rows as files of the stage.
 
     Executors write each file under a hidden name and then rename it, so a retried task does no
-    harm and a standing load never sees half a file. Object stores set their own times of write.
+    harm and a standing load never sees half a file. A ``file:`` stage must be a mount that all
+    executors share. On other file systems a file gets the time of its restoring, unless
+    ``exact_times`` is asked for, which costs one more call per file and which object stores ignore.
     """
     folder = SharedPath(files.sparkSession, stage)
     folder.make_folder()
@@ -99,6 +97,8 @@ def restore_files(files: DataFrame, stage: str) -> None:
         store, root = (
             (fs.LocalFileSystem(), location) if is_mounted else fs.FileSystem.from_uri(location)
         )
+        if is_mounted and not os.path.isdir(root):
+            raise OSError(f"the stage {root} is not a folder that this executor shares")
         for row in rows:
             path = f"{root}/{row.name}"
             draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
@@ -115,9 +115,11 @@ def restore_files(files: DataFrame, stage: str) -> None:
         "content",
     )
     planned.foreachPartition(write)
-    if not is_mounted:
-        for name, micros in planned.drop("content").toLocalIterator():
-            (folder / name).set_modified(micros // 1000)
+    if exact_times and not is_mounted:
+        times = planned.drop("content").toLocalIterator()
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            while group := list(islice(times, 100 * _PARALLEL_CALLS)):
+                list(pool.map(lambda f: (folder / f.name).set_modified(f.micros // 1000), group))
 
 
 def _stored_name(filename: Column) -> Column:

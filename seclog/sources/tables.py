@@ -2,22 +2,28 @@
 
 Parquet has no transactions, so a retried append would double its rows and an interrupted overwrite
 would lose them. A batch is therefore written aside, noted in a journal, and then renamed into
-place; if its writer stops on the way, the next one finishes the renaming. A table has one writer at
-a time, and any Parquet reader can read its ``data`` folder.
+place; if its writer stops on the way, the next writer or reader finishes the renaming. Writers take
+turns, and any Parquet reader can read a table's ``data`` folder.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seclog.session import few_lookup_tasks
 from seclog.sources.folders import SharedPath
+from seclog.sources.locks import WriterLock
 
 Day = date | None
+# The rows of a batch as written -> its ledger entries. It may raise to call the batch off.
+Notes = Callable[[DataFrame], DataFrame]
 
 # Spark's folder name for the rows whose partition value is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -26,7 +32,8 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A table under ``path``, optionally divided by the date column ``day_column``.
 
-    ``name`` is its entry in the catalog, if it has one.
+    ``name`` is its entry in the catalog, if it has one. With a text ``cluster_column``, each file of
+    a day holds one range of it, so that a change to a few of its values touches few files.
     """
 
     def __init__(
@@ -36,15 +43,18 @@ class Table:
         schema: StructType,
         day_column: str | None = None,
         name: str | None = None,
+        cluster_column: str | None = None,
     ):
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.schema = schema
         self.day_column = day_column
         self.name = name
+        self.cluster_column = cluster_column
         self.data = self.path / "data"
         self._pending = self.path / "journal/pending"
         self._applied = self.path / "journal/applied"
+        self._lock = WriterLock.at(self.path / "journal/writer")
         # What this writer has put into each folder of the table.
         self._own_files: dict[str, set[str]] = {}
         if not self.data.exists():
@@ -53,12 +63,15 @@ class Table:
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The stored rows: all, or those of some days, in which case no other day is listed."""
-        reader = self.spark.read.schema(self.schema)
+        self.recover()
         if not self.day_column:
-            return reader.parquet(str(self.data), recursiveFileLookup=True)
+            return self._scan(self.data, [str(self.data)])
         chosen = self.days() if days is None else self.days() & set(days)
-        folders = [str(self.path / self._folder(day)) for day in chosen]
-        return reader.option("basePath", str(self.data)).parquet(*folders).select(self.schema.names)
+        return self._scan(self.data, [str(self.path / self._folder(day)) for day in chosen])
+
+    def read_files(self, file_paths: Collection[str]) -> DataFrame:
+        """The rows of some data files, spelled as in Spark's ``_metadata.file_path``."""
+        return self._scan(self.data, [unquote(path) for path in file_paths])
 
     def stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
@@ -74,22 +87,44 @@ class Table:
         """The days on which the given rows fall; the calendar bounds their number."""
         return {day for (day,) in rows.select(self.day_column).distinct().collect()}
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Keep other writers out, so that what is read inside the block still holds at its end."""
+        with self._lock:
+            for batch in self._pending.names():
+                self._publish(batch)
+            yield
+
+    def append(self, rows: DataFrame, batch: str, notes: Notes | None = None) -> None:
         """Add the rows, unless a batch of this name has been applied before."""
-        self._apply(rows, batch, replace=False, days=())
+        self._apply(rows, batch, notes)
 
-    def rewrite(self, rows: DataFrame, batch: str, days: Collection[Day] = ()) -> None:
+    def rewrite(
+        self, rows: DataFrame, batch: str, days: Collection[Day] = (), notes: Notes | None = None
+    ) -> None:
         """Store rows, which may be computed from the table itself, once per batch name.
 
         They replace an undivided table whole. In a divided one they replace the days on which
         they fall, and those of ``days`` on which none falls are removed.
         """
-        self._apply(rows, batch, replace=True, days=days)
+        dropped = [*map(self._folder, days)] if self.day_column else ["ledger"]
+        self._apply(rows, batch, notes, dropped, replaces_written=True)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace everything by the rows."""
-        self.recover()
-        self.rewrite(rows, f"overwrite-{uuid.uuid4().hex}", self.days() if self.day_column else ())
+        with self.writing():
+            folders = map(self._folder, self.days()) if self.day_column else ["data"]
+            self._apply(rows, f"overwrite-{uuid.uuid4().hex}", notes, [*folders, "ledger"])
+
+    def replace_files(
+        self, file_paths: Collection[str], rows: DataFrame, batch: str, notes: Notes | None = None
+    ) -> None:
+        """Exchange some data files for the rows, once per batch name, and leave the others be."""
+        prefix = f"{self.path}/"
+        files = [unquote(path).removeprefix(prefix) for path in file_paths]
+        if not all(file.startswith("data/") and ".." not in file.split("/") for file in files):
+            raise ValueError(f"only files under {self.data} can be replaced")
+        self._apply(rows, batch, notes, files)
 
     def has_batch(self, batch: str) -> bool:
         """Whether the batch is applied, after finishing any that was interrupted."""
@@ -102,65 +137,100 @@ class Table:
         return set(self._applied.names())
 
     def recover(self) -> None:
-        """Finish a batch that an earlier writer noted but did not publish in full."""
-        for batch in self._pending.names():
-            self._publish(batch)
+        """Wait for a batch that is being published, or finish it if its writer has stopped."""
+        if self._pending.names():
+            with self.writing():
+                pass
 
     def _folder(self, day: Day) -> str:
         return f"data/{self.day_column}={day or _NO_DAY}"
 
-    def _apply(self, rows: DataFrame, batch: str, replace: bool, days: Collection[Day]) -> None:
+    def _scan(self, data: SharedPath, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        with few_lookup_tasks(self.spark):
+            if not self.day_column:
+                return reader.parquet(*paths, recursiveFileLookup=True)
+            return reader.option("basePath", str(data)).parquet(*paths).select(self.schema.names)
+
+    def _apply(
+        self,
+        rows: DataFrame,
+        batch: str,
+        notes: Notes | None,
+        dropped: Collection[str] = (),
+        replaces_written: bool = False,
+    ) -> None:
         if not batch[:1].isalnum() or "/" in batch or ":" in batch:
             raise ValueError(f"a batch name must be a plain file name, not {batch!r}")
-        if self.has_batch(batch):
-            return
-        staged = (self.path / "journal/staged").new_folder(batch)
-        files = self._stage(rows, staged / "data", batch)
-        emptied = [folder for folder in map(self._folder, days) if folder not in files]
-        entry = {"staged": str(staged), "written": [*files], "emptied": emptied, "replace": replace}
-        (staged / "entry").write_text(json.dumps(entry))
-        (staged / "entry").move_to(self._pending / batch)
-        self._publish(batch)
-        for folder, names in files.items():
-            self._own_files.setdefault(folder, set()).update(names)
-        staged.remove()
+        with self.writing():
+            if (self._applied / batch).exists():
+                return
+            staged = (self.path / "journal/staged").new_folder(batch)
+            files = self._stage(rows, staged / "data", batch)
+            if notes:
+                entries = notes(self._scan(staged / "data", [str(staged / "data")]))
+                entries.withColumn("batch", F.lit(batch)).write.parquet(f"{staged}/ledger/{batch}")
+                files["ledger"] = [batch]
+            replaced = [folder for folder in files if replaces_written and folder != "ledger"]
+            entry = {"staged": str(staged), "written": [*files], "dropped": [*dropped, *replaced]}
+            (staged / "entry").write_text(json.dumps(entry))
+            (staged / "entry").move_to(self._pending / batch)
+            self._publish(batch)
+            for folder, names in files.items():
+                self._own_files.setdefault(folder, set()).update(names)
+            staged.remove()
 
     def _stage(self, rows: DataFrame, data: SharedPath, batch: str) -> dict[str, list[str]]:
         """Write the rows as the table lays them out, and return the entries of each folder."""
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if not self.day_column:
             # One subfolder per batch, so that readers see an append all at once.
-            rows.write.parquet(str(data / f"batch={batch}"))
+            self._write_undivided(rows, str(data / f"batch={batch}"))
             return {"data": data.names()}
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        balanced = rows.hint("rebalance", self.day_column)
-        balanced.write.partitionBy(self.day_column).parquet(str(data))
+        # Either way a small day gets one file, and a large day is split over many tasks.
+        if self.cluster_column:
+            rows = rows.orderBy(self.day_column, self.cluster_column)
+        else:
+            rows = rows.hint("rebalance", self.day_column)
+        rows.write.partitionBy(self.day_column).parquet(str(data))
         return {f"data/{day}": (data / day).names() for day in data.names()}
 
+    def _write_undivided(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _publish(self, batch: str) -> None:
         entry = json.loads((self._pending / batch).read_text())
-        staged = SharedPath(self.spark, entry["staged"])
+        staged, dropped = SharedPath(self.spark, entry["staged"]), set(entry["dropped"])
         for folder in entry["written"]:
             source, target = staged / folder, self.path / folder
-            if not source.names():
+            if not (names := source.names()):
                 continue
-            if entry["replace"]:
+            if folder in dropped:
                 self._take_out(folder)
             if target.exists():
-                for name in source.names():
+                for name in names:
                     (source / name).move_to(target / name)
             else:
                 source.move_to(target)
-        for folder in entry["emptied"]:
-            self._take_out(folder)
+        for path in sorted(dropped - set(entry["written"])):
+            self._take_out(path)
+        self.update_catalog()
         (self._pending / batch).move_to(self._applied / batch)
-        if self.name:
+
+    def update_catalog(self) -> None:
+        """Let SQL see the table's current days and files."""
+        if self.name and self.day_column:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        elif self.name:
             self.spark.catalog.refreshTable(self.name)
 
-    def _take_out(self, folder: str) -> None:
-        """Remove a folder if this writer filled it, and retire it otherwise."""
-        old, own_files = self.path / folder, self._own_files.pop(folder, None)
-        if own_files == set(old.names()):
+    def _take_out(self, path: str) -> None:
+        """Remove a folder or a file if this writer made all of it, and retire it otherwise."""
+        old, (folder, _, name) = self.path / path, path.rpartition("/")
+        if not old.exists():
+            return
+        own_siblings, own_entries = self._own_files.get(folder, ()), self._own_files.pop(path, None)
+        if name in own_siblings or own_entries == set(old.names()):
             old.remove()
-        elif old.exists():
+        else:
             old.retire(self.path)

@@ -1,14 +1,15 @@
 """The standing load: each file that arrives in the stage lands exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seclog.operators.curation import curate
+from seclog.operators.curation import append_new_loads
 from seclog.operators.inspection import file_status
-from seclog.operators.landing import FILES_PER_LOAD, land, unseen_files
-from seclog.sources.documents import read_documents
-from seclog.sources.folders import materialize
+from seclog.operators.landing import FILES_PER_LOAD, load_new_files
+from seclog.session import few_lookup_tasks
 from seclog.sources.layers import Layers
 from seclog.sources.stage import list_files, watch_files
 from seclog.streaming.runner import start
@@ -20,36 +21,31 @@ def start_load(
     with_curation: bool = False,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_LOAD,
+    after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Watch the stage and append new files to the landing table.
 
     The stream carries file names and the batch reader loads them, so a large file is still spread
-    over many tasks. The checkpoint remembers the files seen; those that a refresh landed while the
-    load was stopped are skipped too. ``with_curation`` also appends to ``layers.traced_events()``.
+    over many tasks. Every batch consults the table's ledger, so a refresh may run at any time.
+    ``with_curation`` then curates all that has landed, whichever load landed it.
     """
     landing = layers.landing()
-    traced = layers.traced_events() if with_curation else None
-    landing.recover()
-    landed_before = materialize(landing.read().select("filename").distinct())
 
-    def load(files: DataFrame, batch: str) -> None:
-        if landing.has_batch(batch):
-            return
-        paths = [row.file_path for row in unseen_files(files, landed_before).collect()]
-        documents = read_documents(layers.spark, stage, paths)
-        # The landing table goes last, because it is what marks the batch and its files as done.
-        if traced:
-            documents = materialize(documents.drop("malformed_text"))
-            traced.append(curate(documents, keep=["filename", "row_number"]), batch)
-        land(documents, landing, batch)
+    def load(files: DataFrame, _batch: str) -> None:
+        load_new_files(files, stage, landing, files_per_batch)
+        if with_curation:
+            append_new_loads(layers)
+        if after_batch:
+            after_batch()
 
-    files = watch_files(layers.spark, stage, files_per_batch).select("filename", "file_path")
-    return start(files, load, landing.path, interval, layers.load_name)
+    with few_lookup_tasks(layers.spark):
+        files = watch_files(layers.spark, stage, files_per_batch).select("filename", "file_path")
+        return start(files, load, landing.path, interval, layers.load_name)
 
 
 def load_status(stage: str, layers: Layers) -> dict:
     """Whether the standing load is running, and how much of the stage has landed."""
-    files = file_status(list_files(layers.spark, stage), layers.landing().read())
+    files = file_status(list_files(layers.spark, stage), layers.landing().ledger())
     totals = files.agg(
         F.count_if(F.col("state") == "loaded").alias("files_loaded"),
         F.count_if(F.col("state") == "no_rows").alias("files_without_rows"),

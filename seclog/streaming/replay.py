@@ -32,10 +32,12 @@ def replay_rows(
         job(reader.parquet(str(feed), recursiveFileLookup=True)).awaitTermination()
 
 
-def replay_files(files: DataFrame, stage: str, job: Callable[[], StreamingQuery]) -> None:
-    """Restore the older and then the newer half of the files, running ``job`` anew after each."""
+def replay_files(files: DataFrame, stage: str, *steps: Callable[[], object]) -> None:
+    """Restore the files in one wave per step, oldest first, and take that step after each."""
     written = to_micros("modified_ts")
-    is_older = written <= F.lit(files.agg(F.percentile_approx(written, 0.5)).first()[0])
-    for wave in (is_older, ~is_older):
-        restore_files(files.where(wave), stage)
-        job().awaitTermination()
+    shares = [(number + 1) / len(steps) for number in range(len(steps))]
+    bounds = files.agg(F.percentile_approx(written, shares)).first()[0] or []
+    wave = sum(((written > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+    for number, step in enumerate(steps):
+        restore_files(files.where(wave == number), stage)
+        step()

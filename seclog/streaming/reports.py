@@ -11,7 +11,6 @@ from seclog.operators.merging import add_counts, upsert
 from seclog.operators.reports import status_counts
 from seclog.operators.threats import label_counts
 from seclog.schemas import DATE, NUMBER, TEXT, TIME, schema_of
-from seclog.session import set_default
 from seclog.sources.folders import materialize
 from seclog.sources.tables import Table
 from seclog.streaming.runner import start
@@ -23,8 +22,6 @@ DAILY_LATENCY = schema_of(
 )
 HOURLY_THREATS = schema_of(hr=TIME, label=TEXT, cnt=NUMBER)
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def keep_status_trend(
     events: DataFrame, trend: Table, interval: str | None = None
@@ -61,7 +58,6 @@ def keep_top_talkers(
     Counts only grow, so the new leaders are among the old ones and the addresses of this batch, and
     the state of all other addresses is never scanned. That state is kept on disk, in RocksDB.
     """
-    set_default(events.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     totals = events.groupBy("src_ip").agg(
         F.count("*").alias("events"), F.max("event_ts").alias("last_seen")
     )

@@ -5,7 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seclog.sources.folders import SharedPath, scratch_scope
+from seclog.session import defaults, is_local
+from seclog.sources.folders import SharedPath, materialize, scratch_scope
+from seclog.sources.tables import Table
+
+# State lies on disk, and a batch uploads only its changes to it.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -14,6 +24,7 @@ def start(
     home: SharedPath,
     interval: str | None = None,
     name: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, batch name)`` for every micro-batch; a retry has the same name.
 
@@ -26,8 +37,23 @@ def start(
         with scratch_scope():
             apply_batch(rows, f"stream-{number}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
     if name:
         writer = writer.queryName(name)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=str(home / "checkpoint"))
+    spark, chosen = stream.sparkSession, dict(_STATE_STORE)
+    if is_local(spark):
+        # Every partition has state stores of its own, which adaptive execution cannot merge.
+        chosen["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with defaults(spark, chosen):
+        return writer.trigger(**trigger).start(checkpointLocation=str(home / "checkpoint"))
+
+
+def append_to(table: Table, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Append the rows of a stateful stream to a table, each batch once."""
+
+    def store(rows: DataFrame, batch: str) -> None:
+        # The rows are computed even on a retry, because the stream commits its state only then.
+        table.append(materialize(rows.select(table.schema.names), table.spark), batch)
+
+    return start(stream, store, table.path, interval, mode="append")

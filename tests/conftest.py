@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -52,3 +54,8 @@ def data_dir(request):
 @pytest.fixture
 def layers(spark):
     return Layers.fresh(spark)
+
+
+@pytest.fixture
+def text_layers(spark):
+    return Layers.fresh(spark, variant=False)

@@ -3,16 +3,19 @@
 The files, the broken ones too, are made up for the tests.
 """
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from seclog import flow
 from seclog.errors import MalformedDocumentError, ReconciliationError, reconcile
+from seclog.functions.variants import json_text
 from seclog.operators import curation, inspection, landing
 from seclog.schemas import SOURCE_EVENTS, TEXT, Field
 from seclog.sources import exports
@@ -23,7 +26,8 @@ from tests.helpers import bag, frame, write_files
 
 
 def positions(layers):
-    return sorted(layers.landing().read().select("filename", "row_number", "raw").collect())
+    landed = layers.landing().read()
+    return sorted(landed.select("filename", "row_number", json_text(landed).alias("raw")).collect())
 
 
 def test_an_envelope_is_nested_exact_and_without_nulls(spark, tmp_path):
@@ -83,12 +87,42 @@ def test_a_rejected_file_is_kept_whole(layers, tmp_path):
     landing.load_sound_files(stage, layers.landing(), layers.rejected_files())
     assert positions(layers) == [("good.json", 1, "1")]
     assert sorted(layers.rejected_files().read().drop("ingest_ts").collect()) == [
-        ("bad.json", 1, "1", None, 2),
-        ("bad.json", 2, None, "{", 2),
-        ("bad.json", 3, "3", None, 2),
+        ("bad.json", 1, "1", None, 2, 0),
+        ("bad.json", 2, None, "{", 2, 0),
+        ("bad.json", 3, "3", None, 2, 0),
     ]
 
 
+def test_a_large_invalid_array_reaches_the_quarantine_with_its_text(layers, tmp_path):
+    text = json.dumps([{"n": n, "event": "ü" * 20} for n in range(9000)], ensure_ascii=False)[:-5]
+    stage = write_files(tmp_path, {"cut.json.gz": gzip.compress(text.encode())})
+    report = landing.load_sound_files(stage, layers.landing(), layers.rejected_files())
+    assert report.collect() == [("cut.json.gz", "rejected", 1, 1, 1, 0)]
+    pieces = layers.rejected_files().read().orderBy("piece").collect()
+    assert len(pieces) > 1 and "".join(piece.malformed_text for piece in pieces) == text
+
+
+def test_a_second_sound_load_adds_only_the_mended_file(layers, tmp_path):
+    stage = write_files(tmp_path, {"good.json": "1", "mended.json": "{", "bad.json": "}"})
+    landing.load_sound_files(stage, layers.landing(), layers.rejected_files())
+    write_files(tmp_path, {"mended.json": "2"})
+    landing.load_sound_files(stage, layers.landing(), layers.rejected_files())
+    assert positions(layers) == [("good.json", 1, "1"), ("mended.json", 1, "2")]
+    assert layers.rejected_files().read().select("filename").collect() == [("bad.json",)]
+
+
+def test_new_work_is_found_without_reading_what_landed_before(layers, tmp_path):
+    stage = write_files(tmp_path, {"a.json": '{"host":"a"}'})
+    flow.catch_up(stage, layers)
+    for file in layers.landing().read().inputFiles():
+        Path(urlparse(file).path).write_text("deliberately ruined, so that any read of it fails")
+    write_files(tmp_path, {"b.json": '{"host":"b"}'})
+    flow.catch_up(stage, layers)
+    write_files(tmp_path, {"c.json": '{"host":"c"}'})
+    flow.watch(stage, layers).awaitTermination()
+    assert sorted(row.host for row in layers.events().read().collect()) == ["a", "b", "c"]
+
+
 def test_variant_landing_answers_like_text_landing(spark, odd_dir, tmp_path):
     restore_files(read_table(spark, odd_dir, "stage_files"), str(tmp_path))
     answers = []

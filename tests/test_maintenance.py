@@ -4,13 +4,17 @@ from itertools import permutations
 
 import pytest
 
-from seclog.errors import ReconciliationError
 from seclog.operators import curation, merging
+from seclog.operators.compaction import compact, data_files
+from seclog.operators.landing import refresh
 from seclog.operators.reports import status_counts
 from seclog.operators.retention import Archive
+from seclog.plans.ingest import compact_landing
 from seclog.schemas import LANDING
+from seclog.sources.folders import SharedPath
+from seclog.sources.load_tables import LandingTable
 from seclog.sources.tables import Table
-from tests.helpers import Interrupted, at, bag, events, frame, interrupted
+from tests.helpers import Interrupted, at, bag, events, frame, interrupted, run_sql, write_files
 from tests.odd_data import DAY
 
 
@@ -22,34 +26,79 @@ def hosts(rows):
     return "".join(sorted(row.host for row in rows.collect()))
 
 
-@pytest.mark.parametrize("named_loads", [100, 1])
-def test_a_load_that_commits_late_is_still_curated(spark, layers, monkeypatch, named_loads):
-    monkeypatch.setattr(curation, "_MAX_NAMED_LOADS", named_loads)
-    landed = load("x", 10, "a", "a")
-    curation.replace_curated(frame(spark, LANDING, landed), layers)
-    landed += load("y", 5, "b") + load("z", 10, "c") + load("x", 20, "d")
-    for _ in range(2):
-        assert hosts(curation.append_new_loads(frame(spark, LANDING, landed), layers)) == "aabcd"
+def land(layers, batch, rows):
+    layers.landing().append(frame(layers.spark, LANDING, rows), batch)
 
 
-@pytest.mark.parametrize("stop", [("_publish", 1), ("append", 2), ("_publish", 2)])
-def test_an_interrupted_append_doubles_nothing(spark, layers, stop):
-    landed = load("x", 10, "a", "b")
-    with interrupted(Table, *stop), pytest.raises(Interrupted):
-        curation.append_new_loads(frame(spark, LANDING, landed), layers)
-    landed += load("y", 20, "c")
-    assert hosts(curation.append_new_loads(frame(spark, LANDING, landed), layers)) == "abc"
-
-
-def test_nothing_is_appended_to_a_table_whose_replacement_was_cut_short(spark, layers):
-    landed = frame(spark, LANDING, load("x", 10, "a"))
-    curation.append_new_loads(landed, layers)
-    with interrupted(Table, "rewrite", 2), pytest.raises(Interrupted):
-        curation.replace_curated(landed, layers)
-    with pytest.raises(ReconciliationError):
-        curation.append_new_loads(landed, layers)
-    curation.replace_curated(landed, layers)
-    assert hosts(curation.append_new_loads(landed, layers)) == "a"
+def test_a_load_that_commits_late_is_still_curated(text_layers):
+    land(text_layers, "first", load("x", 10, "a", "a"))
+    curation.replace_curated(text_layers.landing().read(), text_layers)
+    land(text_layers, "second", load("y", 5, "b") + load("z", 10, "c") + load("x", 20, "d"))
+    for _ in range(2):
+        assert hosts(curation.append_new_loads(text_layers)) == "aabcd"
+
+
+# A batch moves its journal entry, its rows, its ledger entries, and its journal entry again.
+@pytest.mark.parametrize("move", range(1, 5))
+def test_an_interrupted_append_doubles_nothing(text_layers, move):
+    land(text_layers, "first", load("x", 10, "a", "b"))
+    with interrupted(SharedPath, "move_to", move), pytest.raises(Interrupted):
+        curation.append_new_loads(text_layers)
+    land(text_layers, "second", load("y", 20, "c"))
+    assert hosts(curation.append_new_loads(text_layers)) == "abc"
+
+
+@pytest.mark.parametrize("move", range(1, 7))
+def test_a_replacement_that_was_cut_short_leaves_a_complete_table(text_layers, move):
+    land(text_layers, "first", load("x", 10, "a"))
+    curation.append_new_loads(text_layers)
+    land(text_layers, "second", load("y", 20, "b"))
+    with interrupted(SharedPath, "move_to", move), pytest.raises(Interrupted):
+        curation.replace_curated(text_layers.landing().read(), text_layers)
+    assert hosts(text_layers.events().read()) == ("a" if move == 1 else "ab")
+    assert hosts(curation.append_new_loads(text_layers)) == "ab"
+
+
+@pytest.mark.parametrize("move", [1, 2, 3, 5])
+def test_compaction_keeps_the_rows_and_the_ledger_despite_a_stop(text_layers, tmp_path, move):
+    land(text_layers, "first", load("x", 10, "a", "b"))
+    land(text_layers, "second", load("y", 20, "c"))
+    table = text_layers.landing()
+    rows, loads = bag(table.read()), bag(table.loads())
+    with interrupted(SharedPath, "move_to", move), pytest.raises(Interrupted):
+        compact(table)
+    assert bag(table.read()) == rows
+    compact(table)
+    (merged,) = table.read().inputFiles()
+    compact(table)
+    refresh(write_files(tmp_path, {"x": "1", "y": "2"}), table)
+    assert (bag(table.read()), bag(table.loads())) == (rows, loads)
+    assert table.read().inputFiles() == [merged]
+    assert hosts(curation.append_new_loads(text_layers)) == "abc"
+
+
+def test_compaction_leaves_large_files_alone(spark, tmp_path):
+    table = LandingTable(spark, str(tmp_path), LANDING)
+    table.append(frame(spark, LANDING, load("x", 0, *range(5000))).coalesce(1), "large")
+    (large,) = data_files(table).collect()
+    for name in "abc":
+        table.append(frame(spark, LANDING, load(name, 0, name)), name)
+    compact(table, target_bytes=large.size_bytes)
+    files = data_files(table).collect()
+    assert len(files) == 2 and large in files and table.read().count() == 5003
+
+
+def test_the_compacted_table_holds_exactly_the_landed_rows(spark, data_dir):
+    compacted = compact_landing(spark, data_dir).toArrow()
+    assert bag(compacted.select(LANDING.names)) == bag(run_sql(data_dir, "FROM landed_events"))
+    hours = run_sql(data_dir, "SELECT DISTINCT date_trunc('hour', ingest_ts) FROM landed_events")
+    for before, after, small in bag(compacted.drop(LANDING.names)):
+        assert before >= len(hours) and after == small == 1
+
+
+def test_a_table_that_was_written_without_a_ledger_gets_one(spark, tmp_path):
+    Table(spark, str(tmp_path), LANDING).append(frame(spark, LANDING, load("x", 0, "a", "b")), "old")
+    assert LandingTable(spark, str(tmp_path), LANDING).loads().collect() == [("x", at(0), 2)]
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3))))

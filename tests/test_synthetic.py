@@ -6,10 +6,11 @@ from datetime import timezone
 import pytest
 from pyspark.sql import functions as F
 
-from seclog.plans import ingest
 from seclog.schemas import SOURCE_EVENTS
+from seclog.session import settings
+from seclog.sources.datasets import read_table
 from seclog.sources.synthetic import CHOICES, generate_events, generate_like
-from tests.helpers import START, bag, run_sql, settings
+from tests.helpers import START, bag, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,8 @@ def test_columns_are_independent(generated):
 
 
 def test_lookalike_events_follow_the_hourly_volume(spark, data_dir):
-    hours = ingest.generate_events(spark, data_dir).select(F.floor(F.col("time_epoch") / 3600))
+    lookalikes = generate_like(read_table(spark, data_dir, "event_history"))
+    hours = lookalikes.select(F.floor(F.col("time_epoch") / 3600))
     expected = "SELECT floor(epoch(event_ts) / 3600)::BIGINT FROM event_history"
     assert bag(hours) == bag(run_sql(data_dir, expected))
 

@@ -1,15 +1,17 @@
 """Tables apply each batch exactly once, wherever a writer stops; layers own only their tables."""
 
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from seclog.schemas import DATE, NUMBER, schema_of
+from seclog.schemas import DATE, EVENTS, NUMBER, schema_of
+from seclog.sources import locks
 from seclog.sources.folders import SharedPath, materialize, scratch_scope
 from seclog.sources.layers import Layers
 from seclog.sources.tables import Table
-from tests.helpers import Interrupted, events, frame, interrupted
+from tests.helpers import Interrupted, at, events, frame, interrupted, write_files
 
 SCHEMA = schema_of(n=NUMBER, day=DATE)
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -68,6 +70,44 @@ def test_a_writer_deletes_only_its_own_files(spark, tmp_path, day_column):
     assert sorted(n.as_py() for column in on_disk for n in column) == [1, 2, 3, 20]
 
 
+@pytest.mark.parametrize("move", range(1, 5))
+def test_a_reader_never_sees_half_an_overwrite(spark, tmp_path, move):
+    def attached():
+        return Table(spark, str(tmp_path), SCHEMA)
+
+    attached().append(frame(spark, SCHEMA, ROWS), "earlier")
+    with interrupted(SharedPath, "move_to", move), pytest.raises(Interrupted):
+        attached().overwrite(frame(spark, SCHEMA, ROWS[:1]))
+    assert content(attached()) == (ROWS if move == 1 else ROWS[:1])
+
+
+def test_a_writer_waits_for_another_application_until_its_lease_ends(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(locks, "LEASE_SECONDS", 2)
+    began = time.time()
+    write_files(tmp_path, {"journal/writer": "another application"})
+    with table.writing():
+        assert time.time() - began > 1.9
+        time.sleep(2)
+        assert (table.path / "journal/writer").age_seconds() < 1.5
+    assert not (tmp_path / "journal/writer").exists()
+
+
+def test_only_the_tables_own_files_can_be_replaced(spark, table):
+    for path in ("file:/elsewhere/data/a.parquet", f"{table.data}/../../a.parquet"):
+        with pytest.raises(ValueError):
+            table.replace_files([path], frame(spark, SCHEMA, ROWS), "first")
+
+
+def test_a_question_about_one_day_reads_one_folder(spark, layers):
+    times = [at(0), at(86_400), None]
+    layers.events().append(events(spark, *({"event_ts": time} for time in times)), "first")
+    one_day = layers.events().read({at(0).date()})
+    assert one_day.columns == EVENTS.names and len(one_day.inputFiles()) == 1
+    by_sql = spark.sql(f"FROM {layers.curated}.events |> WHERE event_date = '{at(0).date()}'")
+    assert [row.event_ts for row in by_sql.collect()] == times[:1]
+    assert len(by_sql.inputFiles()) == 1
+
+
 @pytest.mark.parametrize("batch", ["", "../up", "_hidden", "a/b"])
 def test_a_batch_name_cannot_leave_the_journal(spark, table, batch):
     with pytest.raises(ValueError):
