@@ -1,10 +1,12 @@
 """Follow accounts over time: sessions, break-ins, new addresses and unusual days."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclog.functions.events import event_date, has, is_accepted, is_refused, is_suspicious
-from seclog.functions.times import HOUR, SECOND, date_of, from_micros, to_micros
+from seclog.functions.events import event_date, has, is_accepted, is_suspicious
+from seclog.functions.times import HOUR, SECOND, date_of, floor_to, from_micros, to_micros
 from seclog.operators.joins import lookup
 from seclog.operators.ranking import number_rows, sum_before
 from seclog.operators.timelines import chain_slots, in_blocks, slot_of, sum_until
@@ -42,7 +44,11 @@ def sessions(events: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
 
 
 def successes_after_guessing(
-    events: DataFrame, within_seconds: int = 600, min_failures: int = 5, action: str = "sign_in"
+    events: DataFrame,
+    within_seconds: int = 600,
+    min_failures: int = 5,
+    action: str = "sign_in",
+    failure_statuses: Sequence[int] = (401,),
 ) -> DataFrame:
     """Attempts that succeeded after at least ``min_failures`` recent failures on the account.
 
@@ -51,14 +57,15 @@ def successes_after_guessing(
     start of a streak of its failures until one span after the streak's end.
     """
     span, time = within_seconds * SECOND, F.col("time")
-    is_attempt = (F.col("action") == action) & (is_accepted() | is_refused())
+    is_failure = F.col("http_status").isin(*failure_statuses)
+    is_attempt = (F.col("action") == action) & (is_accepted() | is_failure)
     attempts = materialize(
         events.where(is_attempt & has("user_name", "event_ts"))
         .groupBy("user_name", to_micros("event_ts").alias("time"), "src_ip", "http_status")
         .count()
     )
     successes = attempts.where(is_accepted()).select("user_name", "time", "src_ip")
-    failures = attempts.where(is_refused())
+    failures = attempts.where(is_failure)
 
     streak = Window.partitionBy("user_name", "block", "src_ip").orderBy("time")
     opens = has("src_ip") & F.coalesce(time - F.lag(time).over(streak) > span, F.lit(True))
@@ -96,6 +103,31 @@ def successes_after_guessing(
     )
 
 
+def changes_after_failures(
+    failures: DataFrame, changes: DataFrame, within_seconds: int = 900
+) -> DataFrame:
+    """The distinct pairs of a change and an earlier failure of its account; batches or streams.
+
+    Both sides meet by account and block of time, so a busy account spreads over its blocks.
+    """
+    span = within_seconds * SECOND
+
+    def sightings(events: DataFrame, name: str) -> DataFrame:
+        seen = to_micros("event_ts").alias(name), F.col("src_ip").alias(f"{name}_ip")
+        return events.where(has("user_name", "event_ts")).select("user_name", *seen).distinct()
+
+    earlier = in_blocks(sightings(failures, "failure"), "failure", span, span).drop("is_own")
+    later = sightings(changes, "change").withColumn("block", floor_to("change", span))
+    is_soon_after = (F.col("change") - F.col("failure")).between(1, span)
+    return lookup(earlier, later, ["user_name", "block"], "inner", is_soon_after).select(
+        "user_name",
+        from_micros("failure").alias("failure_ts"),
+        "failure_ip",
+        from_micros("change").alias("change_ts"),
+        "change_ip",
+    )
+
+
 def new_addresses(events: DataFrame, established_after_hours: int = 168) -> DataFrame:
     """The first successful request of an established account from each address that is new to it.
 

@@ -12,9 +12,10 @@ from seclog.functions.events import (
     is_accepted,
     is_refused,
     is_sign_in,
+    is_throttled,
     request_path,
 )
-from seclog.functions.times import SECOND, from_micros, to_micros
+from seclog.functions.times import MINUTE, SECOND, floor_to, from_micros, to_micros
 from seclog.operators.kmeans import fit_centers, nearest_center
 from seclog.operators.profiles import profile
 from seclog.operators.ranking import commonest
@@ -59,6 +60,25 @@ def peak_rates(events: DataFrame, span_seconds: int = 60) -> DataFrame:
     )
 
 
+def rate_alerts(events: DataFrame, min_events: int = 20, minutes: int = 5) -> DataFrame:
+    """The windows, sliding by the minute, in which an address has ``min_events``; batch or stream."""
+    minute, length = floor_to(to_micros("event_ts"), MINUTE), minutes * MINUTE
+    starts = F.sequence(minute - length + MINUTE, minute, F.lit(MINUTE))
+    windows = (
+        events.where(has("src_ip", "event_ts"))
+        .withColumn("start", F.explode(starts))
+        .groupBy("src_ip", "start")
+        .agg(F.count("*").alias("events"), F.count_if(is_throttled()).alias("throttled"))
+    )
+    return windows.where(F.col("events") >= min_events).select(
+        "src_ip",
+        from_micros("start").alias("window_start"),
+        from_micros(F.col("start") + length).alias("window_end"),
+        "events",
+        "throttled",
+    )
+
+
 def password_sprays(events: DataFrame, min_users: int = 10) -> DataFrame:
     """The hours in which one address failed to sign in to at least ``min_users`` accounts."""
     attempts = events.where(

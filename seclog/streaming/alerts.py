@@ -1,137 +1,98 @@
 """Live detection over curated events, exact however late or often an event arrives.
 
 Each job is a class that owns its tables under ``path``: ``start`` feeds it a stream, and ``read``
-returns what it has stored so far.
+returns what it has stored so far. A batch costs what it holds: it looks up only its own keys, in
+Spark's state store or in the few files that hold them.
 """
 
-from datetime import date
+from collections.abc import Iterator
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seclog.functions.events import event_date, has, is_suspicious, is_throttled
 from seclog.functions.text import digest
-from seclog.functions.times import DAY, MINUTE, SECOND, date_of, floor_to, from_micros, to_micros
+from seclog.functions.times import DAY, SECOND, date_of, from_micros, to_micros
+from seclog.operators.accounts import changes_after_failures
+from seclog.operators.addresses import rate_alerts
 from seclog.operators.joins import lookup
-from seclog.operators.merging import upsert
-from seclog.operators.timelines import chain_slots, in_blocks, slot_of
-from seclog.schemas import BYTES, DATE, DATED_EVENTS, EVENTS, NUMBER, TEXT, TIME, schema_of
+from seclog.operators.merging import files_of, located_rows, upsert
+from seclog.operators.timelines import chain_slots, slot_of
+from seclog.schemas import DATE, DATED_EVENTS, EVENTS, NUMBER, TEXT, TIME, schema_of
 from seclog.sources.folders import materialize
 from seclog.sources.tables import Table
-from seclog.streaming.runner import start
-
-
-def _is_near(days: set[date], first: date, last: date, reach: int) -> bool:
-    """Whether a time on one of the days can lie within ``reach`` of ``first`` to ``last``."""
-    margin = ceil(reach / DAY)
-    return any(max(first - day, day - last).days <= margin for day in days)
-
-
-def _read_near(table: Table, rows: DataFrame, reach: int) -> DataFrame:
-    """The days of the table that lie within ``reach`` of the rows."""
-    days = table.days_of(rows)
-    return table.read({day for day in table.days() if _is_near(days, day, day, reach)})
+from seclog.streaming.runner import append_to, start
 
 
 class FirstOccurrences:
-    """Pass each event on once, although senders deliver some again.
-
-    Copies have the same time, so a batch reads only the stored digests of its own days.
-    """
+    """Pass each event on once, although senders deliver some again. The state is their digests."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.passed = Table(spark, path, schema_of(*DATED_EVENTS, digest=BYTES), "event_date")
+        self.passed = Table(spark, path, DATED_EVENTS, "event_date")
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append the events of the stream that have not been passed on before."""
-        dated = events.select(*EVENTS.names, event_date())
-        return start(dated, self._add, self.passed.path, interval)
+        spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in EVENTS.names)))
+        marked = events.select(*EVENTS.names, event_date(), digest(spelled).alias("digest"))
+        thinned = marked.mapInArrow(_drop_nearby_copies, marked.schema)
+        return append_to(self.passed, thinned.dropDuplicates(["digest"]), interval)
 
     def read(self) -> DataFrame:
         """Every distinct event so far."""
         return self.passed.read().select(EVENTS.names)
 
-    def _add(self, events: DataFrame, batch: str) -> None:
-        if self.passed.has_batch(batch):
-            return
-        spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in EVENTS.names)))
-        arrived = materialize(events.distinct().withColumn("digest", digest(spelled)))
-        stored = self.passed.read(self.passed.days_of(arrived))
-        self.passed.append(lookup(arrived, stored, ["digest"], "left_anti"), batch)
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a flood of copies before the shuffle, which streaming deduplication does not do."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
 
 
 class RateAlerts:
     """Alert on addresses with at least ``min_events`` in a window that slides minute by minute.
 
-    Counts are stored per address and minute. A batch recomputes the windows of only those addresses
-    and hours that it touches. Counts never fall, so an alert is corrected but never withdrawn.
+    The state is a count per address and window. Counts never fall, so an alert is corrected but
+    never withdrawn, and a batch that changes no alert touches no file.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_events: int = 20, minutes: int = 5):
         self.min_events, self.minutes = min_events, minutes
-        counts = {"events": NUMBER, "throttled": NUMBER, "event_date": DATE}
-        per_minute = schema_of(src_ip=TEXT, minute=NUMBER, **counts)
-        per_window = schema_of(src_ip=TEXT, window_start=TIME, window_end=TIME, **counts)
-        self.counts = Table(spark, f"{path}/minutes", per_minute, "event_date")
-        self.alerts = Table(spark, f"{path}/alerts", per_window, "event_date")
+        times = {"window_start": TIME, "window_end": TIME}
+        schema = schema_of(src_ip=TEXT, **times, events=NUMBER, throttled=NUMBER, event_date=DATE)
+        self.alerts = Table(spark, f"{path}/alerts", schema, "event_date", cluster_column="src_ip")
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the alerts current with the stream."""
-        minute = floor_to(to_micros("event_ts"), MINUTE).alias("minute")
-        timed = events.where(has("src_ip", "event_ts"))
-        calls = timed.select("src_ip", minute, event_date(), "http_status")
-        return start(calls, self._add, self.alerts.path, interval)
+
+        def store(changes: DataFrame, batch: str) -> None:
+            upsert(self.alerts, changes, ["src_ip", "window_start"], batch)
+
+        alerts = rate_alerts(events, self.min_events, self.minutes)
+        dated = alerts.withColumn("event_date", date_of("window_start"))
+        return start(dated, store, self.alerts.path, interval)
 
     def read(self) -> DataFrame:
         """One alert per address and window."""
         return self.alerts.read().drop("event_date")
 
-    def _add(self, calls: DataFrame, batch: str) -> None:
-        arrived = materialize(
-            calls.groupBy("src_ip", "minute", "event_date").agg(
-                F.count("*").alias("events"), F.count_if(is_throttled()).alias("throttled")
-            )
-        )
-        self.counts.append(arrived, batch)
-
-        # A window belongs to the block of its last minute.
-        reach, length = (self.minutes - 1) * MINUTE, 12 * self.minutes * MINUTE
-        stored = _read_near(self.counts, arrived, length + reach)
-        block = ["src_ip", "block"]
-        touched = in_blocks(arrived, "minute", reach, length).select(block).distinct()
-        nearby = lookup(in_blocks(stored, "minute", reach, length), touched, block, "left_semi")
-        starts = F.sequence(F.col("minute") - reach, "minute", F.lit(MINUTE))
-        windows = (
-            nearby.withColumn("start", F.explode(starts))
-            .where(floor_to(F.col("start") + reach, length) == F.col("block"))
-            .groupBy("src_ip", "start")
-            .agg(F.sum("events").alias("events"), F.sum("throttled").alias("throttled"))
-        )
-        alerts = windows.where(F.col("events") >= self.min_events).withColumns(
-            {
-                "window_start": from_micros("start"),
-                "window_end": from_micros(F.col("start") + self.minutes * MINUTE),
-                "event_date": date_of(from_micros("start")),
-            }
-        )
-        upsert(self.alerts, alerts, ["src_ip", "window_start"], batch)
-
 
 class AttackBursts:
     """Group each address's suspicious responses into bursts, so that one attack is one alert.
 
     A new event is a burst of its own, and bursts within ``max_gap_seconds`` of each other fuse; so
-    a late event extends or joins earlier ones. Bursts are stored by the day on which they end, and
-    a batch rewrites only the days whose bursts it can reach.
+    a late event extends or joins earlier ones. Bursts are stored by the day on which they end, in
+    order of address, and a batch rewrites only the files with a burst that it can reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap_seconds: int = 300):
         self.max_gap = max_gap_seconds * SECOND
         times = {"burst_start": TIME, "burst_end": TIME}
         schema = schema_of(src_ip=TEXT, **times, events=NUMBER, throttled=NUMBER, end_date=DATE)
-        self.bursts = Table(spark, path, schema, "end_date")
+        self.bursts = Table(spark, path, schema, "end_date", cluster_column="src_ip")
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the bursts current with the stream."""
@@ -150,87 +111,61 @@ class AttackBursts:
         return self.bursts.read().drop("end_date")
 
     def _add(self, singles: DataFrame, batch: str) -> None:
-        days = self.bursts.days_of(singles)
-        if self.bursts.has_batch(batch) or not days:
+        if self.bursts.has_batch(batch):
             return
-        reachable = self._reachable_from(days)
+        reach = F.min("burst_start").alias("earliest"), F.max("burst_end").alias("latest")
+        active = materialize(singles.groupBy("src_ip").agg(*reach))
+        if not (first_day := active.agg(date_of(F.min("earliest"))).first()[0]):
+            return
+        margin = ceil(self.max_gap / DAY)
+        days = {day for day in self.bursts.days() if (first_day - day).days <= margin}
+        is_in_reach = (to_micros("earliest") - to_micros("burst_end") <= self.max_gap) & (
+            to_micros("burst_start") - to_micros("latest") <= self.max_gap
+        )
+
+        def meet(bursts: DataFrame, how: str) -> DataFrame:
+            return lookup(bursts, active, ["src_ip"], how, is_in_reach)
+
+        files = files_of(meet(located_rows(self.bursts, days, active), "left_semi"))
+        stored = self.bursts.read_files(files)
+        fused = self._fuse(meet(stored, "left_semi").unionByName(singles))
+        self.bursts.replace_files(files, meet(stored, "left_anti").unionByName(fused), batch)
+
+    def _fuse(self, bursts: DataFrame) -> DataFrame:
         first, last = to_micros("burst_start"), to_micros("burst_end")
         counts = F.sum("events").alias("events"), F.sum("throttled").alias("throttled")
-        slots = (
-            self.bursts.read(reachable)
-            .unionByName(singles)
-            .groupBy("src_ip", slot_of(first, self.max_gap))
-            .agg(F.min(first).alias("first"), F.max(last).alias("last"), *counts)
+        slots = bursts.groupBy("src_ip", slot_of(first, self.max_gap)).agg(
+            F.min(first).alias("first"), F.max(last).alias("last"), *counts
         )
-        fused = (
+        return (
             chain_slots(slots, ["src_ip"], self.max_gap)
             .groupBy("src_ip", from_micros("run_start").alias("burst_start"))
             .agg(from_micros(F.max("last")).alias("burst_end"), *counts)
             .withColumn("end_date", date_of("burst_end"))
         )
-        self.bursts.rewrite(fused, batch, reachable)
-
-    def _reachable_from(self, days: set[date]) -> set[date]:
-        """The stored days with a burst, however long, that an event on one of the days may join."""
-        later = {end for end in self.bursts.days() if _is_near(days, date.min, end, self.max_gap)}
-        spans = self.bursts.read(later).groupBy("end_date").agg(date_of(F.min("burst_start")))
-        return {end for end, first in spans.collect() if _is_near(days, first, end, self.max_gap)}
 
 
 class RoleChangeAlerts:
     """Pair each role change with the account's failed sign-ins of the ``within_seconds`` before.
 
-    The distinct events of both feeds are stored. A batch joins only pairs with a new side, within
-    one account and block of time, so each alert is found once, whichever side comes first.
+    The state is the distinct events of both feeds, by account and block of time, so each alert is
+    found once, whichever side comes first.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 900):
-        self.span = within_seconds * SECOND
-        sighting = schema_of(feed=TEXT, user_name=TEXT, time=NUMBER, src_ip=TEXT, event_date=DATE)
+        self.within_seconds = within_seconds
         alert = schema_of(
             user_name=TEXT, failure_ts=TIME, failure_ip=TEXT, change_ts=TIME, change_ip=TEXT
         )
-        self.seen = Table(spark, f"{path}/seen", sighting, "event_date")
         self.alerts = Table(spark, f"{path}/alerts", alert)
 
     def start(
         self, failures: DataFrame, changes: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Append the alerts that the two streams of events give."""
-
-        def sightings(events: DataFrame, feed: str) -> DataFrame:
-            time = to_micros("event_ts").alias("time")
-            known = events.where(has("user_name", "event_ts")).withColumn("feed", F.lit(feed))
-            return known.select("feed", "user_name", time, "src_ip", event_date())
-
-        both = sightings(failures, "failure").union(sightings(changes, "change"))
-        return start(both, self._add, self.alerts.path, interval)
+        pairs = changes_after_failures(failures, changes, self.within_seconds)
+        return append_to(self.alerts, pairs, interval)
 
     def read(self) -> DataFrame:
         """Every alert so far."""
         return self.alerts.read()
-
-    def _add(self, sightings: DataFrame, batch: str) -> None:
-        if self.seen.has_batch(batch):
-            return
-        old = _read_near(self.seen, sightings, self.span)
-        new = materialize(lookup(sightings.distinct(), old, sightings.columns, "left_anti"))
-        # Alerts go first: once the sightings are stored, a retry could not tell which were new.
-        self.alerts.append(self._pairs(old.union(new), new).union(self._pairs(new, old)), batch)
-        self.seen.append(new, batch)
-
-    def _pairs(self, failures: DataFrame, changes: DataFrame) -> DataFrame:
-        def side(rows: DataFrame, feed: str) -> DataFrame:
-            names = {"time": feed, "src_ip": f"{feed}_ip"}
-            return rows.where(F.col("feed") == feed).withColumnsRenamed(names)
-
-        earlier = in_blocks(side(failures, "failure"), "failure", self.span, self.span)
-        later = side(changes, "change").withColumn("block", floor_to("change", self.span))
-        is_soon_after = (F.col("change") - F.col("failure")).between(1, self.span)
-        return lookup(earlier, later, ["user_name", "block"], "inner", is_soon_after).select(
-            "user_name",
-            from_micros("failure").alias("failure_ts"),
-            "failure_ip",
-            from_micros("change").alias("change_ts"),
-            "change_ip",
-        )

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seclog import flow
 from seclog.functions.events import is_refused, is_role_change, is_sign_in
 from seclog.operators.landing import refresh
 from seclog.plans import sql
 from seclog.schemas import EVENTS
+from seclog.session import settings
 from seclog.sources.datasets import read_table
 from seclog.sources.folders import SharedPath
 from seclog.sources.tables import Table
@@ -106,6 +108,42 @@ def test_state_per_address_is_kept_on_disk(spark, tmp_path, feed):
     feed.deliver([{"src_ip": "a"}])
     query = feed.run(lambda stream: reports.keep_top_talkers(stream, leaders))
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def refusals(count):
+    """Failed sign-ins from as many addresses and accounts, all on one day."""
+    refusal = {"action": "sign_in", "http_status": 401}
+    return [
+        {**refusal, "event_ts": at(600 + 20 * n), "src_ip": f"{n:04}", "user_name": f"user{n}"}
+        for n in range(count)
+    ]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_drop_resent", "stream_rate_alerts", "stream_failure_then_role_change"]
+)
+def test_one_event_after_a_full_day_touches_only_its_own_keys(spark, tmp_path, feed, name):
+    start, _ = make_job(name, spark, None, str(tmp_path / "job"))
+    feed.deliver(refusals(4000))
+    feed.run(start)
+    for file in tmp_path.glob("job/**/data/**/*.parquet"):
+        file.write_text("deliberately ruined, so that any read of it fails")
+    feed.deliver(refusals(4001)[-1:])
+    for state in feed.run(start).lastProgress.stateOperators:
+        assert state.numRowsUpdated <= 5
+
+
+def test_one_event_after_a_full_day_rewrites_one_file_of_bursts(spark, tmp_path, feed):
+    job = alerts.AttackBursts(spark, str(tmp_path / "job"))
+    feed.deliver(refusals(4000))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        feed.run(job.start)
+    before = set(job.read().inputFiles())
+    feed.deliver(refusals(1))
+    feed.run(job.start)
+    assert len(before) > 4 and len(before - set(job.read().inputFiles())) == 1
+    assert bag(job.read().select("events")) == {(1,): 3999, (2,): 1}
 
 
 def test_batches_without_state_run_adaptively_so_that_hot_keys_are_split(spark, tmp_path, feed):
@@ -180,8 +218,21 @@ def test_each_file_reaches_both_tables_once(layers, tmp_path, stop):
     write_files(tmp_path, {"written long ago.json": "{}"})
     os.utime(tmp_path / "written long ago.json", (0, 0))
     run()
-    for table in (layers.landing(), layers.traced_events()):
-        assert list(bag(table.read().select("filename", "row_number")).values()) == [1] * 7
+    for rows in (layers.landing().read(), layers.events().traced()):
+        assert list(bag(rows.select("filename", "row_number")).values()) == [1] * 7
+
+
+def test_a_refresh_beside_a_running_load_lands_each_position_once(layers, tmp_path):
+    query = flow.watch(str(tmp_path), layers, interval="50 milliseconds")
+    for name in ("a.json", "b.json", "c.json"):
+        write_files(tmp_path, {".draft": "1\n1"})
+        (tmp_path / ".draft").rename(tmp_path / name)
+        refresh(str(tmp_path), layers.landing())
+        assert layers.landing().loads().where(f"filename = '{name}'").count() == 1
+    query.processAllAvailable()
+    query.stop()
+    for rows in (layers.landing().read(), layers.events().traced()):
+        assert list(bag(rows.select("filename", "row_number")).values()) == [1] * 6
 
 
 def test_the_standing_load_skips_what_a_refresh_has_landed(layers, tmp_path):
