@@ -17,24 +17,28 @@ CONTEXT = (
 )
 
 
-def render(template: str, **values: Column) -> Column:
-    """Fill each ``{name}`` from ``values`` or the column of that name; null if a part is null."""
+def render(template: str, missing: str | None = None, **values: Column) -> Column:
+    """Fill each ``{name}`` from ``values`` or the column of that name.
+
+    A null part is spelled as ``missing``, and without that makes the whole text null.
+    """
     parts = []
     for literal, name, _, _ in Formatter().parse(template):
         parts.append(F.lit(literal))
         if name:
-            parts.append(values.get(name, F.col(name)).cast("string"))
+            part = values.get(name, F.col(name)).cast("string")
+            parts.append(part if missing is None else F.coalesce(part, F.lit(missing)))
     return F.concat(*parts)
 
 
-def log_line() -> Column:
+def log_line(missing: str | None = None) -> Column:
     """The event as one line of a log."""
-    return render(LOG_LINE, event_ts=format_millis("event_ts"))
+    return render(LOG_LINE, missing, event_ts=format_millis("event_ts"))
 
 
-def context() -> Column:
+def context(missing: str | None = None) -> Column:
     """The message followed by the fields that help to judge it."""
-    return render(CONTEXT)
+    return render(CONTEXT, missing)
 
 
 def event_date() -> Column:

@@ -1,7 +1,8 @@
-"""Models to plug into the inference operators: the site's language model, and two for dry runs."""
+"""Models to plug into the inference operators: the site's language model, and some for dry runs."""
 
 import pkgutil
 import re
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -31,3 +32,13 @@ def smallest_words(texts: list[str]) -> str:
     """
     found = set(re.findall(r"[A-Za-z0-9]+", " ".join(texts)))
     return " ".join(sorted(word for word in found if 4 <= len(word) <= 40)[:10])
+
+
+def line_checksum(texts: list[str]) -> str:
+    """A dry-run summariser that counts and checksums log lines, so a lost or doubled one shows."""
+    lines = check = 0
+    for text in texts:
+        is_line = text.startswith("[")
+        own = (1, zlib.crc32(text.encode())) if is_line else [*map(int, re.findall(r"\d+", text))]
+        lines, check = lines + own[0], (check + own[1]) % 2**32
+    return f"{lines} lines, check {check}"

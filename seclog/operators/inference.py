@@ -5,15 +5,16 @@ and its answers are written to a table, so later actions on the result do not ca
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclog.errors import ModelError
-from seclog.functions.events import has
+from seclog.functions.events import context, event_date, has, log_line
 from seclog.operators.joins import lookup, salted_lookup
+from seclog.schemas import THREAT_LABELS
 from seclog.sources.folders import materialize
 
 # (texts, labels) -> one answer per text
@@ -30,21 +31,29 @@ def classify_with_model(
     labels: Sequence[str],
     model: LabelModel,
     batch_size: int = 1024,
+    attempts: int = 1,
 ) -> DataFrame:
-    """Add the model's choice as ``top_label``: ``rejected`` if it is not one of ``labels``.
+    """Add the model's choice as ``top_label``: ``rejected`` if no attempt gives one of ``labels``.
 
     Null texts never reach the model and get a null label.
     """
     labels = list(labels)
 
+    def ask(texts: list[str], attempts_left: int) -> list[str]:
+        if not texts or not attempts_left:
+            return [REJECTED] * len(texts)
+        answers = list(model(list(texts), list(labels)))
+        if len(answers) != len(texts):
+            raise ModelError(f"{len(answers)} answers for {len(texts)} texts")
+        unsettled = [text for text, given in zip(texts, answers) if given not in labels]
+        retried = iter(ask(unsettled, attempts_left - 1))
+        return [given if given in labels else next(retried) for given in answers]
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 texts = batch.slice(start, batch_size)
-                answers = list(model(texts.column(0).to_pylist(), list(labels)))
-                if len(answers) != len(texts):
-                    raise ModelError(f"{len(answers)} answers for {len(texts)} texts")
-                checked = [given if given in labels else REJECTED for given in answers]
+                checked = ask(texts.column(0).to_pylist(), attempts)
                 yield texts.append_column("top_label", pa.array(checked, pa.string()))
 
     rows = rows.withColumn("_text", text)
@@ -60,16 +69,25 @@ def summarize_with_model(
     by: Sequence[str] = (),
     max_chars: int = 20_000,
     calls_per_task: int = 32,
+    keep_repeats: bool = False,
 ) -> DataFrame:
     """One ``summary`` per group, or of all rows, beside the number of non-null ``messages``.
 
     A call holds texts of one group: at most ``max_chars`` characters, or a single longer text.
-    Nothing is cut. A group's distinct texts are hashed into buckets worth about ``calls_per_task``
-    calls, each bucket is condensed to one text, and this repeats until one bucket is left.
+    Nothing is cut. A group's texts are hashed into buckets worth about ``calls_per_task`` calls,
+    each bucket is condensed to one text, and this repeats until one bucket is left. The model sees
+    equal texts once, or with ``keep_repeats`` as often as they occur.
     """
     by = list(by)
     rows = rows.select(*by, text.alias("text"))
-    level = materialize(rows.where(has("text")).distinct().withColumn("is_final", F.lit(False)))
+
+    def drawn(texts: DataFrame) -> DataFrame:
+        """Add the ``draw`` that decides a text's bucket. It is stored, so a retry repeats it."""
+        if keep_repeats:
+            return materialize(texts.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+        return materialize(texts.withColumn("draw", F.xxhash64("text")).distinct())
+
+    level = drawn(rows.where(has("text")).withColumn("is_final", F.lit(False)))
     schema = level.schema
 
     def condense_bucket(bucket: pa.Table) -> pa.Table:
@@ -88,17 +106,47 @@ def summarize_with_model(
             else level.withColumn("buckets", F.lit(level.agg(count).first()[0]))
         )
         bucketed = sized.withColumns(
-            {"bucket": F.pmod(F.xxhash64("text"), "buckets"), "is_final": F.col("buckets") == 1}
+            {"bucket": F.pmod("draw", "buckets"), "is_final": F.col("buckets") == 1}
         )
         answers = materialize(bucketed.groupBy(*by, "bucket").applyInArrow(condense_bucket, schema))
         finished.append(answers.where("is_final"))
-        level = answers.where(~F.col("is_final")).distinct()
+        level = drawn(answers.where(~F.col("is_final")))
 
     summaries = reduce(DataFrame.union, finished).select(*by, F.col("text").alias("summary"))
     counts = rows.groupBy(by).agg(F.count("text").alias("messages"))
     return lookup(counts, summaries, by) if by else counts.withColumn("summary", summaries.scalar())
 
 
+def brief(
+    events: DataFrame,
+    classifier: LabelModel,
+    summariser: SummaryModel,
+    labels: Sequence[str] = THREAT_LABELS,
+    max_chars: int = 20_000,
+) -> DataFrame:
+    """A ``summary`` of the log ``lines`` for each ``day``, for each ``label`` and for ``all``.
+
+    The classifier judges whole contexts and gets a second attempt. Every line, repeats included, is
+    summarised once, with its day and label; the three scopes combine those summaries. Events without
+    a log line are left out.
+    """
+    lines = events.select(event_date(), log_line().alias("line"), context().alias("context"))
+    lines = lines.where(has("line"))
+    labelled = classify_with_model(lines, F.col("context"), labels, classifier, attempts=2)
+    summarize = partial(summarize_with_model, model=summariser, max_chars=max_chars, keep_repeats=True)
+    cells = materialize(summarize(labelled, F.col("line"), by=["event_date", "top_label"]))
+
+    scope, keys = F.col("scope"), ["scope", "event_date", "label"]
+    scoped = cells.withColumn("scope", F.explode(F.lit(["day", "label", "all"]))).withColumns(
+        {
+            "event_date": F.when(scope == "day", F.col("event_date")),
+            "label": F.when(scope == "label", F.col("top_label")),
+        }
+    )
+    counts = scoped.groupBy(keys).agg(F.sum("messages").alias("lines"))
+    return lookup(counts, summarize(scoped, F.col("summary"), by=keys), keys).drop("messages")
+
+
 def _condense(texts: list[str], model: SummaryModel, max_chars: int) -> str:
     answers = [model(call) for call in _pack(texts, max_chars)]
     while len(answers) > 1:

@@ -8,15 +8,16 @@ import re
 from collections.abc import Mapping
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclog.functions.events import is_suspicious, render
+from seclog.errors import ModelError
+from seclog.functions.events import context, is_suspicious, log_line, render
 from seclog.functions.text import digit_free_pattern, searchable
 from seclog.functions.times import hour_of
 from seclog.models import LanguageModel
 from seclog.operators.classification import classify
-from seclog.operators.inference import classify_with_model, summarize_with_model
+from seclog.operators.inference import REJECTED, classify_with_model, summarize_with_model
 from seclog.operators.joins import lookup
 from seclog.operators.learning import predict, train_classifier
 from seclog.operators.profiles import profile
@@ -36,9 +37,12 @@ LABEL_MEANINGS = {
 }
 
 _NARRATIVE_PROMPT = (
-    "These are notes on security logs; <*> stands for values that vary. In one short paragraph, "
-    "tell the next shift what happened and what needs attention. Use only the notes.\n\n"
+    "These are lines of security logs, or accounts of such lines. In one short paragraph, tell "
+    "the next shift what happened and what needs attention. Use only what is given.\n\n"
 )
+_REMINDER = "Your answer must be exactly one of the labels below, and nothing else.\n"
+# How a model is shown a field that an event lacks, so that the rest of the event still reaches it.
+_MISSING = "-"
 # A sentence is left out if its fact is null.
 _FACT_SENTENCES = (
     "{events} events were logged, of which {suspicious} were refused, forbidden or throttled.",
@@ -50,32 +54,33 @@ _FACT_SENTENCES = (
     'Their commonest message was "{top_warning}".',
 )
 _SCOPE = ["scope", "sourcetype"]
+_JUDGED = ["event", "http_status", "uri", "sourcetype", "action", "severity"]
 
 
 def narrate(events: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     """What happened, in prose: one row for scope ``all`` and one for each ``sourcetype``.
 
-    Spark reduces the events to key facts and to one note per message pattern and status, and the
-    model condenses all of these. Without a model the key facts are the narrative.
+    The model reads every log line, whole and as often as it occurs, to tell of its sourcetype, and
+    then tells of ``all`` from those accounts. Without a model the narrative states key facts.
     """
-    events = events.withColumn("pattern", digit_free_pattern("event"))
-    facts = _key_facts(events)
     if model is None:
+        facts = _key_facts(events.withColumn("pattern", digit_free_pattern("event")))
         return facts.withColumn("method", F.lit("key_facts"))
 
-    facts = materialize(facts)
-    counted = events.groupBy("sourcetype", "pattern", "http_status").count()
-    patterns = _in_both_scopes(counted).groupBy(*_SCOPE, "pattern", "http_status")
-    note = F.format_string("%d times, status %s: %s", F.sum("count"), "http_status", "pattern")
-    notes = patterns.agg(note.alias("narrative")).unionByName(facts, allowMissingColumns=True)
-    stories = summarize_with_model(
-        notes,
-        F.col("narrative"),
-        lambda texts: model([_NARRATIVE_PROMPT + "\n".join(texts)])[0],
-        _SCOPE,
-    )
-    return lookup(facts, stories, _SCOPE).select(
-        *_SCOPE, "events", F.col("summary").alias("narrative"), F.lit("model").alias("method")
+    def tell(texts: list[str]) -> str:
+        return model([_NARRATIVE_PROMPT + "\n".join(texts)])[0]
+
+    parts = summarize_with_model(events, log_line(_MISSING), tell, ["sourcetype"], keep_repeats=True)
+    parts = materialize(parts).withColumn("scope", F.lit("sourcetype"))
+    together = parts.withColumn("scope", F.lit("all"))
+    whole = summarize_with_model(together, F.col("summary"), tell, ["scope"], keep_repeats=True)
+    totals = together.groupBy("scope").agg(F.sum("messages").alias("messages"))
+    overall = lookup(totals, whole.drop("messages"), ["scope"])
+    return parts.unionByName(overall, allowMissingColumns=True).select(
+        *_SCOPE,
+        F.col("messages").alias("events"),
+        F.col("summary").alias("narrative"),
+        F.lit("model").alias("method"),
     )
 
 
@@ -105,11 +110,13 @@ def label_by_meaning(
 ) -> DataFrame:
     """Add a ``top_label`` to every event, given only a sentence on what each label means.
 
-    The model sees each distinct message pattern and context once. Without a model, the events whose
-    message shares word stems with a meaning teach a classifier, which then labels all the events.
+    The model sees each distinct context once, whole and unmasked. After a stray answer it is asked
+    again with a reminder; after a second, the label is null and the ``method`` is ``no_answer``.
+    Without a model, the events whose message shares words with a meaning teach a classifier, which
+    then labels all the events.
     """
     if model is None:
-        cases = events.groupBy(_gist()).count()
+        cases = events.groupBy(*_JUDGED).count()
         labelled = predict(events, train_classifier(_label_clear_cases(cases, meanings), "count"))
         labelled = labelled.drop("confidence").withColumnRenamed("predicted", "top_label")
         return labelled.withColumn("method", F.lit("self_training"))
@@ -117,33 +124,37 @@ def label_by_meaning(
     menu = "".join(f"{label}: {meaning}\n" for label, meaning in meanings.items())
     question = f"Which label fits the log event? Answer with the label alone.\n{menu}\nEvent: "
 
-    def choose(texts: list[str], _labels: list[str]) -> list[str]:
-        answers = model([question + text for text in texts])
+    def ask(texts: list[str], preface: str) -> list[str]:
+        answers = model([preface + question + text for text in texts]) if texts else []
+        if len(answers) != len(texts):
+            raise ModelError(f"{len(answers)} completions for {len(texts)} prompts")
         return [answer.strip(" \n.'\"`").lower() for answer in answers]
 
-    text = F.to_json(F.struct(_gist()))
-    labelled = classify_with_model(events, text, list(meanings), choose)
-    return labelled.withColumn("method", F.lit("model"))
-
-
-def _gist() -> list[Column]:
-    """The columns that a label depends on, without the identifiers that make events unique."""
-    return [
-        digit_free_pattern("event").alias("event"),
-        F.regexp_replace("uri", "[0-9]+", "0").alias("uri"),
-        *map(F.col, ("http_status", "sourcetype", "action", "severity")),
-    ]
+    def choose(texts: list[str], labels: list[str]) -> list[str]:
+        answers = dict(zip(texts, ask(texts, "")))
+        unsettled = [text for text in texts if answers[text] not in labels]
+        answers |= zip(unsettled, ask(unsettled, _REMINDER))
+        return [answers[text] for text in texts]
+
+    labelled = classify_with_model(events, context(_MISSING), list(meanings), choose)
+    is_answered = F.col("top_label") != REJECTED
+    return labelled.withColumns(
+        {
+            "top_label": F.when(is_answered, F.col("top_label")),
+            "method": F.when(is_answered, "model").otherwise("no_answer"),
+        }
+    )
 
 
 def _label_clear_cases(events: DataFrame, meanings: Mapping[str, str]) -> DataFrame:
-    """Label by stems shared with a meaning; a success that shares none gets the first label."""
+    """Label by words shared with a meaning; a success that shares none gets the first label."""
     filler = set(StopWordsRemover.loadDefaultStopWords("english"))
-    stems = {
-        (label, f" {word[:6]}", 1)
+    telling = {
+        (label, f" {word}", 1)
         for label, meaning in meanings.items()
         for word in set(re.findall(r"\w+", meaning.lower())) - filler
     }
-    phrases = events.sparkSession.createDataFrame(sorted(stems), THREAT_PHRASES)
+    phrases = events.sparkSession.createDataFrame(sorted(telling), THREAT_PHRASES)
     guessed = classify(events, searchable("event"), list(meanings), phrases)
     is_clear = (F.col("score") > 0) | F.col("http_status").between(200, 399)
     return guessed.withColumn("label", F.when(is_clear, F.col("top_label")))

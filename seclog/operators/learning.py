@@ -2,11 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seclog.errors import ModelError
 from seclog.functions.events import has
 from seclog.functions.times import HOUR, to_micros
 from seclog.sources.folders import materialize
@@ -44,21 +45,23 @@ def split_by_review_time(reviews: DataFrame, test_hours: int = 168) -> tuple[Dat
 
 
 def train_classifier(
-    labelled: DataFrame, weight: str | None = None, max_terms: int = 1 << 16
+    labelled: DataFrame, weight: str | None = None, features: int = 1 << 15, max_passes: int = 500
 ) -> PipelineModel | None:
     """Fit a logistic regression to the events that have a ``label``; None if there are none.
 
     A row stands for ``weight`` events, or for one. Events with equal features and label become a
-    single row, so the optimiser's passes run over far fewer rows than were labelled.
+    single row, so the optimiser's passes run over far fewer rows than were labelled. Every term is
+    hashed to one of ``features`` weights, so none is dropped. A fit that has not converged after
+    ``max_passes`` is an error.
     """
-    features = SQLTransformer(statement=_FEATURES)
-    terms = features.transform(labelled.where(has("label")))
+    extractor = SQLTransformer(statement=_FEATURES)
+    terms = extractor.transform(labelled.where(has("label")))
     events = F.sum(weight) if weight else F.count("*")
     examples = materialize(terms.groupBy("_terms", "label").agg(events.alias("count")))
     if examples.isEmpty():
         return None
     labels = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc")
-    counter = CountVectorizer(inputCol="_terms", outputCol="_x", binary=True, vocabSize=max_terms)
+    counter = HashingTF(inputCol="_terms", outputCol="_x", binary=True, numFeatures=features)
     regression = LogisticRegression(
         featuresCol="_x",
         labelCol="_class",
@@ -69,11 +72,14 @@ def train_classifier(
         family="multinomial",
         regParam=0.001,
         standardization=False,
-        maxIter=30,
+        maxIter=max_passes,
+        tol=1e-4,
     )
     indexer, *stages = Pipeline(stages=[labels, counter, regression]).fit(examples).stages
+    if stages[-1].summary.totalIterations >= max_passes:
+        raise ModelError(f"the classifier did not converge in {max_passes} passes")
     names = IndexToString(inputCol="_choice", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([features, *stages, names])
+    return PipelineModel([extractor, *stages, names])
 
 
 def predict(events: DataFrame, model: PipelineModel | None) -> DataFrame:

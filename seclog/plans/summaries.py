@@ -7,6 +7,8 @@ from seclog import models
 from seclog.functions.events import context, log_line
 from seclog.operators import inference, language, messages, templates
 from seclog.sources.datasets import read_table
+from seclog.sources.folders import output_folder
+from seclog.sources.tables import Table
 
 SAVED_SEARCHES = ("wrong passphrase", "root key", "ungültig", "upstream -answered")
 
@@ -44,6 +46,15 @@ def incident_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.narrate(events, models.configured_language_model(spark))
 
 
+def model_incident_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a briefing per day, per threat label and overall, here by the dry-run models."""
+    events = read_table(spark, data_dir, "event_history", spread=True)
+    briefing = inference.brief(events, models.label_by_length, models.line_checksum)
+    table = Table(spark, output_folder(spark, "briefing"), briefing.schema)
+    table.overwrite(briefing)
+    return table.read()
+
+
 def new_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the message patterns, and flag those that first appeared on the latest day."""
     return messages.pattern_catalogue(read_table(spark, data_dir, "event_history", spread=True))

@@ -1,10 +1,13 @@
 """The phrase classifier, the trained one and zero-shot labelling."""
 
 from collections import Counter, defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
+from seclog.errors import ModelError
 from seclog.functions.events import context
 from seclog.operators import learning
 from seclog.operators.classification import MAX_INLINE_PHRASES, classify, classify_events
@@ -94,6 +97,22 @@ def test_training_on_next_to_nothing(spark, known):
     assert 0.5 <= row.confidence <= 1 if known else row.confidence is None
 
 
+def test_no_term_is_dropped_from_a_large_vocabulary(spark):
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 70_000)]
+    filler = [" ".join(words[start::700]) for start in range(700)]
+    reviews = [{"event": text, "label": label} for text in filler for label in THREAT_LABELS[:2]]
+    telling = {"harmless": "benign", "guessing": "credential_attack"}
+    reviews += [{"event": word, "label": label} for word, label in telling.items()] * 30
+    model = learning.train_classifier(frame(spark, ANALYST_LABELS, reviews))
+    predicted = learning.predict(events(spark, *({"event": word} for word in telling)), model)
+    assert {row.event: row.predicted for row in predicted.collect()} == telling
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_dir):
+    with pytest.raises(ModelError, match="converge"):
+        learning.train_classifier(read_table(spark, sample_dir, "analyst_labels"), max_passes=2)
+
+
 def test_scored_history_agrees_with_settled_reviews(spark, sample_dir):
     votes = defaultdict(list)
     for row in stored_rows(sample_dir, "analyst_labels"):

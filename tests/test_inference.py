@@ -3,7 +3,9 @@
 import json
 import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date
+from zlib import crc32
 
 import pytest
 from pyspark.errors import PythonException
@@ -12,8 +14,12 @@ from pyspark.sql import functions as F
 from seclog import models
 from seclog.operators.inference import classify_with_model, summarize_with_model
 from seclog.operators.language import label_by_meaning, narrate
-from seclog.plans.summaries import incident_narrative
-from tests.helpers import at, bag, events, settings, stored_rows
+from seclog.plans import sql
+from seclog.plans.labels import zero_shot_threat_labels
+from seclog.plans.summaries import incident_narrative, model_incident_briefing, render_event_texts
+from seclog.schemas import THREAT_LABELS
+from seclog.session import settings
+from tests.helpers import at, bag, events, run_sql, stored_rows
 
 
 def recording(model, folder):
@@ -117,4 +123,58 @@ def test_a_model_chooses_labels_from_their_meanings(night):
         return [" Credential_Attack." if "DENIED" in prompt else "no idea" for prompt in prompts]
 
     labelled = label_by_meaning(night, choose).select("top_label", "method")
-    assert bag(labelled) == {("credential_attack", "model"): 3, ("rejected", "model"): 1}
+    assert bag(labelled) == {("credential_attack", "model"): 3, (None, "no_answer"): 1}
+
+
+def test_the_ready_made_queries_show_the_model_everything(spark, odd_dir, tmp_path, monkeypatch):
+    def needs_a_reminder(prompts):
+        return ["benign" if "must be exactly" in prompt else "hm" for prompt in prompts]
+
+    model = recording(needs_a_reminder, tmp_path)
+    monkeypatch.setattr(models, "configured_language_model", lambda _: model)
+    labelled = zero_shot_threat_labels(spark, odd_dir).select("top_label", "method")
+    assert set(labelled.collect()) == {("benign", "model")}
+    assert {row.method for row in incident_narrative(spark, odd_dir).collect()} == {"model"}
+
+    prompts = sum(recorded_calls(tmp_path), [])
+    asked = Counter(prompt.partition("\nEvent: ")[2] for prompt in prompts)
+    told = "\n".join(prompt for prompt in prompts if "next shift" in prompt)
+    for line, context in set(render_event_texts(spark, odd_dir).collect()):
+        assert (line is None or line in told) and (context is None or asked[context] == 2)
+
+
+def test_a_second_attempt_asks_only_about_stray_answers(spark, tmp_path):
+    def sure_when_alone(texts, _labels):
+        return ["b" if len(texts) == 1 else text for text in texts]
+
+    model, rows = recording(sure_when_alone, tmp_path), messages(spark, ["a", "x"])
+    labelled = classify_with_model(rows, F.col("event"), ["a", "b"], model, attempts=2)
+    assert bag(labelled) == {("a", "a"): 1, ("x", "b"): 1}
+    assert sorted(sum(recorded_calls(tmp_path), [])) == ["a", "x", "x"]
+
+
+def test_repeats_reach_the_model_and_spread_over_calls(spark):
+    summary = summarize_with_model(
+        messages(spark, ["[x]"] * 3000),
+        F.col("event"),
+        models.line_checksum,
+        max_chars=100,
+        calls_per_task=2,
+        keep_repeats=True,
+    )
+    assert summary.collect() == [(3000, f"3000 lines, check {3000 * crc32(b'[x]') % 2**32}")]
+
+
+def test_the_briefing_covers_each_line_once_in_every_scope(spark, data_dir):
+    checks = defaultdict(list)
+    for row in run_sql(data_dir, sql.statements()["render_event_texts"]).to_pylist():
+        if line := row["log_line"]:
+            size = row["context"] and len(row["context"].encode())
+            label = size and [*THREAT_LABELS, "rejected"][size % 8]
+            day = date.fromisoformat(line[1:11])
+            for group in (("day", day, None), ("label", None, label), ("all", None, None)):
+                checks[group].append(crc32(line.encode()))
+    assert bag(model_incident_briefing(spark, data_dir)) == {
+        (*group, len(found), f"{len(found)} lines, check {sum(found) % 2**32}"): 1
+        for group, found in checks.items()
+    }
