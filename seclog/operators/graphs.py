@@ -5,12 +5,9 @@ lets the search survive lost executors. Neighbours are aggregated, never gathere
 node with millions of links is no special case.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,15 +58,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def nearest_seeds(links: DataFrame, seeds: DataFrame, max_tail_links: int = 500_000) -> DataFrame:
+def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, seed, hops)`` for all that can be reached from the ``node`` rows of ``seeds``.
 
     Breadth-first from all seeds at once; of several equally near seeds the smallest wins. A node's
     neighbours lie at most one level back, so a step consults only the last two levels.
 
     A few steps cover nearly all of a graph, and thin chains take the rest. So the links to visited
-    nodes are dropped from time to time, and in a long search the unreachable ones too. Once
-    ``max_tail_links`` or fewer are left, one task walks them to the end.
+    nodes are dropped from time to time, and in a long search the unreachable ones too, which leaves
+    the later steps only those chains to scan.
     """
     neighbours = _neighbours(materialize(links))
     starts = materialize(seeds.select("node", F.col("node").alias("seed"), F.lit(0).alias("hops")))
@@ -83,10 +80,6 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame, max_tail_links: int = 500_
             neighbours = materialize(lookup(neighbours, visited, ["neighbour"], "left_anti"))
             if len(settled) == _PRUNING_OF_UNREACHABLE:
                 neighbours = materialize(_connected_to(frontier, neighbours))
-            if neighbours.count() <= max_tail_links:
-                tail = lookup(neighbours, frontier, ["node"]).repartition(1)
-                levels.append(tail.mapInArrow(_walk_tail, frontier.schema))
-                break
         offers = lookup(neighbours, frontier, ["node"], "inner")
         nearest = offers.groupBy(F.col("neighbour").alias("node")).agg(
             F.min("seed").alias("seed"), (F.min("hops") + 1).alias("hops")
@@ -101,23 +94,3 @@ def _connected_to(frontier: DataFrame, neighbours: DataFrame) -> DataFrame:
     entered = components.join(frontier, "node").select("component").distinct()
     reachable = lookup(components, entered, ["component"], "left_semi")
     return lookup(neighbours, reachable, ["node"], "left_semi")
-
-
-def _walk_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish the search over links to unvisited nodes; those from the frontier carry a seed."""
-    onward, frontier, reached = defaultdict(list), {}, {}
-    for batch in batches:
-        for link in batch.to_pylist():
-            onward[link["node"]].append(link["neighbour"])
-            if link["seed"] is not None:
-                frontier[link["node"]] = link["seed"], link["hops"]
-    # Nodes enter the queue in order of hops and then of seed, so the first offer is the best.
-    queue = deque(sorted(frontier.items(), key=lambda entry: entry[1]))
-    while queue:
-        node, (seed, hops) = queue.popleft()
-        for neighbour in onward[node]:
-            if neighbour not in reached:
-                reached[neighbour] = {"node": neighbour, "seed": seed, "hops": hops + 1}
-                queue.append((neighbour, (seed, hops + 1)))
-    schema = pa.schema({"node": pa.string(), "seed": pa.string(), "hops": pa.int32()})
-    yield pa.RecordBatch.from_pylist(list(reached.values()), schema)

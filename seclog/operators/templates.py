@@ -17,13 +17,15 @@ from itertools import combinations, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclog.functions.evaluation import constant
+from seclog.functions.evaluation import constant, once
 from seclog.functions.text import WILDCARD, digest, words
 from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize
 
 # Words per key, and the longest message that may use so many and still have under 500 keys.
 _KEY_SIZES = {6: 12, 5: 14, 4: 18, 3: 26, 2: 62}
+# Words per key, and the most positions of a stripe, for messages too long for keys of three words.
+_STRIPE_KEY_SIZE, _MAX_STRIPE_WIDTH = 5, 11
 
 
 def mine_templates(events: DataFrame) -> DataFrame:
@@ -90,28 +92,67 @@ def _shared_tokens(groups: DataFrame) -> DataFrame:
 
 
 def _shared_keys(groups: DataFrame) -> DataFrame:
-    """``(id, key)`` for the keys that several groups have.
+    """``(id, key)`` for the keys that several groups have; groups that could be united share one.
+
+    Long messages have two kinds of key, each of which finds all partners. Rare words tell apart the
+    messages of a rich vocabulary, and stripes those of a poor one, so each length takes the kind
+    that leaves fewer pairs to compare.
+    """
+    keys = _rare_word_keys(groups).withColumn("kind", F.lit("rare words"))
+    keys = keys.union(_stripe_keys(groups).withColumn("kind", F.lit("stripes")))
+    holders = materialize(keys.groupBy("length", "kind", "key").count())
+    pairs = F.col("count") * (F.col("count") - 1.0)
+    costs = holders.groupBy("length", "kind").agg(F.sum(pairs).alias("pairs"))
+    cheapest = costs.groupBy("length").agg(F.min(F.struct("pairs", "kind"))["kind"].alias("kind"))
+    repeated = lookup(holders.where(F.col("count") > 1), cheapest, ["length", "kind"], "left_semi")
+    return lookup(keys.select("id", "key"), materialize(repeated.select("key")), ["key"], "left_semi")
+
+
+def _stripe_keys(groups: DataFrame) -> DataFrame:
+    """``(id, length, key)`` for every choice of five tokens within a stripe of a long message.
+
+    Positions are dealt round so few stripes that a majority of them has five in one stripe.
+    """
+    stripes = F.floor((_majority() - 1) / (_STRIPE_KEY_SIZE - 1))
+
+    def is_in_stripe(token: Column) -> Column:
+        return F.substring_index(token, ":", 1).cast("int") % stripes == F.col("stripe")
+
+    tokens = F.filter("shared", is_in_stripe)
+    table = [[*combinations(range(n), _STRIPE_KEY_SIZE)] for n in range(_MAX_STRIPE_WIDTH + 1)]
+    striped = (
+        groups.where(F.col("length") > _KEY_SIZES[3])
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), stripes - 1)))
+        .select("id", "length", once(tokens).alias("shared"))
+    )
+    return _keys(striped, constant(table, "array<array<array<int>>>")[F.size("shared")])
+
+
+def _rare_word_keys(groups: DataFrame) -> DataFrame:
+    """``(id, length, key)`` for every choice of a few words among a group's rarest.
 
     If two groups agree in a majority, the ``size`` rarest words that they agree in lie among the
     ``spare + size`` rarest of each, where ``spare`` is what a group has beyond a majority (prefix
-    filtering; Wang, Li and Feng, SIGMOD 2012). Every such choice of words is a key, so groups that
-    could be united share a key, and others seldom do.
+    filtering; Wang, Li and Feng, SIGMOD 2012).
     """
     allowed = (F.when(F.col("length") <= most, size) for size, most in _KEY_SIZES.items())
     size = F.least(_majority(), F.coalesce(*allowed, F.lit(1)))
     eligible = F.size("shared") - _majority() + size
     singles = F.transform("shared", lambda _, rank: F.array(F.array(rank)))
     by_last_rank = F.coalesce(F.get(_choice_table(), size - 2), singles)
-    choices = F.flatten(F.slice(by_last_rank, 1, eligible))
+    return _keys(groups, F.flatten(F.slice(by_last_rank, 1, eligible)))
+
+
+def _keys(groups: DataFrame, choices: Column) -> DataFrame:
+    """One key for each of the ``choices``, which lists ranks among a group's ``shared`` tokens."""
     hashes = F.transform("shared", lambda token: F.xxhash64("length", token))
     key = F.xxhash64(F.transform("ranks", lambda rank: F.get("hashes", rank))).alias("key")
-    keys = (
-        groups.select("id", hashes.alias("hashes"), choices.alias("choices"))
+    return (
+        groups.select("id", "length", hashes.alias("hashes"), choices.alias("choices"))
         .withColumn("ranks", F.explode_outer("choices"))
-        .select("id", key)
+        .where(F.col("ranks").isNotNull())
+        .select("id", "length", key)
     )
-    repeated = materialize(keys.groupBy("key").count().where(F.col("count") > 1))
-    return lookup(keys, repeated, ["key"], "left_semi")
 
 
 def _choice_table() -> Column:

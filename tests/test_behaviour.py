@@ -111,10 +111,9 @@ def test_components(spark, links):
     assert len(pairs) == len(set(smallest.values())) == len({row.component for row in found})
 
 
-@pytest.mark.parametrize("max_tail_links", [500_000, 50, -1], ids=["early", "late", "never"])
-def test_nearest_seeds(spark, links, max_tail_links):
+def test_nearest_seeds(spark, links):
     seeds = ["chain056", "chain000", "spoke7", "spoke3", "n1", "n2", "n3", "unlinked"]
     expected = relax(links, {seed: (0, seed) for seed in seeds}, lambda way: (way[0] + 1, way[1]))
     starts = frame(spark, schema_of(node=TEXT), [(seed,) for seed in seeds])
-    found = nearest_seeds(frame(spark, LINKS, links), starts, max_tail_links)
+    found = nearest_seeds(frame(spark, LINKS, links), starts)
     assert bag(found) == {(node, seed, hops): 1 for node, (hops, seed) in expected.items()}

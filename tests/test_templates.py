@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from seclog.operators import templates
 from seclog.operators.templates import mine_templates
 from seclog.plans.summaries import mine_message_templates
 from tests.helpers import events, stored_rows
@@ -65,6 +66,22 @@ def test_partners_that_agree_in_a_bare_majority_are_found_at_every_length(spark)
     assert_finished_grouping(result, messages)
 
 
+def test_long_messages_of_few_words_meet_few_others(spark, monkeypatch):
+    agreements, candidates = templates._agreements, []
+
+    def counting(groups, pairs):
+        candidates.append(pairs.count())
+        return agreements(groups, pairs)
+
+    monkeypatch.setattr(templates, "_agreements", counting)
+    chance = random.Random(2)
+    messages = [" ".join(chance.choices("abcdefghij", k=70)) for _ in range(500)]
+    messages += [messages[n][:72] + messages[n + 1][72:] for n in range(0, 20, 2)]
+    result = mine_templates(events(spark, *({"event": message} for message in messages)))
+    assert_finished_grouping(result, messages)
+    assert max(candidates) < 10 * len(messages)
+
+
 def test_templates_of_an_unknown_format(spark):
     messages = [f"disk {d} on {h} is nearly full" for d in "ab" for h in "xy"] + ["a\tlone  one"]
     result = mine_templates(events(spark, *({"event": message} for message in messages)))
