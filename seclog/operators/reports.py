@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from seclog.functions.events import event_date, event_hour, has, is_suspicious
 from seclog.functions.times import DAY, HOUR, floor_to, from_micros, to_micros
+from seclog.operators.joins import lookup
 from seclog.operators.ranking import number_rows, top_per_group
 from seclog.operators.timelines import in_blocks, sum_until
 from seclog.schemas import SUSPICIOUS_STATUSES
+from seclog.sources.folders import materialize
 
 
 def status_counts(events: DataFrame, statuses: Sequence[int] = SUSPICIOUS_STATUSES) -> DataFrame:
@@ -143,3 +145,43 @@ def status_spikes(
             is_spike.alias("is_spike"),
         )
     )
+
+
+def explain_spikes(
+    events: DataFrame,
+    fields: Sequence[str] = ("src_ip", "user_name", "host", "sourcetype"),
+    count: int = 3,
+    statuses: Sequence[int] = SUSPICIOUS_STATUSES,
+) -> DataFrame:
+    """For each of the ``status_spikes`` and each field, the ``count`` values that rose the most.
+
+    A rise is 24 times the hour's count less that of the 24 hours before, and ``share_of_rise``
+    compares it with the spike's own. A value's history is summed in blocks of time.
+    """
+    cnt, prior = F.col("cnt"), F.col("prior_24h")
+    flagged = status_spikes(events, statuses).where("is_spike")
+    spikes = materialize(flagged.select("hr", "http_status", (24 * cnt - prior).alias("whole_rise")))
+    day_up_to = F.sequence(to_micros("hr") - DAY, to_micros("hr"), F.lit(HOUR))
+    relevant = materialize(spikes.select("http_status", F.explode(day_up_to).alias("hour")).distinct())
+
+    hour, value = ["http_status", "hour"], ["field_name", "field_value"]
+    timed = events.where(is_suspicious(statuses) & has("event_ts")).select(
+        "http_status",
+        floor_to(to_micros("event_ts"), HOUR).alias("hour"),
+        *(F.col(field).cast("string") for field in fields),
+    )
+    mentions = lookup(timed, relevant, hour, "left_semi").unpivot(hour, list(fields), *value)
+    counts = mentions.groupBy(*hour, *value).agg(F.count("*").alias("cnt"))
+    timeline = Window.partitionBy("http_status", *value, "block").orderBy("hour")
+    day_before = sum_until("cnt", timeline, HOUR) - sum_until("cnt", timeline, DAY + HOUR)
+    rising = (
+        in_blocks(counts, "hour", DAY)
+        .withColumns({"prior_24h": day_before, "hr": from_micros("hour")})
+        .withColumn("rise", 24 * cnt - prior)
+        .where(F.col("is_own") & (F.col("rise") > 0))
+    )
+    spike = ["hr", "http_status"]
+    order = [F.desc("rise"), F.asc_nulls_last("field_value")]
+    top = top_per_group(lookup(rising, spikes, spike, "inner"), [*spike, "field_name"], order, count)
+    share = (F.col("rise") / F.col("whole_rise")).alias("share_of_rise")
+    return top.select(*spike, "field_name", "place", "field_value", cnt, prior, share)

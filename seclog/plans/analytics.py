@@ -43,6 +43,11 @@ def status_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_spikes(read_table(spark, data_dir, "event_history"))
 
 
+def explain_status_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the three addresses, accounts, hosts and sourcetypes that rose most in each spike."""
+    return reports.explain_spikes(read_table(spark, data_dir, "event_history"))
+
+
 def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct addresses and users of each day and of its trailing week."""
     return sketches.distinct_actors(read_table(spark, data_dir, "event_history"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seclog.operators import accounts, addresses, enrichment, incidents
+from seclog.operators import accounts, addresses, enrichment, incidents, triage
 from seclog.sources.datasets import read_table
+from seclog.sources.folders import output_folder
+from seclog.sources.tables import Table
 
 
 def source_ip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,9 @@ def guessing_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
 def mfa_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find second factors that were approved within ten minutes of three or more refusals."""
     events = read_table(spark, data_dir, "event_history")
-    return accounts.successes_after_guessing(events, min_failures=3, action="second_factor")
+    return accounts.successes_after_guessing(
+        events, min_failures=3, action="second_factor", failure_statuses=(401, 403)
+    )
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +100,9 @@ def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_from_noisy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen an investigation from the 20 worst addresses to all that is linked to them."""
     return incidents.pivot_from_noisiest(read_table(spark, data_dir, "event_history"))
+
+
+def alert_triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the alerts of seven detections, and rank each day's addresses and accounts by them."""
+    alerts = Table(spark, output_folder(spark, "alerts"), triage.ALERTS)
+    return triage.triage(read_table(spark, data_dir, "event_history"), alerts)

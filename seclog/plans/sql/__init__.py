@@ -1,7 +1,7 @@
 """The queries' results restated in DuckDB SQL, as an independent check of the Spark jobs.
 
 Each file is named after the query it restates, and reads the input tables by name. ``{{name}}``
-stands for the text of ``parts/name.sql``.
+stands for the text of ``parts/name.sql``, and ``{{query name}}`` for that of another query.
 """
 
 import re
@@ -19,7 +19,8 @@ def statements() -> dict[str, str]:
 
 
 def _expand(text: str) -> str:
-    parts = resources.files(__name__) / "parts"
-    return re.sub(
-        r"\{\{(\w+)\}\}", lambda use: _expand((parts / f"{use[1]}.sql").read_text("utf-8")), text
-    )
+    def included(use: re.Match) -> str:
+        folder = resources.files(__name__) if use[1] else resources.files(__name__) / "parts"
+        return _expand((folder / f"{use[2]}.sql").read_text("utf-8"))
+
+    return re.sub(r"\{\{(query )?(\w+)\}\}", included, text)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from seclog.functions import addresses, text, times, variants
 from seclog.functions.events import context, log_line
 from seclog.schemas import TEXT, TIME, schema_of
-from tests.helpers import at, events, frame, settings
+from seclog.session import settings
+from tests.helpers import at, events, frame
 from tests.odd_data import MALFORMED, ODD_DOCUMENTS, random_json
 
 
