@@ -8,8 +8,7 @@ accepts nulls in any column, repeated rows and empty tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclog.llm import decontamination, mixing, quality, substrings
-from seclog.llm.near_duplicates import JaccardJoin
+from seclog.llm import decontamination, mixing, near_duplicates, quality, substrings
 from seclog.llm.queries import SOURCE_MIX, read_table, spread
 from seclog.sources.folders import scratch_folder, scratch_scope
 
@@ -21,7 +20,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, once. Wordless texts stay, each alone."""
-    return JaccardJoin(docs).representatives()
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

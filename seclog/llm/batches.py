@@ -69,7 +69,7 @@ class Words:
 
 
 def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts, of ``size`` bytes and one more text at most, to bound a task's memory."""
+    """Runs of whole texts, of ``size`` bytes and one more text at most, which bounds memory."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [*run_starts(starts // size), len(texts)]
     return (texts[start:end] for start, end in zip(cuts, cuts[1:]))

@@ -47,7 +47,7 @@ class Carried:
     """Input columns on their way to the result, under names that cannot clash with working ones."""
 
     def __init__(self, names: Sequence[str], working: Sequence[str] = ()):
-        """``working`` names the inputs that the operator holds itself, which need no second copy."""
+        """``working`` names inputs that the operator holds itself, which need no second copy."""
         self._names = {
             name if name in working else f"carried_{index}": name
             for index, name in enumerate(names)

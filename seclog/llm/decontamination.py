@@ -1,7 +1,7 @@
 """Find benchmark passages in a corpus through a positional index, in DataFrame functions alone.
 
 Words are runs of ASCII letters and digits and of any non-ASCII characters, with A to Z in lower
-case. A window is a run of an item's words; a shorter item is one window, and a wordless one is none.
+case. A window is a run of an item's words; a shorter item is one window, a wordless one none.
 
 The posting lists of a window's rarest terms are shifted by the terms' offsets and intersected, so
 the long lists of common words are never shuffled. The few places that remain are compared with the
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seclog.functions.evaluation import once
 from seclog.llm.columns import Carried, let, lower_ascii, text_of, words_of
-from seclog.llm.steps import Step
+from seclog.llm.steps import outcome_of
 from seclog.operators.joins import lookup
 from seclog.sources.folders import materialize, scratch_folder
 
@@ -140,14 +140,15 @@ def _match(
     index: PositionalIndex | None,
     carried: Carried,
 ) -> DataFrame:
-    windows = materialize(_windows(benchmark, matching.window_words))
-    places = _candidate_places(index or PositionalIndex.build(docs), windows, matching)
-    described = lookup(places, windows, ["window_id"], "inner")
-    candidates = described.groupBy("doc").agg(
-        F.collect_list(F.struct("start", "anchor", "words", "item_ids")).alias("candidates")
-    )
+    def candidates() -> DataFrame:
+        windows = materialize(_windows(benchmark, matching.window_words))
+        places = _candidate_places(index or PositionalIndex.build(docs), windows, matching)
+        listed = F.collect_list(F.struct("start", "anchor", "words", "item_ids"))
+        described = lookup(places, windows, ["window_id"], "inner")
+        return described.groupBy("doc").agg(listed.alias("candidates"))
+
     rows = carried.take(docs, _document().alias("doc"), "text")
-    rows = lookup(rows, Step(candidates).rows, ["doc"])
+    rows = lookup(rows, outcome_of(docs.sparkSession, candidates), ["doc"])
 
     confirmed = let(_terms(text_of()), lambda words: _confirm(words, matching.slop))
     matches = F.coalesce(F.when(F.col("candidates").isNotNull(), confirmed), F.array())
@@ -194,7 +195,7 @@ def _probes(index: PositionalIndex, windows: DataFrame, count: int) -> DataFrame
 
 
 def _candidate_places(index: PositionalIndex, windows: DataFrame, matching: Matching) -> DataFrame:
-    """``(doc, window_id, start, anchor)`` where the lists of all probed terms agree on the start."""
+    """``(doc, window_id, start, anchor)`` where the lists of all probed terms agree."""
     lists = index.postings.join(_probes(index, windows, matching.probed_terms), "term").select(
         "doc",
         "window_id",
@@ -209,6 +210,7 @@ def _candidate_places(index: PositionalIndex, windows: DataFrame, matching: Matc
         lists.withColumn("agreeing", agreeing)
         .where((F.col("rank") == 0) & (F.col("agreeing") == matching.probed_terms))
         .select("doc", "window_id", "start", "anchor")
+        .distinct()
     )
 
 

@@ -43,7 +43,7 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
 
 
 def page_blocks(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
-    """One row per block of each ``html``. With an ``is_main`` label added, they can train a tree."""
+    """One row per block of each ``html``. With ``is_main`` added, they can train a tree."""
     carried = Carried(keep)
     blocks = carried.take(pages, F.posexplode(_blocks_of(text_of("html"))).alias("place", "block"))
     return carried.restore(blocks, "place", "block.*")

@@ -1,4 +1,4 @@
-"""Flatten a page into text blocks, each with the few facts that tell articles from their setting."""
+"""Flatten a page into text blocks, each with the facts that tell articles from their setting."""
 
 import re
 from collections import Counter
@@ -30,11 +30,11 @@ _IMPLIED_ENDS = {
 
 # Tags, roles and words of classes and ids by which pages commonly name their parts.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer form "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply share sharing side sidebar signup social sponsor "
-    "sponsored subscribe teaser toolbar topbar widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot "
+    "footer form header masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
+    "social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = set("article entry post story".split())
 _MAIN_NAMES = set("content main".split())

@@ -99,7 +99,9 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     return MaskedModel(word_classes, network, weights)
 
 
-def score_texts(docs: DataFrame, model: MaskedModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: MaskedModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Each ``text``'s ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
     A low perplexity means a text like the training corpus. A null or wordless text has no tokens,
@@ -206,7 +208,9 @@ def _count_words(texts: DataFrame, min_share: float) -> WordClasses:
     )
 
 
-def _train_epoch(texts: DataFrame, model: MaskedModel, training: Training, epoch: int) -> np.ndarray:
+def _train_epoch(
+    texts: DataFrame, model: MaskedModel, training: Training, epoch: int
+) -> np.ndarray:
     """The weights after AdaGrad in every task, averaged by the tasks' numbers of examples."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> np.ndarray:

@@ -5,8 +5,8 @@ weighted sample without replacement (Efraimidis and Spirakis, 2006): each docume
 exponential key, divided by its quality, and documents are taken in order of key until the running
 sum of their sizes reaches the budget. Documents are never cut.
 
-Keys are hashes, so a rerun or a retried task draws the same sample. Nothing per source is collected,
-and the running sum of a large source is spread over ranges of keys.
+Keys are hashes, so a rerun or a retried task draws the same sample. Nothing per source is
+collected, and the running sum of a large source is spread over ranges of keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -55,8 +55,8 @@ def plan_mix(
 
     ``quality`` weighs a row in the sample, and is raised to 0.01 if it is lower or null. By default
     it falls from 1 as a text's share of distinct words falls below one half. A null source is a
-    source. A null or empty text has size 0 and is not taken. Rows that agree in id, text and quality
-    draw the same key, and are taken or left together like one large document.
+    source. A null or empty text has size 0 and is not taken. Rows that agree in id, text and
+    quality draw the same key, and are taken or left together like one large document.
     """
     carried = Carried(keep)
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -65,7 +65,7 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFrame:
-    """The mixed corpus: each row as often as ``plan_mix`` takes it, numbered from 1 in ``epoch``."""
+    """The mixed corpus: each row as often as ``plan_mix`` takes it, with its ``epoch`` from 1."""
     carried = Carried(docs.columns)
     taken = _plan(docs, mix, quality, carried).where(F.col("copies") > 0)
     return carried.restore(taken, F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))

@@ -1,10 +1,13 @@
 """An exact Jaccard join of documents by their word shingles, and the groups that it links.
 
 A document's set is its distinct shingles, with A to Z in lower case. A text shorter than a shingle
-is one shingle. A null or wordless text has an empty set, and links with nothing.
+is one shingle. A null or wordless text has an empty set, and links with nothing. Rows that agree in
+``doc_id`` and ``text`` are one document; rows that share only an id are different documents, and a
+null id comes after all others.
 
-Equal sets are merged first. Size-banded tiles then bound the overlap of the others by their bitmaps
-(see ``tiles``), and the surviving pairs are settled by intersecting their sorted shingles.
+Equal sets are merged first. Size-banded tiles of ``block_size`` sets a side then bound the overlap
+of the others by their bitmaps (see ``tiles``), and the surviving pairs are settled by intersecting
+their sorted shingles.
 """
 
 from collections.abc import Sequence
@@ -18,45 +21,40 @@ from seclog.llm import tiles
 from seclog.llm.columns import DOCUMENT_KEY, Carried, document_key
 from seclog.llm.components import components_of, merge_components
 from seclog.llm.shingles import Similarity, shingle_sets
-from seclog.llm.steps import Step
+from seclog.llm.steps import Step, outcome_of
 from seclog.operators.joins import lookup
 
 BLOCK_SIZE = 512
 
 
-class JaccardJoin:
-    """The join of ``(doc_id, text)`` rows with themselves, in tiles of ``block_size`` sets a side.
+def find_groups(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_size: int = BLOCK_SIZE,
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Each row's ``n_shingles``, ``component_id`` and ``class_id``.
 
-    Rows that agree in id and text are one document. Rows that share only an id are different
-    documents, and a null id comes after all others.
+    ``component_id`` is the least id that links lead to, and ``class_id`` the least among documents
+    with the same set. The links inside a group are not all looked for, so a huge group stays cheap.
     """
+    members = outcome_of(docs.sparkSession, lambda: _membership(docs, similarity, block_size))
+    carried = Carried(keep)
+    rows = lookup(carried.take(docs, *document_key()), members, DOCUMENT_KEY)
+    return carried.restore(rows, "n_shingles", "component_id", "class_id")
 
-    def __init__(
-        self, docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
-    ):
-        self._docs = docs
-        self._similarity = similarity
-        self._block_size = block_size
-        self._described = Step(shingle_sets(docs, similarity)).rows
-        self._sets = Step(_distinct_sets(self._described)).rows
-
-    def groups(self, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """Each row's ``n_shingles``, ``class_id``, ``component_id`` and ``is_first``.
-
-        ``class_id`` is the least id among documents with the same set, and ``component_id`` the
-        least that links lead to. ``is_first`` marks the one document that stands for its component.
-        """
-        carried = Carried(keep)
-        rows = lookup(carried.take(self._docs, *document_key()), self._membership(), DOCUMENT_KEY)
-        return carried.restore(rows, "n_shingles", "component_id", "class_id", "is_first")
-
-    def links(self) -> DataFrame:
-        """``(class_a, class_b, overlap, similarity)`` for every link between different sets.
-
-        A group of near copies has links in the square of its size; ``groups`` does not list them.
-        """
-        pairs = tiles.possible_pairs(self._sets, self._similarity, self._block_size)
-        links = self._verify(pairs, self._sets)
+
+def find_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """``(class_a, class_b, overlap, similarity)`` for every link between different sets.
+
+    A group of near copies has links in the square of its size.
+    """
+
+    def search() -> DataFrame:
+        sets = _distinct_sets(Step(shingle_sets(docs, similarity)).rows)
+        links = _verify(tiles.possible_pairs(sets, similarity, block_size), sets, similarity)
         union = F.col("a.n_shingles") + F.col("b.n_shingles") - F.col("overlap")
         return links.select(
             F.least("a.first", "b.first")["doc_id"].alias("class_a"),
@@ -65,54 +63,44 @@ class JaccardJoin:
             (F.col("overlap") / union).alias("similarity"),
         )
 
-    def representatives(self) -> DataFrame:
-        """The input rows, one for each component: its first document, once even if repeated."""
-        carried = Carried(self._docs.columns, working=["text"])
-        firsts = self._membership().where("is_first").select(DOCUMENT_KEY)
-        rows = carried.take(self._docs, *document_key(), "text")
-        # Repeats may differ in their other columns, so these decide which of them stays.
-        repeats = Window.partitionBy("key").orderBy(F.struct(*carried.aliases).cast("string"))
-        key = F.struct(*DOCUMENT_KEY).alias("key")
-        single = rows.select("*", key).withColumn("copy", F.row_number().over(repeats))
-        kept = single.where(F.col("copy") == 1).join(firsts.select(key), "key", "left_semi")
-        return carried.restore(kept)
-
-    def _membership(self) -> DataFrame:
-        """Link the likeliest pairs first, and then search in full between what is still apart."""
-        sets = self._sets
-        for search in (tiles.likely_pairs, tiles.possible_pairs):
-            links = self._verify(search(sets, self._similarity, self._block_size), sets)
-            bridges = Step(links.select("a.component", "b.component").toDF("a", "b")).rows
-            if not bridges.isEmpty():
-                sets = merge_components(sets, components_of(bridges))
-
-        heads = sets.groupBy("component").agg(F.min("first").alias("head"))
-        classes = lookup(sets, heads, ["component"]).select("digest", "first", "head")
-        is_alone = F.col("n_unique").isNull()
-        alone = self._described.where(is_alone).withColumns({"first": _order(), "head": _order()})
-        linked = lookup(self._described.where(~is_alone), Step(classes).rows, ["digest"])
-        membership = alone.unionByName(linked).select(
-            *DOCUMENT_KEY,
-            "n_shingles",
-            F.col("head.doc_id").alias("component_id"),
-            F.col("first.doc_id").alias("class_id"),
-            (F.col("head") == _order()).alias("is_first"),
-        )
-        return Step(membership).rows
-
-    def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs that link, with their ``overlap``, and each end as a struct of its set."""
-        pairs = Step(pairs).rows
-        for end in ("a", "b"):
-            details = F.struct("first", "component", "n_shingles").alias("details")
-            named = sets.select(F.col("set_id").alias(end), details, "shared")
-            pairs = lookup(pairs, named, [end], "inner").drop(end)
-            pairs = pairs.withColumnsRenamed({"details": end, "shared": f"shared_{end}"})
-        overlap = F.arrow_udf(_overlaps, "long")("shared_a", "shared_b").alias("overlap")
-        sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-        return pairs.select("a", "b", overlap).where(
-            self._similarity.links(F.col("overlap"), *sizes)
-        )
+    return outcome_of(docs.sparkSession, search)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The input rows, one for each group: its first document, and that once even if repeated."""
+    members = outcome_of(docs.sparkSession, lambda: _membership(docs, similarity, block_size))
+    carried, key = Carried(docs.columns, working=["text"]), F.struct(*DOCUMENT_KEY).alias("key")
+    rows = carried.take(docs, *document_key(), "text").select("*", key)
+    # Repeats may differ in their other columns, so these decide which of them stays.
+    repeats = Window.partitionBy("key").orderBy(F.struct(*carried.aliases).cast("string"))
+    single = rows.withColumn("copy", F.row_number().over(repeats)).where(F.col("copy") == 1)
+    return carried.restore(single.join(members.where("is_first").select(key), "key", "left_semi"))
+
+
+def _membership(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Link the likeliest pairs first, and then search in full between what is still apart."""
+    described = Step(shingle_sets(docs, similarity)).rows
+    sets = _distinct_sets(described)
+    for search in (tiles.likely_pairs, tiles.possible_pairs):
+        links = _verify(search(sets, similarity, block_size), sets, similarity)
+        bridges = Step(links.select("a.component", "b.component").toDF("a", "b")).rows
+        if not bridges.isEmpty():
+            sets = merge_components(sets, components_of(bridges))
+
+    heads = sets.groupBy("component").agg(F.min("first").alias("head"))
+    classes = lookup(sets, heads, ["component"]).select("digest", "first", "head")
+    is_alone = F.col("n_unique").isNull()
+    alone = described.where(is_alone).withColumns({"first": _order(), "head": _order()})
+    linked = lookup(described.where(~is_alone), Step(classes).rows, ["digest"])
+    return alone.unionByName(linked).select(
+        *DOCUMENT_KEY,
+        "n_shingles",
+        F.col("head.doc_id").alias("component_id"),
+        F.col("first.doc_id").alias("class_id"),
+        (F.col("head") == _order()).alias("is_first"),
+    )
 
 
 def _order() -> Column:
@@ -121,17 +109,30 @@ def _order() -> Column:
 
 
 def _distinct_sets(described: DataFrame) -> DataFrame:
-    """One row for each set that may link, as a component of its own, with its ``first`` document."""
+    """Each set that may link, as a component of its own, with its ``first`` document."""
     details = [name for name in described.columns if name not in (*DOCUMENT_KEY, "digest")]
     sets = (
         described.where(F.col("n_unique").isNotNull())
         .groupBy("digest")
         .agg(F.min(_order()).alias("first"), *(F.any_value(name).alias(name) for name in details))
     )
-    numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
+    numbered = Step(sets.withColumn("set_id", F.monotonically_increasing_id())).rows
     return numbered.withColumn("component", F.col("set_id"))
 
 
+def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that link, with their ``overlap``, and each end as a struct of its set."""
+    pairs = Step(pairs).rows
+    for end in ("a", "b"):
+        details = F.struct("first", "component", "n_shingles").alias("details")
+        named = sets.select(F.col("set_id").alias(end), details, "shared")
+        pairs = lookup(pairs, named, [end], "inner").drop(end)
+        pairs = pairs.withColumnsRenamed({"details": end, "shared": f"shared_{end}"})
+    overlap = F.arrow_udf(_overlaps, "long")("shared_a", "shared_b").alias("overlap")
+    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    return pairs.select("a", "b", overlap).where(similarity.links(F.col("overlap"), *sizes))
+
+
 def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
     def overlap(packed_a: pa.BinaryScalar, packed_b: pa.BinaryScalar) -> int:
         a, b = (np.frombuffer(packed.as_py(), np.uint64) for packed in (packed_a, packed_b))

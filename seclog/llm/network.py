@@ -22,7 +22,7 @@ class WindowNetwork:
     hidden_size: int = 32
 
     def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights that predict about the overall share of each class, whatever the context."""
+        """Random weights that predict about the overall share of each class in any context."""
         size = sum(map(math.prod, self._shapes()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         self._layers(weights)[-1][:] = np.log(class_shares)
@@ -40,7 +40,9 @@ class WindowNetwork:
             result[part] = chosen - np.log(np.exp(logits, out=logits).sum(0))
         return result
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the examples' mean negative log-probability."""
         layers = embeddings, inner, _, outer, _ = self._layers(weights)
         inputs, hidden, logits = _forward(layers, contexts)

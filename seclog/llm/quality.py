@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from seclog.functions.evaluation import once
 from seclog.llm import sketches
-from seclog.llm.columns import WORD, Carried, let, text_of, words_of
-from seclog.operators.joins import lookup
+from seclog.llm.columns import DOCUMENT_KEY, WORD, Carried, document_key, let, text_of, words_of
+from seclog.operators.joins import lookup, without
 from seclog.sources.folders import materialize
 
 GROUP = ["lang", "source"]
@@ -70,25 +70,31 @@ class Rules:
 def judge_quality(
     docs: DataFrame, rules: Rules = Rules(), keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The ``COUNTS`` of each ``(text, lang, source)`` row, ``base_failed``, ``kept`` and ``outliers``.
+    """The ``COUNTS`` of each ``(text, lang, source)`` row, and the verdicts on it.
 
     ``base_failed`` marks a text that is too short or too repetitive for any group, as a null or
     empty one is. ``outliers`` names the signals beyond the group's limits. A row with neither is
     ``kept``. A null language or source is a group like any other, and repeated rows all count.
     """
     carried = Carried(keep)
-    return carried.restore(_judge(docs, rules, carried), *COUNTS, "base_failed", "kept", "outliers")
+    judged = _judge(carried.take(docs, *_group(), text_of().alias("text")), rules)
+    return carried.restore(judged, *COUNTS, "base_failed", "kept", "outliers")
 
 
 def filter_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    carried = Carried(docs.columns)
-    return carried.restore(_judge(docs, rules, carried).where("kept"))
+    """The rows that ``judge_quality`` keeps, unchanged. They also need a ``doc_id``."""
+    carried, keys = Carried(docs.columns), [*document_key(), *_group()]
+    judged = _judge(docs.select(*keys, text_of().alias("text")), rules)
+    rejected = materialize(judged.where(~F.col("kept")).select(*DOCUMENT_KEY, *GROUP))
+    return carried.restore(without(carried.take(docs, *keys), rejected, rejected.columns))
 
 
-def _judge(docs: DataFrame, rules: Rules, carried: Carried) -> DataFrame:
-    group = [F.col(name).cast("string") for name in GROUP]
-    measured = materialize(measure(carried.take(docs, *group, text_of().alias("text"))))
+def _group() -> list[Column]:
+    return [F.col(name).cast("string") for name in GROUP]
+
+
+def _judge(rows: DataFrame, rules: Rules) -> DataFrame:
+    measured = materialize(measure(rows))
     limits = materialize(thresholds(sketch_signals(measured, rules.signals), rules))
     is_short = F.col("n_words") < MIN_WORDS
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

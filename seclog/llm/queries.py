@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seclog.llm import decontamination, extraction, masked_model, mixing, quality, substrings, urls
 from seclog.llm.columns import text_of, words_of
 from seclog.llm.lexicon import learn_lexicon
-from seclog.llm.near_duplicates import JaccardJoin
+from seclog.llm.near_duplicates import find_groups
 from seclog.llm.token_counts import Vocabulary, count_tokens
 from seclog.llm.toxicity import score_toxicity
 from seclog.llm.urls import ALLOW, BLOCK, Rule
@@ -31,6 +31,8 @@ URL_POLICY = urls.Policy(
 TOXIC_SCORE = 0.7
 SOURCE_MIX = mixing.Mix(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
@@ -38,9 +40,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table with fewer splits than the cluster has cores over all of them."""
+    """Deal a table that is too small to be read in many splits over all the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, among those linked by 80% of their five-word shingles."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).groups().drop("is_first")
+    return find_groups(read_table(spark, data_dir, "documents"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     Only a document that may link with another has the remaining columns:
 
-    - ``n_unique`` counts the shingles that no other document has, and ``shared`` is the sorted rest.
+    - ``n_unique`` counts the shingles that no other document has; ``shared`` is the sorted rest.
     - ``bitmap`` has one bit flipped for each shared shingle. Its width is a power of two.
     - ``prefix`` lists the shared ones among its rarest shingles, rarest first. Linked sets always
       have one of these in common (Xiao, Wang, Lin and Yu, WWW 2008).

@@ -1,27 +1,40 @@
-"""Intermediate tables for jobs that shuffle a corpus several times."""
+"""Intermediate tables for jobs that shuffle a corpus several times.
 
-from pyspark.sql import DataFrame
+They lie in the cluster's shared folder, where they survive lost executors. The shuffle files behind
+one are freed as soon as it is written, so a job needs the disk of its largest step and not that of
+all steps together.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from seclog.session import settings
-from seclog.sources.folders import SharedPath, scratch_folder
+from seclog.sources.folders import SharedPath, scratch_folder, scratch_scope
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Step:
-    """``rows``, written to the cluster's shared folder, where they survive lost executors.
-
-    The shuffle files behind them are freed as soon as they are written, so a job needs the disk of
-    its largest step and not that of all steps together.
-    """
+    """A table of the given ``rows``."""
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        self._folder = SharedPath(spark, scratch_folder(spark, "step"))
-        with settings(spark, _FREE_SHUFFLES):
-            rows.write.mode("append").parquet(str(self._folder))
-        self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
+        self._folder = SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
+        self.rows = _write(rows, str(self._folder))
 
     def release(self) -> None:
         """Delete the table, once all that was computed from it is written too."""
         self._folder.remove()
+
+
+def outcome_of(spark: SparkSession, search: Callable[[], DataFrame]) -> DataFrame:
+    """A table of what ``search`` returns. All the tables that it made on the way are deleted."""
+    folder = scratch_folder(spark, "outcome")
+    with scratch_scope():
+        return _write(search(), folder)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -33,7 +33,7 @@ from seclog.llm.columns import (
     words_of,
 )
 from seclog.llm.exchange import COUNT, LEAST, Keys, with_totals
-from seclog.llm.steps import Step
+from seclog.llm.steps import Step, outcome_of
 from seclog.operators.joins import lookup
 
 WINDOW_WORDS = 20
@@ -124,7 +124,8 @@ def _clean(docs: DataFrame, window_words: int, seed_words: int, carried: Carried
         raise ValueError("a window needs at least one word")
     text, spans = F.col("text"), F.col("spans")
     rows = carried.take(docs, *document_key(), text.cast("string"))
-    return lookup(rows, _repeated_spans(docs, window_words, seed_words), DOCUMENT_KEY).withColumns(
+    found = outcome_of(docs.sparkSession, lambda: _repeated_spans(docs, window_words, seed_words))
+    return lookup(rows, found, DOCUMENT_KEY).withColumns(
         {
             "text": F.when(spans.isNull(), text).otherwise(_cut(text, spans)),
             "n_words": F.size(words_of(text_of())).cast("long"),
@@ -150,7 +151,7 @@ def _repeated_spans(docs: DataFrame, window_words: int, seed_words: int) -> Data
         return _merge_spans(shard, keys.context.where(is_repeat), window_words)
 
     schema = f"doc_id long, text_hash long, spans {_SPANS}"
-    return Step(with_totals(last.rows, "payload", LEAST, keys_of, spans_of, schema)).rows
+    return with_totals(last.rows, "payload", LEAST, keys_of, spans_of, schema)
 
 
 def _narrow(level: _Level, lengths: Iterable[int]) -> Iterator[_Level]:

@@ -60,7 +60,7 @@ class Vocabulary:
     @cached_property
     def endings(self) -> dict[str, float]:
         """The score of every ending of a piece, which is minus infinity unless it is a piece."""
-        mere_endings = {piece[cut:]: -math.inf for piece in self.scores for cut in range(len(piece))}
+        mere_endings = {piece[n:]: -math.inf for piece in self.scores for n in range(len(piece))}
         return mere_endings | {piece: _rounded(score) for piece, score in self.scores.items()}
 
     @cached_property
@@ -97,8 +97,8 @@ class PrefixTrie:
         """The totals of each text. A full trie starts afresh, which costs time but no accuracy."""
         if len(self) > _MAX_TRIE_NODES:
             self._clear()
-        filled = pc.if_else(pc.equal(texts, ""), None, pc.replace_substring(texts, _SPACE_MARK, " "))
-        lists = pc.split_pattern(filled, " ")
+        filled = pc.if_else(pc.equal(texts, ""), None, texts)
+        lists = pc.split_pattern(pc.replace_substring(filled, _SPACE_MARK, " "), " ")
         pretokens = Words(lists.flatten(), pc.list_parent_indices(lists).to_numpy(), len(texts))
         ends = [self._insert(_SPACE_MARK + text) for text in pretokens.vocabulary.to_numpy(False)]
         tokens = np.array([self._tokens[end] for end in ends], np.int64)

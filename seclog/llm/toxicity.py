@@ -16,7 +16,7 @@ from seclog.llm.batches import Words, offsets_of, per_text, struct_of
 from seclog.llm.columns import Carried, text_of
 from seclog.llm.lexicon import Lexicon, split_forms
 
-# Words that address the reader, and words that report speech, in English, German, French and Spanish.
+# Words that address the reader or report speech, in English, German, French and Spanish.
 ADDRESSING = tuple("you your you're yours yourself u ur du dich dir tu toi vous tú eres".split())
 REPORTING = tuple(
     "said says wrote called calls calling quoted word term insult sagte nannte wort "

@@ -1,9 +1,9 @@
-"""Filter pages by explicit rules and by the reputation of their hosts, in DataFrame functions alone.
+"""Filter pages by explicit rules and by host reputation, in DataFrame functions alone.
 
 A host's share of bad pages is a beta-binomial estimate. Its prior is centred on its registered
-domain, the domain's on its suffix, and the suffix's on the whole crawl. The strength of each level's
-prior is estimated from how much siblings really differ (empirical Bayes), so a host with few labelled
-pages is judged by its relatives and one with many by itself.
+domain, the domain's on its suffix, and the suffix's on the whole crawl. The strength of each
+level's prior is estimated from how much siblings really differ (empirical Bayes), so a host with
+few labelled pages is judged by its relatives and one with many by itself.
 """
 
 from collections.abc import Collection, Sequence
@@ -43,7 +43,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Policy:
-    """A host is blocked if, with ``confidence``, more than ``max_bad_share`` of its pages are bad."""
+    """A host is blocked if, with ``confidence``, over ``max_bad_share`` of its pages are bad."""
 
     rules: Sequence[Rule] = ()
     max_bad_share: float = 0.5

@@ -49,12 +49,13 @@ def test_hits_match_brute_force(spark, monkeypatch, matching):
     items = [(2, prose(1, 40)), (10, prose(1, 15)), (3, "Tiny item"), (4, "?!"), (5, None)]
     items += [(2, prose(1, 40)), (None, prose(6, 13)), (7, "again " * 14), (8, "İ"), (9, "absent")]
     items += [(20 + n, babble(15)) for n in range(8)]
-    rows = [(n, f"{prose(100 + n, 20)}, {prose(1, n).upper().replace(' ', '_')}") for n in range(45)]
+    leaks = (prose(1, count).upper().replace(" ", "_") for count in range(45))
+    rows = [(n, f"{prose(100 + n, 20)}, {leak}") for n, leak in enumerate(leaks)] + ODD_ROWS
     rows += [(50 + n, f"{prose(6, 13)} {prose(50, 247 + n)}") for n in range(2)]
     rows += [(60, "a tiny-ITEM"), (61, "tiny"), *((70 + n, babble(60)) for n in range(15))]
-    docs = with_clashing_columns(documents(spark, rows + ODD_ROWS))
+    docs = with_clashing_columns(documents(spark, rows))
     found = find_contamination(docs, with_clashing_columns(benchmark(spark, items)), matching)
-    assert bag(found.drop("near_item_ids", "matches")) == Counter(brute_force(rows + ODD_ROWS, items))
+    assert bag(found.drop("near_item_ids", "matches")) == Counter(brute_force(rows, items))
     assert "Python" not in final_plan(found)
 
 

@@ -53,7 +53,7 @@ def test_odd_pages(spark, tree):
         "": "",
         "<nav>Home</nav>": "",
         "no markup at all": "no markup at all",
-        "<article><p> a&amp;b\n &lt;i&gt; <b>b</b>old<br>&#x1F600;<br><br>c": "a&b <i> bold 😀\n\nc",
+        "<article><p> a&amp;b\n &lt;i&gt; <b>b</b>e<br>&#x1F600;<br><br>c": "a&b <i> be 😀\n\nc",
         "<article><![oops]><!-- <p>no --></div></p>1 < 2": "1 < 2",
         "<article>" + "<div>" * 5000 + "deep": "deep",
         "<article><p>" + "<p>".join(long): "\n\n".join(long),

@@ -6,9 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from seclog.llm import tiles
+from seclog.llm import near_duplicates, tiles
 from seclog.llm.components import components_of
-from seclog.llm.near_duplicates import JaccardJoin
+from seclog.llm.near_duplicates import find_groups, find_links
 from seclog.llm.shingles import Similarity
 from seclog.session import settings
 from tests.helpers import bag
@@ -40,7 +40,7 @@ def grouped(nodes, links):
 
 
 def brute_force(rows, similarity):
-    """The expected rows of ``groups`` without ``is_first``, and of ``links`` without the ratio."""
+    """The expected groups, and the expected links without their ratio."""
     sets = [shingles(row[1], similarity.shingle_words) for row in rows]
 
     def least_id(members):
@@ -82,30 +82,30 @@ def tangled_corpus():
 def test_groups_and_links_match_all_pairs(spark, similarity, block_size):
     rows = tangled_corpus()
     groups, links = brute_force(rows, similarity)
-    join = JaccardJoin(with_clashing_columns(documents(spark, rows)), similarity, block_size)
-    assert bag(join.groups().drop("is_first")) == groups
-    assert bag(join.links().drop("similarity")) == links
+    docs = with_clashing_columns(documents(spark, rows))
+    assert bag(find_groups(docs, similarity, block_size)) == groups
+    assert bag(find_links(docs, similarity, block_size).drop("similarity")) == links
 
 
 def test_the_full_search_finds_what_the_likely_pairs_miss(spark, monkeypatch):
     likely_pairs = tiles.likely_pairs
     monkeypatch.setattr(tiles, "likely_pairs", lambda *a: likely_pairs(*a).where("hash(a) > 0"))
     rows = tangled_corpus()
-    found = JaccardJoin(documents(spark, rows), block_size=3).groups().drop("is_first")
+    found = find_groups(documents(spark, rows), block_size=3)
     assert bag(found) == brute_force(rows, Similarity())[0]
 
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark, monkeypatch):
-    verify, checked = JaccardJoin._verify, []
+    verify, checked = near_duplicates._verify, []
 
-    def counting(self, pairs, sets):
+    def counting(pairs, *rest):
         checked.append(pairs.count())
-        return verify(self, pairs, sets)
+        return verify(pairs, *rest)
 
-    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
     rows = [(n, f"{prose(1, 80)} copy{n}") for n in range(1500)]
-    groups = JaccardJoin(documents(spark, rows), block_size=64).groups()
-    assert bag(groups.select("component_id", "is_first")) == {(0, True): 1, (0, False): 1499}
+    groups = find_groups(documents(spark, rows), block_size=64)
+    assert bag(groups.select("component_id")) == {(0,): 1500}
     assert sum(checked) < 5 * len(rows)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from seclog.llm import quality, sketches
-from tests.helpers import bag, final_plan
+from tests.helpers import final_plan
 from tests.llm.corpora import ODD_ROWS, documents, prose, table, with_clashing_columns, words
 
 
@@ -65,7 +65,8 @@ def test_limits_follow_the_group_and_small_groups_follow_their_language(spark):
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = [*np.random.default_rng(0).lognormal(0, 3, 1800), *[0.0] * 200]
     rows = [("all", n % 7, value) for n, value in enumerate([*values, None])]
-    parts = sketches.sketch(table(spark, rows, k="string", part="int64", v="double"), ["k", "part"], "v")
+    measured = table(spark, rows, k="string", part="int64", v="double")
+    parts = sketches.sketch(measured, ["k", "part"], "v")
     shares = {"low": 0.05, "middle": 0.5, "high": 0.99}
     found = sketches.quantiles(sketches.merge(parts, ["k"]), ["k"], **shares).first()
     assert found.cnt == len(values)

@@ -38,7 +38,7 @@ def test_removal_matches_brute_force(spark, length):
     rows += [(n, " ".join(chance.choices("ab", [9, 1], k=80))) for n in range(10)] + ODD_ROWS
     found = substrings.remove_repeats(with_clashing_columns(documents(spark, rows)), length)
     assert Counter(
-        (row.doc_id, row.n_words, row.n_removed, " ".join(words(row.text))) for row in found.collect()
+        (r.doc_id, r.n_words, r.n_removed, " ".join(words(r.text))) for r in found.collect()
     ) == Counter(brute_force(rows, length))
 
 

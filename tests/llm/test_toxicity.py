@@ -85,4 +85,5 @@ def test_labels_teach_new_words_and_clear_innocent_neighbours(spark):
     assert lexicon.weight("grobnak") > 0.9 and lexicon.weight("grobnack") >= 0.5
     assert lexicon.weight("lower") < 0.05 and lexicon.weight("loser") == 1
     assert lexicon.weight("quixotic") == 0
-    assert learn_lexicon(docs, table(spark, [(1, 0)], doc_id="int64", toxic="int32")) == Lexicon.of()
+    all_clean = table(spark, [(1, 0)], doc_id="int64", toxic="int32")
+    assert learn_lexicon(docs, all_clean) == Lexicon.of()
