@@ -73,7 +73,8 @@ def publish_reports(layers: Layers, phrases: DataFrame) -> dict[str, DataFrame]:
 
 def published_reports(layers: Layers) -> dict[str, DataFrame]:
     """The reports as this session's catalog last saw them published."""
-    return {name: _in_order(name, layers.spark.table(f"{layers.curated}.{name}")) for name in _ORDER}
+    tables = {name: layers.spark.table(f"{layers.curated}.{name}") for name in _ORDER}
+    return {name: _in_order(name, table) for name, table in tables.items()}
 
 
 def _in_order(name: str, report: DataFrame) -> DataFrame:

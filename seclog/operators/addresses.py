@@ -61,7 +61,7 @@ def peak_rates(events: DataFrame, span_seconds: int = 60) -> DataFrame:
 
 
 def rate_alerts(events: DataFrame, min_events: int = 20, minutes: int = 5) -> DataFrame:
-    """The windows, sliding by the minute, in which an address has ``min_events``; batch or stream."""
+    """The sliding windows in which an address has ``min_events``, from a batch or a stream."""
     minute, length = floor_to(to_micros("event_ts"), MINUTE), minutes * MINUTE
     starts = F.sequence(minute - length + MINUTE, minute, F.lit(MINUTE))
     windows = (

@@ -1,13 +1,13 @@
 """Merge the small files that frequent loads leave in a landing table."""
 
 import math
-import uuid
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from seclog.errors import reconcile
-from seclog.sources.load_tables import ORIGIN, LandingTable, count_loads
+from seclog.operators.joins import lookup
+from seclog.sources.load_tables import LandingTable
 from seclog.sources.stage import list_files
 from seclog.sources.tables import Table
 
@@ -25,25 +25,20 @@ def data_files(table: Table) -> DataFrame:
 def compact(landing: LandingTable, target_bytes: int = TARGET_BYTES) -> None:
     """Merge files of under half the target until one such is left at most. Others are not touched.
 
-    Each merge is one batch of the table, so a stop loses and doubles nothing, and the ledger learns
-    where the loads went. Loads wait meanwhile. Replaced files are retired, not deleted.
+    Each merge is one batch of the table, so a stop loses and doubles nothing, and a later refresh
+    still knows every file. Loads wait meanwhile. Replaced files are retired, not deleted.
     """
     with landing.writing():
-        while True:
-            small = data_files(landing).where(F.col("size_bytes") < target_bytes / 2)
-            chosen = small.orderBy("size_bytes").take(_FILES_PER_MERGE)
-            if len(chosen) < 2:
-                return
-            count = math.ceil(sum(file.size_bytes for file in chosen) / target_bytes)
-            _merge(landing, [file.file_path for file in chosen], count)
-
-
-def _merge(landing: LandingTable, file_paths: list[str], count: int) -> None:
-    rows = landing.read_files(file_paths)
-
-    def moved_loads(merged: DataFrame) -> DataFrame:
-        reconcile(small_files=rows.count(), merged_files=merged.count())
-        return count_loads(merged).withColumn("rows", F.lit(0).cast("bigint"))
-
-    merged = rows.repartition(count, *ORIGIN).sortWithinPartitions(*ORIGIN)
-    landing.replace_files(file_paths, merged, f"merge-{uuid.uuid4().hex}", moved_loads)
+        while len(small := _smallest_files(landing, target_bytes / 2)) > 1:
+            # A batch whose files are all merged goes as a whole, and leaves no empty folder.
+            chosen = Counter(file.folder for file in small)
+            paths = {f.folder if chosen[f.folder] == f.siblings else f.file_path for f in small}
+            landing.merge_files(paths, math.ceil(sum(f.size_bytes for f in small) / target_bytes))
+
+
+def _smallest_files(landing: LandingTable, below_bytes: float) -> list[Row]:
+    folder = F.regexp_extract("file_path", ".*/batch=[^/]*", 0)
+    files = data_files(landing).withColumn("folder", folder)
+    sizes = files.groupBy("folder").agg(F.count("*").alias("siblings"))
+    small = lookup(files.where(F.col("size_bytes") < below_bytes), sizes, ["folder"])
+    return small.orderBy("size_bytes").take(_FILES_PER_MERGE)

@@ -111,6 +111,7 @@ def append_new_loads(layers: Layers) -> DataFrame:
             return entries.drop("batch")
 
         if sizes:
-            landed = lookup(landing.read_batches(sizes), broadcast_if_few(entries), LOAD, "left_semi")
+            stored = landing.read_batches(sizes)
+            landed = lookup(stored, broadcast_if_few(entries), LOAD, "left_semi")
             events.append(curate(landed, keep=ORIGIN), f"run-{uuid.uuid4().hex}", notes)
     return events.read()

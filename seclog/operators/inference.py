@@ -83,9 +83,9 @@ def summarize_with_model(
 
     def drawn(texts: DataFrame) -> DataFrame:
         """Add the ``draw`` that decides a text's bucket. It is stored, so a retry repeats it."""
-        if keep_repeats:
-            return materialize(texts.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
-        return materialize(texts.withColumn("draw", F.xxhash64("text")).distinct())
+        identity = F.monotonically_increasing_id() if keep_repeats else F.col("text")
+        texts = texts.withColumn("draw", F.xxhash64(identity))
+        return materialize(texts if keep_repeats else texts.distinct())
 
     level = drawn(rows.where(has("text")).withColumn("is_final", F.lit(False)))
     schema = level.schema
@@ -127,13 +127,15 @@ def brief(
     """A ``summary`` of the log ``lines`` for each ``day``, for each ``label`` and for ``all``.
 
     The classifier judges whole contexts and gets a second attempt. Every line, repeats included, is
-    summarised once, with its day and label; the three scopes combine those summaries. Events without
-    a log line are left out.
+    summarised once, with its day and label; the three scopes combine those summaries. Events
+    without a log line are left out.
     """
     lines = events.select(event_date(), log_line().alias("line"), context().alias("context"))
     lines = lines.where(has("line"))
     labelled = classify_with_model(lines, F.col("context"), labels, classifier, attempts=2)
-    summarize = partial(summarize_with_model, model=summariser, max_chars=max_chars, keep_repeats=True)
+    summarize = partial(
+        summarize_with_model, model=summariser, max_chars=max_chars, keep_repeats=True
+    )
     cells = materialize(summarize(labelled, F.col("line"), by=["event_date", "top_label"]))
 
     scope, keys = F.col("scope"), ["scope", "event_date", "label"]

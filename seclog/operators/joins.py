@@ -31,7 +31,7 @@ def lookup(
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if their count allows; else it is shuffled."""
+    """Mark a stored table of short rows for broadcast if their count allows it."""
     return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table
 
 

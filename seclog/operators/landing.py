@@ -21,7 +21,7 @@ FILES_PER_LOAD = 20_000
 
 
 def land(documents: DataFrame, landing: LandingTable) -> None:
-    """Append documents, as text or VARIANT like the table, with the current time as ``ingest_ts``."""
+    """Append documents, in the format of the table, with the current time as ``ingest_ts``."""
     rows = documents.withColumn("ingest_ts", utc_now())
     if isinstance(landing.schema["raw"].dataType, VariantType):
         parsed = F.col("document") if "document" in rows.columns else F.parse_json("raw")
@@ -72,9 +72,9 @@ def _path_groups(files: DataFrame, size: int) -> Iterator[list[str]]:
 
 
 def load_sound_files(stage: str, landing: LandingTable, rejected: Table) -> DataFrame:
-    """Land the new files that have no malformed document, and keep all others whole in ``rejected``.
+    """Land the new files without a malformed document, and keep the others whole in ``rejected``.
 
-    Files that have landed before are skipped. Rejected ones are tried anew in every run, so a mended
+    Files that have landed before are skipped. Rejected ones are tried in every run, so a mended
     file lands and leaves the quarantine. Returns one row per file tried that has documents: its
     ``state``, its counts, its first bad position and the rows that the landing table holds for it.
     """

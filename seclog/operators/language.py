@@ -70,7 +70,8 @@ def narrate(events: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     def tell(texts: list[str]) -> str:
         return model([_NARRATIVE_PROMPT + "\n".join(texts)])[0]
 
-    parts = summarize_with_model(events, log_line(_MISSING), tell, ["sourcetype"], keep_repeats=True)
+    line = log_line(_MISSING)
+    parts = summarize_with_model(events, line, tell, ["sourcetype"], keep_repeats=True)
     parts = materialize(parts).withColumn("scope", F.lit("sourcetype"))
     together = parts.withColumn("scope", F.lit("all"))
     whole = summarize_with_model(together, F.col("summary"), tell, ["scope"], keep_repeats=True)

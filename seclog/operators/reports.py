@@ -159,10 +159,11 @@ def explain_spikes(
     compares it with the spike's own. A value's history is summed in blocks of time.
     """
     cnt, prior = F.col("cnt"), F.col("prior_24h")
+    spike, rise = ["hr", "http_status"], 24 * cnt - prior
     flagged = status_spikes(events, statuses).where("is_spike")
-    spikes = materialize(flagged.select("hr", "http_status", (24 * cnt - prior).alias("whole_rise")))
-    day_up_to = F.sequence(to_micros("hr") - DAY, to_micros("hr"), F.lit(HOUR))
-    relevant = materialize(spikes.select("http_status", F.explode(day_up_to).alias("hour")).distinct())
+    spikes = materialize(flagged.select(*spike, rise.alias("whole_rise")))
+    day_up_to = F.explode(F.sequence(to_micros("hr") - DAY, to_micros("hr"), F.lit(HOUR)))
+    relevant = materialize(spikes.select("http_status", day_up_to.alias("hour")).distinct())
 
     hour, value = ["http_status", "hour"], ["field_name", "field_value"]
     timed = events.where(is_suspicious(statuses) & has("event_ts")).select(
@@ -177,11 +178,11 @@ def explain_spikes(
     rising = (
         in_blocks(counts, "hour", DAY)
         .withColumns({"prior_24h": day_before, "hr": from_micros("hour")})
-        .withColumn("rise", 24 * cnt - prior)
+        .withColumn("rise", rise)
         .where(F.col("is_own") & (F.col("rise") > 0))
     )
-    spike = ["hr", "http_status"]
+    in_spikes = lookup(rising, spikes, spike, "inner")
     order = [F.desc("rise"), F.asc_nulls_last("field_value")]
-    top = top_per_group(lookup(rising, spikes, spike, "inner"), [*spike, "field_name"], order, count)
+    top = top_per_group(in_spikes, [*spike, "field_name"], order, count)
     share = (F.col("rise") / F.col("whole_rise")).alias("share_of_rise")
     return top.select(*spike, "field_name", "place", "field_value", cnt, prior, share)

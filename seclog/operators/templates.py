@@ -105,7 +105,8 @@ def _shared_keys(groups: DataFrame) -> DataFrame:
     costs = holders.groupBy("length", "kind").agg(F.sum(pairs).alias("pairs"))
     cheapest = costs.groupBy("length").agg(F.min(F.struct("pairs", "kind"))["kind"].alias("kind"))
     repeated = lookup(holders.where(F.col("count") > 1), cheapest, ["length", "kind"], "left_semi")
-    return lookup(keys.select("id", "key"), materialize(repeated.select("key")), ["key"], "left_semi")
+    repeated = materialize(repeated.select("key"))
+    return lookup(keys.select("id", "key"), repeated, ["key"], "left_semi")
 
 
 def _stripe_keys(groups: DataFrame) -> DataFrame:

@@ -47,14 +47,16 @@ DETECTIONS = (
 )
 
 
-def triage(events: DataFrame, alerts: Table, detections: Sequence[Detection] = DETECTIONS) -> DataFrame:
+def triage(
+    events: DataFrame, alerts: Table, detections: Sequence[Detection] = DETECTIONS
+) -> DataFrame:
     """Replace the ``ALERTS`` table by what the detections find, and return its ``queue``."""
 
     def run(detection: Detection) -> DataFrame:
         columns = detection.address, detection.account, detection.time
-        values = [F.lit(detection.name), *(F.col(name) if name else F.lit(None) for name in columns)]
-        typed = (value.cast(field.dataType).alias(field.name) for value, field in zip(values, ALERTS))
-        return detection.find(events).select(*typed)
+        values = [F.lit(detection.name), *(F.col(c) if c else F.lit(None) for c in columns)]
+        typed = (value.cast(field.dataType) for value, field in zip(values, ALERTS))
+        return detection.find(events).select(*typed).toDF(*ALERTS.names)
 
     alerts.overwrite(reduce(DataFrame.union, map(run, detections), alerts.read().limit(0)))
     return queue(alerts.read())

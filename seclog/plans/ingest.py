@@ -39,7 +39,8 @@ def _with_earlier_loads(spark: SparkSession, data_dir: str) -> Layers:
 
 def _new_files(table: LandingTable) -> DataFrame:
     """``(filename, is_new)`` for the files of a table that began as such a copy."""
-    return table.ledger().groupBy("filename").agg(F.every(F.col("batch") != _EARLIER).alias("is_new"))
+    is_new = F.every(F.col("batch") != _EARLIER).alias("is_new")
+    return table.ledger().groupBy("filename").agg(is_new)
 
 
 def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +118,14 @@ def refresh_running_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "stage_files")
     with ExitStack() as running:
         replay_files(files, stage, start_and_refresh, refresh, refresh)
-    history = inspection.load_history(table.loads(), table.read()).join(_new_files(table), "filename")
-    return history.select("filename", "load_number", "is_new", "rows_recorded", "rows_landed")
+    history = inspection.load_history(table.loads(), table.read())
+    return history.join(_new_files(table), "filename").select(
+        "filename", "load_number", "is_new", "rows_recorded", "rows_landed"
+    )
 
 
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed events hour by hour, merge those files, and return the rows and file counts."""
+    """Store the landed events hour by hour, merge the files, and return rows and file counts."""
     path = output_folder(spark, "landing")
     landed = read_table(spark, data_dir, "landed_events")
     HourlyLandingTable(spark, path, LANDING).append(landed, _EARLIER)

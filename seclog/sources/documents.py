@@ -71,7 +71,8 @@ def read_pieces(
         lines, between_commas = large_records("\n"), large_records(",")
         array_paths = large_files.array_paths(between_commas)
         is_array = is_one_of("_metadata.file_path", array_paths)
-        documents = documents.unionByName(large_files.number_lines(lines.where(~is_array), filename))
+        numbered = large_files.number_lines(lines.where(~is_array), filename)
+        documents = documents.unionByName(numbered)
         if array_paths:
             elements = large_files.split_arrays(between_commas.where(is_array), filename)
             documents = documents.unionByName(elements)

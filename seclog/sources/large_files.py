@@ -23,7 +23,7 @@ from seclog.operators.ranking import sum_before
 from seclog.session import settings
 from seclog.sources.folders import materialize
 
-# Spark holds no JSON value that is larger than this, and a value takes less than four times its text.
+# Spark holds no JSON value larger than this, and a value takes under four times its text.
 _MAX_VALUE_BYTES = 128 * 1024 * 1024
 SAFE_TEXT_BYTES = _MAX_VALUE_BYTES // 4
 
@@ -87,10 +87,10 @@ def number_lines(lines: DataFrame, filename: Column) -> DataFrame:
 def split_arrays(records: DataFrame, filename: Column) -> DataFrame:
     """The documents of arrays that were cut at every comma.
 
-    Tasks join the records into chunks and outline each. Running sums over the outlines tell how deep
-    a chunk starts, and so whether it holds a comma between two elements. From one such comma to the
-    next lies a run of whole elements. A file is valid exactly if all its runs are; otherwise it is a
-    single malformed document, whose chunks are returned as its pieces.
+    Tasks join the records into chunks and outline each. Running sums over the outlines tell how
+    deep a chunk starts, and so whether it holds a comma between two elements. From one such comma
+    to the next lies a run of whole elements. A file is valid exactly if all its runs are; otherwise
+    it is a single malformed document, whose chunks are returned as its pieces.
     """
     located = _located(records, filename).withColumn("value", F.col("value").cast("binary"))
     chunks = materialize(located.mapInArrow(_outline_chunks, from_arrow_schema(_CHUNKS)))
@@ -167,7 +167,7 @@ def _outline(text: bytes) -> dict:
 
 
 def _plan_runs(outlines: DataFrame) -> DataFrame:
-    """For each chunk, the ``run`` that it continues and the ``cut`` at which the next one starts."""
+    """For each chunk, the ``run`` that it continues and the ``cut`` at which the next starts."""
     counted = _in_file_order(outlines, quotes_before=F.col("quotes"), piece=F.lit(1))
     course = F.when(F.col("quotes_before") % 2 == 0, F.col("outside")).otherwise(F.col("inside"))
     courses = materialize(counted.withColumn("course", course))
@@ -197,10 +197,11 @@ def _parse_runs(chunks: DataFrame, plan: DataFrame) -> DataFrame:
 
     cut = F.coalesce("cut", "size")
     halves = F.substring("text", F.lit(1), cut), F.substr("text", F.col("cut") + 1)
-    parts = chunks.select("*", F.posexplode(F.array_compact(F.array(*halves))).alias("half", "part"))
-    ordered = F.sort_array(F.collect_list(F.struct("piece", F.col("part").cast("string").alias("t"))))
+    present = F.array_compact(F.array(*halves).cast("array<string>"))
+    parts = chunks.select("*", F.posexplode(present).alias("half", "part"))
+    ordered = F.sort_array(F.collect_list(F.struct("piece", "part")))
     runs = parts.groupBy("filename", (F.col("run") + F.col("half")).alias("run"), "last_run").agg(
-        F.min("block").alias("block"), F.concat_ws("", ordered["t"]).alias("joined")
+        F.min("block").alias("block"), F.concat_ws("", ordered["part"]).alias("joined")
     )
     continues, is_last = F.col("run") > 0, F.col("run") == F.col("last_run")
     array = F.concat(
@@ -210,4 +211,5 @@ def _parse_runs(chunks: DataFrame, plan: DataFrame) -> DataFrame:
     elements = F.filter(elements_of("document"), lambda _, index: (index > 0) | ~continues)
     # Only a run that is the whole array may be empty.
     count = F.when(is_last | (F.array_size("elements") > 0), F.array_size("elements")).alias("cnt")
-    return parsed.withColumn("elements", elements).select("filename", "block", "run", "elements", count)
+    listed = parsed.withColumn("elements", elements)
+    return listed.select("filename", "block", "run", "elements", count)

@@ -125,7 +125,7 @@ class Layers:
         path = str(self._folder(layer) / name)
         table = kind(self.spark, path, schema, day_column, f"{layer}.{name}")
         if not self.spark.catalog.tableExists(table.name):
-            columns = (f"`{field.name}` {field.dataType.simpleString()}" for field in shown or schema)
+            columns = (f"`{c.name}` {c.dataType.simpleString()}" for c in shown or schema)
             layout = f"PARTITIONED BY ({day_column})" if day_column else _UNDIVIDED
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table.name} ({', '.join(columns)}) USING parquet "

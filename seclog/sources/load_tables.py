@@ -1,14 +1,16 @@
-"""Tables that keep a ledger of the loads they hold, so that no job rereads rows to find what is new.
+"""Tables that keep a ledger of their loads, so that no job rereads rows to find what is new.
 
-A load is all the rows that one file gave at one time. The ledger's entries are published in the same
-batch as their rows, so the two agree wherever a job stops.
+A load is all the rows that one file gave at one time. The ledger's entries are published in the
+same batch as their rows, so the two agree wherever a job stops.
 """
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seclog.errors import reconcile
 from seclog.functions.events import event_date
 from seclog.functions.times import HOUR, floor_to, to_micros
 from seclog.schemas import DATE, EVENTS, LANDING, NUMBER, TEXT, TIME, schema_of
@@ -56,11 +58,27 @@ class LandingTable(LoadTable):
 
     def read_batches(self, batches: Collection[str]) -> DataFrame:
         """The rows that the named batches of the ledger hold; no other folder is listed."""
-        return self._scan(self.data, [f"{self.data}/batch={batch}" for batch in batches])
+        folders = (self.data / f"batch={batch}" for batch in batches)
+        return self._scan(self.data, [str(folder) for folder in folders if folder.exists()])
+
+    def merge_files(self, paths: Collection[str], count: int) -> None:
+        """Exchange data files, or folders of them, for ``count`` files with the same rows.
+
+        The ledger is merged too, and learns where the loads went.
+        """
+        rows, batch = self.read_files(paths), f"merge-{uuid.uuid4().hex}"
+
+        def whole_ledger(merged: DataFrame) -> DataFrame:
+            reconcile(small_files=rows.count(), merged_files=merged.count())
+            moves = count_loads(merged).withColumns({"rows": F.lit(0), "batch": F.lit(batch)})
+            return self.ledger().unionByName(moves).hint("rebalance")
+
+        ordered = rows.repartition(count, *ORIGIN).sortWithinPartitions(*ORIGIN)
+        self._apply(ordered, batch, whole_ledger, [*self._within_table(paths), "ledger"])
 
 
 class HourlyLandingTable(LandingTable):
-    """A writer for restoring earlier loads as they arrived: no file spans two hours of load time."""
+    """A writer that restores earlier loads as they arrived: no file spans two hours of loads."""
 
     def _write_undivided(self, rows: DataFrame, folder: str) -> None:
         hourly = rows.withColumn("hour", floor_to(to_micros("ingest_ts"), HOUR))

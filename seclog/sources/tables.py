@@ -32,8 +32,8 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 class Table:
     """A table under ``path``, optionally divided by the date column ``day_column``.
 
-    ``name`` is its entry in the catalog, if it has one. With a text ``cluster_column``, each file of
-    a day holds one range of it, so that a change to a few of its values touches few files.
+    ``name`` is its entry in the catalog, if it has one. With a text ``cluster_column``, each file
+    of a day holds one range of it, so that a change to a few of its values touches few files.
     """
 
     def __init__(
@@ -120,11 +120,7 @@ class Table:
         self, file_paths: Collection[str], rows: DataFrame, batch: str, notes: Notes | None = None
     ) -> None:
         """Exchange some data files for the rows, once per batch name, and leave the others be."""
-        prefix = f"{self.path}/"
-        files = [unquote(path).removeprefix(prefix) for path in file_paths]
-        if not all(file.startswith("data/") and ".." not in file.split("/") for file in files):
-            raise ValueError(f"only files under {self.data} can be replaced")
-        self._apply(rows, batch, notes, files)
+        self._apply(rows, batch, notes, self._within_table(file_paths))
 
     def has_batch(self, batch: str) -> bool:
         """Whether the batch is applied, after finishing any that was interrupted."""
@@ -145,6 +141,12 @@ class Table:
     def _folder(self, day: Day) -> str:
         return f"data/{self.day_column}={day or _NO_DAY}"
 
+    def _within_table(self, urls: Collection[str]) -> list[str]:
+        paths = [unquote(url).removeprefix(f"{self.path}/") for url in urls]
+        if not all(path.startswith("data/") and ".." not in path.split("/") for path in paths):
+            raise ValueError(f"only files under {self.data} can be replaced")
+        return paths
+
     def _scan(self, data: SharedPath, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         with few_lookup_tasks(self.spark):
@@ -169,7 +171,9 @@ class Table:
             files = self._stage(rows, staged / "data", batch)
             if notes:
                 entries = notes(self._scan(staged / "data", [str(staged / "data")]))
-                entries.withColumn("batch", F.lit(batch)).write.parquet(f"{staged}/ledger/{batch}")
+                if "batch" not in entries.columns:
+                    entries = entries.withColumn("batch", F.lit(batch))
+                entries.write.parquet(f"{staged}/ledger/{batch}")
                 files["ledger"] = [batch]
             replaced = [folder for folder in files if replaces_written and folder != "ledger"]
             entry = {"staged": str(staged), "written": [*files], "dropped": [*dropped, *replaced]}

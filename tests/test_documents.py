@@ -108,7 +108,7 @@ def test_compressed_files(spark, tmp_path, whole_file_bytes):
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
 def test_a_byte_order_mark_is_ignored(spark, tmp_path, whole_file_bytes):
-    files = {"lines.json": '{"a":1}\n2', "array.json": "[3,4]", "comma.json": "[5],", "bare.json": ""}
+    files = {"lines": '{"a":1}\n2', "array": "[3,4]", "final comma": "[5],", "bare": ""}
     stage = write_files(tmp_path, {name: f"\ufeff{text}" for name, text in files.items()})
     documents = read_documents(spark, stage, whole_file_bytes=whole_file_bytes)
     assert found_documents(documents) == expected_documents(files)
@@ -118,8 +118,8 @@ def test_a_highly_compressed_array_of_scalars_lands_whole(spark, tmp_path):
     packed = gzip.compress(json.dumps(["x" * 1000] * 140_000).encode(), compresslevel=1)
     assert len(packed) < 1024 * 1024
     documents = read_documents(spark, write_files(tmp_path, {"a.json.gz": packed}))
-    totals = documents.selectExpr("sum(length(raw))", "count(DISTINCT row_number)", "max(row_number)")
-    assert totals.first() == (1002 * 140_000, 140_000, 140_000)
+    totals = "sum(length(raw))", "count(DISTINCT row_number)", "max(row_number)"
+    assert documents.selectExpr(*totals).first() == (1002 * 140_000, 140_000, 140_000)
 
 
 @pytest.mark.parametrize("form", ['"{}"', '[1,"{}"]'])

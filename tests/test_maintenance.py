@@ -97,7 +97,8 @@ def test_the_compacted_table_holds_exactly_the_landed_rows(spark, data_dir):
 
 
 def test_a_table_that_was_written_without_a_ledger_gets_one(spark, tmp_path):
-    Table(spark, str(tmp_path), LANDING).append(frame(spark, LANDING, load("x", 0, "a", "b")), "old")
+    rows = frame(spark, LANDING, load("x", 0, "a", "b"))
+    Table(spark, str(tmp_path), LANDING).append(rows, "old")
     assert LandingTable(spark, str(tmp_path), LANDING).loads().collect() == [("x", at(0), 2)]
 
 
