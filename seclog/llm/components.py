@@ -22,6 +22,8 @@ def components_of(links: DataFrame) -> DataFrame:
     Each task reduces the links that it holds to stars. Centres that share a node are linked in the
     next, smaller graph, until no links are left. A node reaches the shuffle once per task, however
     many links it has, and centres are drawn at random so that long chains shrink fast.
+
+    The links should be a written table, so that a retried task meets them in the same order.
     """
     namings = []
     for step in count():
@@ -32,7 +34,7 @@ def components_of(links: DataFrame) -> DataFrame:
         bridges = stars.where(F.col("centre") != F.col("component"))
         if bridges.isEmpty():
             break
-        links = bridges.select("centre", "component").toDF("a", "b").distinct()
+        links = materialize(bridges.select("centre", "component").toDF("a", "b").distinct())
 
     components = namings.pop()
     for naming in reversed(namings):

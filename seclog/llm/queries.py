@@ -39,11 +39,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table that is too small to be read in many splits over all the cores."""
+def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal a table that is too small to be read in many splits over all cores, repeatably."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    if size >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, key).sortWithinPartitions(key)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article, without its setting and markup."""
     tree = extraction.train_tree(extraction.labelled_blocks(spark))
-    pages = spread(read_table(spark, data_dir, "pages"))
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
     return extraction.extract_text(pages, tree, keep=["page_id", "url"])
 
 
