@@ -10,6 +10,7 @@ from seclog import flow, plans
 from seclog.operators.compaction import compact
 from seclog.operators.curation import append_new_loads
 from seclog.sources import synthetic
+from seclog.sources.folders import SharedPath
 from seclog.sources.layers import Layers
 from seclog.streaming.ingest import load_status
 
@@ -84,6 +85,11 @@ def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
     _layers(spark, options).drop()
 
 
+def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that no table reads any more, and the bytes that each takes."""
+    print(json.dumps(SharedPath(spark, options.root).retired_bytes()))
+
+
 def _parser() -> argparse.ArgumentParser:
     layers = argparse.ArgumentParser(add_help=False)
     layers.add_argument("--root", required=True, help="folder that holds the layers")
@@ -118,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--phrases", required=True, help="Parquet table of label, phrase, weight")
     command("rebuild", _rebuild, stage, layers)
     command("drop", _drop, layers)
+    command("retired", _retired, layers)
     return parser
 
 

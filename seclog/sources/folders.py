@@ -75,6 +75,15 @@ class SharedPath:
         retired = (home or self._at(self._path.getParent())) / "_retired"
         self.move_to(retired / f"{self._path.getName()}-{uuid.uuid4().hex}")
 
+    def retired_bytes(self, depth: int = 2) -> dict[str, int]:
+        """The size of each ``_retired`` folder here or up to ``depth`` folders further down."""
+        found = {}
+        if (retired := self / "_retired").exists():
+            found[str(retired)] = self._fs.getContentSummary(retired._path).getLength()
+        for name in self.names() if depth else ():
+            found |= (self / name).retired_bytes(depth - 1)
+        return found
+
     def remove(self) -> None:
         """Delete a folder whose whole content this run has written."""
         self._fs.delete(self._path, True)

@@ -14,6 +14,7 @@ def test_a_day_in_the_life_of_the_layers(spark, layers, odd_dir, tmp_path, capsy
 
     write_files(tmp_path, {"relay/late.json": '{"host":"a"}\n{"host":"b"}'})
     main(["refresh", *stage, *where])
+    main(["compact", *where])
     main(["status", *stage, *where])
     assert json.loads(capsys.readouterr().out)["rows_loaded"] == 302
 
@@ -21,6 +22,8 @@ def test_a_day_in_the_life_of_the_layers(spark, layers, odd_dir, tmp_path, capsy
     assert spark.table(f"{layers.curated}.row_counts").collect() == [(302, 302)]
     main(["drop", *where])
     assert not spark.catalog.databaseExists(layers.raw)
+    main(["retired", *where])
+    assert json.loads(capsys.readouterr().out)[f"{layers.root}/_retired"] > 0
     main(["rebuild", *stage, *where])
     assert layers.events().read().count() == 302
 
