@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # What the enclosing elements say about a block.
@@ -39,9 +40,12 @@ _FURNITURE_NAMES = set(
 _ARTICLE_NAMES = set("article entry post story".split())
 _MAIN_NAMES = set("content main".split())
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![^\s-])(?:has|with|no)-\S*")
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:tag-|category-|layout-|content-sidebar)\S*|(?<![^\s-])(?:has|with|no)-\S*"
+)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ARTICLE_SHARE_OF_PROSE = 0.4
 
 
 class Block(NamedTuple):
@@ -62,6 +66,7 @@ class _Element(NamedTuple):
     heading: int = 0
     is_link: bool = False
     is_hidden: bool = False
+    first_block: int = 0
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -70,13 +75,42 @@ def split_blocks(html: str) -> list[Block]:
     splitter.feed(html)
     splitter.close()
     splitter.end_block()
-    return splitter.blocks
+    return _with_implied_article(splitter.blocks, splitter.extents)
+
+
+def _with_implied_article(blocks: list[Block], extents: list[range]) -> list[Block]:
+    """On a page that names no article, take the smallest element that looks like one for it.
+
+    Such an element holds a headline and much of the page's prose, but not most of its links.
+    """
+    if any(block.region == ARTICLE for block in blocks):
+        return blocks
+    shown = [block if block.region != FURNITURE else Block("", 0, 0, 0, 0) for block in blocks]
+    headlines = [0, *accumulate(block.heading == 1 for block in shown)]
+    prose = [0, *accumulate(block.words - block.link_words for block in shown)]
+    links = [0, *accumulate(block.link_words for block in blocks)]
+
+    def looks_like_article(extent: range) -> bool:
+        return (
+            1 < len(extent) < len(blocks)
+            and headlines[extent.stop] > headlines[extent.start]
+            and prose[extent.stop] - prose[extent.start] >= _ARTICLE_SHARE_OF_PROSE * prose[-1]
+            and links[extent.stop] - links[extent.start] <= links[-1] / 2
+        )
+
+    article = min(filter(looks_like_article, extents), key=len, default=())
+    return [
+        block._replace(region=ARTICLE) if place in article and block.region != FURNITURE else block
+        for place, block in enumerate(blocks)
+    ]
 
 
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        # The blocks of each element that has been closed.
+        self.extents: list[range] = []
         self._open = [_Element("")]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -96,7 +130,7 @@ class _Splitter(HTMLParser):
         elif tag == "a":
             self._close("a")
         if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            self._open.append(_enter(self._open[-1], tag, dict(attrs), len(self.blocks)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -130,7 +164,9 @@ class _Splitter(HTMLParser):
         """Close the innermost such element, and all that were left open inside it."""
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
-            self._open_tags[self._open.pop().tag] -= 1
+            element = self._open.pop()
+            self._open_tags[element.tag] -= 1
+            self.extents.append(range(element.first_block, len(self.blocks)))
 
     def _close_implied(self, tag: str) -> None:
         if not self._open[-1].is_hidden or self._open[-1].tag == "p":
@@ -143,7 +179,7 @@ class _Splitter(HTMLParser):
                 self._close(nearest)
 
 
-def _enter(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
+def _enter(parent: _Element, tag: str, attrs: dict[str, str | None], place: int) -> _Element:
     is_hidden = tag in _UNSHOWN or "hidden" in attrs or _INVISIBLE.search(attrs.get("style") or "")
     return _Element(
         tag,
@@ -151,6 +187,7 @@ def _enter(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element
         heading=int(tag[1]) if tag in _BLOCKS and tag[1:].isdigit() else parent.heading,
         is_link=parent.is_link or (tag == "a" and "href" in attrs),
         is_hidden=parent.is_hidden or bool(is_hidden),
+        first_block=place,
     )
 
 

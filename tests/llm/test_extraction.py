@@ -22,6 +22,8 @@ LAYOUTS = [
     f"{BODY}<div class=ad-slot>{CHATTER}</div></div><div class=x>{CHATTER}</div></body>",
     f"<form><div>{MENU}</div><div id=content>{BODY}<form>Your name <input></form></div></form>",
     f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>Copyright 2020 Some Site</div>",
+    f"<div class=a>{MENU}{CHATTER}</div><div class=b>{BODY}</div><div class=c>{CHATTER * 2}</div>",
+    f"<div class=content-sidebar-wrap><div>{BODY}</div><div class=sidebar>{CHATTER}</div></div>",
     f"<table><tr><td class=menu>{MENU}<td>{BODY}<tr><td class=footer>{CHATTER}</table>",
     f"<title>Site</title><script>x = '<p>{prose(5, 40)}'</script><div hidden>{CHATTER}</div>{BODY}",
 ]
