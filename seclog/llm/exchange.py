@@ -9,22 +9,28 @@ would shuffle many times the corpus, so keys travel in packed blocks instead:
 3. A shard meets its answers, derives its keys again and reads their totals off by position.
 
 The number of shards and buckets follows the size of the input, which keeps each of them small.
+Where there are more buckets than a shard could fill blocks for, blocks travel through relays, as in
+a butterfly network. A relay does with what it receives exactly what a shard does with its own keys.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seclog.llm.batches import pack, run_starts, unpack
 from seclog.llm.columns import DOCUMENT_KEY
 
 _SHARD_BYTES = 6 * 1024 * 1024
+_MAX_FAN_OUT = 8192
+
+_REQUESTS = "node long, sender long, hashes binary, prints binary, values binary"
+_ANSWERS = "node long, sender long, totals binary"
 
 
 @dataclass(frozen=True)
@@ -74,26 +80,77 @@ def with_totals(
     """
     total_bytes = rows.agg(F.sum(F.octet_length(payload))).first()[0] or 0
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(math.ceil(total_bytes / _SHARD_BYTES), partitions)
-
-    def ask(shard: pa.Table) -> pa.Table:
-        return _requests(keys_of(shard), shard["shard"][0].as_py(), parts, tally)
+    needed = max(math.ceil(total_bytes / _SHARD_BYTES), partitions)
+    hops = max(math.ceil(math.log(needed, _MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(needed ** (1 / hops))
+    hop = _Hop(tally, fan_out**hops, fan_out, stride=fan_out ** (hops - 1))
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        return _answers(bucket, tally)
+    node = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(hop.n_nodes))
+    shards = rows.withColumn("node", node).repartition("node").distinct().groupBy("node")
+    return hop.there_and_back(shards, keys_of, finish, schema)
 
-    def conclude(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = keys_of(shard)
-        totals, _ = unpack(answers.sort_by("bucket")["totals"], tally.value)
-        return finish(shard, keys, _Groups(keys.hashes).spread(totals))
 
-    shard = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(parts))
-    shards = rows.withColumn("shard", shard).repartition("shard").distinct().groupBy("shard")
-    requests = shards.applyInArrow(ask, "shard long, bucket long, prints binary, values binary")
-    answers = requests.groupBy("bucket").applyInArrow(
-        answer, "shard long, bucket long, totals binary"
-    )
-    return shards.cogroup(answers.groupBy("shard")).applyInArrow(conclude, schema)
+@dataclass(frozen=True)
+class _Hop:
+    """A move to the node whose digit at ``stride``, in base ``fan_out``, is that of the bucket."""
+
+    tally: Tally
+    n_nodes: int
+    fan_out: int
+    stride: int
+
+    def there_and_back(
+        self, nodes: GroupedData, keys_of: Callable, finish: Callable, schema: str
+    ) -> DataFrame:
+        def ask(held: pa.Table) -> pa.Table:
+            return self._requests(keys_of(held), held["node"][0].as_py())
+
+        def combine(requests: pa.Table) -> pa.Table:
+            keys = self._received(requests)
+            groups = _Groups(keys.fingerprints)
+            return _answers(requests, keys, groups.spread(groups.reduce(keys.values, self.tally)))
+
+        def conclude(held: pa.Table, answers: pa.Table) -> pa.Table:
+            keys = keys_of(held)
+            totals, _ = unpack(answers.sort_by("sender")["totals"], self.tally.value)
+            return finish(held, keys, _Groups(keys.hashes).spread(totals))
+
+        asked = nodes.applyInArrow(ask, _REQUESTS).groupBy("node")
+        if self.stride == 1:
+            answered = asked.applyInArrow(combine, _ANSWERS)
+        else:
+            onward = replace(self, stride=self.stride // self.fan_out)
+            answered = onward.there_and_back(asked, self._received, _answers, _ANSWERS)
+        return nodes.cogroup(answered.groupBy("node")).applyInArrow(conclude, schema)
+
+    def _requests(self, keys: Keys, node: int) -> pa.Table:
+        groups = _Groups(keys.hashes)
+        hashes, fingerprints = keys.hashes[groups.members], keys.fingerprints[groups.members]
+        # Buckets are ranges of hashes, so sorted keys are in the order of their blocks already.
+        buckets = (((hashes >> 32) * np.uint64(self.n_nodes)) >> 32).astype(np.int64)
+        starts = run_starts(buckets // self.stride)
+        offsets = np.append(starts, len(buckets))
+        turns = buckets[starts] // self.stride % self.fan_out - node // self.stride % self.fan_out
+        return pa.table(
+            {
+                "node": node + turns * self.stride,
+                "sender": np.full(len(starts), node, np.int64),
+                # Only a relay needs the hashes.
+                "hashes": pack(hashes, offsets * (self.stride > 1)),
+                "prints": pack(fingerprints.astype(self.tally.fingerprint), offsets),
+                "values": pack(groups.reduce(keys.values, self.tally), offsets),
+            }
+        )
+
+    def _received(self, requests: pa.Table) -> Keys:
+        hashes, _ = unpack(requests["hashes"], np.uint64)
+        fingerprints, _ = unpack(requests["prints"], self.tally.fingerprint)
+        return Keys(hashes, fingerprints, *unpack(requests["values"], self.tally.value))
+
+
+def _answers(requests: pa.Table, keys: Keys, totals: np.ndarray) -> pa.Table:
+    blocks = pack(totals, keys.context)
+    return pa.table({"node": requests["sender"], "sender": requests["node"], "totals": blocks})
 
 
 class _Groups:
@@ -112,27 +169,3 @@ class _Groups:
         spread = np.empty(len(self._order), totals.dtype)
         spread[self._order] = np.repeat(totals, np.diff(self._starts, append=len(spread)))
         return spread
-
-
-def _requests(keys: Keys, shard: int, n_buckets: int, tally: Tally) -> pa.Table:
-    groups = _Groups(keys.hashes)
-    # Buckets are ranges of hashes, so sorted keys are in bucket order already.
-    buckets = ((keys.hashes[groups.members] >> 32) * np.uint64(n_buckets)) >> 32
-    starts = run_starts(buckets)
-    offsets = np.append(starts, len(buckets))
-    return pa.table(
-        {
-            "shard": np.full(len(starts), shard, np.int64),
-            "bucket": buckets[starts].astype(np.int64),
-            "prints": pack(keys.fingerprints[groups.members].astype(tally.fingerprint), offsets),
-            "values": pack(groups.reduce(keys.values, tally), offsets),
-        }
-    )
-
-
-def _answers(bucket: pa.Table, tally: Tally) -> pa.Table:
-    fingerprints, offsets = unpack(bucket["prints"], tally.fingerprint)
-    values, _ = unpack(bucket["values"], tally.value)
-    groups = _Groups(fingerprints)
-    totals = groups.spread(groups.reduce(values, tally))
-    return bucket.select(["shard", "bucket"]).append_column("totals", pack(totals, offsets))

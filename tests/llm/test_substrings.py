@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from seclog.llm import substrings
+from seclog.llm import exchange, substrings
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns, words
 
 
@@ -25,8 +25,10 @@ def brute_force(rows, length):
         yield row[0], len(kept) + len(removed), len(removed), " ".join(kept)
 
 
-@pytest.mark.parametrize("length", [20, 13, 1])
-def test_removal_matches_brute_force(spark, length):
+# A fan-out of 2 sends every block through two relays.
+@pytest.mark.parametrize("length, fan_out", [(20, 8192), (20, 2), (13, 8192), (1, 8192)])
+def test_removal_matches_brute_force(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(exchange, "_MAX_FAN_OUT", fan_out)
     chance = random.Random(length)
     passages = [prose(n, count) for n, count in enumerate((4, 9, 12, 13, 19, 20, 21, 55, 200))]
 
