@@ -1,32 +1,54 @@
 """Load staged files into a landing table: each document whole, with file, position and time."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from seclog.errors import MalformedDocumentError
-from seclog.functions.times import utc_now
+from seclog.functions.times import SECOND, from_micros, to_micros, utc_now
 from seclog.operators.joins import lookup, without
 from seclog.sources.documents import read_documents, read_pieces
 from seclog.sources.folders import materialize, scratch_scope
-from seclog.sources.load_tables import LandingTable
+from seclog.sources.load_tables import LOAD, LandingTable
 from seclog.sources.stage import list_files
 from seclog.sources.tables import Table
 
 FILES_PER_LOAD = 20_000
 
 
-def land(documents: DataFrame, landing: LandingTable) -> None:
-    """Append documents, in the format of the table, with the current time as ``ingest_ts``."""
-    rows = documents.withColumn("ingest_ts", utc_now())
-    if isinstance(landing.schema["raw"].dataType, VariantType):
-        parsed = F.col("document") if "document" in rows.columns else F.parse_json("raw")
-        rows = rows.withColumn("raw", parsed)
-    landing.append(rows, f"load-{uuid.uuid4().hex}")
+def land(documents: DataFrame, landing: LandingTable, files: DataFrame | None = None) -> None:
+    """Append documents, in the format of the table, with the current time as ``ingest_ts``.
+
+    Given the listed ``files`` that were read, the ledger also notes those without documents.
+    """
+    now = from_micros(F.lit(time.time_ns() // 1000))
+    rows = documents.withColumn("ingest_ts", now)
+    if _holds_variants(landing):
+        rows = rows.withColumn("raw", F.col("document"))
+
+    def with_empty_files(landed: DataFrame) -> DataFrame:
+        both = landed.select(LOAD).unionByName(files, allowMissingColumns=True)
+        count = F.count("ingest_ts")
+        empty_bytes = F.when(count == 0, F.max("size_bytes")).alias("empty_bytes")
+        entries = both.groupBy("filename").agg(count.alias("rows"), empty_bytes)
+        return entries.withColumn("ingest_ts", now)
+
+    landing.append(rows, f"load-{uuid.uuid4().hex}", None if files is None else with_empty_files)
+
+
+def _holds_variants(landing: LandingTable) -> bool:
+    return isinstance(landing.schema["raw"].dataType, VariantType)
+
+
+def _set_aside(documents: DataFrame, landing: LandingTable) -> DataFrame:
+    """Read the documents once, to be checked before they land."""
+    return materialize(documents if _holds_variants(landing) else documents.drop("document"))
 
 
 def load_stage(stage: str, landing: LandingTable, strict: bool = False) -> None:
@@ -38,7 +60,7 @@ def load_stage(stage: str, landing: LandingTable, strict: bool = False) -> None:
     with scratch_scope():
         documents = read_documents(landing.spark, stage)
         if strict:
-            documents = materialize(documents.drop("document"))
+            documents = _set_aside(documents, landing)
             malformed = documents.where(F.col("raw").isNull()).select("filename", "row_number")
             if first := malformed.orderBy("filename", "row_number").first():
                 raise MalformedDocumentError(f"document {first.row_number} of {first.filename}")
@@ -59,16 +81,24 @@ def load_new_files(
     standing load may meet the same file and still land it once. The names of new files pass through
     the application ``files_per_load`` at a time, and each such group lands whole or not at all.
     """
+    spark = landing.spark
     with landing.writing():
-        unseen = files.join(landing.ledger(), "filename", "left_anti")
-        for group in _path_groups(unseen, files_per_load):
+        for group in _unseen_groups(files, landing, files_per_load):
             with scratch_scope():
-                land(read_documents(landing.spark, stage, group), landing)
+                documents = read_documents(spark, stage, group["file_path"].to_pylist())
+                land(documents, landing, spark.createDataFrame(group))
 
 
-def _path_groups(files: DataFrame, size: int) -> Iterator[list[str]]:
-    paths = (path for (path,) in files.select("file_path").hint("rebalance").toLocalIterator())
-    return iter(lambda: list(islice(paths, size)), [])
+def _unseen_groups(files: DataFrame, landing: LandingTable, size: int) -> Iterator[pa.Table]:
+    """The files that have not landed, except those that had no documents and are unchanged."""
+    is_unchanged = (F.col("size_bytes") == F.col("empty_bytes")) & (
+        to_micros("modified_ts") + SECOND < to_micros("ingest_ts")
+    )
+    is_known = (F.col("rows") > 0) | is_unchanged
+    unseen = lookup(files, landing.ledger(), ["filename"], "left_anti", is_known)
+    rows = unseen.drop("modified_ts").hint("rebalance").toLocalIterator()
+    while group := [row.asDict() for row in islice(rows, size)]:
+        yield pa.Table.from_pylist(group)
 
 
 def load_sound_files(stage: str, landing: LandingTable, rejected: Table) -> DataFrame:
@@ -91,7 +121,7 @@ def load_sound_files(stage: str, landing: LandingTable, rejected: Table) -> Data
         )
         is_bad = F.col("malformed") > 0
         bad_files = files.where(is_bad).select("filename", "first_bad_row")
-        held_back = lookup(pieces, bad_files, ["filename"], "inner")
+        held_back = lookup(pieces.drop("document"), bad_files, ["filename"], "inner")
         still_held = without(rejected.read(), files.select("filename"), ["filename"])
         rejected.overwrite(held_back.withColumn("ingest_ts", utc_now()).unionByName(still_held))
         land(without(documents, bad_files, ["filename"]), landing)
@@ -108,8 +138,8 @@ def load_sound_files(stage: str, landing: LandingTable, rejected: Table) -> Data
 
 def _read_new_files(stage: str, landing: LandingTable) -> DataFrame:
     spark = landing.spark
-    unseen = list_files(spark, stage).join(landing.ledger(), "filename", "left_anti")
-    pieces = read_pieces(spark, stage, []).drop("document")
-    for group in _path_groups(unseen, FILES_PER_LOAD):
-        pieces = pieces.union(materialize(read_pieces(spark, stage, group).drop("document")))
+    pieces = read_pieces(spark, stage, [])
+    for group in _unseen_groups(list_files(spark, stage), landing, FILES_PER_LOAD):
+        more = read_pieces(spark, stage, group["file_path"].to_pylist())
+        pieces = pieces.unionByName(_set_aside(more, landing), allowMissingColumns=True)
     return pieces

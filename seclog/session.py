@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +33,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def few_lookup_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep Spark from looking up each of many named files or folders in a task of its own."""
+def lookup_settings(spark: SparkSession) -> dict[str, int]:
+    """What keeps Spark from looking up each of many named files or folders in a task of its own."""
     tasks = spark.sparkContext.defaultParallelism
-    return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
 
 
 @contextmanager

@@ -4,10 +4,10 @@ A file whose first non-blank character is ``[`` is one JSON array, and each elem
 an invalid array counts as a single malformed document. In any other file each non-blank line is a
 document. A leading byte-order mark is ignored, and compressed files are read by their extension.
 
-A plain file of ordinary size is split inside one task, without a shuffle. Tiny files are first
-gathered into tasks of a sound size, or every few of them would become a tiny file of the landing
-table. A large file need not fit into one executor, and nor need a compressed one, whose size says
-nothing about its text: both are read record by record. Either route gives the same documents.
+A plain file of ordinary size is split inside one task, without a shuffle. The documents of tiny
+files are gathered into tasks of a sound size, or every few of them would become a tiny file of the
+landing table. A large file need not fit into one executor, and nor need a compressed one, whose
+size says nothing about its text: both are read record by record, and give the same documents.
 """
 
 from collections.abc import Sequence
@@ -62,11 +62,11 @@ def read_pieces(
         return records.withColumn("plain_size", F.when(~is_compressed, size))
 
     files = scan_text(spark, stage, file_paths, wholetext=True)
-    tiny = files.where(~is_large & is_tiny).select(filename, "value").hint("rebalance")
-    medium = files.where(~is_large & ~is_tiny).select(filename, "value")
-    documents = _split_whole_files(tiny.union(medium))
-    # Conditions on file metadata prune the listing, so this test opens no file.
-    if files.where(is_large).rdd.getNumPartitions() > 0:
+    tiny = _split_whole_files(files.where(~is_large & is_tiny).select(filename, "value"))
+    documents = tiny.hint("rebalance")
+    if _has_files(medium := files.where(~is_large & ~is_tiny)):
+        documents = documents.union(_split_whole_files(medium.select(filename, "value")))
+    if _has_files(files.where(is_large)):
         # Listed in this order, an array that arrives just now cannot be taken for lines.
         lines, between_commas = large_records("\n"), large_records(",")
         array_paths = large_files.array_paths(between_commas)
@@ -87,6 +87,11 @@ def read_pieces(
     )
 
 
+def _has_files(scan: DataFrame) -> bool:
+    """Conditions on file metadata prune the listing, so this test opens no file."""
+    return scan.rdd.getNumPartitions() > 0
+
+
 def _split_whole_files(files: DataFrame) -> DataFrame:
     value = F.col("value")
     unmarked = F.when(value.startswith(_BYTE_ORDER_MARK), F.substr(value, F.lit(2)))

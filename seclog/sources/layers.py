@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -37,6 +37,8 @@ class Layers:
     raw: str = "seclog_raw"
     curated: str = "seclog_curated"
     variant: bool = True
+    # The same writer replaces a report each time, so it can delete the version it wrote before.
+    _writers: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         _check_names(self.raw, self.curated)
@@ -78,7 +80,8 @@ class Layers:
 
     def table(self, layer: str, name: str, schema: StructType) -> Table:
         """Any table of a layer."""
-        return self._attach(layer, name, Table, schema)
+        table = self._attach(layer, name, Table, schema)
+        return self._writers.setdefault(table.name, table)
 
     def create(self) -> None:
         """Create the layers that are missing."""
@@ -97,6 +100,7 @@ class Layers:
         for query in self.spark.streams.active:
             if query.name == self.load_name:
                 query.stop()
+        self._writers.clear()
         for table in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         for layer in layers:
@@ -158,7 +162,9 @@ class Layers:
         if not self.spark.catalog.databaseExists(layer):
             return []
         self._check_ownership(layer)
-        tables = [table for table in self.spark.catalog.listTables(layer) if not table.isTemporary]
+        listed = self.spark.sql(f"SHOW TABLES IN {layer}").collect()
+        names = (f"{layer}.`{row.tableName}`" for row in listed if not row.isTemporary)
+        tables = [*map(self.spark.catalog.getTable, names)]
         foreign = [table.name for table in tables if table.description != _MARK]
         if foreign:
             raise ValueError(f"layer {layer} holds tables of others: {', '.join(foreign)}")

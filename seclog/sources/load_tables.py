@@ -21,7 +21,7 @@ LOAD = ["filename", "ingest_ts"]
 ORIGIN = LANDING.names[:-1]
 STORED_EVENTS = schema_of(*EVENTS, *LANDING[:-1], event_date=DATE)
 
-_LEDGER = schema_of(filename=TEXT, ingest_ts=TIME, rows=NUMBER, batch=TEXT)
+_LEDGER = schema_of(filename=TEXT, ingest_ts=TIME, rows=NUMBER, batch=TEXT, empty_bytes=NUMBER)
 
 
 def count_loads(rows: DataFrame) -> DataFrame:
@@ -33,7 +33,10 @@ class LoadTable(Table):
     """A table of rows with a ``filename`` and an ``ingest_ts``, and their ledger."""
 
     def ledger(self) -> DataFrame:
-        """``(filename, ingest_ts, rows, batch)`` for each batch that added or moved a load."""
+        """``(filename, ingest_ts, rows, batch)`` for each batch that added or moved a load.
+
+        A file that was read and had no documents has its size in ``empty_bytes``.
+        """
         self.recover()
         folder = self.path / "ledger"
         if not folder.exists() and self.data.names():
@@ -46,8 +49,8 @@ class LoadTable(Table):
         return self.spark.read.schema(_LEDGER).parquet(*paths, recursiveFileLookup=True)
 
     def loads(self) -> DataFrame:
-        """``(filename, ingest_ts, rows)`` for each load."""
-        return self.ledger().groupBy(LOAD).agg(F.sum("rows").alias("rows"))
+        """``(filename, ingest_ts, rows)`` for each load that has rows."""
+        return self.ledger().where(F.col("rows") > 0).groupBy(LOAD).agg(F.sum("rows").alias("rows"))
 
     def _apply(self, rows: DataFrame, batch: str, notes: Notes | None, *more, **named) -> None:
         super()._apply(rows, batch, notes or count_loads, *more, **named)
@@ -71,7 +74,7 @@ class LandingTable(LoadTable):
         def whole_ledger(merged: DataFrame) -> DataFrame:
             reconcile(small_files=rows.count(), merged_files=merged.count())
             moves = count_loads(merged).withColumns({"rows": F.lit(0), "batch": F.lit(batch)})
-            return self.ledger().unionByName(moves).hint("rebalance")
+            return self.ledger().unionByName(moves, allowMissingColumns=True).hint("rebalance")
 
         ordered = rows.repartition(count, *ORIGIN).sortWithinPartitions(*ORIGIN)
         self._apply(ordered, batch, whole_ledger, [*self._within_table(paths), "ledger"])

@@ -7,14 +7,17 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from itertools import islice
+from pathlib import Path
 from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.functions.times import SECOND, floor_to, from_micros, to_micros
-from seclog.session import few_lookup_tasks
+from seclog.session import defaults, lookup_settings
 from seclog.sources.folders import SharedPath
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -46,7 +49,11 @@ def list_files(spark: SparkSession, stage: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFrame:
     """``list_files`` as a stream, which reports each file once, however old its time of write."""
-    files = spark.readStream.load(
+    # The source looks its files up in the session that defined it, for as long as it runs.
+    own_session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in lookup_settings(spark).items():
+        own_session.conf.set(key, spark.conf.get(key, None) or value)
+    files = own_session.readStream.load(
         stage,
         "binaryFile",
         _LISTING,
@@ -54,7 +61,12 @@ def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFr
         maxFilesPerTrigger=files_per_batch,
         maxFileAge=f"{timedelta.max.days}d",
     )
-    return _describe(files, stage)
+    view = f"staged_files_{uuid.uuid4().hex}"
+    _describe(files, stage).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def scan_text(
@@ -64,7 +76,7 @@ def scan_text(
     if file_paths is None:
         return spark.read.text(stage, recursiveFileLookup=True, **options)
     literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(path)) for path in file_paths]
-    with few_lookup_tasks(spark):
+    with defaults(spark, lookup_settings(spark)):
         return spark.read.text(literal_paths, recursiveFileLookup=True, **options)
 
 
@@ -88,33 +100,14 @@ def restore_files(files: DataFrame, stage: str, exact_times: bool = False) -> No
     """
     folder = SharedPath(files.sparkSession, stage)
     folder.make_folder()
-    is_mounted = folder.resolved().startswith("file:")
-    location = folder.resolved().removeprefix("file:").replace("s3a://", "s3://", 1)
-
-    def write(rows: Iterator[Row]) -> None:
-        from pyarrow import fs
-
-        store, root = (
-            (fs.LocalFileSystem(), location) if is_mounted else fs.FileSystem.from_uri(location)
-        )
-        if is_mounted and not os.path.isdir(root):
-            raise OSError(f"the stage {root} is not a folder that this executor shares")
-        for row in rows:
-            path = f"{root}/{row.name}"
-            draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-            store.create_dir(posixpath.dirname(path))
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(row.content.encode())
-            if is_mounted:
-                os.utime(draft, ns=(row.micros * 1000, row.micros * 1000))
-            store.move(draft, path)
-
+    location = folder.resolved()
+    is_mounted = location.startswith("file:")
     planned = files.select(
         _stored_name(F.col("filename")).alias("name"),
         to_micros("modified_ts").alias("micros"),
         "content",
     )
-    planned.foreachPartition(write)
+    planned.foreachPartition(partial(_write_mounted if is_mounted else _write_remote, location))
     if exact_times and not is_mounted:
         times = planned.drop("content").toLocalIterator()
         with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
@@ -122,6 +115,29 @@ def restore_files(files: DataFrame, stage: str, exact_times: bool = False) -> No
                 list(pool.map(lambda f: (folder / f.name).set_modified(f.micros // 1000), group))
 
 
+def _write_mounted(location: str, files: Iterator[Row]) -> None:
+    root = Path(location.removeprefix("file:"))
+    if not root.is_dir():
+        raise OSError(f"the stage {root} is not a folder that this executor shares")
+    for name, micros, content in files:
+        draft = (root / name).with_name(f".{uuid.uuid4().hex}")
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        draft.write_bytes(content.encode())
+        os.utime(draft, ns=(micros * 1000, micros * 1000))
+        draft.replace(root / name)
+
+
+def _write_remote(location: str, files: Iterator[Row]) -> None:
+    store, root = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    for name, _, content in files:
+        folder = posixpath.dirname(f"{root}/{name}")
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        store.create_dir(folder)
+        with store.open_output_stream(draft, compression=None) as stream:
+            stream.write(content.encode())
+        store.move(draft, f"{root}/{name}")
+
+
 def _stored_name(filename: Column) -> Column:
     encoded = F.replace(F.url_encode(filename), F.lit("."), F.lit("%2E"))
     is_unsafe = filename.rlike(_UNSAFE_NAME) | filename.startswith(_ESCAPED)

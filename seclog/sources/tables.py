@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seclog.session import few_lookup_tasks
+from seclog.session import defaults, lookup_settings
 from seclog.sources.folders import SharedPath
 from seclog.sources.locks import WriterLock
 
@@ -149,7 +149,7 @@ class Table:
 
     def _scan(self, data: SharedPath, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        with few_lookup_tasks(self.spark):
+        with defaults(self.spark, lookup_settings(self.spark)):
             if not self.day_column:
                 return reader.parquet(*paths, recursiveFileLookup=True)
             return reader.option("basePath", str(data)).parquet(*paths).select(self.schema.names)
@@ -186,7 +186,8 @@ class Table:
 
     def _stage(self, rows: DataFrame, data: SharedPath, batch: str) -> dict[str, list[str]]:
         """Write the rows as the table lays them out, and return the entries of each folder."""
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        casts = (f"`{c.name}`::{c.dataType.simpleString()} AS `{c.name}`" for c in self.schema)
+        rows = rows.selectExpr(*casts)
         if not self.day_column:
             # One subfolder per batch, so that readers see an append all at once.
             self._write_undivided(rows, str(data / f"batch={batch}"))
@@ -224,7 +225,8 @@ class Table:
     def update_catalog(self) -> None:
         """Let SQL see the table's current days and files."""
         if self.name and self.day_column:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+            with defaults(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         elif self.name:
             self.spark.catalog.refreshTable(self.name)
 

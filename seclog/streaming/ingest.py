@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from seclog.operators.curation import append_new_loads
 from seclog.operators.inspection import file_status
 from seclog.operators.landing import FILES_PER_LOAD, load_new_files
-from seclog.session import few_lookup_tasks
 from seclog.sources.layers import Layers
 from seclog.sources.stage import list_files, watch_files
 from seclog.streaming.runner import start
@@ -38,14 +37,14 @@ def start_load(
         if after_batch:
             after_batch()
 
-    with few_lookup_tasks(layers.spark):
-        files = watch_files(layers.spark, stage, files_per_batch).select("filename", "file_path")
-        return start(files, load, landing.path, interval, layers.load_name)
+    files = watch_files(layers.spark, stage, files_per_batch)
+    return start(files, load, landing.path, interval, layers.load_name)
 
 
 def load_status(stage: str, layers: Layers) -> dict:
     """Whether the standing load is running, and how much of the stage has landed."""
-    files = file_status(list_files(layers.spark, stage), layers.landing().ledger())
+    loads = layers.landing().ledger().where(F.col("rows") > 0)
+    files = file_status(list_files(layers.spark, stage), loads)
     totals = files.agg(
         F.count_if(F.col("state") == "loaded").alias("files_loaded"),
         F.count_if(F.col("state") == "no_rows").alias("files_without_rows"),

@@ -5,6 +5,7 @@ The files, the broken ones too, are made up for the tests.
 
 import gzip
 import json
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -69,6 +70,17 @@ def test_a_refresh_loads_only_names_that_are_new(layers, tmp_path):
     assert [row.raw for row in positions(layers)] == ["1", "2", "3", "4", "5"]
 
 
+def test_a_file_without_documents_is_read_again_only_once_it_has_changed(layers, tmp_path):
+    def batches_after_refresh(content):
+        stage = write_files(tmp_path, {"a.json": content})
+        os.utime(tmp_path / "a.json", (0, 0))
+        landing.refresh(stage, layers.landing())
+        return len(layers.landing().batches())
+
+    assert [*map(batches_after_refresh, ["[]", "[]", "[1]", "[22]"])] == [1, 1, 2, 2]
+    assert positions(layers) == [("a.json", 1, "1")]
+
+
 def test_the_load_time_is_utc(layers, tmp_path):
     landing.load_stage(write_files(tmp_path, {"a.json": "1"}), layers.landing())
     loaded = layers.landing().read().first().ingest_ts.replace(tzinfo=timezone.utc)
