@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from seclog.llm.batches import pack, run_starts, unpack
 from seclog.llm.columns import DOCUMENT_KEY
 
-_SHARD_BYTES = 6 * 1024 * 1024
+# A worker needs some forty times a shard, and keeps that memory while it waits for its next task.
+_SHARD_BYTES = 2 * 1024 * 1024
 _MAX_FAN_OUT = 8192
 
 _REQUESTS = "node long, sender long, hashes binary, prints binary, values binary"
