@@ -1,8 +1,7 @@
 """The whole flow from one entry point: events, JSON files, landing, curation and reports."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +12,7 @@ from seclog.operators import inspection, messages, reports, threats
 from seclog.operators.classification import classify_events
 from seclog.operators.curation import append_new_loads, replace_curated
 from seclog.operators.landing import load_stage, refresh
+from seclog.session import side_by_side
 from seclog.sources.exports import envelope_view, export_json
 from seclog.sources.folders import SharedPath
 from seclog.sources.layers import Layers
@@ -48,27 +48,26 @@ def rebuild(stage: str, layers: Layers) -> DataFrame:
 def publish_reports(layers: Layers, phrases: DataFrame) -> dict[str, DataFrame]:
     """Replace the standard reports, each a table of the curated layer, and return them by name."""
     landed, events = layers.landing().read(), layers.events().read()
+    message = F.col("event")
     planned = {
-        "row_counts": inspection.row_counts(landed, events),
-        "sourcetypes": inspection.field_distribution(landed),
-        "status_trend": reports.status_counts(events),
-        "top_source_ips": reports.top_talkers(events),
-        "latency_p95": reports.latency_percentile(events),
-        "incident_summary": messages.summarize(events, log_line()),
-        "sourcetype_summaries": messages.summarize(events, F.col("event"), ["sourcetype"]),
-        "latest_classified": threats.latest_classified(events, phrases),
-        "threat_mix": threats.label_counts(classify_events(events, phrases)),
+        "row_counts": lambda: inspection.row_counts(landed, events),
+        "sourcetypes": lambda: inspection.field_distribution(landed),
+        "status_trend": lambda: reports.status_counts(events),
+        "top_source_ips": lambda: reports.top_talkers(events),
+        "latency_p95": lambda: reports.latency_percentile(events),
+        "incident_summary": lambda: messages.summarize(events, log_line()),
+        "sourcetype_summaries": lambda: messages.summarize(events, message, ["sourcetype"]),
+        "latest_classified": lambda: threats.latest_classified(events, phrases),
+        "threat_mix": lambda: threats.label_counts(classify_events(events, phrases)),
     }
 
-    @inheritable_thread_target(layers.spark)
     def publish(name: str) -> DataFrame:
-        table = layers.table(layers.curated, name, planned[name].schema)
-        table.overwrite(planned[name])
+        report = planned[name]()
+        table = layers.table(layers.curated, name, report.schema)
+        table.overwrite(report)
         return _in_order(name, table.read())
 
-    # Side by side, so that the narrow last stage of one report does not leave the cluster idle.
-    with ThreadPoolExecutor(len(planned)) as pool:
-        return dict(zip(planned, pool.map(publish, planned)))
+    return dict(zip(planned, side_by_side(layers.spark, *(partial(publish, n) for n in planned))))
 
 
 def published_reports(layers: Layers) -> dict[str, DataFrame]:
@@ -106,8 +105,8 @@ def run_flow(
     Every step replaces what an earlier run left, so the flow can simply be run again.
     """
     export_json(envelope_view(source, f"{layers.raw}_envelopes"), stage)
-    curated = rebuild(stage, layers)
-    reconcile(source=source.count(), landed_and_curated=curated.count())
+    counts = side_by_side(layers.spark, source.count, lambda: rebuild(stage, layers).count())
+    reconcile(source=counts[0], landed_and_curated=counts[1])
     return publish_reports(layers, phrases)
 
 

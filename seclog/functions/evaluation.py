@@ -21,7 +21,12 @@ def constant(values: list, dtype: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), dtype)
 
 
+def text_literal(text: str) -> str:
+    """The SQL for any text. Hexadecimal needs no quoting."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def is_one_of(column: str, texts: Collection[str]) -> Column:
-    """``isin`` for thousands of texts, likewise in one piece. Hexadecimal needs no quoting."""
-    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    """``isin`` for thousands of texts, sent to the JVM in one piece."""
+    listed = ", ".join(map(text_literal, texts))
     return F.expr(f"{column} IN ({listed})") if texts else F.lit(False)

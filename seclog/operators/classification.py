@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from seclog.functions.evaluation import once
+from seclog.functions.evaluation import once, text_literal
 from seclog.functions.events import context, has
 from seclog.functions.text import digest
 from seclog.operators.joins import lookup
@@ -60,11 +60,17 @@ def classify_events(events: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _score(weighted: Sequence[tuple[str, int]]) -> Column:
+    return F.expr(_score_sql(weighted))
+
+
+def _score_sql(weighted: Sequence[tuple[str, int]]) -> str:
     # Halves are added, because one long chain of additions would overflow the planner's stack.
     if (half := len(weighted) // 2) > 0:
-        return _score(weighted[:half]) + _score(weighted[half:])
-    phrase, weight = weighted[0] if weighted else ("", 0)
-    return F.when(F.col("_text").contains(phrase), weight).otherwise(0).cast("bigint")
+        return f"({_score_sql(weighted[:half])} + {_score_sql(weighted[half:])})"
+    if not weighted or None in weighted[0]:
+        return "0L"
+    phrase, weight = weighted[0]
+    return f"if(contains(_text, {text_literal(phrase)}), {int(weight)}L, 0L)"
 
 
 def _inline_scores(phrases: Sequence[Row]) -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 import logging
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from seclog import flow
 from seclog.functions.events import event_date, is_suspicious
 from seclog.operators import compaction, inspection, landing
 from seclog.schemas import LANDING
+from seclog.session import side_by_side
 from seclog.sources import exports
 from seclog.sources.datasets import read_table
 from seclog.sources.folders import output_folder, scratch_folder
@@ -37,6 +39,12 @@ def _with_earlier_loads(spark: SparkSession, data_dir: str) -> Layers:
     return layers
 
 
+def _stage_and_earlier_loads(spark: SparkSession, data_dir: str) -> tuple[str, Layers]:
+    jobs = (partial(job, spark, data_dir) for job in (_restored_stage, _with_earlier_loads))
+    stage, layers = side_by_side(spark, *jobs)
+    return stage, layers
+
+
 def _new_files(table: LandingTable) -> DataFrame:
     """``(filename, is_new)`` for the files of a table that began as such a copy."""
     is_new = F.every(F.col("batch") != _EARLIER).alias("is_new")
@@ -93,7 +101,8 @@ def ingest_refresh_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second refresh picks up whatever arrived while the first was loading.
     """
-    stage, table = _restored_stage(spark, data_dir), _with_earlier_loads(spark, data_dir).landing()
+    stage, layers = _stage_and_earlier_loads(spark, data_dir)
+    table = layers.landing()
     landing.refresh(stage, table)
     landing.refresh(stage, table)
     files = inspection.rows_per_file(table.read()).join(_new_files(table), "filename")
@@ -167,7 +176,7 @@ def ingest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace layers that hold the earlier loads by what the stage holds now, and total them."""
-    events = flow.rebuild(_restored_stage(spark, data_dir), _with_earlier_loads(spark, data_dir))
+    events = flow.rebuild(*_stage_and_earlier_loads(spark, data_dir))
     return events.groupBy(event_date(), "sourcetype").agg(
         F.count("*").alias("events"),
         F.count_if(is_suspicious()).alias("suspicious"),

@@ -1,9 +1,12 @@
-"""Session settings that a job needs for a while. The caller's session is left as it was."""
+"""Ways to use the caller's session for a job, and to leave it as it was."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # For each session and setting: the caller's own value, then those of the blocks that are open.
@@ -28,6 +31,13 @@ def defaults(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
         yield
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """The results of independent jobs, run at once so that no narrow stage idles the cluster."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

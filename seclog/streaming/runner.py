@@ -9,12 +9,13 @@ from seclog.session import defaults, is_local
 from seclog.sources.folders import SharedPath, materialize, scratch_scope
 from seclog.sources.tables import Table
 
-# State lies on disk, and a batch uploads only its changes to it.
+# State lies on disk, a batch uploads only its changes to it, and a join needs one store, not four.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
