@@ -19,13 +19,11 @@ from seclog.sources.layers import Layers
 from seclog.streaming.ingest import start_load
 
 # A table has no order, so a report is sorted again when it is read: by column, ascending or not.
-_ORDER = {
-    "row_counts": {},
+_REPORT_ORDER = {
     "sourcetypes": {"cnt": False},
     "status_trend": {"hr": False, "cnt": False},
     "top_source_ips": {"events": False, "src_ip": True},
     "latency_p95": {"p95_latency_ms": False},
-    "incident_summary": {},
     "sourcetype_summaries": {"sourcetype": True},
     "latest_classified": {"event_ts": False},
     "threat_mix": {"cnt": False},
@@ -65,22 +63,12 @@ def publish_reports(layers: Layers, phrases: DataFrame) -> dict[str, DataFrame]:
         report = planned[name]()
         table = layers.table(layers.curated, name, report.schema)
         table.overwrite(report)
-        return _in_order(name, table.read())
+        stored, order = table.read(), _REPORT_ORDER.get(name)
+        return stored.orderBy(*order, ascending=[*order.values()]) if order else stored
 
     return dict(zip(planned, side_by_side(layers.spark, *(partial(publish, n) for n in planned))))
 
 
-def published_reports(layers: Layers) -> dict[str, DataFrame]:
-    """The reports as this session's catalog last saw them published."""
-    tables = {name: layers.spark.table(f"{layers.curated}.{name}") for name in _ORDER}
-    return {name: _in_order(name, table) for name, table in tables.items()}
-
-
-def _in_order(name: str, report: DataFrame) -> DataFrame:
-    order = _ORDER[name]
-    return report.orderBy(*order, ascending=[*order.values()]) if order else report
-
-
 def watch(
     stage: str, layers: Layers, phrases: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
@@ -110,15 +98,21 @@ def run_flow(
     return publish_reports(layers, phrases)
 
 
-def overview(published: dict[str, DataFrame]) -> DataFrame:
+def published(layers: Layers, name: str) -> DataFrame:
+    """A report that this session has published, in no particular order."""
+    return layers.spark.table(f"{layers.curated}.{name}")
+
+
+def overview(layers: Layers) -> DataFrame:
     """The published reports that count rows, as one list of ``(report, item, hr, cnt)``."""
+    report = partial(published, layers)
     sections = {
-        "sourcetype": published["sourcetypes"].toDF("item", "cnt"),
-        "status_trend": published["status_trend"].toDF("hr", "item", "cnt"),
-        "top_ip": published["top_source_ips"].toDF("item", "cnt"),
-        "threat_mix": published["threat_mix"].toDF("item", "cnt"),
+        "sourcetype": report("sourcetypes").toDF("item", "cnt"),
+        "status_trend": report("status_trend").toDF("hr", "item", "cnt"),
+        "top_ip": report("top_source_ips").toDF("item", "cnt"),
+        "threat_mix": report("threat_mix").toDF("item", "cnt"),
     }
-    lines = published["row_counts"].unpivot([], ["raw_rows", "curated_rows"], "report", "cnt")
+    lines = report("row_counts").unpivot([], ["raw_rows", "curated_rows"], "report", "cnt")
     for name, section in sections.items():
         section = section.withColumns({"report": F.lit(name), "item": F.col("item").cast("string")})
         lines = lines.unionByName(section, allowMissingColumns=True)

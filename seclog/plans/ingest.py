@@ -53,13 +53,14 @@ def _new_files(table: LandingTable) -> DataFrame:
 
 def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow on the source events, and list its counting reports line by line."""
-    published = flow.run_flow(
+    layers = Layers.fresh(spark)
+    flow.run_flow(
         read_table(spark, data_dir, "source_events", spread=True),
         read_table(spark, data_dir, "threat_phrases"),
         output_folder(spark, "stage"),
-        Layers.fresh(spark),
+        layers,
     )
-    return flow.overview(published)
+    return flow.overview(layers)
 
 
 def export_json_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,8 @@ def live_stage_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         flow.catch_up(stage, layers, phrases)
 
     replay_files(read_table(spark, data_dir, "stage_files"), stage, run_load, refresh, run_load)
-    published = flow.published_reports(layers)
-    reconcile(**published["row_counts"].first().asDict())
-    return flow.overview(published)
+    reconcile(**flow.published(layers, "row_counts").first().asDict())
+    return flow.overview(layers)
 
 
 def stream_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
