@@ -26,6 +26,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _BYTE_PENALTY = 10.0
 _MAX_TRIE_NODES = 800_000
+_CHARACTERS_AT_ONCE = 4096
 # Scores are whole multiples of this, so that equally likely splits tie exactly.
 _SCORE_UNIT = 2.0**-20
 
@@ -63,6 +64,11 @@ class Vocabulary:
         mere_endings = {piece[n:]: -math.inf for piece in self.scores for n in range(len(piece))}
         return mere_endings | {piece: _rounded(score) for piece, score in self.scores.items()}
 
+    @cached_property
+    def longest_piece(self) -> int:
+        """The most characters that a token can stand for."""
+        return max([1, *map(len, self.scores)])
+
     @cached_property
     def byte_score(self) -> float:
         """The score of a byte token, well below that of any piece."""
@@ -84,7 +90,11 @@ def count_tokens(
 
 
 class PrefixTrie:
-    """The pre-tokens seen so far. A node holds the score and length of its prefix's best split."""
+    """The pre-tokens seen so far. A node holds the score and length of its prefix's best split.
+
+    A full trie starts afresh, even inside a pre-token, which costs time but no accuracy. Its size
+    is thus bounded also for languages that are written without spaces.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -94,15 +104,13 @@ class PrefixTrie:
         return len(self._scores)
 
     def count(self, texts: pa.Array) -> pa.StructArray:
-        """The totals of each text. A full trie starts afresh, which costs time but no accuracy."""
-        if len(self) > _MAX_TRIE_NODES:
-            self._clear()
+        """The totals of each text."""
         filled = pc.if_else(pc.equal(texts, ""), None, texts)
         lists = pc.split_pattern(pc.replace_substring(filled, _SPACE_MARK, " "), " ")
         pretokens = Words(lists.flatten(), pc.list_parent_indices(lists).to_numpy(), len(texts))
         ends = [self._insert(_SPACE_MARK + text) for text in pretokens.vocabulary.to_numpy(False)]
-        tokens = np.array([self._tokens[end] for end in ends], np.int64)
-        scores = np.array([self._scores[end] for end in ends], np.float64)
+        tokens = np.array([tokens for tokens, _ in ends], np.int64)
+        scores = np.array([score for _, score in ends], np.float64)
         return struct_of(
             n_pretokens=pretokens.sizes,
             n_tokens=pretokens.sum_by_text(tokens[pretokens.codes]),
@@ -114,13 +122,32 @@ class PrefixTrie:
         self._children: dict[str, dict[int, int]] = {}
         self._scores, self._tokens = [0.0], [0]
 
-    def _insert(self, pretoken: str) -> int:
-        children, path = self._children, [node := 0]
-        for character in pretoken:
+    def _insert(self, pretoken: str) -> tuple[int, float]:
+        """The tokens and the score at the node where the pre-token ends."""
+        path, reach = [0], self._vocabulary.longest_piece
+        for start in range(0, len(pretoken), _CHARACTERS_AT_ONCE):
+            # No piece reaches further back than these nodes.
+            path = path[-reach:]
+            if len(self._scores) > _MAX_TRIE_NODES:
+                path = self._start_afresh(path)
+            self._descend(pretoken[start + 1 - len(path) : start + _CHARACTERS_AT_ONCE], path)
+        return self._tokens[path[-1]], self._scores[path[-1]]
+
+    def _start_afresh(self, path: list[int]) -> list[int]:
+        """Forget all nodes but those of ``path``, and return their new numbers."""
+        scores, tokens = ([own[node] for node in path] for own in (self._scores, self._tokens))
+        self._clear()
+        self._scores += scores
+        self._tokens += tokens
+        return [*range(1, len(self))]
+
+    def _descend(self, text: str, path: list[int]) -> None:
+        """Continue ``path``, which has the nodes from before the text up to somewhere inside it."""
+        children, node = self._children, path[-1]
+        for character in text[len(path) - 1 :]:
             edges = children.get(character) or children.setdefault(character, {})
-            node = edges.get(node) or edges.setdefault(node, self._extend(pretoken, path))
+            node = edges.get(node) or edges.setdefault(node, self._extend(text, path))
             path.append(node)
-        return node
 
     def _extend(self, pretoken: str, path: list[int]) -> int:
         """Add the node after ``path``: the best of all pieces that end there, after its prefix."""

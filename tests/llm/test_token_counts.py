@@ -46,6 +46,18 @@ def test_shared_prefixes_are_scored_once_and_a_full_trie_changes_nothing(monkeyp
     assert trie.count(texts) == counts
 
 
+def test_text_without_spaces_keeps_the_trie_small(monkeypatch):
+    vocabulary = Vocabulary.from_sentencepiece()
+    texts = pa.array([prose(n % 3, 2000 + n).replace(" ", "漢" * (n % 2)) for n in range(9)])
+    monkeypatch.setattr(token_counts, "_CHARACTERS_AT_ONCE", 10**6)
+    counts = PrefixTrie(vocabulary).count(texts)
+    monkeypatch.setattr(token_counts, "_CHARACTERS_AT_ONCE", 7)
+    monkeypatch.setattr(token_counts, "_MAX_TRIE_NODES", 100)
+    trie = PrefixTrie(vocabulary)
+    assert trie.count(texts) == counts
+    assert len(trie) <= 107
+
+
 def test_counts_agree_with_a_unigram_tokenizer_on_a_real_vocabulary(spark):
     vocabulary = Vocabulary.from_sentencepiece()
     pieces = [("<unk>", 0.0), *((f"<0x{n:02X}>", 0.0) for n in range(256))]
