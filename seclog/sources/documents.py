@@ -11,15 +11,16 @@ size says nothing about its text: both are read record by record, and give the s
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.functions.evaluation import is_one_of
 from seclog.functions.text import is_blank
 from seclog.functions.variants import elements_of, opens_array, with_document
 from seclog.sources import large_files
-from seclog.sources.stage import COMPRESSED_NAME, scan_text, stage_filename
+from seclog.sources.stage import COMPRESSED_NAME, scan_files, scan_records, stage_filename
 
 WHOLE_FILE_BYTES = large_files.SAFE_TEXT_BYTES
 _TINY_FILE_BYTES = 1024 * 1024
@@ -58,26 +59,24 @@ def read_pieces(
     filename = stage_filename(spark, stage, F.col("_metadata.file_path")).alias("filename")
 
     def large_records(separator: str) -> DataFrame:
-        records = scan_text(spark, stage, file_paths, lineSep=separator).where(is_large)
+        records = scan_records(spark, stage, file_paths, separator).where(is_large)
         return records.withColumn("plain_size", F.when(~is_compressed, size))
 
-    files = scan_text(spark, stage, file_paths, wholetext=True)
-    tiny = _split_whole_files(files.where(~is_large & is_tiny).select(filename, "value"))
-    documents = tiny.hint("rebalance")
-    if _has_files(medium := files.where(~is_large & ~is_tiny)):
-        documents = documents.union(_split_whole_files(medium.select(filename, "value")))
+    files = scan_files(spark, stage, file_paths)
+    tiny, medium = files.where(~is_large & is_tiny), files.where(~is_large & ~is_tiny)
+    parts = [_split_whole_files(medium, filename)] if _has_files(medium) else []
+    if not parts or _has_files(tiny):
+        parts.append(_split_whole_files(tiny, filename).hint("rebalance"))
     if _has_files(files.where(is_large)):
         # Listed in this order, an array that arrives just now cannot be taken for lines.
         lines, between_commas = large_records("\n"), large_records(",")
         array_paths = large_files.array_paths(between_commas)
         is_array = is_one_of("_metadata.file_path", array_paths)
-        numbered = large_files.number_lines(lines.where(~is_array), filename)
-        documents = documents.unionByName(numbered)
+        parts.append(large_files.number_lines(lines.where(~is_array), filename))
         if array_paths:
-            elements = large_files.split_arrays(between_commas.where(is_array), filename)
-            documents = documents.unionByName(elements)
+            parts.append(large_files.split_arrays(between_commas.where(is_array), filename))
     is_valid = F.col("document").isNotNull()
-    return documents.select(
+    return reduce(DataFrame.unionByName, parts).select(
         "filename",
         F.col("row_number").cast("bigint"),
         F.when(is_valid, F.col("text")).alias("raw"),
@@ -92,7 +91,8 @@ def _has_files(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() > 0
 
 
-def _split_whole_files(files: DataFrame) -> DataFrame:
+def _split_whole_files(files: DataFrame, filename: Column) -> DataFrame:
+    files = files.select(filename, F.col("content").cast("string").alias("value"))
     value = F.col("value")
     unmarked = F.when(value.startswith(_BYTE_ORDER_MARK), F.substr(value, F.lit(2)))
     files = files.withColumn("value", unmarked.otherwise(value))

@@ -43,8 +43,7 @@ def stage_filename(spark: SparkSession, stage: str, file_path: Column) -> Column
 
 def list_files(spark: SparkSession, stage: str) -> DataFrame:
     """``(filename, size_bytes, modified_ts, file_path)`` of every non-empty file, unopened."""
-    files = spark.read.load(stage, "binaryFile", _LISTING, recursiveFileLookup=True)
-    return _describe(files, stage)
+    return _describe(scan_files(spark, stage, None), stage)
 
 
 def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFrame:
@@ -69,15 +68,29 @@ def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFr
         spark.catalog.dropGlobalTempView(view)
 
 
-def scan_text(
-    spark: SparkSession, stage: str, file_paths: Sequence[str] | None, **options
+def scan_files(spark: SparkSession, stage: str, file_paths: Sequence[str] | None) -> DataFrame:
+    """The ``content`` of each file of the stage, or of the listed ``file_paths`` alone.
+
+    Nothing is decompressed. Opening a file costs far less here than in Spark's text scan.
+    """
+    with defaults(spark, lookup_settings(spark)):
+        paths = _literal_paths(stage, file_paths)
+        return spark.read.load(paths, "binaryFile", _LISTING, recursiveFileLookup=True)
+
+
+def scan_records(
+    spark: SparkSession, stage: str, file_paths: Sequence[str] | None, separator: str
 ) -> DataFrame:
-    """Spark's text scan of the whole stage, or of the listed ``file_paths`` and nothing else."""
-    if file_paths is None:
-        return spark.read.text(stage, recursiveFileLookup=True, **options)
-    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(path)) for path in file_paths]
+    """Like ``scan_files``, with a ``value`` for each stretch of text between two separators."""
     with defaults(spark, lookup_settings(spark)):
-        return spark.read.text(literal_paths, recursiveFileLookup=True, **options)
+        paths = _literal_paths(stage, file_paths)
+        return spark.read.text(paths, lineSep=separator, recursiveFileLookup=True)
+
+
+def _literal_paths(stage: str, file_paths: Sequence[str] | None) -> list[str]:
+    if file_paths is None:
+        return [stage]
+    return [re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(path)) for path in file_paths]
 
 
 def _describe(files: DataFrame, stage: str) -> DataFrame:
