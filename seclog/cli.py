@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seclog import flow, plans
 from seclog.operators.compaction import compact
 from seclog.operators.curation import append_new_loads
+from seclog.session import LAUNCH_SETTINGS
 from seclog.sources import synthetic
 from seclog.sources.folders import SharedPath
 from seclog.sources.layers import Layers
@@ -131,4 +132,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command on the active Spark session, or on a new one."""
     options = _parser().parse_args(arguments)
-    options.run(SparkSession.builder.appName("seclog").getOrCreate(), options)
+    launcher = SparkSession.builder.appName("seclog").config(map=LAUNCH_SETTINGS)
+    options.run(SparkSession.getActiveSession() or launcher.getOrCreate(), options)

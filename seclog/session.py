@@ -9,6 +9,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# For a session that runs only this library, whose jobs consist of many short queries. They spare
+# each expression a record of its Python call site, each generated class a lookup among the
+# session's own artifacts, and recurring plans another compilation. Spark reads them at its start.
+LAUNCH_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # For each session and setting: the caller's own value, then those of the blocks that are open.
 _layers: dict[tuple[int, str], list] = {}
 _layers_lock = threading.Lock()
