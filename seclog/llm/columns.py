@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]"
+# In Spark's patterns, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
+SPACE = r"\s"
 
 # Ids may be null or occur twice, so a document is known by its id and its text together.
 DOCUMENT_KEY = ["doc_id", "text_hash"]

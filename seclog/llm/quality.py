@@ -6,7 +6,7 @@ it lies far outside the quartiles of its own group (Tukey's fences). Unlike a pe
 rejects nothing from a group that is clean throughout.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -113,6 +113,7 @@ def measure(rows: DataFrame) -> DataFrame:
         rows.withColumn("words", once(words_of(text)))
         .withColumn("lines", once(filled_lines))
         .withColumn("distinct_lines", F.array_distinct(lines))
+        .withColumn("window_hashes", _window_hashes(words))
     )
 
     def total_length(texts: Column) -> Column:
@@ -126,19 +127,36 @@ def measure(rows: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_dup_lines": F.size(lines) - F.size(distinct),
         "dup_line_chars": total_length(lines) - total_length(distinct),
-        "n_repeat_words": _words_in_repeated_windows(words),
+        "n_repeat_words": _words_in_repeated_windows(words, F.col("window_hashes")),
     }
     others = [name for name in rows.columns if name != "text"]
     return split.select(*others, *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    def recurring_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash of each window of a text."""
+    count = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
+    shifted = (F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW))
+    return F.transform(F.arrays_zip(*shifted), lambda window: F.hash(window))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+def _words_in_repeated_windows(words: Column, hashes: Column) -> Column:
+    """Only the windows whose hash recurs are spelled out, and their spelling decides."""
+
+    def with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def twins(ordered: Column) -> Column:
+            def has_twin(entry: Column, place: Column) -> Column:
+                before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+                return (key(entry) == before) | (key(entry) == after)
+
+            return F.filter(ordered, has_twin)
+
+        return let(F.sort_array(entries), twins)
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        window = F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(
@@ -146,15 +164,13 @@ def _words_in_repeated_windows(words: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        # Most texts repeat no window, and need not be sorted.
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(entries), recurring_starts), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, _REPEAT_WINDOW)))
-    return F.coalesce(F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count)), F.lit(0))
+    # A hash and its start share one number, which sorts faster than a struct.
+    placed = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+    suspects = with_twins(placed, lambda entry: F.shiftright(entry, 32))
+    repeats = with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+    # Most texts repeat no hash, and need not be sorted.
+    may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(may_repeat, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
 
 
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seclog.llm import quality, sketches
 from tests.helpers import final_plan
@@ -40,6 +41,23 @@ def test_counts_match_plain_python_on_random_and_odd_rows(spark):
     assert "Python" not in final_plan(judged)
 
 
+def test_windows_that_only_share_a_hash_do_not_repeat(spark, monkeypatch):
+    window_hashes = quality._window_hashes
+    monkeypatch.setattr(
+        quality, "_window_hashes", lambda words: F.transform(window_hashes(words), lambda h: h % 2)
+    )
+    rows = [(n, f"{prose(n, n)} {prose(0, n)} between {prose(0, 9)}") for n in range(20)]
+    found = quality.measure(documents(spark, rows).select("doc_id", "text")).collect()
+    expected = {row[0]: expected_counts(*row)[5] for row in rows}
+    assert {row.doc_id: row.n_repeat_words for row in found} == expected
+
+
+def test_only_ascii_white_space_parts_words(spark):
+    rows = [(code, f"a{chr(code)}b") for code in [*range(0xA1), 0x2003, 0x2028, 0x3000]]
+    found = quality.measure(documents(spark, rows).select("doc_id", "text")).collect()
+    assert {row.doc_id for row in found if row.n_words == 2} == {*range(0x09, 0x0E), 0x20}
+
+
 def test_limits_follow_the_group_and_small_groups_follow_their_language(spark):
     def marked(seed):
         return prose(seed, 100).replace(" ", "* ")
