@@ -105,9 +105,10 @@ class PrefixTrie:
 
     def count(self, texts: pa.Array) -> pa.StructArray:
         """The totals of each text."""
-        filled = pc.if_else(pc.equal(texts, ""), None, texts)
-        lists = pc.split_pattern(pc.replace_substring(filled, _SPACE_MARK, " "), " ")
-        pretokens = Words(lists.flatten(), pc.list_parent_indices(lists).to_numpy(), len(texts))
+        filled = np.flatnonzero(pc.binary_length(texts).to_numpy())
+        lists = pc.split_pattern(pc.replace_substring(texts.take(filled), _SPACE_MARK, " "), " ")
+        owners = filled[pc.list_parent_indices(lists).to_numpy()]
+        pretokens = Words(lists.flatten(), owners, len(texts))
         ends = [self._insert(_SPACE_MARK + text) for text in pretokens.vocabulary.to_numpy(False)]
         tokens = np.array([tokens for tokens, _ in ends], np.int64)
         scores = np.array([score for _, score in ends], np.float64)
