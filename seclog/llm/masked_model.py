@@ -3,8 +3,11 @@
 Every word is hidden in turn and predicted from both sides, and a text's score is the sum of these
 conditional log-probabilities. To keep the softmax small, the network predicts the word's class, and
 the word within its class follows from its count in the corpus. The commonest words are classes of
-their own, and the others are classed by their first letters and final punctuation. A word too rare
-to be listed is spelled out byte by byte, so every word has a probability.
+their own, and the others are classed by their first letters and final punctuation.
+
+Every word of the corpus keeps its count. The frequent ones are listed and travel with the network;
+the others stay in a table, to which scoring joins them. Only a word that training never saw is
+spelled out byte by byte, so every word has a probability.
 
 Training reads the whole corpus in each epoch. Every task trains its own copy of the network on
 randomly masked words of its partition, and Spark averages the copies.
@@ -20,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclog.llm.batches import Words, per_text, scramble, slices, struct_of, unpack
+from seclog.llm.batches import Words, offsets_of, per_text, scramble, slices, struct_of, unpack
 from seclog.llm.columns import Carried, text_of
 from seclog.llm.network import WindowNetwork
 from seclog.llm.steps import Step
@@ -32,6 +35,7 @@ _EDGE = _EMBEDDED_WORDS + _CLASSES
 _MAX_LISTED_BYTES = 64
 _PUNCTUATION = np.frombuffer(b".,;:!?", np.uint8)
 _SPACE, _BYTE_VALUES = ord(" "), 256
+_SCORED = "n_tokens long, total double, rare array<struct<word string, uses long, unseen double>>"
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,8 @@ class Training:
     """How a model is trained.
 
     A word is listed if it makes up ``min_share`` of the corpus, so the list has ``1 / min_share``
-    words at most. Each epoch masks ``mask_rate`` of the words anew; scoring masks all of them.
+    words at most; the counts of the others are joined. Each epoch masks ``mask_rate`` of the words
+    anew; scoring masks all of them.
     """
 
     reach: int = 2
@@ -55,32 +60,42 @@ class Training:
 class WordClasses:
     """The ``listed`` words by falling count, with log-probabilities of words within their class.
 
-    An unlisted word has that of ``unlisted`` for its class, plus that of each pair of its bytes.
+    An unseen word has that of ``unseen`` for its class, plus that of each pair of its bytes.
     """
 
     listed: pa.Array
     within_class: np.ndarray
-    unlisted: np.ndarray
+    unseen: np.ndarray
     byte_pairs: np.ndarray
     class_shares: np.ndarray
 
-    def describe(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's input number, class and log-probability within the class."""
-        ranks = pc.index_in(words.vocabulary, self.listed).fill_null(-1).to_numpy()
-        classes, is_listed = _classes(words.vocabulary, ranks), ranks >= 0
-        inputs = np.where(is_listed & (ranks < _EMBEDDED_WORDS), ranks, _EMBEDDED_WORDS + classes)
+    def ranks(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's place in the list, or -1."""
+        return pc.index_in(vocabulary, self.listed).fill_null(-1).to_numpy()
+
+    def describe(
+        self, words: Words, ranks: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's input, class and log-probability within the class, as unseen if unlisted."""
+        ranks = self.ranks(words.vocabulary) if ranks is None else ranks
+        (inputs, classes), is_listed = _encode(words.vocabulary, ranks), ranks >= 0
         pairs, owners = _byte_pairs(words.vocabulary.filter(~is_listed))
-        within = self.unlisted[classes]
+        within = self.unseen[classes]
         within[~is_listed] += np.bincount(owners, self.byte_pairs[pairs])
         within[is_listed] = self.within_class[ranks[is_listed]]
-        return inputs.astype(np.int32)[words.codes], classes[words.codes], within[words.codes]
+        return inputs[words.codes], classes[words.codes], within[words.codes]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model, of a size that does not depend on the corpus. It can be pickled."""
+    """A trained model, which grows with the vocabulary of the corpus.
+
+    ``rare_words`` has ``(word, within_class)`` for every word that was seen but is not listed. It
+    reads a scratch table, so write it elsewhere to keep the model beyond the application.
+    """
 
     word_classes: WordClasses
+    rare_words: DataFrame
     network: WindowNetwork
     weights: np.ndarray
 
@@ -91,12 +106,12 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     Repeated rows all count. A corpus without words gives a model that only spells.
     """
     texts = docs.select(text_of().alias("text"))
-    word_classes = _count_words(texts, training.min_share)
+    word_classes, rare_words = _count_words(texts, training.min_share)
     network = WindowNetwork(_EDGE + 1, _CLASSES, training.reach)
     weights = network.initial_weights(word_classes.class_shares, training.seed)
     for epoch in range(training.epochs):
-        weights = _train_epoch(texts, MaskedModel(word_classes, network, weights), training, epoch)
-    return MaskedModel(word_classes, network, weights)
+        weights = _train_epoch(texts, word_classes, network, weights, training, epoch)
+    return MaskedModel(word_classes, rare_words, network, weights)
 
 
 def score_texts(
@@ -107,22 +122,60 @@ def score_texts(
     A low perplexity means a text like the training corpus. A null or wordless text has no tokens,
     a log-likelihood of 0 and a null perplexity. No context reaches from one text into another.
     """
+    word_classes, network, weights = model.word_classes, model.network, model.weights
 
     def score(texts: pa.Array) -> pa.StructArray:
         words = Words.split(texts)
-        inputs, classes, within = model.word_classes.describe(words)
-        contexts = _contexts(words, inputs, np.arange(len(inputs)), model.network.reach)
-        predicted = model.network.log_probabilities(model.weights, contexts, classes)
-        return struct_of(n_tokens=words.sizes, total=words.sum_by_text(predicted + within))
+        ranks = word_classes.ranks(words.vocabulary)
+        inputs, classes, within = word_classes.describe(words, ranks)
+        contexts = _contexts(words, inputs, np.arange(len(inputs)), network.reach)
+        predicted = network.log_probabilities(weights, contexts, classes)
+        is_rare = (ranks < 0)[words.codes]
+        return struct_of(
+            n_tokens=words.sizes,
+            total=words.sum_by_text(predicted + np.where(is_rare, 0, within)),
+            rare=_rare_uses(words, is_rare, within),
+        )
 
     carried = Carried(keep)
-    scored = per_text(text_of(), score, "n_tokens long, total double").alias("scored")
+    # Ids may be null or repeated, so rows are numbered. Writing them down fixes the numbers.
+    number = F.monotonically_increasing_id().alias("row")
+    scored = per_text(text_of(), score, _SCORED).alias("scored")
+    rows = Step(carried.take(docs, number, scored)).rows
+    within_class = F.coalesce(F.col("uses") * F.col("within_class"), "unseen")
+    rare_totals = (
+        rows.select("row", F.inline("scored.rare"))
+        .join(model.rare_words, "word", "left")
+        .groupBy("row")
+        .agg(F.sum(within_class).alias("rare_total"))
+    )
+    total = F.col("scored.total") + F.coalesce("rare_total", F.lit(0.0))
     return carried.restore(
-        carried.take(docs, scored),
+        rows.join(rare_totals, "row", "left"),
         "scored.n_tokens",
-        F.col("scored.total").alias("pseudo_log_likelihood"),
-        F.exp(-F.try_divide("scored.total", "scored.n_tokens")).alias("pseudo_perplexity"),
+        total.alias("pseudo_log_likelihood"),
+        F.exp(-F.try_divide(total, "scored.n_tokens")).alias("pseudo_perplexity"),
+    )
+
+
+def _rare_uses(words: Words, is_rare: np.ndarray, unseen: np.ndarray) -> pa.ListArray:
+    """Each text's distinct rare words, with their uses and the sum of their ``unseen`` values."""
+    owners, codes = words.owners[is_rare], words.codes[is_rare]
+    pairs = np.unique_all(owners * len(words.vocabulary) + codes)
+    entries = struct_of(
+        word=words.vocabulary.take(codes[pairs.indices]),
+        uses=pairs.counts,
+        unseen=np.bincount(pairs.inverse_indices, unseen[is_rare]).astype(np.float64),
     )
+    sizes = np.bincount(owners[pairs.indices], minlength=len(words.sizes))
+    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), entries)
+
+
+def _encode(vocabulary: pa.Array, ranks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The input and class of each word, given its rank in the list or -1."""
+    classes = _classes(vocabulary, ranks)
+    inputs = np.where((ranks >= 0) & (ranks < _EMBEDDED_WORDS), ranks, _EMBEDDED_WORDS + classes)
+    return inputs.astype(np.int32), classes
 
 
 def _classes(vocabulary: pa.Array, ranks: np.ndarray | int) -> np.ndarray:
@@ -171,18 +224,22 @@ def _sum_over_tasks(
     return total
 
 
-def _count_words(texts: DataFrame, min_share: float) -> WordClasses:
+def _count_words(texts: DataFrame, min_share: float) -> tuple[WordClasses, DataFrame]:
+    """The listed words and the table of all others. Words seen once stand in for unseen ones."""
+
     def count_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _split(batches):
             yield pa.record_batch({"word": words.vocabulary, "cnt": np.bincount(words.codes)})
 
     def count_spellings(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        by_class, by_pair = np.zeros(_CLASSES), np.zeros(_BYTE_VALUES**2)
+        by_class, once, by_pair = np.zeros(_CLASSES), np.zeros(_CLASSES), np.zeros(_BYTE_VALUES**2)
         for batch in batches:
-            counts, (pairs, owners) = batch["cnt"].to_numpy(), _byte_pairs(batch["word"])
-            by_class += np.bincount(_classes(batch["word"], -1), counts, len(by_class))
-            by_pair += np.bincount(pairs, counts[owners], len(by_pair))
-        return np.concatenate([by_class, by_pair])
+            counts, classes = batch["cnt"].to_numpy(), _classes(batch["word"], -1)
+            pairs, _ = _byte_pairs(batch["word"].filter(counts == 1))
+            by_class += np.bincount(classes, counts, _CLASSES)
+            once += np.bincount(classes[counts == 1], minlength=_CLASSES)
+            by_pair += np.bincount(pairs, minlength=len(by_pair))
+        return np.concatenate([by_class, once, by_pair])
 
     local_counts = texts.mapInArrow(count_locally, "word string, cnt long")
     counted = Step(local_counts.groupBy("word").agg(F.sum("cnt").alias("cnt")))
@@ -191,44 +248,59 @@ def _count_words(texts: DataFrame, min_share: float) -> WordClasses:
     listed = counted.rows.where(is_listed).toArrow()
     listed = listed.sort_by([("cnt", "descending"), ("word", "ascending")])
     rare = counted.rows.where(~is_listed)
-    spellings = _sum_over_tasks(rare, count_spellings, _CLASSES + _BYTE_VALUES**2)
-    counted.release()
+    spellings = _sum_over_tasks(rare, count_spellings, 2 * _CLASSES + _BYTE_VALUES**2)
+    rare_counts, seen_once, pair_counts = np.split(spellings, [_CLASSES, 2 * _CLASSES])
 
     words, counts = listed["word"].combine_chunks(), listed["cnt"].to_numpy()
     classes = _classes(words, np.arange(len(words)))
-    unlisted = spellings[:_CLASSES] + 1
-    class_counts = np.bincount(classes, counts, _CLASSES) + unlisted
-    pairs = spellings[_CLASSES:].reshape(_BYTE_VALUES, -1) + 0.1
-    return WordClasses(
+    unseen = seen_once + 1
+    class_counts = np.bincount(classes, counts, _CLASSES) + rare_counts + unseen
+    pairs = pair_counts.reshape(_BYTE_VALUES, -1) + 0.1
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = batch["cnt"].to_numpy() / class_counts[_classes(batch["word"], -1)]
+            yield pa.record_batch({"word": batch["word"], "within_class": np.log(shares)})
+
+    rare_words = Step(rare.mapInArrow(weigh, "word string, within_class double")).rows
+    counted.release()
+    word_classes = WordClasses(
         listed=words,
         within_class=np.log(counts / class_counts[classes]),
-        unlisted=np.log(unlisted / class_counts),
+        unseen=np.log(unseen / class_counts),
         byte_pairs=np.log(pairs / pairs.sum(1, keepdims=True)).ravel(),
         class_shares=class_counts / class_counts.sum(),
     )
+    return word_classes, rare_words
 
 
 def _train_epoch(
-    texts: DataFrame, model: MaskedModel, training: Training, epoch: int
+    texts: DataFrame,
+    word_classes: WordClasses,
+    network: WindowNetwork,
+    initial: np.ndarray,
+    training: Training,
+    epoch: int,
 ) -> np.ndarray:
     """The weights after AdaGrad in every task, averaged by the tasks' numbers of examples."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         random = np.random.default_rng([training.seed, epoch, TaskContext.get().partitionId()])
-        weights, squares = model.weights.copy(), np.full_like(model.weights, 1e-5)
+        weights, squares = initial.copy(), np.full_like(initial, 1e-5)
         examples = 0
         for words in _split(batches):
-            inputs, classes, _ = model.word_classes.describe(words)
+            encoded = _encode(words.vocabulary, word_classes.ranks(words.vocabulary))
+            inputs, classes = (values[words.codes] for values in encoded)
             is_masked = random.random(len(inputs)) < training.mask_rate
             masked = random.permutation(np.flatnonzero(is_masked))
             contexts = _contexts(words, inputs, masked, training.reach)
             for start in range(0, len(masked), training.batch_size):
                 part = slice(start, start + training.batch_size)
-                gradient = model.network.gradient(weights, contexts[part], classes[masked[part]])
+                gradient = network.gradient(weights, contexts[part], classes[masked[part]])
                 squares += gradient * gradient
                 weights -= training.learning_rate * gradient / np.sqrt(squares)
             examples += len(masked)
         return np.append(weights.astype(np.float64), 1) * examples
 
-    total = _sum_over_tasks(texts, train, len(model.weights) + 1)
-    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else model.weights
+    total = _sum_over_tasks(texts, train, len(initial) + 1)
+    return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else initial

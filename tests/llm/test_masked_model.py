@@ -64,6 +64,22 @@ def test_a_score_is_the_sum_over_every_word_of_its_own_text(spark, model):
         assert (row.pseudo_perplexity is None) == (row.n_tokens == 0)
 
 
+def test_every_word_keeps_its_count_however_small_its_share(spark):
+    # Made-up words of one class, of which the last is too long to be listed.
+    counts = {"zqa": 1, "zqbb": 2, "zqccc": 7, "zqd": 30, "zq" + "e" * 100: 200}
+    corpus = [sentences(0, 1000), *(f"{word} " * count for word, count in counts.items())]
+    untrained = Training(epochs=0, min_share=0.01)
+    counted = train_masked_model(documents(spark, enumerate(corpus)), untrained)
+    texts = [*counts, "zqunseen", "zqa zqa zqa", "zqccc zqccc zqccc"]
+    docs = documents(spark, [(None, text) for text in texts * 2])
+    found = score_texts(docs, counted, keep=["text"]).collect()
+    assert sorted(row.text for row in found) == sorted(texts * 2)
+    chance = {row.text: np.exp(row.pseudo_log_likelihood) for row in found}
+    assert {word: chance[word] / chance["zqa"] for word in counts} == pytest.approx(counts)
+    assert chance["zqccc zqccc zqccc"] / chance["zqa zqa zqa"] == pytest.approx(7**3)
+    assert 0 < chance["zqunseen"] < chance["zqa"]
+
+
 def test_training_on_odd_rows_is_repeatable(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     first, second = (train_masked_model(docs, Training(epochs=1)).weights for _ in range(2))
