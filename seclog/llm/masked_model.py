@@ -1,9 +1,11 @@
 """Score texts by pseudo-log-likelihood (Salazar, Liang, Nguyen and Kirchhoff, ACL 2020).
 
 Every word is hidden in turn and predicted from both sides, and a text's score is the sum of these
-conditional log-probabilities. To keep the softmax small, the network predicts the word's class, and
-the word within its class follows from its count in the corpus. The commonest words are classes of
-their own, and the others are classed by their first letters and final punctuation.
+conditional log-probabilities. The network predicts a word in two levels, both from its context. The
+first is its class: the commonest words are classes of their own, and the others are classed by
+their first letters and final punctuation. The second is the word within its class: its count in the
+corpus times its affinity to the context, normalised over all words of the class. Affinities are
+learned by telling the hidden word from a rival of its class (Ma and Collins, EMNLP 2018).
 
 Every word of the corpus keeps its count. The frequent ones are listed and travel with the network;
 the others stay in a table, to which scoring joins them. Only a word that training never saw is
@@ -19,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +33,11 @@ from seclog.llm.steps import Step
 
 _CLASSES, _OWN_CLASSES = 128, 48
 _EMBEDDED_WORDS = 2048
-# An input is the rank of a common word, or else the word's class, or the edge of the text.
-_EDGE = _EMBEDDED_WORDS + _CLASSES
+# A common word's inputs are its rank and two fillers; any other's are its class and two hashes.
+_HASH_VALUES = 1024
+_HASHED = _EMBEDDED_WORDS + _CLASSES
+_FILLER = _HASHED + 2 * _HASH_VALUES
+_EDGE = _FILLER + 1
 _MAX_LISTED_BYTES = 64
 _PUNCTUATION = np.frombuffer(b".,;:!?", np.uint8)
 _SPACE, _BYTE_VALUES = ord(" "), 256
@@ -76,7 +82,7 @@ class WordClasses:
     def describe(
         self, words: Words, ranks: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's input, class and log-probability within the class, as unseen if unlisted."""
+        """Each word's inputs, class and log-share of the class, as unseen if it is not listed."""
         ranks = self.ranks(words.vocabulary) if ranks is None else ranks
         (inputs, classes), is_listed = _encode(words.vocabulary, ranks), ranks >= 0
         pairs, owners = _byte_pairs(words.vocabulary.filter(~is_listed))
@@ -92,12 +98,14 @@ class MaskedModel:
 
     ``rare_words`` has ``(word, within_class)`` for every word that was seen but is not listed. It
     reads a scratch table, so write it elsewhere to keep the model beyond the application.
+    ``class_affinities`` has the mean affinities of each class's words, weighted by their shares.
     """
 
     word_classes: WordClasses
     rare_words: DataFrame
     network: WindowNetwork
     weights: np.ndarray
+    class_affinities: np.ndarray
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
@@ -108,10 +116,12 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     texts = docs.select(text_of().alias("text"))
     word_classes, rare_words = _count_words(texts, training.min_share)
     network = WindowNetwork(_EDGE + 1, _CLASSES, training.reach)
-    weights = network.initial_weights(word_classes.class_shares, training.seed)
+    hashed = slice(_HASHED, _EDGE)
+    weights = network.initial_weights(word_classes.class_shares, training.seed, hashed)
     for epoch in range(training.epochs):
         weights = _train_epoch(texts, word_classes, network, weights, training, epoch)
-    return MaskedModel(word_classes, rare_words, network, weights)
+    class_affinities = _class_affinities(word_classes, rare_words, network, weights)
+    return MaskedModel(word_classes, rare_words, network, weights, class_affinities)
 
 
 def score_texts(
@@ -123,18 +133,22 @@ def score_texts(
     a log-likelihood of 0 and a null perplexity. No context reaches from one text into another.
     """
     word_classes, network, weights = model.word_classes, model.network, model.weights
+    class_affinities = model.class_affinities
 
     def score(texts: pa.Array) -> pa.StructArray:
         words = Words.split(texts)
         ranks = word_classes.ranks(words.vocabulary)
         inputs, classes, within = word_classes.describe(words, ranks)
         contexts = _contexts(words, inputs, np.arange(len(inputs)), network.reach)
-        predicted = network.log_probabilities(weights, contexts, classes)
+        predicted, blends = network.predict(weights, contexts, classes)
+        fits = np.log(np.einsum("ij,ij->i", blends, network.affinities(weights, inputs)))
+        predicted += fits - np.log(np.einsum("ij,ij->i", blends, class_affinities.take(classes, 0)))
         is_rare = (ranks < 0)[words.codes]
         return struct_of(
             n_tokens=words.sizes,
             total=words.sum_by_text(predicted + np.where(is_rare, 0, within)),
-            rare=_rare_uses(words, is_rare, within),
+            # An unseen word has an affinity of 1 to every context.
+            rare=_rare_uses(words, is_rare, within - fits),
         )
 
     carried = Carried(keep)
@@ -172,10 +186,15 @@ def _rare_uses(words: Words, is_rare: np.ndarray, unseen: np.ndarray) -> pa.List
 
 
 def _encode(vocabulary: pa.Array, ranks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The input and class of each word, given its rank in the list or -1."""
+    """The inputs and class of each word, given its rank in the list or -1."""
     classes = _classes(vocabulary, ranks)
-    inputs = np.where((ranks >= 0) & (ranks < _EMBEDDED_WORDS), ranks, _EMBEDDED_WORDS + classes)
-    return inputs.astype(np.int32), classes
+    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64)
+    first, second = hashes % _HASH_VALUES, _HASH_VALUES + hashes // _HASH_VALUES % _HASH_VALUES
+    is_common = (ranks >= 0) & (ranks < _EMBEDDED_WORDS)
+    inputs = [np.where(is_common, ranks, _EMBEDDED_WORDS + classes)]
+    inputs += [np.where(is_common, _FILLER, _HASHED + value) for value in (first, second)]
+    return np.stack(inputs, axis=1, dtype=np.int32), classes
 
 
 def _classes(vocabulary: pa.Array, ranks: np.ndarray | int) -> np.ndarray:
@@ -199,10 +218,17 @@ def _byte_pairs(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _contexts(words: Words, inputs: np.ndarray, masked: np.ndarray, reach: int) -> np.ndarray:
     """The inputs on both sides of each masked word, which is itself left out."""
     places = np.arange(len(inputs)) + (words.owners + 1) * reach
-    padded = np.full(len(inputs) + (len(words.sizes) + 1) * reach, _EDGE, inputs.dtype)
+    length = len(inputs) + (len(words.sizes) + 1) * reach
+    padded = np.full((length, inputs.shape[1]), _EDGE, inputs.dtype)
     padded[places] = inputs
-    centres = places[masked]
-    return np.stack([padded[centres + step] for step in range(-reach, reach + 1) if step], axis=1)
+    steps = [step for step in range(-reach, reach + 1) if step]
+    return padded.take(places[masked, None] + steps, axis=0)
+
+
+def _rivals(classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each example, a random one of its class."""
+    sizes = np.bincount(classes)
+    return np.argsort(classes)[offsets_of(sizes)[classes] + random.integers(sizes[classes])]
 
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
@@ -274,6 +300,26 @@ def _count_words(texts: DataFrame, min_share: float) -> tuple[WordClasses, DataF
     return word_classes, rare_words
 
 
+def _class_affinities(
+    word_classes: WordClasses, rare_words: DataFrame, network: WindowNetwork, weights: np.ndarray
+) -> np.ndarray:
+    """The normalisers of the second level, summed over the whole vocabulary."""
+
+    def by_class(vocabulary: pa.Array, ranks: np.ndarray | int, within: np.ndarray) -> np.ndarray:
+        inputs, classes = _encode(vocabulary, ranks)
+        weighted = network.affinities(weights, inputs).T * np.exp(within)
+        return np.stack([np.bincount(classes, trait, _CLASSES) for trait in weighted], axis=1)
+
+    def of_rare(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        parts = (by_class(batch["word"], -1, batch["within_class"].to_numpy()) for batch in batches)
+        return sum(parts, np.zeros((_CLASSES, network.n_traits))).ravel()
+
+    ranks = np.arange(len(word_classes.listed))
+    listed = by_class(word_classes.listed, ranks, word_classes.within_class)
+    rare = _sum_over_tasks(rare_words, of_rare, listed.size).reshape(listed.shape)
+    return (listed + rare + np.exp(word_classes.unseen)[:, None]).astype(np.float32)
+
+
 def _train_epoch(
     texts: DataFrame,
     word_classes: WordClasses,
@@ -290,13 +336,14 @@ def _train_epoch(
         examples = 0
         for words in _split(batches):
             encoded = _encode(words.vocabulary, word_classes.ranks(words.vocabulary))
-            inputs, classes = (values[words.codes] for values in encoded)
+            inputs, classes = (values.take(words.codes, axis=0) for values in encoded)
             is_masked = random.random(len(inputs)) < training.mask_rate
             masked = random.permutation(np.flatnonzero(is_masked))
-            contexts = _contexts(words, inputs, masked, training.reach)
+            contexts, targets = _contexts(words, inputs, masked, training.reach), classes[masked]
+            choices = inputs[np.stack([masked, masked[_rivals(targets, random)]], axis=1)]
             for start in range(0, len(masked), training.batch_size):
                 part = slice(start, start + training.batch_size)
-                gradient = network.gradient(weights, contexts[part], classes[masked[part]])
+                gradient = network.gradient(weights, contexts[part], targets[part], choices[part])
                 squares += gradient * gradient
                 weights -= training.learning_rate * gradient / np.sqrt(squares)
             examples += len(masked)

@@ -1,4 +1,4 @@
-"""A small network that predicts the class of a hidden word from the words on both sides of it."""
+"""A small network that predicts a hidden word from the words on both sides of it."""
 
 import math
 from dataclasses import dataclass
@@ -6,12 +6,18 @@ from dataclasses import dataclass
 import numpy as np
 
 _EXAMPLES_AT_ONCE = 2048
+# Traits start out equal, and part only as far as contexts blend them differently.
+_BLENDING_GAIN = 5
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of ``reach`` words on either side, one rectified layer and a softmax.
 
+    The softmax predicts the word's class. A second one blends ``n_traits`` traits, and a word is
+    the likelier within its class, the higher its affinity to that blend. A word is given as one
+    input number, or as several along a last axis, whose weights add up.
+
     All weights lie in one flat vector, which is what tasks train and Spark averages.
     """
 
@@ -20,43 +26,79 @@ class WindowNetwork:
     reach: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
+    n_traits: int = 8
+
+    def initial_weights(
+        self, class_shares: np.ndarray, seed: int, blank: slice = slice(0)
+    ) -> np.ndarray:
+        """Random weights that predict about the overall share of each class in any context.
 
-    def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights that predict about the overall share of each class in any context."""
+        They favour no word within its class, and the ``blank`` inputs have no effect yet.
+        """
         size = sum(map(math.prod, self._shapes()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        self._layers(weights)[-1][:] = np.log(class_shares)
+        embeddings, *_, outer_bias, blending, traits = self._layers(weights)
+        embeddings[blank], outer_bias[:], traits[:] = 0, np.log(class_shares), 0
+        blending *= _BLENDING_GAIN
         return weights
 
     def log_probabilities(
         self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
     ) -> np.ndarray:
         """The log-probability of each class, given its row of input numbers in ``contexts``."""
+        return self.predict(weights, contexts, classes)[0]
+
+    def predict(
+        self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``log_probabilities``, and each context's blend of traits, which adds up to 1."""
         layers, result = self._layers(weights), np.empty(len(classes))
+        blends = np.empty((len(classes), self.n_traits), weights.dtype)
         for start in range(0, len(classes), _EXAMPLES_AT_ONCE):
             part = slice(start, start + _EXAMPLES_AT_ONCE)
-            *_, logits = _forward(layers, contexts[part])
+            *_, logits, blends[part] = _forward(layers, contexts[part])
             chosen = logits[classes[part], np.arange(logits.shape[1])]
             result[part] = chosen - np.log(np.exp(logits, out=logits).sum(0))
-        return result
+        return result, blends
+
+    def affinities(self, weights: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each word's positive affinity to each trait, given its row of input numbers."""
+        return np.exp(_look_up(self._layers(weights)[-1], words))
 
     def gradient(
-        self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray
+        self,
+        weights: np.ndarray,
+        contexts: np.ndarray,
+        classes: np.ndarray,
+        choices: np.ndarray | None = None,
     ) -> np.ndarray:
-        """The gradient of the examples' mean negative log-probability."""
-        layers = embeddings, inner, _, outer, _ = self._layers(weights)
-        inputs, hidden, logits = _forward(layers, contexts)
+        """The gradient of the examples' mean negative log-probability.
+
+        ``choices`` has the inputs of each hidden word and of a rival from its class. It adds the
+        log-probability of picking the hidden word out of the two.
+        """
+        layers = embeddings, inner, _, outer, _, blending, traits = self._layers(weights)
+        inputs, hidden, logits, blends = _forward(layers, contexts)
         errors = np.exp(logits, out=logits)
         errors /= errors.sum(0) * len(classes)
         errors[classes, np.arange(len(classes))] -= 1 / len(classes)
-        hidden_errors = (errors.T @ outer) * (hidden > 0)
-        cells = contexts.reshape(-1, 1) * self.embedding_size + np.arange(self.embedding_size)
+
+        blend_errors, by_trait = np.zeros_like(blends), np.zeros_like(traits)
+        if choices is not None:
+            fits = np.exp(_look_up(traits, choices)) * blends[:, None]
+            fit_errors = fits / (fits.sum((1, 2), keepdims=True) * len(classes))
+            fit_errors[:, 0] -= fits[:, 0] / (fits[:, 0].sum(1, keepdims=True) * len(classes))
+            blend_errors, by_trait = fit_errors.sum(1), _by_input(traits, choices, fit_errors)
+
+        hidden_errors = (errors.T @ outer + blend_errors @ blending) * (hidden > 0)
         by_layer = (
-            np.bincount(cells.ravel(), (hidden_errors @ inner.T).ravel(), embeddings.size),
+            _by_input(embeddings, np.atleast_3d(contexts), hidden_errors @ inner.T),
             inputs.T @ hidden_errors,
             hidden_errors.sum(0),
             errors @ hidden,
             errors.sum(1),
+            blend_errors.T @ hidden,
+            by_trait,
         )
         return np.concatenate([layer.ravel() for layer in by_layer], dtype=weights.dtype)
 
@@ -67,6 +109,8 @@ class WindowNetwork:
             (self.hidden_size,),
             (self.n_classes, self.hidden_size),
             (self.n_classes,),
+            (self.n_traits, self.hidden_size),
+            (self.n_inputs, self.n_traits),
         ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
@@ -74,12 +118,30 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes())]
 
 
+def _look_up(table: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The sum of the table's rows for the input numbers along the last axis."""
+    total = table.take(words[..., 0], axis=0)
+    for place in range(1, words.shape[-1]):
+        total += table.take(words[..., place], axis=0)
+    return total
+
+
+def _by_input(table: np.ndarray, words: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The gradient of a table, given that of what ``_look_up`` took from it."""
+    columns = errors.reshape(-1, table.shape[1]).T.astype(np.float64, order="C")
+    numbers = words.reshape(-1, words.shape[-1]).T.ravel().astype(np.intp)
+    repeated = np.tile(columns, words.shape[-1])
+    return np.array([np.bincount(numbers, row, len(table)) for row in repeated], table.dtype).T
+
+
 def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The inputs and hidden values by example, and the logits, which peak at 0, by class."""
-    embeddings, inner, inner_bias, outer, outer_bias = layers
-    inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+    """The inputs and hidden values, the logits, which peak at 0 and go by class, and the blends."""
+    embeddings, inner, inner_bias, outer, outer_bias, blending, _ = layers
+    inputs = _look_up(embeddings, np.atleast_3d(contexts)).reshape(len(contexts), -1)
     hidden = np.maximum(inputs @ inner + inner_bias, 0)
     logits = outer @ hidden.T
     logits += outer_bias[:, None]
     logits -= logits.max(0)
-    return inputs, hidden, logits
+    blends = blending @ hidden.T
+    blends = np.exp(blends - blends.max(0))
+    return inputs, hidden, logits, (blends / blends.sum(0)).T

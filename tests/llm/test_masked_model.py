@@ -24,6 +24,15 @@ def model(spark):
     return train_masked_model(docs, Training(batch_size=64))
 
 
+@pytest.fixture(scope="module")
+def rare_model(spark):
+    """Of a made-up language whose unlisted words share one class, and agree with their noun."""
+    draws = np.random.default_rng(0).integers(16, size=(1500, 20))
+    texts = [" ".join(f"the noun{n % 4} zq{n} ." for n in row) for row in draws]
+    docs = documents(spark, enumerate(texts)).repartition(3)
+    return train_masked_model(docs, Training(batch_size=64, min_share=0.03))
+
+
 def test_the_gradient_matches_finite_differences():
     network, chance = WindowNetwork(5, 4, 1, 3, 6), np.random.default_rng(0)
     weights = 5 * network.initial_weights(np.full(4, 0.25), 0).astype(float)
@@ -36,6 +45,40 @@ def test_the_gradient_matches_finite_differences():
     assert network.gradient(weights, *examples) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_the_gradient_of_both_levels_matches_finite_differences():
+    network, chance = WindowNetwork(5, 4, 1, 3, 6, 2), np.random.default_rng(0)
+    weights = chance.normal(0, 0.5, len(network.initial_weights(np.full(4, 0.25), 0)))
+    (contexts, choices), classes = chance.integers(5, size=(2, 9, 2, 3)), chance.integers(4, size=9)
+
+    def loss(change):
+        changed = weights + change
+        predicted, blends = network.predict(changed, contexts, classes)
+        own, rival = ((blends * network.affinities(changed, choices[:, n])).sum(1) for n in (0, 1))
+        return -(predicted + np.log(own / (own + rival))).mean()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert network.gradient(weights, contexts, classes, choices) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_exchanging_rare_words_of_one_class_lowers_the_score(spark, rare_model):
+    texts = ["the noun0 zq0 . the noun1 zq1 .", "the noun0 zq1 . the noun1 zq0 ."]
+    right, wrong = sorted(score_texts(documents(spark, enumerate(texts)), rare_model).collect())
+    assert right.pseudo_log_likelihood > wrong.pseudo_log_likelihood + 2
+
+
+def test_the_words_of_a_class_follow_the_context_and_add_up_to_one(rare_model):
+    network, weights, word_classes = rare_model.network, rare_model.weights, rare_model.word_classes
+    rare, within = [f"zq{n}" for n in range(16)], dict(rare_model.rare_words.collect())
+    inputs, classes, _ = word_classes.describe(Words.split(pa.array(rare)))
+    context, *_ = word_classes.describe(Words.split(pa.array(["the noun0 . the"])))
+    _, [blend] = network.predict(weights, context[None], classes[:1])
+    whole = rare_model.class_affinities[classes[0]] @ blend
+    shares = np.exp([within[word] for word in rare]) * (network.affinities(weights, inputs) @ blend)
+    assert shares.sum() + np.exp(word_classes.unseen[classes[0]]) == pytest.approx(whole, rel=1e-5)
+    # By their counts alone, the four words that agree with this noun would get a quarter.
+    assert shares[::4].sum() / whole > 0.6
+
+
 def test_unseen_text_is_predicted_from_both_sides(spark, model):
     fluent = sentences("unseen", 100)
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 400))
@@ -49,12 +92,16 @@ def test_unseen_text_is_predicted_from_both_sides(spark, model):
 def test_a_score_is_the_sum_over_every_word_of_its_own_text(spark, model):
     def word_by_word(text):
         inputs, classes, within = model.word_classes.describe(Words.split(pa.array([text or ""])))
-        edge = [model.network.n_inputs - 1] * 2
+        edge = [[model.network.n_inputs - 1] * 3] * 2
         padded = [*edge, *inputs, *edge]
         contexts = [padded[n : n + 2] + padded[n + 3 : n + 5] for n in range(len(inputs))]
-        predicted = model.network.log_probabilities(model.weights, np.array(contexts), classes)
-        return (predicted + within).sum()
+        predicted, blends = model.network.predict(model.weights, np.array(contexts), classes)
+        affinities = model.network.affinities(model.weights, inputs)
+        affinities[[word not in seen for word in words(text)]] = 1
+        fits = (blends * affinities).sum(1) / (blends * model.class_affinities[classes]).sum(1)
+        return (predicted + within + np.log(fits)).sum()
 
+    seen = set(model.word_classes.listed.to_pylist())
     docs = with_clashing_columns(documents(spark, [(1, sentences(1)), *ODD_ROWS]))
     found = score_texts(docs, model, keep=["text"]).collect()
     assert len(found) == 1 + len(ODD_ROWS)
