@@ -24,7 +24,6 @@ INSULTS = tuple(
 )
 
 MAX_LABELLED = 100_000
-MAX_TERMS = 2_000
 
 _SEPARATORS = rb"-_/\|,;:()[]{}<>"
 _SPLITTING = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -40,7 +39,6 @@ _WORD_PRIOR_USES, _VARIANT_PRIOR_USES = 5, 2
 _RARE_USES = 2
 _STEM_LENGTHS = range(4, 9)
 _MAX_TERM_LENGTH = 64
-_VARIANTS_PER_TERM = 50
 # Before seeing labels: about this many words are abusive, and clean texts use them this rarely.
 _EXPECTED_TERMS, _CLEAN_USE = 10, 0.05
 
@@ -91,13 +89,12 @@ def learn_lexicon(
     labels: DataFrame,
     seeds: Collection[str] = INSULTS,
     max_labelled: int = MAX_LABELLED,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Add to the seeds the words and stems that ``(doc_id, toxic)`` labels show to be abusive.
 
-    At most ``max_labelled`` labels are used, chosen by hash, and of the words and stems that they
-    convict, the ``max_terms`` with most evidence become entries. Innocent neighbours of an entry,
-    as ``lower`` is of ``loser``, are learned too.
+    At most ``max_labelled`` labels are used, chosen by hash, and every word and stem that they
+    convict becomes an entry. Innocent neighbours of an entry, as ``lower`` is of ``loser``, are
+    learned too.
 
     Labels with a null in them are ignored, and an id with conflicting labels counts as toxic.
     Unless both toxic and clean documents are labelled, the result is the seeds alone.
@@ -116,8 +113,8 @@ def learn_lexicon(
         .groupBy("form")
         .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    entries = {*seeds, *_convicted(usage, toxic_share, max_terms)}
-    return _weigh(usage, entries, seeds, toxic_share, max_terms * _VARIANTS_PER_TERM)
+    entries = {*seeds, *_convicted(usage, toxic_share)}
+    return _weigh(usage, entries, seeds, toxic_share)
 
 
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +143,7 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"form": forms.vocabulary, "context": none, "clean": clean})
 
 
-def _convicted(usage: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
+def _convicted(usage: DataFrame, toxic_share: float) -> list[str]:
     """The words and stems whose uses make it more likely than not that they are abusive."""
     form, toxic, clean = map(F.col, ("form", "toxic", "clean"))
     words = usage.where(F.length(form).between(1, _MAX_TERM_LENGTH))
@@ -160,12 +157,12 @@ def _convicted(usage: DataFrame, toxic_share: float, max_terms: int) -> list[str
     toxic_use = (1 - _CLEAN_USE * (1 - toxic_share)) / toxic_share
     prior = math.log(_EXPECTED_TERMS / (usage.count() + 100 * _EXPECTED_TERMS))
     log_odds = prior + toxic * math.log(toxic_use) + clean * math.log(_CLEAN_USE)
-    convicted = words.unionByName(stems).where(log_odds > 0).orderBy(log_odds.desc(), form)
-    return [row.form for row in convicted.take(max_terms)]
+    convicted = words.unionByName(stems).where(log_odds > 0).select(form)
+    return [row.form for row in convicted.collect()]
 
 
 def _weigh(
-    usage: DataFrame, entries: set[str], seeds: Collection[str], toxic_share: float, max_known: int
+    usage: DataFrame, entries: set[str], seeds: Collection[str], toxic_share: float
 ) -> Lexicon:
     """Weigh each matched word by its own uses, and unseen variants by the rarest seen ones."""
     draft = Lexicon.of(sorted(entries))
@@ -188,7 +185,7 @@ def _weigh(
 
     known = dict.fromkeys(seeds, 1.0)
     seen = matched.select(form, "entry", beyond_chance(toxic, clean), weighted.alias("uses"))
-    for word, entry, abusive, uses in seen.orderBy(F.desc("uses"), form).take(max_known):
+    for word, entry, abusive, uses in seen.collect():
         prior = known.get(word, 0.0 if word == entry else variants[entry])
         known[word] = _shrink(abusive, uses, prior, _WORD_PRIOR_USES)
     return Lexicon(known, variants)

@@ -4,6 +4,8 @@ The insults and their misspellings are made up for the tests.
 """
 
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,3 +89,25 @@ def test_labels_teach_new_words_and_clear_innocent_neighbours(spark):
     assert lexicon.weight("quixotic") == 0
     all_clean = table(spark, [(1, 0)], doc_id="int64", toxic="int32")
     assert learn_lexicon(docs, all_clean) == Lexicon.of()
+
+
+def learned_from(spark, toxic_texts):
+    texts = [*toxic_texts, *(prose(n, 20) for n in range(9 * len(toxic_texts)))]
+    labels = [(n, int(n < len(toxic_texts))) for n in range(len(texts))]
+    docs = documents(spark, enumerate(texts))
+    return learn_lexicon(docs, table(spark, labels, doc_id="int64", toxic="int32"))
+
+
+def test_every_convicted_word_becomes_an_entry(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(2100)]
+    lexicon = learned_from(spark, [" ".join(chance.sample(insults, 2100)) for _ in range(20)])
+    assert set(insults) <= set(lexicon.entries)
+    assert min(map(lexicon.weight, insults)) > 0.7
+
+
+def test_every_matched_word_keeps_its_own_weight(spark):
+    endings = islice(product(ascii_lowercase, repeat=4), 100_100)
+    insults = ["grobnakk" + "".join(ending) for ending in endings]
+    lexicon = learned_from(spark, [" ".join(insults)])
+    assert not set(insults) - set(lexicon.known)
