@@ -130,10 +130,6 @@ class SharedPath:
             return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
         return 0.0
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the time of last write, on file systems that allow it."""
-        self._fs.setTimes(self._path, epoch_millis, -1)
-
 
 @contextmanager
 def _unless_missing() -> Iterator[None]:

@@ -5,10 +5,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
-from itertools import islice
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -21,7 +19,8 @@ from seclog.session import defaults, lookup_settings
 from seclog.sources.folders import SharedPath
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_PARALLEL_CALLS = 32
+_TIMES = "filename string, stored_micros bigint, micros bigint, restored_ts timestamp"
+_TIMES_FOLDER = "_restored_times"
 _GLOB_CHARACTER = r"[\\{}\[\]*?]"
 
 # The endings by which Spark decompresses a file.
@@ -94,11 +93,23 @@ def _literal_paths(stage: str, file_paths: Sequence[str] | None) -> list[str]:
 
 
 def _describe(files: DataFrame, stage: str) -> DataFrame:
+    listed, micros = _as_stored(files, stage), F.col("stored_micros")
+    if (manifest := SharedPath(files.sparkSession, stage) / _TIMES_FOLDER).exists():
+        # A file that was overwritten after its restoring no longer matches, and keeps its own time.
+        version = ["filename", "stored_micros"]
+        times = files.sparkSession.read.schema(_TIMES).parquet(str(manifest)).groupBy(version)
+        latest = times.agg(F.max_by("micros", "restored_ts").alias("micros"))
+        listed, micros = listed.join(latest, version, "left"), F.coalesce("micros", micros)
+    modified = from_micros(floor_to(micros, SECOND)).alias("modified_ts")
+    return listed.select("filename", "size_bytes", modified, "file_path")
+
+
+def _as_stored(files: DataFrame, stage: str) -> DataFrame:
     file_path = F.col("_metadata.file_path")
     return files.where(F.col("length") > 0).select(
         stage_filename(files.sparkSession, stage, file_path).alias("filename"),
         F.col("length").alias("size_bytes"),
-        from_micros(floor_to(F.unix_micros("modificationTime"), SECOND)).alias("modified_ts"),
+        F.unix_micros("modificationTime").alias("stored_micros"),
         file_path.alias("file_path"),
     )
 
@@ -109,7 +120,7 @@ def restore_files(files: DataFrame, stage: str, exact_times: bool = False) -> No
     Executors write each file under a hidden name and then rename it, so a retried task does no
     harm and a standing load never sees half a file. A ``file:`` stage must be a mount that all
     executors share. On other file systems a file gets the time of its restoring, unless
-    ``exact_times`` is asked for, which costs one more call per file and which object stores ignore.
+    ``exact_times`` is asked for: then the times go to a hidden manifest, which listings join.
     """
     folder = SharedPath(files.sparkSession, stage)
     folder.make_folder()
@@ -122,10 +133,11 @@ def restore_files(files: DataFrame, stage: str, exact_times: bool = False) -> No
     )
     planned.foreachPartition(partial(_write_mounted if is_mounted else _write_remote, location))
     if exact_times and not is_mounted:
-        times = planned.drop("content").toLocalIterator()
-        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-            while group := list(islice(times, 100 * _PARALLEL_CALLS)):
-                list(pool.map(lambda f: (folder / f.name).set_modified(f.micros // 1000), group))
+        stored = _as_stored(scan_files(files.sparkSession, stage, None), stage)
+        archived = files.select("filename", to_micros("modified_ts").alias("micros"))
+        times = stored.select("filename", "stored_micros").join(archived, "filename")
+        times = times.withColumn("restored_ts", F.current_timestamp())
+        times.write.mode("append").parquet(str(folder / _TIMES_FOLDER))
 
 
 def _write_mounted(location: str, files: Iterator[Row]) -> None:
