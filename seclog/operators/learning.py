@@ -1,15 +1,14 @@
 """Learn threat labels from labelled events with Spark ML, and apply what was learned."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclog.errors import ModelError
 from seclog.functions.events import has
 from seclog.functions.times import HOUR, to_micros
+from seclog.operators.regression import fit_logistic
 from seclog.sources.folders import materialize
 
 # An event's features: the words of its message, its context fields, and some combinations. Words
@@ -62,24 +61,15 @@ def train_classifier(
         return None
     labels = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc")
     counter = HashingTF(inputCol="_terms", outputCol="_x", binary=True, numFeatures=features)
-    regression = LogisticRegression(
-        featuresCol="_x",
-        labelCol="_class",
-        weightCol="count",
-        predictionCol="_choice",
-        probabilityCol="_chances",
-        rawPredictionCol="_margins",
-        family="multinomial",
-        regParam=0.001,
-        standardization=False,
-        maxIter=max_passes,
-        tol=1e-4,
+    indexer = labels.fit(examples)
+    encoded = counter.transform(indexer.transform(examples)).select("_x", "_class", "count")
+    regression = fit_logistic(
+        encoded, features, len(indexer.labels), penalty=0.001, tolerance=1e-4, max_passes=max_passes
     )
-    indexer, *stages = Pipeline(stages=[labels, counter, regression]).fit(examples).stages
-    if stages[-1].summary.totalIterations >= max_passes:
-        raise ModelError(f"the classifier did not converge in {max_passes} passes")
+    regression.setFeaturesCol("_x").setPredictionCol("_choice")
+    regression.setProbabilityCol("_chances").setRawPredictionCol("_margins")
     names = IndexToString(inputCol="_choice", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([extractor, *stages, names])
+    return PipelineModel([extractor, counter, regression, names])
 
 
 def predict(events: DataFrame, model: PipelineModel | None) -> DataFrame:
