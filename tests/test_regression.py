@@ -4,15 +4,16 @@ The events and their labels are made up for the tests.
 """
 
 import random
+from functools import partial
 from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
 
-from seclog.operators import learning, regression
+from seclog.operators import language, learning, regression
 from seclog.schemas import ANALYST_LABELS, NUMBER, THREAT_LABELS, schema_of
-from tests.helpers import frame
+from tests.helpers import events, frame
 
 
 def small_examples(spark):
@@ -48,3 +49,16 @@ def test_rare_terms_among_very_many_events_need_few_passes(spark):
     assert sorted((row.label, row.predicted) for row in predicted) == sorted(
         zip(THREAT_LABELS, THREAT_LABELS)
     )
+
+
+def test_zero_shot_labelling_of_a_long_tail_of_messages_needs_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(
+        language, "train_classifier", partial(learning.train_classifier, max_passes=60)
+    )
+    meant = {"accepted": "benign", "password": "credential_attack", "firewall": "waf_block"}
+    messages = [f"{word} {''.join(tail)}" for tail in product("qxzj", repeat=3) for word in meant]
+    cases = ({"event": text, "bytes_out": int(1.055**n)} for n, text in enumerate(messages))
+    history = events(spark, *cases).selectExpr("*", "explode(sequence(1, bytes_out)) AS copy")
+    labelled = language.label_by_meaning(history).where("copy = 1").collect()
+    assert len(labelled) == len(messages)
+    assert all(row.top_label == meant[row.event.split()[0]] for row in labelled)
