@@ -1,5 +1,6 @@
 """Build small inputs and read results back."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -78,6 +79,27 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def fetched_bytes(spark, folder, job):
+    """The size of all that the job's tasks send to the application, from an event log."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / "events", encoding="utf-8") as lines:
+        metrics = (json.loads(line).get("Task Metrics") for line in lines)
+        return sum(task["Result Size"] for task in metrics if task)
+
+
 class Interrupted(Exception):
     """Stands for the application dying."""
 
