@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seclog.operators.joins import lookup
 from seclog.sources.load_tables import LandingTable
-from seclog.sources.stage import list_files
+from seclog.sources.stage import list_centrally
 from seclog.sources.tables import Table
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -19,7 +19,7 @@ _FILES_PER_MERGE = 20_000
 def data_files(table: Table) -> DataFrame:
     """The ``file_path`` and ``size_bytes`` of each file that holds the table's rows."""
     table.recover()
-    return list_files(table.spark, str(table.data)).select("file_path", "size_bytes")
+    return list_centrally(table.spark, str(table.data)).select("file_path", "size_bytes")
 
 
 def compact(landing: LandingTable, target_bytes: int = TARGET_BYTES) -> None:

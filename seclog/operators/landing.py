@@ -1,11 +1,10 @@
 """Load staged files into a landing table: each document whole, with file, position and time."""
 
+import math
 import time
 import uuid
 from collections.abc import Iterator
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -14,7 +13,7 @@ from seclog.errors import MalformedDocumentError
 from seclog.functions.times import SECOND, from_micros, to_micros, utc_now
 from seclog.operators.joins import lookup, without
 from seclog.sources.documents import read_documents, read_pieces
-from seclog.sources.folders import materialize, scratch_scope
+from seclog.sources.folders import SharedPath, materialize, scratch_folder, scratch_scope
 from seclog.sources.load_tables import LOAD, LandingTable
 from seclog.sources.stage import list_files
 from seclog.sources.tables import Table
@@ -69,7 +68,8 @@ def load_stage(stage: str, landing: LandingTable, strict: bool = False) -> None:
 
 def refresh(stage: str, landing: LandingTable, files_per_load: int = FILES_PER_LOAD) -> None:
     """Land the files whose name the table does not hold yet, and return when they have landed."""
-    load_new_files(list_files(landing.spark, stage), stage, landing, files_per_load)
+    with scratch_scope():
+        load_new_files(list_files(landing.spark, stage), stage, landing, files_per_load)
 
 
 def load_new_files(
@@ -78,27 +78,34 @@ def load_new_files(
     """Land those of the listed files that the table's ledger does not name.
 
     Known files are not opened, even if they have changed. Loads take turns, so a refresh and a
-    standing load may meet the same file and still land it once. The names of new files pass through
-    the application ``files_per_load`` at a time, and each such group lands whole or not at all.
+    standing load may meet the same file and still land it once. New files are taken at most
+    ``files_per_load`` at a time, and each such group lands whole or not at all.
     """
-    spark = landing.spark
-    with landing.writing():
+    with landing.writing(), scratch_scope():
         for group in _unseen_groups(files, landing, files_per_load):
             with scratch_scope():
-                documents = read_documents(spark, stage, group["file_path"].to_pylist())
-                land(documents, landing, spark.createDataFrame(group))
+                land(read_documents(landing.spark, stage, group), landing, group)
 
 
-def _unseen_groups(files: DataFrame, landing: LandingTable, size: int) -> Iterator[pa.Table]:
+def _unseen_groups(files: DataFrame, landing: LandingTable, size: int) -> Iterator[DataFrame]:
     """The files that have not landed, except those that had no documents and are unchanged."""
     is_unchanged = (F.col("size_bytes") == F.col("empty_bytes")) & (
         to_micros("modified_ts") + SECOND < to_micros("ingest_ts")
     )
     is_known = (F.col("rows") > 0) | is_unchanged
     unseen = lookup(files, landing.ledger(), ["filename"], "left_anti", is_known)
-    rows = unseen.drop("modified_ts").hint("rebalance").toLocalIterator()
-    while group := [row.asDict() for row in islice(rows, size)]:
-        yield pa.Table.from_pylist(group)
+    spark = landing.spark
+    unseen = materialize(unseen.drop("modified_ts"), spark)
+    groups = math.ceil(unseen.count() / size)
+    if groups == 1:
+        yield unseen
+    elif groups:
+        # Each group is one file of names, which the application need not open.
+        folder = scratch_folder(spark, "groups")
+        writer = unseen.repartition(groups).write.option("maxRecordsPerFile", size)
+        writer.mode("append").parquet(folder)
+        for name in SharedPath(spark, folder).names():
+            yield spark.read.schema(unseen.schema).parquet(f"{folder}/{name}")
 
 
 def load_sound_files(stage: str, landing: LandingTable, rejected: Table) -> DataFrame:
@@ -140,6 +147,6 @@ def _read_new_files(stage: str, landing: LandingTable) -> DataFrame:
     spark = landing.spark
     pieces = read_pieces(spark, stage, [])
     for group in _unseen_groups(list_files(spark, stage), landing, FILES_PER_LOAD):
-        more = read_pieces(spark, stage, group["file_path"].to_pylist())
+        more = read_pieces(spark, stage, group)
         pieces = pieces.unionByName(_set_aside(more, landing), allowMissingColumns=True)
     return pieces

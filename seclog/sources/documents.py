@@ -10,6 +10,7 @@ landing table. A large file need not fit into one executor, and nor need a compr
 size says nothing about its text: both are read record by record, and give the same documents.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,24 +21,35 @@ from seclog.functions.evaluation import is_one_of
 from seclog.functions.text import is_blank
 from seclog.functions.variants import elements_of, opens_array, with_document
 from seclog.sources import large_files
-from seclog.sources.stage import COMPRESSED_NAME, scan_files, scan_records, stage_filename
+from seclog.sources.mounts import Mount
+from seclog.sources.stage import (
+    COMPRESSED_NAME,
+    list_files,
+    mount_of,
+    scan_files,
+    scan_records,
+    stage_filename,
+)
 
 WHOLE_FILE_BYTES = large_files.SAFE_TEXT_BYTES
 _TINY_FILE_BYTES = 1024 * 1024
+# What opening a mounted file counts for, and the least and most that a task should read.
+_OPENING_BYTES = 4 * 1024
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2 * 1024 * 1024, 128 * 1024 * 1024
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_documents(
     spark: SparkSession,
     stage: str,
-    file_paths: Sequence[str] | None = None,
+    file_paths: DataFrame | Sequence[str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """``(filename, row_number, raw, document)`` for every document of the stage.
 
     ``raw`` is its JSON text and ``document`` its VARIANT; both are null if it is malformed. One
     that is well-formed but beyond Spark's limit for a value is an error. Given ``file_paths``, as
-    ``list_files`` spells them, no other file is listed or opened.
+    ``list_files`` spells them or as stored rows of it, no other file is listed or opened.
     """
     pieces = read_pieces(spark, stage, file_paths, whole_file_bytes)
     return pieces.where(F.col("piece") == 0).drop("piece", "malformed_text")
@@ -46,13 +58,54 @@ def read_documents(
 def read_pieces(
     spark: SparkSession,
     stage: str,
-    file_paths: Sequence[str] | None = None,
+    file_paths: DataFrame | Sequence[str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """``read_documents`` with the ``malformed_text`` that was found in place of a document.
 
     That of an invalid array may take several rows, to be joined in order of ``piece``.
     """
+    if not isinstance(file_paths, Sequence) and (mount := mount_of(spark, stage)):
+        files = list_files(spark, stage) if file_paths is None else file_paths
+        parts = _mounted_parts(mount, stage, files, whole_file_bytes)
+    else:
+        paths = _paths_of(file_paths) if isinstance(file_paths, DataFrame) else file_paths
+        parts = _scanned_parts(spark, stage, paths, whole_file_bytes)
+    is_valid = F.col("document").isNotNull()
+    return reduce(DataFrame.unionByName, parts).select(
+        "filename",
+        F.col("row_number").cast("bigint"),
+        F.when(is_valid, F.col("text")).alias("raw"),
+        "document",
+        "piece",
+        F.when(~is_valid, F.col("text")).alias("malformed_text"),
+    )
+
+
+def _paths_of(files: DataFrame) -> list[str]:
+    return [path for (path,) in files.select("file_path").collect()]
+
+
+def _mounted_parts(
+    mount: Mount, stage: str, files: DataFrame, whole_file_bytes: int
+) -> list[DataFrame]:
+    """Tasks open the files that are read whole. Only the others are named to Spark's text scan."""
+    spark, size, path = files.sparkSession, F.col("size_bytes"), F.col("file_path")
+    is_large = path.rlike(COMPRESSED_NAME) | (size > whole_file_bytes)
+    cost = F.sum(F.when(~is_large, size + _OPENING_BYTES))
+    work, large = files.agg(F.coalesce(cost, F.lit(1)), F.count_if(is_large)).first()
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_TASK_BYTES))
+    whole = files.where(~is_large).repartition(max(busy, math.ceil(work / _MAX_TASK_BYTES)))
+    filename = stage_filename(spark, stage, path).alias("filename")
+    parts = [_split_whole_files(mount.read(whole), filename)]
+    if large:
+        parts += _scanned_parts(spark, stage, _paths_of(files.where(is_large)), whole_file_bytes)
+    return parts
+
+
+def _scanned_parts(
+    spark: SparkSession, stage: str, file_paths: Sequence[str] | None, whole_file_bytes: int
+) -> list[DataFrame]:
     size = F.col("_metadata.file_size")
     is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
     is_tiny, is_large = size < _TINY_FILE_BYTES, is_compressed | (size > whole_file_bytes)
@@ -75,15 +128,7 @@ def read_pieces(
         parts.append(large_files.number_lines(lines.where(~is_array), filename))
         if array_paths:
             parts.append(large_files.split_arrays(between_commas.where(is_array), filename))
-    is_valid = F.col("document").isNotNull()
-    return reduce(DataFrame.unionByName, parts).select(
-        "filename",
-        F.col("row_number").cast("bigint"),
-        F.when(is_valid, F.col("text")).alias("raw"),
-        "document",
-        "piece",
-        F.when(~is_valid, F.col("text")).alias("malformed_text"),
-    )
+    return parts
 
 
 def _has_files(scan: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from seclog.functions.times import to_seconds
 from seclog.functions.variants import value_at
 from seclog.schemas import EVENT_FIELDS, SOURCE_EVENTS
 from seclog.sources.folders import SharedPath
-from seclog.sources.stage import list_files
+from seclog.sources.stage import list_centrally
 
 # Keeps a file of ordinary events small enough to be loaded again without a shuffle.
 RECORDS_PER_FILE = 50_000
@@ -46,7 +46,7 @@ def export_json(
         lines = lines.hint("rebalance", *subfolders)
     writer = lines.write.mode("append").option("maxRecordsPerFile", records_per_file)
     writer.partitionBy(*subfolders).text(folder)
-    if list_files(spark, folder).isEmpty() and not envelopes.isEmpty():
+    if list_centrally(spark, folder).isEmpty() and not envelopes.isEmpty():
         raise ReconciliationError(f"the export left no files in {folder}")
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from seclog.functions.times import SECOND, floor_to, from_micros, to_micros
 from seclog.session import defaults, lookup_settings
-from seclog.sources.folders import SharedPath
+from seclog.sources.folders import SharedPath, materialize
+from seclog.sources.mounts import Mount
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _TIMES = "filename string, stored_micros bigint, micros bigint, restored_ts timestamp"
@@ -40,13 +41,37 @@ def stage_filename(spark: SparkSession, stage: str, file_path: Column) -> Column
     return F.coalesce(F.when(name.startswith(_ESCAPED), unescaped), name)
 
 
+def mount_of(spark: SparkSession, stage: str) -> Mount | None:
+    """The stage as a folder that tasks can list and read themselves, if it is a ``file:`` one."""
+    folder = SharedPath(spark, stage)
+    scheme, _, root = (folder.resolved() if folder.exists() else "").partition(":")
+    is_mounted = scheme == "file" and Path(root).is_dir()
+    return Mount(str(folder).rstrip("/"), root) if is_mounted else None
+
+
 def list_files(spark: SparkSession, stage: str) -> DataFrame:
-    """``(filename, size_bytes, modified_ts, file_path)`` of every non-empty file, unopened."""
-    return _describe(scan_files(spark, stage, None), stage)
+    """``(filename, size_bytes, modified_ts, file_path)`` of every non-empty file, unopened.
+
+    The list is that of the moment of the call. Executors make and store that of a mounted stage.
+    """
+    if mount := mount_of(spark, stage):
+        return _describe(materialize(mount.list_files(spark)), stage)
+    return list_centrally(spark, stage)
+
+
+def list_centrally(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_files`` by Spark's own file index, which the application holds whole."""
+    return _describe(_statuses(scan_files(spark, folder, None)), folder)
 
 
 def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFrame:
-    """``list_files`` as a stream, which reports each file once, however old its time of write."""
+    """``list_files`` as a stream, which reports each file, however old its time of write.
+
+    On a mounted stage, a batch holds all files of the folders that have changed, so a file may come
+    again. Elsewhere each comes once, and at most ``files_per_batch`` at a time.
+    """
+    if mount := mount_of(spark, stage):
+        return _describe(mount.watch(spark), stage)
     # The source looks its files up in the session that defined it, for as long as it runs.
     own_session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in lookup_settings(spark).items():
@@ -60,7 +85,7 @@ def watch_files(spark: SparkSession, stage: str, files_per_batch: int) -> DataFr
         maxFileAge=f"{timedelta.max.days}d",
     )
     view = f"staged_files_{uuid.uuid4().hex}"
-    _describe(files, stage).createGlobalTempView(view)
+    _describe(_statuses(files), stage).createGlobalTempView(view)
     try:
         return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
@@ -104,13 +129,17 @@ def _describe(files: DataFrame, stage: str) -> DataFrame:
     return listed.select("filename", "size_bytes", modified, "file_path")
 
 
+def _statuses(scan: DataFrame) -> DataFrame:
+    micros = F.unix_micros("modificationTime").alias("micros")
+    return scan.select("_metadata.file_path", "length", micros)
+
+
 def _as_stored(files: DataFrame, stage: str) -> DataFrame:
-    file_path = F.col("_metadata.file_path")
     return files.where(F.col("length") > 0).select(
-        stage_filename(files.sparkSession, stage, file_path).alias("filename"),
+        stage_filename(files.sparkSession, stage, F.col("file_path")).alias("filename"),
         F.col("length").alias("size_bytes"),
-        F.unix_micros("modificationTime").alias("stored_micros"),
-        file_path.alias("file_path"),
+        F.col("micros").alias("stored_micros"),
+        "file_path",
     )
 
 
@@ -133,7 +162,7 @@ def restore_files(files: DataFrame, stage: str, exact_times: bool = False) -> No
     )
     planned.foreachPartition(partial(_write_mounted if is_mounted else _write_remote, location))
     if exact_times and not is_mounted:
-        stored = _as_stored(scan_files(files.sparkSession, stage, None), stage)
+        stored = _as_stored(_statuses(scan_files(files.sparkSession, stage, None)), stage)
         archived = files.select("filename", to_micros("modified_ts").alias("micros"))
         times = stored.select("filename", "stored_micros").join(archived, "filename")
         times = times.withColumn("restored_ts", F.current_timestamp())

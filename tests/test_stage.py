@@ -1,11 +1,11 @@
-"""Restoring archived files, with their times, to a stage that is not a mount."""
+"""Listing a mounted stage, and restoring files with their times to one that is not a mount."""
 
 from datetime import timedelta
 
 from seclog.schemas import STAGE_FILES
 from seclog.sources.folders import SharedPath
-from seclog.sources.stage import list_files, restore_files
-from tests.helpers import START, frame
+from seclog.sources.stage import list_centrally, list_files, restore_files
+from tests.helpers import START, bag, frame, write_files
 
 
 def test_times_are_restored_without_fetching_rows(spark, tmp_path, monkeypatch):
@@ -26,3 +26,12 @@ def test_times_are_restored_without_fetching_rows(spark, tmp_path, monkeypatch):
     (tmp_path / names[2]).write_text("[]")
     *restored, (_, overwritten) = times()
     assert restored == [(names[0], START), ("a.json", later)] and overwritten > later
+
+
+def test_tasks_list_a_mounted_stage_as_spark_does(spark, tmp_path):
+    shown = ["a.json", "it's 100% ü+.json", "k=[v]/a\\b,?#%20.json", "_day=1/b/c.json"]
+    hidden = ["_a.json", ".a.json", "_b/c.json", ".b/c.json", "d.json._COPYING_"]
+    stage = write_files(tmp_path / "the stage", dict.fromkeys(shown + hidden, "{}") | {"empty": ""})
+    listed, expected = (f(spark, stage).drop("file_path") for f in (list_files, list_centrally))
+    assert bag(listed) == bag(expected)
+    assert sorted(row.filename for row in listed.collect()) == sorted(shown)

@@ -253,3 +253,12 @@ def test_a_running_load_picks_up_files_until_its_layers_are_dropped(layers, tmp_
     assert (status["is_running"], status["rows_loaded"]) == (True, 1)
     layers.drop()
     assert not query.isActive
+
+
+def test_a_restart_after_a_failed_batch_also_takes_folders_that_are_new(layers, tmp_path):
+    stage = write_files(tmp_path, {"a/1.json": "1"})
+    with interrupted(Table, "append"), pytest.raises(StreamingQueryException):
+        start_load(stage, layers).awaitTermination()
+    write_files(tmp_path, {"b/c/2.json": "2"})
+    start_load(stage, layers).awaitTermination()
+    assert bag(layers.landing().read().select("filename")) == {("a/1.json",): 1, ("b/c/2.json",): 1}

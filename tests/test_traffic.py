@@ -1,8 +1,12 @@
 """What tasks send to the application stays small. The rows and files are made up for the tests."""
 
+import pytest
+
 from seclog import plans
+from seclog.plans import sql
 from seclog.schemas import THREAT_LABELS
-from tests.helpers import at, fetched_bytes, write_tables
+from seclog.sources.datasets import TABLES
+from tests.helpers import at, bag, fetched_bytes, run_sql, write_tables
 
 
 def test_training_fetches_less_than_one_full_set_of_weights(spark, tmp_path):
@@ -17,3 +21,22 @@ def test_training_fetches_less_than_one_full_set_of_weights(spark, tmp_path):
 
     assert 0 < fetched_bytes(spark, tmp_path, train) < 8 * len(THREAT_LABELS) * 2**15
     assert sorted(row.label for row in rows if row.predicted == row.label) == sorted(THREAT_LABELS)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refresh_running_load",
+    ],
+)
+def test_a_load_fetches_less_than_the_names_of_its_files(spark, tmp_path, name):
+    filenames = [f"{'a' * 250}/{'b' * 250}{n % 40}/{'c' * 240}{n}.json" for n in range(4000)]
+    files = [(filename, at(n), '{"event":"x"}') for n, filename in enumerate(filenames)]
+    data_dir = write_tables(tmp_path, **dict.fromkeys(TABLES, []) | {"stage_files": files})
+    found = []
+
+    def load():
+        found.append(plans.queries()[name](spark, data_dir))
+
+    assert 0 < fetched_bytes(spark, tmp_path, load) < sum(map(len, filenames))
+    assert bag(found[0]) == bag(run_sql(data_dir, sql.statements()[name]))
