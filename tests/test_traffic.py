@@ -29,6 +29,7 @@ def test_training_fetches_less_than_one_full_set_of_weights(spark, tmp_path):
         "refresh_running_load",
         "ingest_stream_restart",
         "live_stage_to_reports",
+        "stream_stage_to_curated",
     ],
 )
 def test_a_load_fetches_less_than_the_names_of_its_files(spark, tmp_path, name):
