@@ -31,6 +31,7 @@ def test_training_fetches_less_than_one_full_set_of_weights(spark, tmp_path):
         "live_stage_to_reports",
         "stream_stage_to_curated",
         "ingest_refresh_new_files",
+        "ingest_reject_bad_files",
     ],
 )
 def test_a_load_fetches_less_than_the_names_of_its_files(spark, tmp_path, name):
