@@ -93,11 +93,13 @@ def _mounted_parts(
     spark, size, path = files.sparkSession, F.col("size_bytes"), F.col("file_path")
     is_large = path.rlike(COMPRESSED_NAME) | (size > whole_file_bytes)
     cost = F.sum(F.when(~is_large, size + _OPENING_BYTES))
-    work, large = files.agg(F.coalesce(cost, F.lit(1)), F.count_if(is_large)).first()
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_TASK_BYTES))
-    whole = files.where(~is_large).repartition(max(busy, math.ceil(work / _MAX_TASK_BYTES)))
-    filename = stage_filename(spark, stage, path).alias("filename")
-    parts = [_split_whole_files(mount.read(whole), filename)]
+    work, large = files.agg(F.coalesce(cost, F.lit(0)), F.count_if(is_large)).first()
+    parts = []
+    if work or not large:
+        busy = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_TASK_BYTES))
+        whole = files.where(~is_large).repartition(max(1, busy, math.ceil(work / _MAX_TASK_BYTES)))
+        filename = stage_filename(spark, stage, path).alias("filename")
+        parts.append(_split_whole_files(mount.read(whole), filename))
     if large:
         parts += _scanned_parts(spark, stage, _paths_of(files.where(is_large)), whole_file_bytes)
     return parts
