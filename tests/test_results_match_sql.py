@@ -18,7 +18,8 @@ def results(request, spark, data_dir):
     def run(name):
         return plans.queries()[name](spark, data_dir).toArrow()
 
-    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    own = (item for item in request.session.items if item.module is request.module)
+    selected = (item for item in own if "results" in item.fixturenames)
     names = {item.callspec.params["name"] for item in selected}
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in sorted(names)}
