@@ -17,6 +17,7 @@ from seclog.functions.variants import (
     value_at,
     with_document,
 )
+from seclog.operators.joins import never_broadcast
 from seclog.sources.load_tables import LOAD, count_loads
 
 
@@ -83,7 +84,7 @@ def file_status(files: DataFrame, loads: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows"), F.max("ingest_ts").alias("last_ingest_ts")
     )
     changed = F.col("modified_ts") > F.col("last_ingest_ts")
-    return files.join(loads, "filename", "left").select(
+    return files.join(never_broadcast(loads), "filename", "left").select(
         "filename",
         F.when(F.col("rows") > 0, "loaded").otherwise("no_rows").alias("state"),
         F.coalesce("rows", F.lit(0)).alias("rows_loaded"),

@@ -35,6 +35,14 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table so that a join with it gathers neither side in the application.
+
+    Spark goes by stored bytes, and file names compress so well that it would gather millions.
+    """
+    return table.hint("merge")
+
+
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not among the ``unwanted``, of which there are often none.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import VariantType
 
 from seclog.errors import MalformedDocumentError
 from seclog.functions.times import SECOND, from_micros, to_micros, utc_now
-from seclog.operators.joins import lookup, without
+from seclog.operators.joins import lookup, never_broadcast, without
 from seclog.sources.documents import read_documents, read_pieces
 from seclog.sources.folders import SharedPath, materialize, scratch_folder, scratch_scope
 from seclog.sources.load_tables import LOAD, LandingTable
@@ -93,7 +93,7 @@ def _unseen_groups(files: DataFrame, landing: LandingTable, size: int) -> Iterat
         to_micros("modified_ts") + SECOND < to_micros("ingest_ts")
     )
     is_known = (F.col("rows") > 0) | is_unchanged
-    unseen = lookup(files, landing.ledger(), ["filename"], "left_anti", is_known)
+    unseen = lookup(files, never_broadcast(landing.ledger()), ["filename"], "left_anti", is_known)
     spark = landing.spark
     unseen = materialize(unseen.drop("modified_ts"), spark)
     groups = math.ceil(unseen.count() / size)

@@ -79,8 +79,8 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def fetched_bytes(spark, folder, job):
-    """The size of all that the job's tasks send to the application, from an event log."""
+def logged_events(spark, folder, job):
+    """Spark's event log of the job."""
     context, jvm = spark._jsc.sc(), spark._jvm
     conf = context.getConf()
     conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -96,8 +96,27 @@ def fetched_bytes(spark, folder, job):
         context.removeSparkListener(log)
         log.stop()
     with open(folder / "events", encoding="utf-8") as lines:
-        metrics = (json.loads(line).get("Task Metrics") for line in lines)
-        return sum(task["Result Size"] for task in metrics if task)
+        return [json.loads(line) for line in lines]
+
+
+def fetched_bytes(spark, folder, job):
+    """The size of all that the job's tasks send to the application."""
+    metrics = (event.get("Task Metrics") for event in logged_events(spark, folder, job))
+    return sum(task["Result Size"] for task in metrics if task)
+
+
+def broadcast_rows(spark, folder, job):
+    """How many rows the job gathers in the application for its joins."""
+    log, counters = logged_events(spark, folder, job), set()
+    nodes = [event["sparkPlanInfo"] for event in log if "sparkPlanInfo" in event]
+    assert nodes
+    while nodes:
+        node = nodes.pop()
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            counters |= {m["accumulatorId"] for m in node["metrics"] if "rows" in m["name"]}
+    values = dict(update for event in log for update in event.get("accumUpdates", ()))
+    return sum(values.get(counter, 0) for counter in counters)
 
 
 class Interrupted(Exception):

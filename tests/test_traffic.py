@@ -6,7 +6,7 @@ from seclog import plans
 from seclog.plans import sql
 from seclog.schemas import THREAT_LABELS
 from seclog.sources.datasets import TABLES
-from tests.helpers import at, bag, fetched_bytes, run_sql, write_tables
+from tests.helpers import at, bag, broadcast_rows, fetched_bytes, run_sql, write_tables
 
 
 def test_training_fetches_less_than_one_full_set_of_weights(spark, tmp_path):
@@ -45,3 +45,21 @@ def test_a_load_fetches_less_than_the_names_of_its_files(spark, tmp_path, name):
 
     assert 0 < fetched_bytes(spark, tmp_path, load) < sum(map(len, filenames))
     assert bag(found[0]) == bag(run_sql(data_dir, sql.statements()[name]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_stream_restart",
+    ],
+)
+def test_a_load_broadcasts_no_list_of_its_files(spark, tmp_path, name):
+    files = [(f"{n % 4}/{n}.json", at(n), '{"event":"x"}' if n else "{") for n in range(300)]
+    data_dir = write_tables(tmp_path, **dict.fromkeys(TABLES, []) | {"stage_files": files})
+    found = []
+
+    def load():
+        found.append(bag(plans.queries()[name](spark, data_dir)))
+
+    assert broadcast_rows(spark, tmp_path, load) < len(files) / 10
+    assert found[0] == bag(run_sql(data_dir, sql.statements()[name]))
