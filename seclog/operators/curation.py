@@ -17,7 +17,7 @@ from seclog.functions.variants import (
     with_document,
 )
 from seclog.operators.inspection import row_counts
-from seclog.operators.joins import broadcast_if_few, lookup
+from seclog.operators.joins import broadcast_if_few, lookup, never_broadcast
 from seclog.schemas import EVENT_FIELDS, NUMBER, TEXT, TIME, Field
 from seclog.sources.folders import materialize
 from seclog.sources.layers import Layers
@@ -103,7 +103,8 @@ def append_new_loads(layers: Layers) -> DataFrame:
     """
     landing, events = layers.landing(), layers.events()
     with landing.writing(), events.writing():
-        entries = materialize(landing.ledger().join(events.ledger(), LOAD, "left_anti"))
+        known = never_broadcast(events.ledger())
+        entries = materialize(landing.ledger().join(known, LOAD, "left_anti"))
         sizes = dict(entries.groupBy("batch").agg(F.sum("rows")).collect())
 
         def notes(curated: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import os
 import sys
 import time
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import partial
@@ -56,9 +57,11 @@ class Mount(NamedTuple):
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """``list_files`` as a stream. A batch holds all files of the folders that have changed."""
-        spark.dataSource.register(_WatchedMount)
+        # Spark refuses a source's name if another session has it or another thread is adding it.
+        source = type(f"seclog_mount_{uuid.uuid4().hex}", (_WatchedMount,), {})
+        spark.dataSource.register(source)
         tasks = spark.sparkContext.defaultParallelism
-        return spark.readStream.load(format=_WatchedMount.name(), tasks=tasks, **self._asdict())
+        return spark.readStream.load(format=source.name(), tasks=tasks, **self._asdict())
 
     def read(self, files: DataFrame) -> DataFrame:
         """``(file_path, content)`` of the listed files, each read by the task that has its row."""
@@ -109,10 +112,6 @@ def _read_whole(mount: Mount, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 class _WatchedMount(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "seclog_mount"
-
     def schema(self) -> StructType:
         return from_arrow_schema(_FILES)
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from seclog.schemas import STAGE_FILES
 from seclog.sources.folders import SharedPath
-from seclog.sources.stage import list_centrally, list_files, restore_files
+from seclog.sources.stage import list_centrally, list_files, restore_files, watch_files
 from tests.helpers import START, bag, frame, write_files
 
 
@@ -35,3 +35,12 @@ def test_tasks_list_a_mounted_stage_as_spark_does(spark, tmp_path):
     listed, expected = (f(spark, stage).drop("file_path") for f in (list_files, list_centrally))
     assert bag(listed) == bag(expected)
     assert sorted(row.filename for row in listed.collect()) == sorted(shown)
+
+
+def test_several_sessions_can_watch_a_mounted_stage(spark, tmp_path):
+    stage, seen = write_files(tmp_path, {"a.json": "{}"}), []
+    for session in (spark, spark.newSession()):
+        names = watch_files(session, stage, 10).select("filename")
+        writer = names.writeStream.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert seen == [("a.json",)] * 2
