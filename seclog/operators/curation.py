@@ -1,7 +1,7 @@
 """Turn landed documents into typed events, and keep the curated table in step with the landing."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from seclog.operators.joins import broadcast_if_few, lookup, never_broadcast
 from seclog.schemas import EVENT_FIELDS, NUMBER, TEXT, TIME, Field
 from seclog.sources.folders import materialize
 from seclog.sources.layers import Layers
-from seclog.sources.load_tables import LOAD, ORIGIN, count_loads
+from seclog.sources.load_tables import LOAD, ORIGIN, LandingTable, count_loads
 from seclog.sources.tables import Notes
 
 
@@ -112,7 +112,14 @@ def append_new_loads(layers: Layers) -> DataFrame:
             return entries.drop("batch")
 
         if sizes:
-            stored = landing.read_batches(sizes)
-            landed = lookup(stored, broadcast_if_few(entries), LOAD, "left_semi")
+            landed = _rows_of(entries, landing, sizes)
             events.append(curate(landed, keep=ORIGIN), f"run-{uuid.uuid4().hex}", notes)
     return events.read()
+
+
+def _rows_of(entries: DataFrame, landing: LandingTable, batches: Collection[str]) -> DataFrame:
+    """The rows of some ledger entries. They need picking out only if their batches hold others."""
+    stored = landing.read_batches(batches)
+    if landing.ledger().where(F.col("batch").isin(*batches)).count() == entries.count():
+        return stored
+    return lookup(stored, broadcast_if_few(entries), LOAD, "left_semi")

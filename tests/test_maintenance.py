@@ -38,6 +38,15 @@ def test_a_load_that_commits_late_is_still_curated(text_layers):
         assert hosts(curation.append_new_loads(text_layers)) == "aabcd"
 
 
+def test_only_the_new_loads_of_a_merged_batch_are_curated(text_layers):
+    land(text_layers, "first", load("x", 10, "a", "b"))
+    curation.append_new_loads(text_layers)
+    land(text_layers, "second", load("x", 20, "c"))
+    compact(text_layers.landing())
+    land(text_layers, "third", load("y", 30, "d"))
+    assert hosts(curation.append_new_loads(text_layers)) == "abcd"
+
+
 # A batch moves its journal entry, its rows, its ledger entries, and its journal entry again.
 @pytest.mark.parametrize("move", range(1, 5))
 def test_an_interrupted_append_doubles_nothing(text_layers, move):
