@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seclog import flow
 from seclog.functions.events import event_date, is_suspicious
 from seclog.operators import compaction, inspection, landing
+from seclog.operators.joins import never_broadcast
 from seclog.schemas import LANDING
 from seclog.session import side_by_side
 from seclog.sources import exports
@@ -48,7 +49,7 @@ def _stage_and_earlier_loads(spark: SparkSession, data_dir: str) -> tuple[str, L
 def _new_files(table: LandingTable) -> DataFrame:
     """``(filename, is_new)`` for the files of a table that began as such a copy."""
     is_new = F.every(F.col("batch") != _EARLIER).alias("is_new")
-    return table.ledger().groupBy("filename").agg(is_new)
+    return never_broadcast(table.ledger().groupBy("filename").agg(is_new))
 
 
 def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
