@@ -129,11 +129,12 @@ def load_sound_files(stage: str, landing: LandingTable, rejected: Table) -> Data
         is_bad = F.col("malformed") > 0
         bad_files = files.where(is_bad).select("filename", "first_bad_row")
         held_back = lookup(pieces.drop("document"), bad_files, ["filename"], "inner")
-        still_held = without(rejected.read(), files.select("filename"), ["filename"])
+        tried = never_broadcast(files.select("filename"))
+        still_held = without(rejected.read(), tried, ["filename"])
         rejected.overwrite(held_back.withColumn("ingest_ts", utc_now()).unionByName(still_held))
         land(without(documents, bad_files, ["filename"]), landing)
 
-    return files.join(landing.loads(), "filename", "left").select(
+    return files.join(never_broadcast(landing.loads()), "filename", "left").select(
         "filename",
         F.when(is_bad, "rejected").otherwise("loaded").alias("state"),
         "documents",
