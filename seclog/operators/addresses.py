stream_rate_alerts: keep one row of state per block of windows

Symptom: Rate alerts spent most of their CPU in the state store, where every event changed five rows, one per sliding window.
Evidence: On 2 million events, the two stateful stages took 53 of 64 JVM CPU seconds and read 3.78 million shuffled rows.
Fix: Count the windows that start in one block of time side by side in one row, so an event changes one or two rows. The state layout differs, so an existing job needs a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 955 -> 586 s, shuffle 0.85 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5105 -> 1750 s, shuffle 4.17 -> 2.20 GB, spill 1.99 -> 0.00 GB, read 2.36 -> 2.34 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 1008 -> 552 s, shuffle 0.79 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -22,6 +22,9 @@ from seclog.operators.ranking import commonest
 from seclog.operators.timelines import gap_statistics, in_blocks, sum_until
 from seclog.sources.folders import materialize
 
+# Each window of a block takes two columns, so very long windows are spread over more blocks.
+_MAX_BLOCK_MINUTES = 10
+
 
 def address_profiles(events: DataFrame) -> DataFrame:
     """How much each address did, across how many users, hosts and paths, and when."""
@@ -61,16 +64,27 @@ def peak_rates(events: DataFrame, span_seconds: int = 60) -> DataFrame:
 
 
 def rate_alerts(events: DataFrame, min_events: int = 20, minutes: int = 5) -> DataFrame:
-    """The sliding windows in which an address has ``min_events``, from a batch or a stream."""
-    minute, length = floor_to(to_micros("event_ts"), MINUTE), minutes * MINUTE
-    starts = F.sequence(minute - length + MINUTE, minute, F.lit(MINUTE))
+    """The sliding windows in which an address has ``min_events``, from a batch or a stream.
+
+    The windows that start in the same block of time are counted side by side in one row, so an
+    event costs a shuffled row and a row of state for each block it reaches, not for each window.
+    """
+    length, block_length = minutes * MINUTE, min(minutes, _MAX_BLOCK_MINUTES) * MINUTE
+    time, counts = F.col("time"), []
+    offsets = range(0, block_length, MINUTE)
+    for offset in offsets:
+        start = F.col("block") + offset
+        is_inside = (time >= start) & (time < start + length)
+        counts += [start, F.count_if(is_inside), F.count_if(is_inside & is_throttled())]
+    first, last = floor_to(time - length + MINUTE, block_length), floor_to(time, block_length)
     windows = (
         events.where(has("src_ip", "event_ts"))
-        .withColumn("start", F.explode(starts))
-        .groupBy("src_ip", "start")
-        .agg(F.count("*").alias("events"), F.count_if(is_throttled()).alias("throttled"))
+        .withColumn("time", to_micros("event_ts"))
+        .withColumn("block", F.explode(F.sequence(first, last, F.lit(block_length))))
+        .groupBy("src_ip", "block")
+        .agg(F.stack(F.lit(len(offsets)), *counts).alias("start", "events", "throttled"))
     )
-    return windows.where(F.col("events") >= min_events).select(
+    return windows.where(F.col("events") >= max(min_events, 1)).select(
         "src_ip",
         from_micros("start").alias("window_start"),
         from_micros(F.col("start") + length).alias("window_end"),

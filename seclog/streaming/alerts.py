@@ -55,8 +55,8 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 class RateAlerts:
     """Alert on addresses with at least ``min_events`` in a window that slides minute by minute.
 
-    The state is a count per address and window. Counts never fall, so an alert is corrected but
-    never withdrawn, and a batch that changes no alert touches no file.
+    The state is one row of window counts per address and block of time. Counts never fall, so an
+    alert is corrected but never withdrawn, and a batch whose blocks hold no alert touches no file.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_events: int = 20, minutes: int = 5):

@@ -1,5 +1,7 @@
 """Operators stay exact when their spans and limits are far from the defaults."""
 
+from collections import Counter
+
 import pytest
 
 from seclog.functions.events import is_refused, is_role_change, is_sign_in
@@ -8,7 +10,7 @@ from seclog.plans import sql
 from seclog.sources.datasets import read_table
 from seclog.streaming import alerts
 from seclog.streaming.replay import replay_rows
-from tests.helpers import bag, events, run_sql
+from tests.helpers import at, bag, events, run_sql
 
 
 @pytest.fixture
@@ -66,6 +68,26 @@ def test_rate_windows(spark, history, expected, tmp_path, minutes):
     assert bag(job.read()) == expected("stream_rate_alerts", changes)
 
 
+@pytest.mark.parametrize("minutes, min_events", [(1, 1), (5, 0), (5, 3), (23, 1)])
+def test_rate_windows_count_repeats_and_skip_events_without_address_or_time(
+    spark, minutes, min_events
+):
+    seconds = (-301, -300, -0.000001, 0, 0, 59.999999, 60, 299.999999, 300, 600, 5000)
+    rows = [
+        {"event_ts": time, "src_ip": address, "http_status": status}
+        for time in (None, *map(at, seconds))
+        for address, status in (("a", 429), ("", None), (None, 429))
+    ]
+    counts = Counter(second // 60 - back for second in seconds for back in range(minutes))
+    assert bag(addresses.rate_alerts(events(spark, *rows), min_events, minutes)) == {
+        (address, at(60 * start), at(60 * (start + minutes)), count, throttled): 1
+        for start, count in counts.items()
+        if count >= min_events
+        for address, throttled in (("a", count), ("", 0))
+    }
+    assert addresses.rate_alerts(events(spark), min_events, minutes).isEmpty()
+
+
 def test_beacon_limits(history, expected):
     found = addresses.beacons(history, min_gaps=2, max_jitter=0.5)
     assert bag(found) == expected("beaconing_pairs", {">= 10": ">= 2", "// 100": "// 4"})

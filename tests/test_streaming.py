@@ -134,6 +134,14 @@ def test_one_event_after_a_full_day_touches_only_its_own_keys(spark, tmp_path, f
         assert state.numRowsUpdated <= 5
 
 
+def test_an_event_changes_at_most_two_rows_of_rate_state(spark, tmp_path, feed):
+    job = alerts.RateAlerts(spark, str(tmp_path / "job"), min_events=1)
+    feed.deliver(refusals(100))
+    (state,) = feed.run(job.start).lastProgress.stateOperators
+    assert state.numRowsUpdated <= 200
+    assert job.read().count() == 500
+
+
 def test_one_event_after_a_full_day_rewrites_one_file_of_bursts(spark, tmp_path, feed):
     job = alerts.AttackBursts(spark, str(tmp_path / "job"))
     feed.deliver(refusals(4000))
