@@ -2,6 +2,7 @@
 
 import os
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -134,6 +135,19 @@ def test_one_event_after_a_full_day_touches_only_its_own_keys(spark, tmp_path, f
         assert state.numRowsUpdated <= 5
 
 
+def test_small_state_stores_reserve_no_disk(spark, tmp_path, feed):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    job = alerts.RoleChangeAlerts(spark, str(tmp_path / "job"))
+    feed.deliver(refusals(1))
+    stream = spark.readStream.schema(EVENTS).parquet(str(feed.folder))
+    query = job.start(stream, stream, interval="100 milliseconds")
+    query.processAllAvailable()
+    manifests = local.glob("StateStoreId*/workingDir*/MANIFEST-*")
+    reserved = [512 * file.stat().st_blocks for file in manifests]
+    query.stop()
+    assert max(reserved) < 1024**2
+
+
 def test_an_event_changes_at_most_two_rows_of_rate_state(spark, tmp_path, feed):
     job = alerts.RateAlerts(spark, str(tmp_path / "job"), min_events=1)
     feed.deliver(refusals(100))
