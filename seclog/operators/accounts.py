@@ -108,7 +108,8 @@ def changes_after_failures(
 ) -> DataFrame:
     """The distinct pairs of a change and an earlier failure of its account; batches or streams.
 
-    Both sides meet by account and block of time, so a busy account spreads over its blocks.
+    Both sides meet by account and block of time, so a busy account spreads over its blocks. Changes
+    are the rarer side, so it is they that are copied into the two blocks that their span reaches.
     """
     span = within_seconds * SECOND
 
@@ -116,9 +117,10 @@ def changes_after_failures(
         seen = to_micros("event_ts").alias(name), F.col("src_ip").alias(f"{name}_ip")
         return events.where(has("user_name", "event_ts")).select("user_name", *seen).distinct()
 
-    earlier = in_blocks(sightings(failures, "failure"), "failure", span, span).drop("is_own")
-    later = sightings(changes, "change").withColumn("block", floor_to("change", span))
-    is_soon_after = (F.col("change") - F.col("failure")).between(1, span)
+    earlier = sightings(failures, "failure").withColumn("block", floor_to("failure", span))
+    spans = sightings(changes, "change").withColumn("since", F.col("change") - span)
+    later = in_blocks(spans, "since", span, span).drop("is_own")
+    is_soon_after = (F.col("since") <= F.col("failure")) & (F.col("failure") < F.col("change"))
     return lookup(earlier, later, ["user_name", "block"], "inner", is_soon_after).select(
         "user_name",
         from_micros("failure").alias("failure_ts"),

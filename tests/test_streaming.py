@@ -156,6 +156,36 @@ def test_an_event_changes_at_most_two_rows_of_rate_state(spark, tmp_path, feed):
     assert job.read().count() == 500
 
 
+def test_the_join_stores_each_distinct_failure_once(spark, tmp_path, feed):
+    start, _ = make_job("stream_failure_then_role_change", spark, None, str(tmp_path / "job"))
+    feed.deliver(2 * refusals(100))
+    states = {state.operatorName: state for state in feed.run(start).lastProgress.stateOperators}
+    assert states["symmetricHashJoin"].numRowsUpdated == 100
+
+
+@pytest.mark.parametrize("first", ["sign_in", "role_change"])
+def test_role_changes_pair_once_despite_copies_nulls_and_block_edges(spark, tmp_path, feed, first):
+    # The accounts and their events are made up for this test.
+    seconds = (-900.000001, -900, -0.000001, 0, 450, 899.999999, 900, 1350, 1800)
+    sources = (("ann", None), ("", "a"))
+    start, read = make_job("stream_failure_then_role_change", spark, None, str(tmp_path / "job"))
+    rows = [
+        {"event_ts": time, "user_name": user, "src_ip": address, "http_status": 401}
+        for time in (None, *map(at, seconds))
+        for user, address in (*sources, *sources, (None, "a"))
+    ]
+    for actions in ([first], ["sign_in", "role_change"]):
+        feed.deliver([{**row, "action": action} for row in rows for action in actions])
+        feed.run(start)
+    assert bag(read()) == {
+        (user, at(failure), address, at(change), address): 1
+        for user, address in sources
+        for failure in seconds
+        for change in seconds
+        if at(change - 900) <= at(failure) < at(change)
+    }
+
+
 def test_one_event_after_a_full_day_rewrites_one_file_of_bursts(spark, tmp_path, feed):
     job = alerts.AttackBursts(spark, str(tmp_path / "job"))
     feed.deliver(refusals(4000))
