stream_rate_alerts: drop the second lookup of each state write

Symptom: The state store still took most of the CPU of rate alerts.
Evidence: On 2 million events it made 2,268,834 lookups for 1,134,417 writes; half of them only fed the total of rows in progress reports.
Fix: Turn that count off for the streaming jobs, unless the session asks for it. Progress reports no longer give numRowsTotal by default.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 955 -> 586 s, shuffle 0.85 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5105 -> 1750 s, shuffle 4.17 -> 2.20 GB, spill 1.99 -> 0.00 GB, read 2.36 -> 2.34 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 1008 -> 552 s, shuffle 0.79 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -18,6 +18,8 @@ _STATE_STORE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # Otherwise each store of each partition reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Otherwise each write first looks its key up, only to report the total of rows in the state.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

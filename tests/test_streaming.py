@@ -163,6 +163,13 @@ def test_the_join_stores_each_distinct_failure_once(spark, tmp_path, feed):
     assert states["symmetricHashJoin"].numRowsUpdated == 100
 
 
+def test_a_write_to_the_state_takes_no_second_lookup(spark, tmp_path, feed):
+    job = alerts.RateAlerts(spark, str(tmp_path / "job"))
+    feed.deliver(refusals(100))
+    (state,) = feed.run(job.start).lastProgress.stateOperators
+    assert state.customMetrics["rocksdbGetCount"] == state.numRowsUpdated > 0
+
+
 @pytest.mark.parametrize("first", ["sign_in", "role_change"])
 def test_role_changes_pair_once_despite_copies_nulls_and_block_edges(spark, tmp_path, feed, first):
     # The accounts and their events are made up for this test.
