@@ -46,7 +46,8 @@ def export_json(
         lines = lines.hint("rebalance", *subfolders)
     writer = lines.write.mode("append").option("maxRecordsPerFile", records_per_file)
     writer.partitionBy(*subfolders).text(folder)
-    if list_centrally(spark, folder).isEmpty() and not envelopes.isEmpty():
+    # ``take`` stops at the first file, whereas ``isEmpty`` starts a task for every split.
+    if not list_centrally(spark, folder).take(1) and not envelopes.isEmpty():
         raise ReconciliationError(f"the export left no files in {folder}")
 
 

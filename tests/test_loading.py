@@ -23,7 +23,7 @@ from seclog.sources import exports
 from seclog.sources.datasets import read_table
 from seclog.sources.layers import Layers
 from seclog.sources.stage import restore_files
-from tests.helpers import bag, frame, write_files
+from tests.helpers import at, bag, events, frame, logged_events, write_files, write_tables
 
 
 def positions(layers):
@@ -61,6 +61,25 @@ def test_a_new_export_by_day_leaves_no_day_of_the_old_one(spark, odd_dir, tmp_pa
     assert {row.event_date for row in manifest} == {None}
 
 
+def test_an_export_reads_each_event_once_and_probes_one_file(spark, tmp_path):
+    rows = 2 * [{}, *({"event_ts": at(day * 86_400), "user_name": ""} for day in range(12))]
+    history = read_table(spark, write_tables(tmp_path, event_history=rows), "event_history")
+    folder = str(tmp_path / "export")
+    log = logged_events(spark, tmp_path, lambda: exports.export_by_day(history, folder))
+    tasks = (event["Task Metrics"] for event in log if "Task Metrics" in event)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == len(rows) + 1
+    manifest = exports.daily_manifest(spark, folder).select("index_name", "documents", "with_user")
+    assert bag(manifest) == {(None, 2, 2): 12, (None, 2, 0): 1}
+
+
+def test_an_export_without_files_fails_only_if_it_had_events(spark, tmp_path, monkeypatch):
+    exports.export_by_day(events(spark), str(tmp_path))
+    assert exports.daily_manifest(spark, str(tmp_path)).isEmpty()
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.text", lambda *_: None)
+    with pytest.raises(ReconciliationError, match="left no files"):
+        exports.export_by_day(events(spark, {}), str(tmp_path))
+
+
 def test_a_refresh_loads_only_names_that_are_new(layers, tmp_path):
     stage = write_files(tmp_path, {"a/x.json": "1\n2", "b/x.json": "[3]", "c.json": "4"})
     landing.refresh(stage, layers.landing(), files_per_load=2)
